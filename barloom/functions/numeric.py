@@ -49,9 +49,20 @@ def sample_variance(value: Value) -> Column:
     return F.var_samp(value) * varies(value).cast("int")
 
 
-def rolling(
-    aggregate: Callable[[Value], Column], value: Value, rows: int, window: WindowSpec
+def rolling_mean(value: Value, rows: int, window: WindowSpec) -> Column:
+    """The mean over this row and those before it; null unless all `rows` values exist."""
+    return _over_full_frame(F.sum, value, rows, window) / rows
+
+
+def rolling_deviation(value: Value, rows: int, window: WindowSpec) -> Column:
+    """The sample standard deviation over the same rows; exactly 0 if they are equal."""
+    return _over_full_frame(F.stddev_samp, value, rows, window)
+
+
+def _over_full_frame(
+    aggregate: Callable[[Column], Column], value: Value, rows: int, window: WindowSpec
 ) -> Column:
-    """An aggregate over this row and those before it; null unless all `rows` values exist."""
-    frame = window.rowsBetween(1 - rows, 0)
-    return F.when(F.count(value).over(frame) == rows, aggregate(value).over(frame))
+    # Spark aggregates each frame anew. A NaN that spoils its frames is half the cost of a count.
+    spoiling = F.coalesce(value, F.lit(math.nan))
+    result = aggregate(spoiling).over(window.rowsBetween(1 - rows, 0))
+    return F.when(F.row_number().over(window) >= rows, nan_to_null(result))

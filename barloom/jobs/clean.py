@@ -15,6 +15,13 @@ from barloom.sources.tables import in_time_order, read_table, write_table
 log = logging.getLogger(__name__)
 
 
+def read_raw_rows(spark: SparkSession, source: str) -> DataFrame:
+    """A saved table of raw rows or of fetched bars. It is refused if it lacks a required column."""
+    rows = read_table(spark, source)
+    is_fetched = {"request_id", "ts"} <= set(rows.columns)
+    return cleaning.require_raw_columns(cleaning.as_raw_rows(rows) if is_fetched else rows)
+
+
 def clean_table(
     spark: SparkSession,
     source: str,
@@ -23,7 +30,7 @@ def clean_table(
     file_format: str = "parquet",
 ) -> DataFrame:
     """Clean a table of raw rows and save the bars in time order per symbol."""
-    bars = cleaning.clean_bars(read_table(spark, source), fill_order=fill_order)
+    bars = cleaning.clean_bars(read_raw_rows(spark, source), fill_order=fill_order)
     return write_table(in_time_order(bars), destination, file_format)
 
 
@@ -61,5 +68,5 @@ def clean_files(
 
 def quarantine(spark: SparkSession, source: str, destination: str) -> DataFrame:
     """Save every raw row that cleaning drops, whole and with the reason."""
-    raw = read_table(spark, source)
+    raw = read_raw_rows(spark, source)
     return write_table(audit.rejected_rows(raw, cleaning.fill_gaps(raw)), destination)

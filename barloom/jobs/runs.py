@@ -8,11 +8,12 @@ from functools import cache, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barloom.jobs.clean import read_raw_rows
 from barloom.jobs.fetch import save_failed_requests
 from barloom.jobs.publish import save_dashboard
 from barloom.jobs.stages import Stages
 from barloom.operators.analysis import full_analysis
-from barloom.operators.cleaning import clean_bars, require_raw_columns
+from barloom.operators.cleaning import as_raw_rows, clean_bars
 from barloom.operators.features import add_features
 from barloom.operators.reports import market_report
 from barloom.operators.requests import serve_requests
@@ -21,7 +22,7 @@ from barloom.schema import SYMBOL, Keys
 from barloom.settings import DEFAULT_FEATURES, FeatureSettings
 from barloom.sources.downloads import Downloads, with_arrival_order
 from barloom.sources.reports import read_report_figures, read_report_texts, write_reports
-from barloom.sources.tables import read_table, write_table
+from barloom.sources.tables import write_table
 
 _HEADLINES = (
     *("bars", "first_ts", "last_ts", "latest_close", "change_pct", "trend"),
@@ -64,7 +65,7 @@ def run_from_raw(
     spark: SparkSession, source: str, destination: str, options: RunOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
     """Run all stages on a table of raw rows, and return each symbol's headline figures."""
-    raw = require_raw_columns(read_table(spark, source))
+    raw = read_raw_rows(spark, source)
     stages = Stages(spark, destination, "clean" if options.resume else None)
     headlines = _process(stages, raw, SYMBOL, options)
     arrived = raw.groupBy("symbol").agg(F.count("*").alias("raw_rows"))
@@ -101,16 +102,12 @@ def run_from_requests(
     first_stage = "clean" if reuse_raw else "raw"
     stages = Stages(spark, destination, first_stage if options.resume else None)
 
-    def fetched_rows() -> DataFrame:
-        bars = serve_requests(requests, history)
-        return bars.withColumn("date_text", F.col("ts").cast("string")).withColumnRenamed("ts", "seq")
-
     if reuse_raw:
         raw = stages.saved_table("raw")
     else:
         raw, _ = run_together(
             spark,
-            lambda: stages.table("raw", fetched_rows),
+            lambda: stages.table("raw", lambda: as_raw_rows(serve_requests(requests, history))),
             lambda: stages.run("failed", partial(save_failed_requests, requests, history)),
         )
     return _process(stages, raw, ("request_id", "symbol"), options)

@@ -52,6 +52,12 @@ def survivors(filled: Series) -> Series:
     return filled.with_rows(drop_inverted(drop_incomplete(filled.rows)))
 
 
+def as_raw_rows(fetched: DataFrame) -> DataFrame:
+    """Fetched bars as raw rows, which arrive request by request and in time order."""
+    raw = {"seq": F.struct("request_id", "ts"), "date_text": F.col("ts").cast("string")}
+    return fetched.withColumns(raw).drop("ts")
+
+
 def require_raw_columns(raw: DataFrame, keys: Keys = SYMBOL) -> DataFrame:
     """Refuse a table that lacks a column which cleaning needs."""
     return require_columns(raw, ("seq", *keys, "date_text", *OHLCV))

@@ -1,10 +1,10 @@
 """Stretches and events in a history: spells, stale runs, breaches, drawdowns and unusual moves."""
 
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from barloom.functions import prices
-from barloom.functions.numeric import NOISE, relative_change
+from barloom.functions.numeric import NOISE, relative_change, rolling_deviation, rolling_mean
 from barloom.operators import indicators as ta
 from barloom.operators.features import trend_features
 from barloom.plans import measures
@@ -118,19 +118,18 @@ def unusual_moves(
 ) -> DataFrame:
     """Returns more than `threshold` deviations from the mean of the `period` returns before."""
 
-    def against_earlier_returns(window: WindowSpec) -> dict:
-        ret, earlier = prices.simple_return(window), window.rowsBetween(-period, -1)
+    def against_earlier_returns(window: WindowSpec) -> dict[str, Column]:
+        earlier = relative_change(prices.previous_close(window), F.lag("close", 2).over(window))
         return {
-            "ret": ret,
-            "prior_returns": F.count(ret).over(earlier),
-            "prior_mean": F.avg(ret).over(earlier),
-            "prior_std": F.stddev_samp(ret).over(earlier),
+            "ret": prices.simple_return(window),
+            "prior_mean": rolling_mean(earlier, period, window),
+            "prior_std": rolling_deviation(earlier, period, window),
         }
 
     return (
         Series.of(bars.select(*keys, "ts", "close"), keys)
         .look_back(period + 1, against_earlier_returns)
-        .rows.where((F.col("prior_returns") == period) & (F.col("prior_std") >= _MIN_DEVIATION))
+        .rows.where(F.col("prior_std") >= _MIN_DEVIATION)
         .withColumn("z_score", F.try_divide(F.col("ret") - F.col("prior_mean"), "prior_std"))
         .where(F.abs("z_score") > threshold)
         .select(*keys, "ts", "ret", "prior_mean", "prior_std", "z_score")

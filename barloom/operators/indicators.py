@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from barloom.functions import prices
-from barloom.functions.numeric import annualized, nan_to_null, rolling
+from barloom.functions.numeric import annualized, nan_to_null, rolling_deviation, rolling_mean
 from barloom.functions.text import column_named
 from barloom.operators.recurrences import Smoother, TrailingBand
 from barloom.plans import measures
@@ -122,7 +122,7 @@ def rate_of_change(period: int = 10) -> Indicator:
 
 def sma(period: int) -> Indicator:
     """`sma_<period>`: the mean of the last closes; null until there are enough."""
-    mean, windows = _rolling_close(F.avg, period)
+    mean, windows = _rolling_close(rolling_mean, period)
     return Indicator({f"sma_{period}": mean}, windows, lookback=period - 1)
 
 
@@ -134,8 +134,8 @@ def ema(span: int) -> Indicator:
 
 def bollinger_bands(period: int = 20, width: float = 2.0) -> Indicator:
     """`bb_mid`, `bb_upper`, `bb_lower`: the mean close, and `width` deviations either side."""
-    mean, mean_window = _rolling_close(F.avg, period)
-    deviation, deviation_window = _rolling_close(F.stddev_samp, period)
+    mean, mean_window = _rolling_close(rolling_mean, period)
+    deviation, deviation_window = _rolling_close(rolling_deviation, period)
     reach = deviation * width
     columns = {"bb_mid": mean, "bb_upper": mean + reach, "bb_lower": mean - reach}
     return Indicator(columns, mean_window | deviation_window, lookback=period - 1)
@@ -143,8 +143,8 @@ def bollinger_bands(period: int = 20, width: float = 2.0) -> Indicator:
 
 def rolling_moments(period: int = 20) -> Indicator:
     """`roll_mean_<period>` and `roll_std_<period>`: mean and sample deviation of the close."""
-    mean, mean_window = _rolling_close(F.avg, period)
-    deviation, deviation_window = _rolling_close(F.stddev_samp, period)
+    mean, mean_window = _rolling_close(rolling_mean, period)
+    deviation, deviation_window = _rolling_close(rolling_deviation, period)
     columns = {f"roll_mean_{period}": mean, f"roll_std_{period}": deviation}
     return Indicator(columns, mean_window | deviation_window, lookback=period - 1)
 
@@ -155,7 +155,7 @@ def rolling_volatility(period: int = 20, returns: str | None = None) -> Indicato
 
     def deviation(window: WindowSpec) -> Column:
         values = nan_to_null(returns) if returns else prices.simple_return(window)
-        return rolling(F.stddev_samp, values, period, window)
+        return rolling_deviation(values, period, window)
 
     return Indicator({f"roll_vol_{period}": F.col(name)}, {name: deviation}, lookback=period)
 
@@ -165,7 +165,7 @@ def historical_volatility(period: int = 20, periods_per_year: int = PERIODS_PER_
     name = f"_log_deviation_{period}"
 
     def deviation(window: WindowSpec) -> Column:
-        return rolling(F.stddev_samp, prices.log_return(window), period, window)
+        return rolling_deviation(prices.log_return(window), period, window)
 
     columns = {f"hist_vol_{period}": annualized(F.col(name), periods_per_year)}
     return Indicator(columns, {name: deviation}, lookback=period)
@@ -284,9 +284,9 @@ def period_sweep(bars: DataFrame, periods: Sequence[int], keys: Keys = SYMBOL) -
     return wide.select(*keys, "ts", F.inline(F.array(*by_period)))
 
 
-def _rolling_close(aggregate: Callable, period: int) -> tuple[Column, dict[str, Windowed]]:
-    name = f"_close_{aggregate.__name__}_{period}"
-    return F.col(name), {name: lambda window: rolling(aggregate, "close", period, window)}
+def _rolling_close(statistic: Callable, period: int) -> tuple[Column, dict[str, Windowed]]:
+    name = f"_close_{statistic.__name__}_{period}"
+    return F.col(name), {name: lambda window: statistic("close", period, window)}
 
 
 def _exponential(source: str, span: int) -> Smoother:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barloom.functions.numeric import NOISE, annualized, rolling, sample_variance
+from barloom.functions.numeric import NOISE, annualized, rolling_mean, sample_variance
 from barloom.operators.returns import daily_closes, daily_returns, days_in_order, with_daily_return
 from barloom.plans import measures
 from barloom.plans.quantiles import aggregate_with_quantiles
@@ -26,7 +26,7 @@ def market_breadth(bars: DataFrame, instruments: DataFrame, average_days: int =
     """Per day and asset class: how many symbols rose, fell and closed above their average."""
     close, ret, average = F.col("close"), F.col("ret"), F.col("average")
     days = with_daily_return(daily_closes(bars)).withColumn(
-        "average", rolling(F.avg, close, average_days, days_in_order())
+        "average", rolling_mean(close, average_days, days_in_order())
     )
     moves = {
         "symbols": F.count("*"),

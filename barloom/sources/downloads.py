@@ -20,7 +20,7 @@ from barloom.plans.series import Series
 from barloom.schema import BAR_VALUES, DOWNLOAD_COLUMNS, REQUIRED_HEADERS, require_columns
 from barloom.sources.tables import holds_csv, read_table
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 @dataclass(frozen=True)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -31,11 +31,20 @@ class Folder:
             raise FileNotFoundError(f"input not found: {self.path}")
         return self
 
+    def require_replaceable(self, prefix: str) -> None:
+        """Raise FileExistsError unless all that is here is earlier output, named with a prefix.
+
+        Spark's overwrite mode empties its destination, so a mistyped one must not get that far.
+        """
+        if not self.exists():
+            return
+        is_file = self._file_system.getFileStatus(self._location).isFile()
+        if is_file or len(self._matches("[^_.]*")) > len(self._matches(f"{prefix}*")):
+            raise FileExistsError(f"not replacing {self.path}: it is not an earlier output")
+
     def children(self, prefix: str) -> list[str]:
         """The names directly inside that start with a prefix; none if the folder is absent."""
-        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", f"{self.path.rstrip('/')}/{prefix}")
-        matches = self._file_system.globStatus(Folder(self.spark, f"{literal}*")._location)
-        return [entry.getPath().getName() for entry in matches or ()]
+        return [entry.getPath().getName() for entry in self._matches(f"{prefix}*")]
 
     def data_files(self) -> Iterator[str]:
         """The names of the files at any depth that Spark would read, listed as they are needed."""
@@ -50,6 +59,11 @@ class Folder:
         """Leave an empty marker file inside."""
         self._file_system.create((self / name)._location, True).close()
 
+    def _matches(self, pattern: str) -> Sequence:
+        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path.rstrip("/"))
+        matches = self._file_system.globStatus(Folder(self.spark, f"{literal}/{pattern}")._location)
+        return () if matches is None else matches
+
     @cached_property
     def _location(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)

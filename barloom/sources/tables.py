@@ -74,6 +74,7 @@ def write_table(frame: DataFrame, path: str, file_format: str = "parquet") -> Da
     """Save a table in place of any earlier one, and return it as read back from there."""
     if file_format not in FORMATS:
         raise ValueError(f"format must be one of {', '.join(FORMATS)}, not {file_format!r}")
+    Folder(frame.sparkSession, path).require_replaceable("part-")
     reader = frame.sparkSession.read.schema(frame.schema)
     if file_format == "parquet":
         frame.write.parquet(path, mode="overwrite")
