@@ -13,6 +13,8 @@ Value = Column | str
 # Differences below this are rounding noise, not price moves.
 NOISE = 1e-8
 
+_SHORT_FRAME = 32
+
 
 def nan_to_null(value: Value) -> Column:
     """NaN means missing, but Spark would sort it above every number."""
@@ -51,7 +53,10 @@ def sample_variance(value: Value) -> Column:
 
 def rolling_mean(value: Value, rows: int, window: WindowSpec) -> Column:
     """The mean over this row and those before it; null unless all `rows` values exist."""
-    return _over_full_frame(F.sum, value, rows, window) / rows
+    piece = frame_piece(rows)
+    total = _over_full_frame(F.sum, value, piece, window)
+    earlier = (F.lag(total, back).over(window) for back in range(piece, rows, piece))
+    return sum(earlier, total) / rows
 
 
 def rolling_deviation(value: Value, rows: int, window: WindowSpec) -> Column:
@@ -59,10 +64,20 @@ def rolling_deviation(value: Value, rows: int, window: WindowSpec) -> Column:
     return _over_full_frame(F.stddev_samp, value, rows, window)
 
 
+def frame_piece(rows: int) -> int:
+    """The length of the equal pieces from which a sliding frame is cheapest to put together.
+
+    Spark aggregates every frame anew, while the result of an earlier piece is a single lag away.
+    """
+    divisors = (length for length in range(1, rows + 1) if rows % length == 0)
+    cheapest = min(divisors, key=lambda length: length + 2 * rows // length)
+    return cheapest if rows > _SHORT_FRAME else rows
+
+
 def _over_full_frame(
     aggregate: Callable[[Column], Column], value: Value, rows: int, window: WindowSpec
 ) -> Column:
-    # Spark aggregates each frame anew. A NaN that spoils its frames is half the cost of a count.
+    # A NaN that spoils its frames finds the incomplete ones at half the cost of counting values.
     spoiling = F.coalesce(value, F.lit(math.nan))
     result = aggregate(spoiling).over(window.rowsBetween(1 - rows, 0))
     return F.when(F.row_number().over(window) >= rows, nan_to_null(result))

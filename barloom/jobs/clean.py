@@ -10,7 +10,7 @@ from barloom.plans.concurrency import run_together
 from barloom.plans.scratch import materialize
 from barloom.schema import BAR_KEY, BAR_VALUES
 from barloom.sources.downloads import Downloads, with_arrival_order
-from barloom.sources.tables import in_time_order, read_table, write_table
+from barloom.sources.tables import read_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -30,8 +30,9 @@ def clean_table(
     file_format: str = "parquet",
 ) -> DataFrame:
     """Clean a table of raw rows and save the bars in time order per symbol."""
-    bars = cleaning.clean_bars(read_raw_rows(spark, source), fill_order=fill_order)
-    return write_table(in_time_order(bars), destination, file_format)
+    filled = cleaning.fill_gaps(read_raw_rows(spark, source), fill_order=fill_order)
+    bars = filled.layout.in_time_order(cleaning.numbered_survivors(filled))
+    return write_table(bars, destination, file_format)
 
 
 def clean_files(
@@ -52,7 +53,7 @@ def clean_files(
 
     def save_bars() -> DataFrame:
         bars = cleaning.survivors(filled).rows.select(*BAR_KEY, *BAR_VALUES, "file_id")
-        return write_table(in_time_order(bars), f"{destination}/bars", "csv")
+        return write_table(filled.layout.in_time_order(bars), f"{destination}/bars", "csv")
 
     def save_audit() -> None:
         counts = write_table(audit.cleaning_audit(raw, filled), f"{destination}/audit", "csv")

@@ -16,17 +16,24 @@ from barloom.operators.features import add_features, feature_set
 from barloom.operators.history import latest_bars
 from barloom.operators.indicators import add_indicators
 from barloom.operators.reports import market_report
+from barloom.operators.returns import with_returns
 from barloom.operators.seasonality import monthly_compound_returns
 from barloom.plans.concurrency import run_together
 from barloom.plans.scratch import materialize
-from barloom.schema import SYMBOL, Keys
-from barloom.settings import DEFAULT_FEATURES, RSI_OVERBOUGHT, RSI_OVERSOLD, FeatureSettings
+from barloom.schema import PRICES, SYMBOL, Keys, require_columns
+from barloom.settings import DEFAULT_FEATURES, FeatureSettings
 from barloom.sources.reports import write_reports
 from barloom.sources.tables import read_bars, write_table
 
 SAMPLE_SHEET = "data_sample"
 SAMPLE_BARS = 250
 
+_RETURN_TABLES = {
+    "kpi_cards": charts.kpi_cards,
+    "monthly_compound_return": monthly_compound_returns,
+    "return_histogram": charts.return_histogram,
+}
+
 
 def publish_features(
     spark: SparkSession,
@@ -79,31 +86,29 @@ def save_dashboard(
     Plain bars get the charted features computed; a feature table is charted with those it has.
     """
     spark = table.sparkSession
-    charted = charts.charted_features(settings)
 
-    def series() -> DataFrame:
-        has_features = set(charted) & set(table.columns)
-        wanted = feature_set(charted, settings)
-        features = table if has_features else add_indicators(table, wanted, keys=keys)
-        return charts.chart_series(features, settings, keys)
+    def save_series() -> DataFrame:
+        charted, features = charts.charted_features(settings), table
+        if not set(charted) & set(table.columns):
+            prices = table.select(*keys, "ts", *PRICES)
+            features = add_indicators(prices, feature_set(charted, settings), keys=keys)
+        return write_table(charts.chart_series(features, settings, keys), f"{folder}/series")
+
+    def save_return_tables() -> None:
+        returns = with_returns(table, keys).select(*keys, "ts", "close", "ret", "bar_range")
+        if "ret" not in table.columns:
+            returns = materialize(returns, "returns")
 
-    def guide_levels() -> DataFrame:
-        levels = F.create_map(*map(F.lit, ("oversold", RSI_OVERSOLD, "overbought", RSI_OVERBOUGHT)))
-        panel = spark.range(1, numPartitions=1)
-        return panel.select(F.lit("rsi").alias("panel"), F.explode(levels).alias("guide", "level"))
+        def save(name: str) -> None:
+            write_table(_RETURN_TABLES[name](returns, keys=keys), f"{folder}/{name}")
 
-    tables = {
-        "series": series,
-        "kpi_cards": lambda: charts.kpi_cards(table, keys),
-        "monthly_compound_return": lambda: monthly_compound_returns(table, keys),
-        "return_histogram": lambda: charts.return_histogram(table, keys=keys),
-        "guide_levels": guide_levels,
-    }
+        run_together(spark, *(partial(save, name) for name in _RETURN_TABLES))
 
-    def save(name: str) -> DataFrame:
-        return write_table(tables[name](), f"{folder}/{name}")
+    def save_guide_levels() -> None:
+        write_table(charts.guide_levels(spark), f"{folder}/guide_levels")
 
-    return run_together(spark, *(partial(save, name) for name in tables))[0]
+    require_columns(table, (*keys, "ts", *PRICES))
+    return run_together(spark, save_series, save_return_tables, save_guide_levels)[0]
 
 
 def export_summary(
@@ -118,18 +123,19 @@ def export_summary(
     table = read_bars(spark, source, symbol)
     sections = [*FIGURE_SECTIONS, *CALENDAR_SECTIONS]
 
-    def save(name: str, sheet: DataFrame) -> DataFrame:
-        return write_table(sheet, f"{destination}/{name}", file_format)
+    def save(name: str, sheet: DataFrame, order: str = "position") -> DataFrame:
+        in_order = sheet.sortWithinPartitions("symbol", order)
+        return write_table(in_order, f"{destination}/{name}", file_format)
 
     def save_sections() -> list[DataFrame]:
-        analysis = materialize(full_analysis(table), "analysis")
+        analysis = materialize(full_analysis(table).repartition("symbol"), "analysis")
         sheets = [analysis.where(F.col("section") == name).drop("section") for name in sections]
         return run_together(spark, *(partial(save, *named) for named in zip(sections, sheets)))
 
     def save_sample() -> DataFrame:
         is_complete = set(feature_set(settings=settings).columns) <= set(table.columns)
         sample = latest_bars(table if is_complete else add_features(table, settings), SAMPLE_BARS)
-        return save(SAMPLE_SHEET, sample.sortWithinPartitions("symbol", "ts"))
+        return save(SAMPLE_SHEET, sample, "ts")
 
     sheets, sample = run_together(spark, save_sections, save_sample)
     return dict(zip(sections, sheets)) | {SAMPLE_SHEET: sample}

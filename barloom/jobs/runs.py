@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
-from functools import cache, partial
+from functools import cache, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -123,10 +123,12 @@ def run_ledger(spark: SparkSession, destination: str) -> DataFrame:
         "feature_rows": stages.saved_table("features"),
         "reports": read_report_texts(spark, stages.path("reports")),
     }
-    first, *others = (rows.select("symbol", F.lit(n).alias("kind")) for n, rows in contents.items())
-    for rows in others:
-        first = first.unionByName(rows)
-    counts = first.groupBy("symbol").agg(*(F.count_if(F.col("kind") == n).alias(n) for n in contents))
+    labelled = (rows.select("symbol", F.lit(name).alias("kind")) for name, rows in contents.items())
+    counts = (
+        reduce(DataFrame.unionByName, labelled)
+        .groupBy("symbol")
+        .agg(*(F.count_if(F.col("kind") == name).alias(name) for name in contents))
+    )
     return counts.join(read_report_figures(spark, stages.path("reports")), "symbol", "left")
 
 
@@ -139,8 +141,10 @@ def _process(stages: Stages, raw: DataFrame, keys: Keys, options: RunOptions) ->
 
     def save_reports(path: str) -> None:
         latest = {name: F.max_by(name, "ts") for name in options.latest_features}
-        year = settings.periods_per_year
-        write_reports(market_report(features, options.generated_at, keys, year, latest), path, keys[0])
+        reports = market_report(
+            features, options.generated_at, keys, settings.periods_per_year, more_figures=latest
+        )
+        write_reports(reports, path, key=keys[0])
 
     clean = stages.table("clean", lambda: clean_bars(raw, keys, options.fill_order))
     features = stages.table("features", build_features)

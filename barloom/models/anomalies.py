@@ -47,9 +47,11 @@ def anomaly_scores(bars: DataFrame, threshold: float = 6.0, keys: Keys = SYMBOL)
 def _standardised_traits(bars: DataFrame, keys: Keys) -> DataFrame:
     series = Series.of(bars.select(*keys, "ts", *OHLCV), keys).look_back(3, _traits)
     scaled = ("close_move", "range", "volume")
-    quartiles = series.rows.groupBy(*keys).agg(
-        *(F.percentile_approx(n, [0.25, 0.5, 0.75], SKETCH_ACCURACY).alias(f"{n}_q") for n in scaled)
+    sketches = (
+        F.percentile_approx(name, [0.25, 0.5, 0.75], SKETCH_ACCURACY).alias(f"{name}_q")
+        for name in scaled
     )
+    quartiles = series.rows.groupBy(*keys).agg(*sketches)
 
     def median(name: str) -> Column:
         return F.col(f"{name}_q")[1]

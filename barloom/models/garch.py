@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,6 +17,7 @@ from barloom.functions.numeric import varies
 from barloom.operators.recurrences import Smoother
 from barloom.operators.returns import return_series
 from barloom.plans.scan import State, map_slices
+from barloom.plans.series import Series
 from barloom.schema import SYMBOL, Keys
 
 _CHUNK_ROWS = 1024
@@ -30,6 +31,22 @@ def garch_fit(
     Both are multiples of `1 / grid_steps` with a sum below 1. `loss` is the mean of
     `ln(v) + x**2 / v` over the centred returns, and `latest_vol` the root of the last variance.
     """
+    base = F.col("base_variance")
+    return (
+        _score_slices(_shocks(bars, min_returns, keys), grid_steps)
+        .groupBy(*keys, "n", base, "alpha", "beta")
+        .agg(
+            (F.log(base) + F.sum("loss") / F.col("n")).alias("loss"),
+            F.sqrt(base * F.max_by("last_variance", "ts")).alias("latest_vol"),
+        )
+        .groupBy(*keys, "n", base)
+        .agg(F.min(F.struct("loss", "alpha", "beta", "latest_vol")).alias("best"))
+        .select(*keys, "n", base, "best.alpha", "best.beta", "best.loss", "best.latest_vol")
+    )
+
+
+def _shocks(bars: DataFrame, min_returns: int, keys: Keys) -> Series:
+    """Per return: its centred `square` over the base variance, and the `shock` of the last one."""
     returns = return_series(bars, keys)
     present = returns.rows.where(F.isnotnull("ret")).select(*returns.parts, "ts", "ret")
     returns = returns.with_rows(present).reordered("ts")
@@ -42,21 +59,22 @@ def garch_fit(
         )
         .where((F.col("n") >= min_returns) & (F.col("base_variance") > 0))
     )
-    paired = returns.look_back(1, lambda window: {"before": F.lag("ret").over(window)}).join(moments)
-    square, previous = (F.expr(f"pow({name} - mean, 2) / base_variance") for name in ("ret", "before"))
-    identity = [*keys, "n", "base_variance", "slice"]
-    rows = paired.rows.select(
-        *paired.parts,
-        "ts",
-        "n",
-        "base_variance",
-        paired.slice_number.alias("slice"),
-        square.alias("square"),
-        F.coalesce(previous - 1, F.lit(0.0)).alias("shock"),
-    )
+
+    def square(name: str) -> Column:
+        return (F.col(name) - F.col("mean")) ** 2 / F.col("base_variance")
+
+    paired = returns.look_back(1, lambda window: {"before": F.lag("ret").over(window)})
+    terms = {"square": square("ret"), "shock": F.coalesce(square("before") - 1, F.lit(0.0))}
+    rows = paired.join(moments).rows.withColumns(terms)
+    return returns.with_rows(rows.drop("ret", "before", "mean"))
+
+
+def _score_slices(shocks: Series, grid_steps: int) -> DataFrame:
+    """Each slice's scores of all grid points; of just the best if the slice is a whole series."""
     smoothers = [Smoother(f"beta_{i}", "shock", 1 - i / grid_steps) for i in range(grid_steps)]
+    identity = [*shocks.keys, "n", "base_variance", "ts"]
 
-    def score_slice(piece: pa.Table, states: Sequence[State]) -> pa.Table:
+    def score(piece: pa.Table, states: Sequence[State]) -> pa.Table:
         grid = _score_grid(piece["square"].to_numpy(), piece["shock"].to_numpy(), smoothers, states)
         if len(piece) == piece["n"][0].as_py():
             grid = grid.take([grid["loss"].to_numpy().argmin()])
@@ -64,19 +82,8 @@ def garch_fit(
         return pa.table([*labels.columns, *grid.columns], [*identity, *grid.column_names])
 
     scores = StructType.fromDDL("alpha double, beta double, loss double, last_variance double")
-    schema = StructType([*rows.select(*identity).schema, *scores])
-    base = F.col("base_variance")
-    return (
-        map_slices(paired.with_rows(rows), smoothers, score_slice, schema)
-        .groupBy(*keys, "n", base, "alpha", "beta")
-        .agg(
-            (F.log(base) + F.sum("loss") / F.col("n")).alias("loss"),
-            F.sqrt(base * F.max_by("last_variance", "slice")).alias("latest_vol"),
-        )
-        .groupBy(*keys, "n", base)
-        .agg(F.min(F.struct("loss", "alpha", "beta", "latest_vol")).alias("best"))
-        .select(*keys, "n", base, "best.alpha", "best.beta", "best.loss", "best.latest_vol")
-    )
+    schema = StructType([*shocks.rows.select(*identity).schema, *scores])
+    return map_slices(shocks, smoothers, score, schema)
 
 
 def _score_grid(

@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from barloom.functions.numeric import log_change
@@ -25,14 +25,16 @@ _CALIBRATION_SYMBOLS = 400
 # One task compares about this many cells' worth of members with as many searching symbols.
 _CELLS_PER_TASK = 4
 _MIN_MONTHS = 3
+_MATCH = "symbol string, neighbor string, similarity double"
 
 
 @dataclass(frozen=True)
 class Index:
-    """The months that vectors span, and the unit centroids of the cells."""
+    """The months that vectors span, the cells' unit centroids, and how many a search visits."""
 
     months: np.ndarray
     centroids: np.ndarray
+    probes: int = 1
 
     def unit_vectors(self, rows: pa.Table | pa.RecordBatch) -> np.ndarray:
         """The rows' vectors, scaled so that dot products are cosines."""
@@ -56,25 +58,18 @@ def similar_instruments(
         F.count("*"), F.min(F.array_min(month)), F.max(F.array_max(month))
     ).first()
     months = np.arange(first or 0, (last or 0) + 1)
-    index, cells = Index(months, np.ones((1, len(months)))), min(symbols // cell_symbols, _MAX_CELLS)
-    probes, members, searchers = 1, np.array([symbols]), np.array([symbols])
-    if cells > 1:
-        shuffled = vectors.orderBy(F.xxhash64("symbol"))
-        seeds = shuffled.limit(cells + _CALIBRATION_SYMBOLS).toArrow()
-        index = _train(vectors, replace(index, centroids=index.unit_vectors(seeds[:cells])), count)
-        probes = _probes_needed(vectors, index, seeds[-_CALIBRATION_SYMBOLS:], count, recall)
-        members, searchers = _cell_loads(vectors, index, probes)
+    index = Index(months, centroids=np.ones((1, len(months))))
+    members = searchers = np.array([symbols])
+    if (cells := min(symbols // cell_symbols, _MAX_CELLS)) > 1:
+        index = _build_index(vectors, months, cells, count, recall)
+        members, searchers = _cell_loads(vectors, index)
 
     task_symbols = cell_symbols * _CELLS_PER_TASK
     splits = {"shards": members // task_symbols + 1, "lanes": searchers // task_symbols + 1}
     loads = bars.sparkSession.createDataFrame(pa.table({"cell": np.arange(len(members)), **splits}))
-    ranking = Window.partitionBy("symbol").orderBy(F.desc("similarity"), "neighbor")
-    return (
-        _search(vectors, index, probes, F.broadcast(loads), count)
-        .withColumn("rank", F.row_number().over(ranking))
-        .where(F.col("rank") <= count)
-        .select("symbol", "rank", "neighbor", "similarity")
-    )
+    # There are at most `_MAX_CELLS` loads.
+    matches = _search(vectors, index, F.broadcast(loads), count)
+    return _ranked(matches, count, "neighbor").select("symbol", "rank", "neighbor", "similarity")
 
 
 def _monthly_vectors(bars: DataFrame) -> DataFrame:
@@ -92,6 +87,15 @@ def _monthly_vectors(bars: DataFrame) -> DataFrame:
     )
 
 
+def _build_index(
+    vectors: DataFrame, months: np.ndarray, cells: int, count: int, recall: float
+) -> Index:
+    drawn = vectors.orderBy(F.xxhash64("symbol")).limit(cells + _CALIBRATION_SYMBOLS).toArrow()
+    seeds, trial = drawn[:cells], drawn[cells:]
+    index = _train(vectors, Index(months, _unit(dense_matrix(seeds, months))), count)
+    return replace(index, probes=_probes_needed(vectors, index, trial, count, recall))
+
+
 def _train(vectors: DataFrame, index: Index, count: int) -> Index:
     """Refine the centroids by k-means, and dissolve the cells too small to answer a search."""
 
@@ -112,7 +116,7 @@ def _train(vectors: DataFrame, index: Index, count: int) -> Index:
 def _probes_needed(
     vectors: DataFrame, index: Index, trial: pa.Table, count: int, recall: float
 ) -> int:
-    """How many cells the trial symbols must look into to meet that share of their true neighbours."""
+    """How many cells the trial symbols must visit to meet that share of their true neighbours."""
     searching = index.unit_vectors(trial)
     cell_rank = np.argsort(index.nearest_cells(searching, len(index.centroids)), axis=1) + 1
 
@@ -122,40 +126,33 @@ def _probes_needed(
             home = index.nearest_cells(index.unit_vectors(batch.take(other)))[:, 0]
             yield from pairs.append_column("probes", [cell_rank[own, home]]).to_batches()
 
-    schema = "symbol string, neighbor string, similarity double, probes bigint"
-    ranking = Window.partitionBy("symbol").orderBy(F.desc("similarity"), "probes")
-    true_neighbors = (
-        vectors.mapInArrow(nearest_in_batches, schema)
-        .where("symbol != neighbor")
-        .withColumn("rank", F.row_number().over(ranking))
-        .where(F.col("rank") <= count)
-    )
-    return true_neighbors.agg(F.ceil(F.percentile("probes", recall))).first()[0]
+    matches = vectors.mapInArrow(nearest_in_batches, f"{_MATCH}, probes bigint")
+    return _ranked(matches, count, "probes").agg(F.ceil(F.percentile("probes", recall))).first()[0]
 
 
-def _cell_loads(vectors: DataFrame, index: Index, probes: int) -> np.ndarray:
+def _cell_loads(vectors: DataFrame, index: Index) -> np.ndarray:
     """For each cell, how many symbols live in it and how many look into it."""
 
     def counts(batch: pa.RecordBatch) -> np.ndarray:
-        cells = index.nearest_cells(index.unit_vectors(batch), probes)
+        cells = index.nearest_cells(index.unit_vectors(batch), index.probes)
         length = len(index.centroids)
         return np.array([np.bincount(c, minlength=length) for c in (cells[:, 0], cells.ravel())])
 
     return sum_over_batches(vectors, counts).reshape(2, -1).astype(int)
 
 
-def _search(vectors: DataFrame, index: Index, probes: int, loads: DataFrame, count: int) -> DataFrame:
+def _search(vectors: DataFrame, index: Index, loads: DataFrame, count: int) -> DataFrame:
     """Each symbol's best matches per cell. A crowded cell is split into shards times lanes."""
 
     def file_into_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cells = index.nearest_cells(index.unit_vectors(batch), probes)
+            cells = index.nearest_cells(index.unit_vectors(batch), index.probes)
             yield batch.append_column("cells", pa.array(list(cells)))
 
     def compare(searchers: pa.Table, members: pa.Table) -> pa.Table:
         return _best_matches(searchers, members, index, count)[2]
 
-    def dealt(rows: DataFrame, hashed: str, copied: str):
+    def dealt(rows: DataFrame, hashed: str, copied: str) -> GroupedData:
         return (
             rows.join(loads, "cell")
             .withColumn(hashed, F.pmod(F.xxhash64("symbol"), f"{hashed}s") + 1)
@@ -170,8 +167,13 @@ def _search(vectors: DataFrame, index: Index, probes: int, loads: DataFrame, cou
 
     searchers = dealt(filed().withColumn("cell", F.explode("cells")), "lane", "shard")
     members = dealt(filed().withColumn("cell", F.col("cells")[0]), "shard", "lane")
-    schema = "symbol string, neighbor string, similarity double"
-    return searchers.cogroup(members).applyInArrow(compare, schema).where("symbol != neighbor")
+    return searchers.cogroup(members).applyInArrow(compare, _MATCH)
+
+
+def _ranked(matches: DataFrame, count: int, tie_breaker: str) -> DataFrame:
+    ranking = Window.partitionBy("symbol").orderBy(F.desc("similarity"), tie_breaker)
+    others = matches.where("symbol != neighbor")
+    return others.withColumn("rank", F.row_number().over(ranking)).where(F.col("rank") <= count)
 
 
 def _best_matches(
@@ -194,7 +196,8 @@ def _highest(scores: np.ndarray, count: int) -> np.ndarray:
     if count >= scores.shape[1]:
         return np.argsort(-scores, axis=1, kind="stable")
     best = np.sort(np.argpartition(-scores, count, axis=1)[:, :count], axis=1)
-    return np.take_along_axis(best, _highest(np.take_along_axis(scores, best, axis=1), count), axis=1)
+    order = _highest(np.take_along_axis(scores, best, axis=1), count)
+    return np.take_along_axis(best, order, axis=1)
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:

@@ -37,7 +37,8 @@ def volatility_regimes(bars: DataFrame, window: int = 20, keys: Keys = SYMBOL) -
     for lower, upper in zip(centres, centres[1:]):
         nearest += (F.col("excess") > (lower + upper) / 2).cast("int")
     names = {1: REGIMES[1:2], 2: REGIMES[::2], 3: REGIMES}[len(centres)]
-    return rows.withColumns({"regime": F.lit(list(names))[nearest], "centre": F.lit(centres)[nearest]})
+    labels = {"regime": F.lit(list(names))[nearest], "centre": F.lit(centres)[nearest]}
+    return rows.withColumns(labels)
 
 
 def _learn_centres(rows: DataFrame) -> list[float]:

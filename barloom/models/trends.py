@@ -5,37 +5,37 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.calendar import seconds_between, wall_clock
+from barloom.functions.calendar import seconds_between
 from barloom.functions.numeric import varies
 from barloom.operators.returns import daily_closes
+from barloom.plans.joins import Lookup
+from barloom.plans.scratch import materialize
 from barloom.schema import SYMBOL, Keys
 
 _SECONDS_PER_YEAR = 365 * 24 * 3600
-# Any fixed origin gives the same line; a recent one keeps the numbers small.
-_ORIGIN = "2020-01-01"
 
 
 def price_trend_fit(bars: DataFrame, min_bars: int = 20, keys: Keys = SYMBOL) -> DataFrame:
     """The least-squares line of log close on years since the first positive close.
 
     `slope` is the yearly growth rate and `latest_gap` the last close's distance from the line.
-    It takes a single aggregation: no bar is shuffled or sorted.
+    It takes two aggregations and no sort.
     """
-    points = bars.where(F.col("close") > 0).withColumns(
-        {"x": seconds_between(wall_clock(_ORIGIN), F.col("ts")), "y": F.log("close")}
-    )
+    positive = bars.select(*keys, "ts", "close").where(F.col("close") > 0)
+    starts = positive.groupBy(*keys).agg(F.count("*").alias("n"), F.min("ts").alias("start"))
+    long_enough = Lookup(materialize(starts.where(F.col("n") >= min_bars), "starts"), keys)
+    years = seconds_between(F.col("start"), F.col("ts")) / _SECONDS_PER_YEAR
+    points = long_enough.join(positive).withColumns({"x": years, "y": F.log("close")})
+
     covariance, moves = F.covar_pop("x", "y"), varies("close")
-    per_second = F.when(moves, F.try_divide(covariance, F.var_pop("x"))).otherwise(0.0)
-    line_start = F.avg("y") + per_second * (F.min("x") - F.avg("x"))
-    line_end = F.avg("y") + per_second * (F.max("x") - F.avg("x"))
-    fits = points.groupBy(*keys).agg(
-        F.count("*").alias("n"),
-        line_start.alias("intercept"),
-        (per_second * _SECONDS_PER_YEAR).alias("slope"),
-        F.when(moves, F.try_divide(per_second * covariance, F.var_pop("y"))).alias("r_squared"),
-        (F.max_by("y", "ts") - line_end).alias("latest_gap"),
+    slope = F.when(moves, F.try_divide(covariance, F.var_pop("x"))).otherwise(0.0)
+    intercept = F.avg("y") - slope * F.avg("x")
+    return points.groupBy(*keys, "n").agg(
+        intercept.alias("intercept"),
+        slope.alias("slope"),
+        F.when(moves, F.try_divide(slope * covariance, F.var_pop("y"))).alias("r_squared"),
+        (F.max_by("y", "ts") - intercept - slope * F.max("x")).alias("latest_gap"),
     )
-    return fits.where(F.col("n") >= min_bars)
 
 
 def trend_change_points(bars: DataFrame, max_phases: int = 5, min_days: int = 20) -> DataFrame:

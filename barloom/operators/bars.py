@@ -48,8 +48,8 @@ def bars_from_ticks(ticks: DataFrame, interval: str = "1h") -> DataFrame:
 def bars_at_intervals(ticks: DataFrame, intervals: Sequence[str] = INTERVALS) -> DataFrame:
     """Bars of several intervals, named in `bar_interval`. The trades are aggregated only once."""
     periods = [
-        F.struct(F.lit(interval).alias("bar_interval"), period_start("ts", interval).alias("period"))
-        for interval in intervals
+        F.struct(F.lit(name).alias("bar_interval"), period_start("ts", name).alias("period"))
+        for name in intervals
     ]
     return (
         bars_from_ticks(ticks, "1h")

@@ -26,11 +26,7 @@ def clean_bars(raw: DataFrame, keys: Keys = SYMBOL, fill_order: str = "arrival")
     With `fill_order="arrival"` a late row can take a price from a later date; `"time"` never
     copies from the future.
     """
-    kept = survivors(fill_gaps(raw, keys, fill_order))
-    kept = kept.with_rows(kept.rows.drop("seq", "date_text", RECEIVED))
-    bars = number_bars(kept if kept.order == "ts" else kept.reordered("ts")).frame()
-    leading = [*keys, "ts", "bar_no"]
-    return bars.select(*leading, *(column_named(n) for n in bars.columns if n not in leading))
+    return numbered_survivors(fill_gaps(raw, keys, fill_order))
 
 
 def fill_gaps(raw: DataFrame, keys: Keys = SYMBOL, fill_order: str = "arrival") -> Series:
@@ -42,8 +38,8 @@ def fill_gaps(raw: DataFrame, keys: Keys = SYMBOL, fill_order: str = "arrival")
         raise ValueError(f"fill_order must be one of {', '.join(FILL_ORDERS)}, not {fill_order!r}")
     layout = Layout.measure(require_raw_columns(raw, keys), keys)
     first = keep_first_arrival(layout.colocate(parse_timestamps(normalize_numbers(raw))), keys)
-    series = Series.laid_out(layout.settle(first), layout, FILL_ORDERS[fill_order])
-    filled = forward_fill_prices(series.with_rows(series.rows.withColumn(RECEIVED, F.struct(*OHLCV))))
+    rows = layout.settle(first).withColumn(RECEIVED, F.struct(*OHLCV))
+    filled = forward_fill_prices(Series.laid_out(rows, layout, FILL_ORDERS[fill_order]))
     return filled.with_rows(zero_fill_volume(filled.rows))
 
 
@@ -52,6 +48,14 @@ def survivors(filled: Series) -> Series:
     return filled.with_rows(drop_inverted(drop_incomplete(filled.rows)))
 
 
+def numbered_survivors(filled: Series) -> DataFrame:
+    """The clean table: the survivors with their `bar_no`, without the columns of their arrival."""
+    kept = filled.with_rows(survivors(filled).rows.drop("seq", "date_text", RECEIVED))
+    bars = number_bars(kept if kept.order == "ts" else kept.reordered("ts")).frame()
+    leading = [*filled.keys, "ts", "bar_no"]
+    return bars.select(*leading, *(column_named(n) for n in bars.columns if n not in leading))
+
+
 def as_raw_rows(fetched: DataFrame) -> DataFrame:
     """Fetched bars as raw rows, which arrive request by request and in time order."""
     raw = {"seq": F.struct("request_id", "ts"), "date_text": F.col("ts").cast("string")}

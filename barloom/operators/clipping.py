@@ -15,17 +15,20 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from barloom.operators.returns import return_series
-from barloom.plans.scratch import materialize
+from barloom.plans.series import Series
 from barloom.schema import SYMBOL, Keys
 
 _OPEN_SLICES = 4
+_RESULTS = ("n", "kept", "rounds", "mean_return", "std_dev")
 _OUTCOME = (
     "n bigint, kept bigint, rounds int, mean_return double, std_dev double, finished boolean, "
     "floor double, ceiling double, first_slice int, last_slice int"
 )
 
 
-def clipped_return_stats(bars: DataFrame, deviations: float = 3.0, keys: Keys = SYMBOL) -> DataFrame:
+def clipped_return_stats(
+    bars: DataFrame, deviations: float = 3.0, keys: Keys = SYMBOL
+) -> DataFrame:
     """Per series: its `n` returns, how many were `kept`, and their mean and sample deviation.
 
     Each trim removes all returns more than `deviations` from the mean of those still kept;
@@ -36,7 +39,23 @@ def clipped_return_stats(bars: DataFrame, deviations: float = 3.0, keys: Keys =
     returns = return_series(bars, keys)
     present = returns.rows.where(F.isnotnull("ret")).select(*returns.parts, "ret")
     values = returns.with_rows(present).reordered("ret")
-    schema = StructType([*present.select(*keys).schema, *StructType.fromDDL(_OUTCOME)])
+    progress = dict.fromkeys(("n", "rounds", "first_slice"), F.lit(0))
+    rows = values.rows.withColumns(progress | {"last_slice": values.slice_count - 1})
+
+    finished = []
+    while True:
+        outcome = values.layout.settle(_trimming_pass(values.with_rows(rows), deviations))
+        finished.append(outcome.where("finished").select(*keys, *_RESULTS))
+        unfinished = outcome.where("not finished")
+        if not values.cuts or unfinished.isEmpty():
+            return reduce(DataFrame.unionByName, finished)
+        rows = values.join(unfinished).rows.where("ret between floor and ceiling")
+
+
+def _trimming_pass(values: Series, deviations: float) -> DataFrame:
+    """One `_OUTCOME` per series, from rows that carry the progress of the passes before."""
+    keys, number = values.keys, values.slice_number
+    schema = StructType([*values.rows.select(*keys).schema, *StructType.fromDDL(_OUTCOME)])
     arrow_schema = to_arrow_schema(schema)
 
     def trim(blocks: pa.Table) -> pa.Table:
@@ -46,29 +65,16 @@ def clipped_return_stats(bars: DataFrame, deviations: float = 3.0, keys: Keys =
         outcome["n"] = known["n"] or outcome["n"]
         return pa.Table.from_pylist([known | outcome], arrow_schema)
 
-    def trim_once(rows: DataFrame) -> DataFrame:
-        number = values.slice_number
-        inward = F.least(number - F.col("first_slice"), F.col("last_slice") - number)
-        single_value = F.when(inward < _OPEN_SLICES, F.col("ret")).alias("value")
-        blocks = rows.groupBy(*keys, "n", "rounds", number.alias("slice"), single_value).agg(
-            F.min("ret").alias("low"),
-            F.max("ret").alias("high"),
-            F.count("*").alias("count"),
-            F.avg("ret").alias("mean"),
-            F.var_pop("ret").alias("variance"),
-        )
-        return blocks.groupBy(*keys).applyInArrow(trim, schema)
-
-    start = {"n": 0, "rounds": 0, "first_slice": 0, "last_slice": values.slice_count - 1}
-    outcomes = [trim_once(values.rows.withColumns({k: F.lit(v) for k, v in start.items()}))]
-    while values.cuts:
-        outcomes[-1] = materialize(outcomes[-1], "trimmed")
-        unfinished = outcomes[-1].where("not finished")
-        if unfinished.isEmpty():
-            break
-        outcomes.append(trim_once(values.join(unfinished).rows.where("ret between floor and ceiling")))
-    finished = reduce(DataFrame.unionByName, outcomes).where("finished")
-    return finished.select(*keys, "n", "kept", "rounds", "mean_return", "std_dev")
+    inward = F.least(number - F.col("first_slice"), F.col("last_slice") - number)
+    single_value = F.when(inward < _OPEN_SLICES, F.col("ret")).alias("value")
+    blocks = values.rows.groupBy(*keys, "n", "rounds", number.alias("slice"), single_value).agg(
+        F.min("ret").alias("low"),
+        F.max("ret").alias("high"),
+        F.count("*").alias("count"),
+        F.avg("ret").alias("mean"),
+        F.var_pop("ret").alias("variance"),
+    )
+    return blocks.groupBy(*keys).applyInArrow(trim, schema)
 
 
 def _trim(blocks: pa.Table, deviations: float) -> dict:

@@ -58,7 +58,8 @@ def rsi_zone_episodes(
 ) -> DataFrame:
     """Runs of bars on which the relative strength index stayed beyond one of its guide levels."""
     name = f"rsi_{period}"
-    series = ta.compute(Series.of(bars.select(*keys, "ts", "close"), keys), ta.rsi(period).only(name))
+    closes = Series.of(bars.select(*keys, "ts", "close"), keys)
+    series = ta.compute(closes, ta.rsi(period).only(name))
     zone = F.when(F.col(name) > overbought, "overbought").when(F.col(name) < oversold, "oversold")
     extremes = {"highest": measures.highest(name), "lowest": measures.lowest(name)}
     zoned = series.with_rows(series.rows.withColumn("zone", zone))

@@ -10,7 +10,6 @@ from barloom.functions.calendar import wall_clock, week_of
 from barloom.operators import indicators as ta
 from barloom.operators.history import select_history
 from barloom.operators.indicators import Indicator
-from barloom.plans import measures
 from barloom.plans.series import Series
 from barloom.plans.slicing import Layout
 from barloom.schema import PRICES, SYMBOL, Keys, require_columns
@@ -64,8 +63,14 @@ def feature_set(
     names: Sequence[str] | None = None, settings: FeatureSettings = DEFAULT_FEATURES
 ) -> Indicator:
     """The named columns of the feature table (by default all), without the work of the others."""
-    groups = average_features, momentum_features, volatility_features, rolling_features, trend_features
-    every = price_features() + [indicator for group in groups for indicator in group(settings)]
+    every = [
+        *price_features(),
+        *average_features(settings),
+        *momentum_features(settings),
+        *volatility_features(settings),
+        *rolling_features(settings),
+        *trend_features(settings),
+    ]
     if names is None:
         return ta.combined(every)
     return ta.combined(one for one in every if set(one.columns) & set(names)).only(*names)
@@ -106,14 +111,12 @@ def preview(
     bars: DataFrame, indicator: Indicator, head: int = 5, tail: int = 10, keys: Keys = SYMBOL
 ) -> DataFrame:
     """The first and last bars of each series, labelled by `edge` and numbered by `bar_no`."""
-    numbered = Series.of(bars, keys).accumulate(
-        so_far={"_position": measures.count()}, overall={"_bars": measures.count()}
-    )
+    numbered = ta.add_windows(Series.of(bars, keys), indicator).numbered("_position", "_bars")
     position = F.col("_position")
     in_head, in_tail = position <= head, position > F.col("_bars") - tail
     edges = F.array_compact(F.array(F.when(in_head, "head"), F.when(in_tail, "tail")))
     return (
-        ta.compute(numbered, indicator)
+        ta.add_recurrences(numbered, indicator)
         .frame()
         .where(in_head | in_tail)
         .withColumns({"edge": F.explode(edges), "bar_no": position - 1})

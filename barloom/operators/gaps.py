@@ -45,7 +45,8 @@ def missing_trading_days(
 
 def _calendar(trading_days: DataFrame, spans: DataFrame) -> DataFrame:
     """Every date of each venue, open or not, with its place among the open ones."""
-    dates = spans.select("venue", F.explode(F.sequence("day_before", "day_after")).alias("trade_date"))
+    every_date = F.explode(F.sequence("day_before", "day_after"))
+    dates = spans.select("venue", every_date.alias("trade_date"))
     flagged = trading_days.select("venue", "trade_date", F.lit(True).alias("is_open"))
     in_order = Window.partitionBy("venue").orderBy("trade_date")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)

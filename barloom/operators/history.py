@@ -60,7 +60,5 @@ def _outermost(bars: DataFrame, count: int, keys: Keys, order: Column, rank: Col
     if count <= int(bars.sparkSession.conf.get(_GROUP_LIMIT_SETTING)):
         rank = F.row_number().over(Window.partitionBy(*keys).orderBy(order))
         return bars.withColumn("_rank", rank).where(F.col("_rank") <= count).drop("_rank")
-    numbered = Series.of(bars, keys).accumulate(
-        so_far={"_position": measures.count()}, overall={"_bars": measures.count()}
-    )
+    numbered = Series.of(bars, keys).numbered("_position", "_bars")
     return numbered.frame().where(rank <= count).drop("_position", "_bars")

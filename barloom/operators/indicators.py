@@ -73,10 +73,7 @@ def add_indicators(bars: DataFrame, *indicators: Indicator, keys: Keys = SYMBOL)
 def compute(series: Series, *indicators: Indicator) -> Series:
     """`add_indicators` for callers that go on working with the sliced series."""
     indicator = combined(indicators)
-    series = add_windows(series, indicator)
-    if indicator.steps:
-        series = scan(series, indicator.steps)
-    return series.with_rows(finish(series.rows, indicator))
+    return add_recurrences(add_windows(series, indicator), indicator)
 
 
 def add_windows(series: Series, indicator: Indicator) -> Series:
@@ -87,6 +84,12 @@ def add_windows(series: Series, indicator: Indicator) -> Series:
     )
 
 
+def add_recurrences(windowed: Series, indicator: Indicator) -> Series:
+    """Run an indicator's recurrences over its window helpers, and finish it."""
+    series = scan(windowed, indicator.steps) if indicator.steps else windowed
+    return series.with_rows(finish(series.rows, indicator))
+
+
 def finish(rows: DataFrame, indicator: Indicator) -> DataFrame:
     """Turn an indicator's helpers into its columns."""
     return rows.withColumns(dict(indicator.columns)).drop(*indicator.helpers)

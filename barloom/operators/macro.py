@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barloom.functions.numeric import relative_change, varies
+from barloom.functions.numeric import frame_piece, relative_change, varies
 from barloom.operators.returns import daily_closes, days_in_order, with_daily_return
 
 # Series that are rates move by their difference; all others by their relative change.
@@ -59,30 +59,48 @@ def macro_correlation(bars: DataFrame, macro: DataFrame, min_days: int = 20) ->
 
 
 def rolling_macro_correlation(bars: DataFrame, macro: DataFrame, days: int = 60) -> DataFrame:
-    """Correlation and `beta` of returns on moves over each symbol's last `days` with both."""
+    """Correlation and `beta` of returns on moves over each symbol's last `days` with both.
+
+    A window's covariance is the mean covariance inside its pieces plus that between their means.
+    """
     in_order = Window.partitionBy("symbol", "series").orderBy("trade_date")
-    frame = in_order.rowsBetween(1 - days, 0)
+    length = frame_piece(days)
+    frame = in_order.rowsBetween(1 - length, 0)
     moments = {
-        "position": F.row_number().over(in_order),
-        "covariance": F.covar_pop("ret", "move").over(frame),
-        "ret_variance": F.var_pop("ret").over(frame),
-        "move_variance": F.var_pop("move").over(frame),
+        "ret": F.sum("ret").over(frame) / length,
+        "move": F.sum("move").over(frame) / length,
+        "ret_ret": F.var_pop("ret").over(frame),
+        "ret_move": F.covar_pop("ret", "move").over(frame),
+        "move_move": F.var_pop("move").over(frame),
     }
-    position, covariance, ret_variance, move_variance = map(F.col, moments)
+    pieces = {f"piece_{n}": F.lag("piece", n).over(in_order) for n in range(0, days, length)}
+
+    def covariance(x: str, y: str) -> Column:
+        inside = [F.col(f"{piece}.{x}_{y}") for piece in pieces]
+        # Measured from one of the means, equal means differ by exactly 0.
+        dx, dy = ([F.expr(f"{piece}.{name} - piece.{name}") for piece in pieces] for name in (x, y))
+        return _mean(inside) + _mean([a * b for a, b in zip(dx, dy)]) - _mean(dx) * _mean(dy)
+
+    together, of_moves = covariance("ret", "move"), covariance("move", "move")
     return (
         _pairs(bars, macro)
-        .withColumns(moments)
-        .where(position >= days)
+        .withColumn("piece", F.struct(*(moment.alias(name) for name, moment in moments.items())))
+        .withColumns(pieces | {"position": F.row_number().over(in_order)})
+        .where(F.col("position") >= days)
         .select(
             "symbol",
             "series",
             "trade_date",
-            _pearson(covariance, ret_variance, move_variance).alias("correlation"),
-            F.try_divide(covariance, move_variance).alias("beta"),
+            _pearson(together, covariance("ret", "ret"), of_moves).alias("correlation"),
+            F.try_divide(together, of_moves).alias("beta"),
         )
     )
 
 
+def _mean(values: list[Column]) -> Column:
+    return sum(values) / len(values)
+
+
 def _pairs(bars: DataFrame, macro: DataFrame) -> DataFrame:
     return (
         returns_with_levels(bars, macro)

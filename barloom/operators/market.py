@@ -33,7 +33,10 @@ def market_breadth(bars: DataFrame, instruments: DataFrame, average_days: int =
         "advancing": F.count_if(ret > 0),
         "declining": F.count_if(ret < 0),
     }
-    levels = {"with_average": F.count(average), "above_average": F.count_if(close - average > NOISE)}
+    levels = {
+        "with_average": F.count(average),
+        "above_average": F.count_if(close - average > NOISE),
+    }
     keys = ("trade_date", "asset_class")
     by_return = _across_symbols(with_asset_class(days, instruments), keys, "ret", bars)
     breadth = aggregate_with_quantiles(by_return, "ret", {"median_return": 0.5}, moves | levels)
@@ -96,10 +99,10 @@ def volatility_ranking(bars: DataFrame, instruments: DataFrame, min_days: int =
         # With the symbol in the order, even a crowd of equal values can be cut into slices.
         .withColumn("place", F.struct(-F.col("annual_vol_pct"), "symbol"))
     )
-    placed = _across_symbols(with_asset_class(years, instruments), ("year", "asset_class"), "place", bars)
-    placed = placed.accumulate(
-        so_far={"position": measures.count()}, overall={"ranked": measures.count()}
-    )
+    classed = with_asset_class(years, instruments)
+    rankings = _across_symbols(classed, ("year", "asset_class"), "place", bars)
+    placed = rankings.numbered("position", "ranked")
+    # Values fall along a ranking, so the lowest so far is this row's, at its first position.
     first_of_value = measures.lowest(F.struct("annual_vol_pct", "position"))
     return placed.accumulate(so_far={"first": first_of_value}).rows.select(
         "symbol",

@@ -127,9 +127,8 @@ def _compare_tiles(
         .where(F.size(ENTRIES) >= min_days)
         .join(instruments.select("symbol", "peer_group").dropna(), "symbol")
     )
-    numbered = Series.of(materialize(vectors, "returns"), ["peer_group"], "symbol").accumulate(
-        so_far={"position": measures.count()}, overall={"members": measures.count()}
-    )
+    groups = Series.of(materialize(vectors, "returns"), ["peer_group"], "symbol")
+    numbered = groups.numbered("position", "members")
     own_tile, tile_count = (F.ceil(F.col(name) / tile_symbols) for name in ("position", "members"))
     meetings = numbered.rows.select(
         "peer_group",
@@ -163,7 +162,7 @@ def _compare(rows: pa.Table, min_days: int) -> Comparison:
 def _pearson(left: np.ndarray, right: np.ndarray, min_days: int) -> tuple[np.ndarray, np.ndarray]:
     """Each left row's correlation with each right row over the columns in which neither is NaN."""
     has_x, has_y = (1.0 - np.isnan(side) for side in (left, right))
-    x, y = (np.nan_to_num(side - np.nanmedian(side, axis=1, keepdims=True)) for side in (left, right))
+    x, y = (np.nan_to_num(side - np.nanmedian(side, axis=1)[:, None]) for side in (left, right))
     days, sum_x, sum_y = has_x @ has_y.T, x @ has_y.T, has_x @ y.T
     squares_x, squares_y = x**2 @ has_y.T, has_x @ y.T**2
     with np.errstate(divide="ignore", invalid="ignore"):

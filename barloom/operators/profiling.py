@@ -26,14 +26,12 @@ def profile_columns(rows: DataFrame, columns: Sequence[str], keys: Keys = SYMBOL
     types = dict(rows.dtypes)
 
     def profile(name: str) -> Column:
-        value = column_named(name)
+        value = _number(name) if types[name] in ("float", "double") else column_named(name)
         return F.struct(
             F.lit(name).alias("column_name"),
             F.lit(types[name]).alias("data_type"),
             F.count("*").alias("row_count"),
-            F.count(nan_to_null(value) if types[name] in ("float", "double") else value).alias(
-                "non_null"
-            ),
+            F.count(value).alias("non_null"),
         )
 
     profiles = rows.groupBy(*keys).agg(F.array(*map(profile, columns)).alias("profiles"))
@@ -43,7 +41,9 @@ def profile_columns(rows: DataFrame, columns: Sequence[str], keys: Keys = SYMBOL
 def profile_numeric(rows: DataFrame, columns: Sequence[str], keys: Keys = SYMBOL) -> DataFrame:
     """Per series and numeric column: count, mean, sample deviation, extremes, exact quartiles."""
     layout = Layout((*keys, "column_name"), Layout.measure(rows, keys).slice_rows)
-    cells = Series.laid_out(_cells(rows, columns, keys), layout, "value")
+    numbers = [_number(name).alias(name) for name in columns]
+    values = rows.unpivot(list(keys), numbers, "column_name", "value")
+    cells = Series.laid_out(values, layout, "value")
     aggregates = {
         "n": F.count("value"),
         "mean": F.avg("value"),
@@ -51,26 +51,29 @@ def profile_numeric(rows: DataFrame, columns: Sequence[str], keys: Keys = SYMBOL
         "min_value": F.min("value"),
         "max_value": F.max("value"),
     }
-    profile = aggregate_with_quantiles(cells, "value", QUARTILES, aggregates)
-    return profile.select(*layout.keys, "n", "mean", "std_dev", "min_value", *QUARTILES, "max_value")
+    return aggregate_with_quantiles(cells, "value", QUARTILES, aggregates).select(
+        *layout.keys, "n", "mean", "std_dev", "min_value", *QUARTILES, "max_value"
+    )
 
 
 def approx_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per numeric column of a whole table: sketches of its distinct count and its quartiles."""
-    value = F.col("value")
-    sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _DISTINCT_BUCKET_BITS)
-    quartiles = F.percentile_approx(value, list(QUARTILES.values()), SKETCH_ACCURACY)
-    return (
-        _cells(rows, columns, keys=())
-        .groupBy("column_name")
-        .agg(
+
+    def profile(name: str) -> Column:
+        value = _number(name)
+        hashed = F.when(value.isNotNull(), F.xxhash64(value))
+        distinct = F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _DISTINCT_BUCKET_BITS))
+        quartiles = F.percentile_approx(value, list(QUARTILES.values()), SKETCH_ACCURACY)
+        return F.struct(
+            F.lit(name).alias("column_name"),
             F.count(value).alias("n"),
-            F.hll_sketch_estimate(sketch).alias("distinct_values"),
+            distinct.alias("distinct_values"),
             F.min(value).alias("min_value"),
-            *(quartiles[index].alias(name) for index, name in enumerate(QUARTILES)),
+            *(quartiles[index].alias(quartile) for index, quartile in enumerate(QUARTILES)),
             F.max(value).alias("max_value"),
         )
-    )
+
+    return rows.agg(F.array(*map(profile, columns)).alias("profiles")).select(F.inline("profiles"))
 
 
 def value_violations(raw: DataFrame) -> DataFrame:
@@ -98,6 +101,5 @@ def value_violations(raw: DataFrame) -> DataFrame:
     return outcomes.where("broken").drop("broken")
 
 
-def _cells(rows: DataFrame, columns: Sequence[str], keys: Keys) -> DataFrame:
-    values = [nan_to_null(column_named(name).cast("double")).alias(name) for name in columns]
-    return rows.unpivot(list(keys), values, "column_name", "value")
+def _number(name: str) -> Column:
+    return nan_to_null(column_named(name).cast("double"))

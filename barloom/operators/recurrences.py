@@ -9,6 +9,8 @@ import pandas as pd
 
 from barloom.plans.scan import State
 
+Numbers = np.ndarray | float
+
 
 @dataclass(frozen=True)
 class Smoother:
@@ -120,13 +122,17 @@ class TrailingBand:
         holds = (table[:, 2] <= band) & (band <= table[:, 1])
         row, _, previous, close, final_band, later_break = table[holds.argmin()]
         last_break = max(-1 - age, _last_break(band, -1, row, previous, close), later_break)
-        return self.side * (band if row == length else final_band), length - 1 - last_break
+        return self.side * (band if row == length else final_band), length - 1 - float(last_break)
 
 
 def _outcomes(
     proposed: np.ndarray, previous: np.ndarray, close: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """For each row, had its proposal been taken: the final band and the row of the last break."""
+    """For each row, had its proposal been taken: the final band and the row of the last break.
+
+    All proposals are followed at once. Those that still hold are sorted by level, so they give way
+    at the two ends of a queue. Doubling then follows each chain of replacements to its end.
+    """
     length, levels = len(close), proposed.tolist()
     replaced_at = [length] * length
     holding: deque[int] = deque()
@@ -145,7 +151,10 @@ def _outcomes(
     return proposed[successor], breaks
 
 
-def _last_break(band, set_at, replaced_at, close_before, close_then):
+def _last_break(
+    band: Numbers, set_at: Numbers, replaced_at: Numbers, close_before: Numbers, close_then: Numbers
+) -> Numbers:
     """The row of the last close beyond a band, or -inf. A break ends the band by the next row."""
-    just_before = np.where((close_before > band) & (replaced_at - 1 > set_at), replaced_at - 1, -np.inf)
-    return np.where(close_then > band, replaced_at, just_before)
+    broke_just_before = (close_before > band) & (replaced_at - 1 > set_at)
+    earlier = np.where(broke_just_before, replaced_at - 1, -np.inf)
+    return np.where(close_then > band, replaced_at, earlier)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from barloom.functions import prices
 from barloom.plans.graphs import follow_pointers
-from barloom.plans.joins import join_per_series
+from barloom.plans.joins import Lookup
 from barloom.plans.series import Series
 from barloom.plans.slicing import Layout
 
@@ -21,8 +21,8 @@ def stitch_history(bars: DataFrame, instruments: DataFrame) -> DataFrame:
 
     Where old and new symbols overlap, the newest one supplies the bar.
     """
-    pieces = join_per_series(bars.select("symbol", "ts", "close"), current_symbols(instruments), "left")
-    pieces = pieces.select(
+    renamed = Lookup(current_symbols(instruments))
+    pieces = renamed.join(bars.select("symbol", "ts", "close"), "left").select(
         F.coalesce("current_symbol", "symbol").alias("current_symbol"),
         "ts",
         F.col("symbol").alias("source_symbol"),

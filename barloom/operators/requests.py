@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barloom.functions.calendar import INTERVALS, date_of, period_start, wall_clock
 from barloom.operators.bars import merged_bar
-from barloom.plans.joins import join_per_series
+from barloom.plans.joins import Lookup
 from barloom.settings import DEFAULT_INTERVAL, DEFAULT_LOOKBACK_DAYS
 
 # The requests for a popular symbol are dealt into lanes of about this many, each a join key.
@@ -59,23 +59,24 @@ def serve_requests(requests: DataFrame, bars: DataFrame) -> DataFrame:
         .where(interval.isin(*INTERVALS) & (F.col("start_date") < F.col("end_date")))
         .withColumn("hourly", interval == "1h")
     )
-    demand = wanted.groupBy("symbol").agg(
-        F.min("start_date").alias("start_date"),
-        F.max("end_date").alias("end_date"),
+    per_symbol = wanted.groupBy("symbol").agg(
+        F.min("start_date").alias("earliest_start"),
+        F.max("end_date").alias("latest_end"),
         F.collect_set("hourly").alias("grains"),
         F.ceil(F.count("*") / _REQUESTS_PER_LANE).alias("lanes"),
     )
+    demand = Lookup(per_symbol)
     grain = F.when(F.col("hourly"), period_start("ts", "1h")).otherwise(period_start("ts", "1d"))
     supply = (
-        join_per_series(bars, demand)
-        .where(_in_range())
+        demand.join(bars)
+        .where(_between_dates("earliest_start", "latest_end"))
         .withColumn("hourly", F.explode("grains"))
         .groupBy("symbol", "hourly", "lanes", grain.alias("period"))
         .agg(*merged_bar())
         .withColumnRenamed("period", "ts")
         .withColumns({"year": F.year("ts"), "lane": F.explode(F.sequence(F.lit(1), "lanes"))})
     )
-    asked = wanted.join(demand.select("symbol", "lanes"), "symbol").withColumns(
+    asked = demand.join(wanted, order="request_id").withColumns(
         {
             "year": F.explode(F.sequence(F.year("start_date"), F.year("end_date"))),
             "lane": F.pmod(F.xxhash64("request_id"), "lanes") + 1,
@@ -84,7 +85,7 @@ def serve_requests(requests: DataFrame, bars: DataFrame) -> DataFrame:
     period = F.when(interval == "1wk", period_start("ts", "1wk")).otherwise(F.col("ts"))
     return (
         supply.join(asked, ["symbol", "hourly", "year", "lane"])
-        .where(_in_range())
+        .where(_between_dates("start_date", "end_date"))
         .repartition("request_id")
         .groupBy("request_id", "symbol", period.alias("period"))
         .agg(*merged_bar())
@@ -99,10 +100,11 @@ def request_outcomes(requests: DataFrame, bars: DataFrame) -> DataFrame:
     difference of a running total at the two ends of the range, so no request meets any bar.
     """
     resolved = resolve_requests(requests)
-    request = [name for name in resolved.columns if name != "symbol"]
     ends = resolved.unpivot(resolved.columns, ["start_date", "end_date"], "end", "day")
     days = (
-        bars.select("symbol", date_of("ts").alias("day"), F.lit(1).alias("bars"))
+        Lookup(requests.select("symbol").distinct())
+        .join(bars, "semi")
+        .select("symbol", date_of("ts").alias("day"), F.lit(1).alias("bars"))
         .unionByName(ends.select("symbol", "day", F.lit(0).alias("bars")))
         .groupBy("symbol", "day")
         .agg(F.sum("bars").alias("bars"))
@@ -124,12 +126,11 @@ def request_outcomes(requests: DataFrame, bars: DataFrame) -> DataFrame:
     )
     return (
         ends.join(totals, ["symbol", "day"], "left")
-        .groupBy(*request)
+        .groupBy("request_id", "attempts", "start_date", "end_date", "bar_interval")
         .agg(status.alias("status"), in_range.alias("source_bars"))
-        .select("request_id", "attempts", "start_date", "end_date", "bar_interval", "status", "source_bars")
     )
 
 
-def _in_range() -> Column:
+def _between_dates(start: str, end: str) -> Column:
     day = date_of("ts")
-    return (day >= F.col("start_date")) & (day < F.col("end_date"))
+    return (day >= F.col(start)) & (day < F.col(end))

@@ -1,6 +1,6 @@
 """Returns per bar and per day, the input of every statistic."""
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barloom.functions import prices
@@ -26,11 +26,11 @@ def return_series(bars: DataFrame, keys: Keys = SYMBOL) -> Series:
 def with_adjusted_returns(bars: DataFrame, keys: Keys = SYMBOL) -> DataFrame:
     """Bars whose `ret` includes payouts: the change of `adj_close`, null where one is missing."""
     adjusted = nan_to_null("adj_close")
-    return (
-        Series.of(bars, keys)
-        .look_back(1, lambda window: {"ret": relative_change(adjusted, F.lag(adjusted).over(window))})
-        .frame()
-    )
+
+    def adjusted_return(window: WindowSpec) -> dict[str, Column]:
+        return {"ret": relative_change(adjusted, F.lag(adjusted).over(window))}
+
+    return Series.of(bars, keys).look_back(1, adjusted_return).frame()
 
 
 def daily_closes(bars: DataFrame) -> DataFrame:

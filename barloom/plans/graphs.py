@@ -12,7 +12,7 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     Returns `node`, the final `target` and the number of `hops`. Nodes that lead into a loop are
     left out.
     """
-    state = pointers.select("node", "target", F.lit(1).cast("bigint").alias("hops"), F.lit(False).alias("ended"))
+    state = pointers.selectExpr("node", "target", "bigint(1) as hops", "false as ended")
     still_open = None
     while True:
         state = materialize(_jump(_jump(state)), "pointers")
@@ -41,7 +41,7 @@ def merge_overlapping_sets(members: DataFrame) -> DataFrame:
 
 
 def _jump(state: DataFrame) -> DataFrame:
-    onward = state.select(F.col("node").alias("target"), F.struct("target", "hops", "ended").alias("next"))
+    onward = state.select("node", F.struct("target", "hops", "ended")).toDF("target", "next")
     return state.join(onward, "target", "left").select(
         "node",
         F.coalesce("next.target", "target").alias("target"),

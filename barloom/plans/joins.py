@@ -1,5 +1,8 @@
 """Joining a large table with hot keys to a table that has one row per key."""
 
+from dataclasses import dataclass
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,16 +13,21 @@ from barloom.schema import SYMBOL, Keys
 _ROW_OVERHEAD_BYTES = 48
 
 
-def join_per_series(
-    rows: DataFrame, per_series: DataFrame, how: str = "inner", keys: Keys = SYMBOL
-) -> DataFrame:
-    """Broadcast `per_series` if it is measured to be small; otherwise join slice by slice."""
-    if fits_broadcast(per_series):
-        return rows.join(F.broadcast(per_series), list(keys), how)
-    return Series.of(rows, keys).join(per_series, how).frame()
+@dataclass(frozen=True)
+class Lookup:
+    """A table with one row per series, which is broadcast only if it is measured to be small."""
+
+    table: DataFrame
+    keys: Keys = SYMBOL
 
+    def join(self, rows: DataFrame, how: str = "inner", order: str = "ts") -> DataFrame:
+        """Join `rows` to the table. Without a broadcast, long series are sliced along `order`."""
+        if self.fits_broadcast:
+            return rows.join(F.broadcast(self.table), list(self.keys), how)
+        return Series.of(rows, self.keys, order).join(self.table, how).frame()
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Measure a table by its JSON text, which is larger than its binary form."""
-    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
-    return (frame.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
+    @cached_property
+    def fits_broadcast(self) -> bool:
+        """Judged by the table's JSON text, which is larger than its binary form."""
+        row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
+        return (self.table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES

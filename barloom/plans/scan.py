@@ -108,7 +108,7 @@ def map_slices(
 ) -> DataFrame:
     """Call `function` on each slice's ordered rows, with the state of each step before them."""
     states = None if resume_from is None else series.per_slice(resume_from)
-    if series.cuts:
+    if series.cuts and steps:
         of_long = None if states is None else states.where(series.is_long)
         depths = _depths(steps)
         for depth in range(1, max(depths) + 1):

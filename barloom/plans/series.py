@@ -14,7 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from barloom.plans.measures import Measure
+from barloom.plans.measures import Measure, count
 from barloom.plans.slicing import MIN_SLICE_ROWS, SLICE, SLICE_COUNT, Cuts, Layout
 from barloom.schema import SYMBOL, Keys
 
@@ -143,6 +143,10 @@ class Series:
         joined = self.rows.join(carries.withColumns(carried), self.parts, "left")
         return self.with_rows(joined.withColumns(merged).drop(*carried))
 
+    def numbered(self, position: str, length: str) -> Series:
+        """Add each row's position from 1 and the length of its series, under these names."""
+        return self.accumulate(so_far={position: count()}, overall={length: count()})
+
     def _overlap(self, depth: int) -> DataFrame:
         """The last rows of each slice, relabelled for the later slices that may reach them."""
         from_end = Window.partitionBy(*self.parts).orderBy(F.desc(self.order))

@@ -62,6 +62,12 @@ class Layout:
         """Shuffle by series if all are short, so that finer groupings reuse that one shuffle."""
         return rows if self.slice_rows else rows.repartition(*self.keys)
 
+    def in_time_order(self, rows: DataFrame) -> DataFrame:
+        """Arrange rows so that the written files, read by name, list each series in time order."""
+        order = [*self.keys, "ts"]
+        spread = rows.repartitionByRange(*order) if self.slice_rows else self.colocate(rows)
+        return spread.sortWithinPartitions(*order)
+
     def settle(self, rows: DataFrame) -> DataFrame:
         """Save costly rows if they will be sliced, which reads them more than once."""
         return materialize(rows, "series") if self.slice_rows else rows

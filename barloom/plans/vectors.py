@@ -27,7 +27,9 @@ def sparse_entries(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndar
     return np.repeat(np.arange(len(rows)), lengths), index, value
 
 
-def dense_matrix(rows: pa.Table | pa.RecordBatch, axis: np.ndarray, fill: float = 0.0) -> np.ndarray:
+def dense_matrix(
+    rows: pa.Table | pa.RecordBatch, axis: np.ndarray, fill: float = 0.0
+) -> np.ndarray:
     """An `ENTRIES` column as a matrix whose columns are the sorted indexes in `axis`."""
     row, index, value = sparse_entries(rows)
     matrix = np.full((len(rows), len(axis)), fill)

@@ -1,9 +1,12 @@
 """Getting bars: from requests, downloaded files, trades and finer bars."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.jobs.fetch import fetch
 from barloom.operators import bars
+from barloom.operators.history import select_lookback
 from barloom.operators.requests import request_outcomes
 from barloom.plans.scratch import scratch_path
 from barloom.sources.downloads import Downloads
@@ -21,6 +24,11 @@ def fetch_outcomes(spark: SparkSession, data: str) -> DataFrame:
     return request_outcomes(load(spark, data, "fetch_requests"), load(spark, data, "price_bars"))
 
 
+def history_lookback(spark: SparkSession, data: str, as_of: date = date(2025, 1, 1)) -> DataFrame:
+    """The stored bars of the default download range: the 3650 days before a date."""
+    return select_lookback(load(spark, data, "price_bars"), as_of)
+
+
 def csv_scan_raw(spark: SparkSession, data: str) -> DataFrame:
     """The data lines of all downloaded files, numbered, with dates left as text."""
     return Downloads.from_table(load(spark, data, "raw_files")).rows

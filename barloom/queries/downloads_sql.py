@@ -9,11 +9,13 @@ requests AS (
     FROM fetch_requests GROUP BY ALL
 )"""
 
-INTERVAL_UNITS = "units(bar_interval, unit) AS (VALUES ('1h', 'hour'), ('1d', 'day'), ('1wk', 'week'))"
+INTERVAL_UNITS = """
+units(bar_interval, unit) AS (VALUES ('1h', 'hour'), ('1d', 'day'), ('1wk', 'week'))"""
 
 _MERGED_BAR = """
     arg_min(open, b.ts) AS open, max(high) AS high, min(low) AS low, arg_max(close, b.ts) AS close,
-    arg_max_null(if(isnan(adj_close), NULL, adj_close), b.ts) AS adj_close, sum(volume)::BIGINT AS volume"""
+    arg_max_null(if(isnan(adj_close), NULL, adj_close), b.ts) AS adj_close,
+    sum(volume)::BIGINT AS volume"""
 
 FETCHED = f"""{REQUESTS}, {INTERVAL_UNITS},
 fetched AS (
@@ -29,13 +31,15 @@ trades AS (
     FROM ticks WHERE symbol IS NOT NULL AND ts IS NOT NULL AND NOT isnan(price)
 )"""
 
-TRADE_BARS = f"""{TRADES}, {INTERVAL_UNITS},
+TRADE_BARS = f"""{TRADES},
 trade_bars AS (
     SELECT symbol, bar_interval, date_trunc(unit, t.ts)::TIMESTAMP AS ts,
            first(price ORDER BY t.ts, trade_id) AS open, max(price) AS high, min(price) AS low,
            last(price ORDER BY t.ts, trade_id) AS close, sum(quantity)::BIGINT AS volume,
            count(*) AS trades
-    FROM trades t, units GROUP BY 1, 2, 3
+    FROM (SELECT *, unnest(['1h', '1d', '1wk']) AS bar_interval,
+                 unnest(['hour', 'day', 'week']) AS unit FROM trades) t
+    GROUP BY 1, 2, 3
 )"""
 
 FILE_ROWS = r"""
@@ -96,6 +100,10 @@ SELECT request_id, attempts, start_date, end_date, bar_interval,
 FROM counted
 """
 
+HISTORY_LOOKBACK = """
+SELECT * FROM price_bars WHERE ts >= DATE '2025-01-01' - 3650 AND ts < DATE '2025-01-01'
+"""
+
 CSV_SCAN_RAW = f"WITH {FILE_ROWS} SELECT * FROM file_rows"
 
 REQUIRE_COLUMNS = f"""

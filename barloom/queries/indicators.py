@@ -56,7 +56,8 @@ def bollinger_bands(spark: SparkSession, data: str) -> DataFrame:
 
 def rolling_features(spark: SparkSession, data: str) -> DataFrame:
     """Mean and spread of the close, and two volatilities of its returns, over 20 bars."""
-    return _of_stored_bars(spark, data, _CLOSE, *features.rolling_features(), ta.historical_volatility())
+    indicators = *features.rolling_features(), ta.historical_volatility()
+    return _of_stored_bars(spark, data, _CLOSE, *indicators)
 
 
 def adx(spark: SparkSession, data: str) -> DataFrame:
@@ -69,6 +70,21 @@ def supertrend(spark: SparkSession, data: str) -> DataFrame:
     return _of_stored_bars(spark, data, _RANGE, ta.supertrend())
 
 
+def momentum_features(spark: SparkSession, data: str) -> DataFrame:
+    """The momentum columns of the feature table: RSI, MACD and rate of change."""
+    return _of_stored_bars(spark, data, _CLOSE, *features.momentum_features())
+
+
+def volatility_features(spark: SparkSession, data: str) -> DataFrame:
+    """The volatility columns of the feature table: ATR, Bollinger bands, historical volatility."""
+    return _of_stored_bars(spark, data, _RANGE, *features.volatility_features())
+
+
+def trend_features(spark: SparkSession, data: str) -> DataFrame:
+    """The trend columns of the feature table: ADX and the SuperTrend label."""
+    return _of_stored_bars(spark, data, _RANGE, *features.trend_features())
+
+
 def wilder_smooth(
     spark: SparkSession, data: str, column: str = "adj_close", period: int = 14
 ) -> DataFrame:

@@ -104,13 +104,17 @@ MOVING_AVERAGES = f"""{WITH_STORED_FEATURES}
 SELECT symbol, ts, sma_20, sma_50, ema_20, ema_50, ema_200 FROM derived
 """
 
-RSI = f"{WITH_STORED_FEATURES} SELECT symbol, ts, gain, loss, avg_gain, avg_loss, rsi_14 FROM derived"
+RSI = f"""{WITH_STORED_FEATURES}
+SELECT symbol, ts, gain, loss, avg_gain, avg_loss, rsi_14 FROM derived
+"""
 
 MACD = f"{WITH_STORED_FEATURES} SELECT symbol, ts, macd, macd_signal, macd_hist FROM features"
 
 ATR = f"{WITH_STORED_FEATURES} SELECT symbol, ts, true_range, atr_14 FROM derived"
 
-BOLLINGER_BANDS = f"{WITH_STORED_WINDOWS} SELECT symbol, ts, bb_mid, bb_upper, bb_lower FROM windowed"
+BOLLINGER_BANDS = f"""{WITH_STORED_WINDOWS}
+SELECT symbol, ts, bb_mid, bb_upper, bb_lower FROM windowed
+"""
 
 ROLLING_FEATURES = f"""{WITH_STORED_WINDOWS}
 SELECT symbol, ts, roll_mean_20, roll_std_20, roll_vol_20, hist_vol_20 FROM windowed
@@ -124,6 +128,16 @@ SUPERTREND = f"""{WITH_STORED_FEATURES}
 SELECT symbol, ts, upper_band, lower_band, supertrend FROM features
 """
 
+MOMENTUM_FEATURES = f"""{WITH_STORED_FEATURES}
+SELECT symbol, ts, rsi_14, macd, macd_signal, macd_hist, roc_10 FROM features
+"""
+
+VOLATILITY_FEATURES = f"""{WITH_STORED_FEATURES}
+SELECT symbol, ts, atr_14, bb_mid, bb_upper, bb_lower, hist_vol_20 FROM derived
+"""
+
+TREND_FEATURES = f"{WITH_STORED_FEATURES} SELECT symbol, ts, adx_14, supertrend FROM features"
+
 WILDER_SMOOTH = """
 WITH RECURSIVE numbered AS (
     SELECT symbol, ts, if(isnan(adj_close), NULL, adj_close) AS x, row_number() OVER w AS i,
@@ -177,7 +191,8 @@ FROM edges
 """
 
 TICKS_TO_FEATURES = f"""
-WITH RECURSIVE {TRADE_BARS}, bars AS (SELECT * FROM trade_bars WHERE bar_interval = '1h'), {FEATURES}
+WITH RECURSIVE {TRADE_BARS},
+bars AS (SELECT * FROM trade_bars WHERE bar_interval = '1h'), {FEATURES}
 SELECT symbol, ts, close, volume, ret, sma_20, ema_20, rsi_14, macd, atr_14, hist_vol_20, supertrend
 FROM features
 """

@@ -2,7 +2,8 @@
 
 DAYS = """
 days AS (
-    SELECT *, lag(trade_date) OVER w AS date_before, close / nullif(lag(close) OVER w, 0) - 1 AS ret,
+    SELECT *, lag(trade_date) OVER w AS date_before,
+           close / nullif(lag(close) OVER w, 0) - 1 AS ret,
            CASE WHEN row_number() OVER w >= 50
                 THEN avg(close) OVER (w ROWS 49 PRECEDING) END AS average
     FROM (SELECT symbol, ts::DATE AS trade_date, arg_max(close, ts) AS close
@@ -63,7 +64,7 @@ SELECT if(grouping(asset_class) = 1, 'market', 'class') AS scope,
        count(DISTINCT symbol) AS symbols, count(*) AS n, avg(ret) AS mean_return,
        avg((ret > 0)::INT) AS up_share
 FROM (SELECT *, month(trade_date) AS m FROM listed WHERE ret IS NOT NULL)
-GROUP BY CUBE (asset_class, m)
+GROUP BY CUBE (asset_class, m) HAVING n > 0
 """
 
 VOLATILITY_RANKING = f"""

@@ -36,7 +36,8 @@ bars AS (
 CLEAN_TABLE_BARS = f"raw AS (SELECT * FROM raw_bars), {_CLEANING}"
 
 CLEAN_FILE_BARS = f"""{FILE_ROWS},
-raw AS (SELECT *, row_number() OVER (ORDER BY file_id, row_no) AS seq FROM file_rows), {_CLEANING}"""
+raw AS (SELECT *, row_number() OVER (ORDER BY file_id, row_no) AS seq FROM file_rows),
+{_CLEANING}"""
 
 RAW_CELLS = """
 cells AS (
@@ -145,7 +146,9 @@ FROM (UNPIVOT checked ON COLUMNS(* EXCLUDE (seq, symbol)) INTO NAME rule VALUE b
 
 MISSING_TRADING_DAYS = """
 WITH days AS (SELECT DISTINCT symbol, ts::DATE AS trade_date FROM price_bars),
-spans AS (SELECT symbol, min(trade_date) AS since, max(trade_date) AS till FROM days GROUP BY symbol),
+spans AS (
+    SELECT symbol, min(trade_date) AS since, max(trade_date) AS till FROM days GROUP BY symbol
+),
 expected AS (
     SELECT DISTINCT symbol, trade_date
     FROM spans JOIN instruments USING (symbol) JOIN trading_days USING (venue)

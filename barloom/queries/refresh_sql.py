@@ -2,12 +2,13 @@
 
 from barloom.queries.indicators_sql import FEATURES, RETURNS
 from barloom.queries.reporting_sql import MARKET_REPORT_FIGURES
-from barloom.queries.statistics_sql import FIGURES
+from barloom.queries.statistics_sql import FIGURES, TRENDS
 
 WINNING_UPDATES = """
 valid AS (
-    SELECT DISTINCT symbol, ts, open, high, low, close, if(isnan(adj_close), NULL, adj_close) AS adj_close,
-           coalesce(volume, 0) AS volume, update_id, fetched_at
+    SELECT DISTINCT symbol, ts, open, high, low, close,
+           if(isnan(adj_close), NULL, adj_close) AS adj_close, coalesce(volume, 0) AS volume,
+           update_id, fetched_at
     FROM bar_updates
     WHERE symbol IS NOT NULL AND ts IS NOT NULL AND NOT isnan(open + high + low + close)
       AND high >= low
@@ -63,3 +64,13 @@ SELECT symbol, ts, (row_number() OVER w)::INT AS version, open, high, low, close
        valid_from, lead(valid_from) OVER w AS valid_to
 FROM differing WINDOW w AS (PARTITION BY symbol, ts ORDER BY valid_from NULLS FIRST)
 """
+
+TREND_AS_OF = f"""
+WITH {WINNING_UPDATES}, bars AS (
+    SELECT * FROM (SELECT * FROM valid WHERE fetched_at <= '2025-01-15 12:00:00'
+                   UNION ALL BY NAME SELECT * FROM price_bars)
+    QUALIFY row_number() OVER (PARTITION BY symbol, ts
+                               ORDER BY fetched_at DESC NULLS LAST, update_id DESC) = 1
+), {TRENDS}
+SELECT * FROM trends
+"""

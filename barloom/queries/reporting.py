@@ -15,6 +15,11 @@ from barloom.sources.tables import load, table_path
 REPORT_TIME = datetime(2025, 2, 1)
 
 
+def headline_kpis(spark: SparkSession, data: str) -> DataFrame:
+    """The dashboard's five headline figures as one row per symbol."""
+    return charts.headline_figures(load(spark, data, "price_bars"))
+
+
 def kpi_cards(spark: SparkSession, data: str) -> DataFrame:
     """The dashboard's five headline figures, as numbers and as text."""
     return charts.kpi_cards(load(spark, data, "price_bars"))
@@ -36,7 +41,9 @@ def dashboard_data(spark: SparkSession, data: str) -> DataFrame:
     return publish.publish_dashboard(spark, source, scratch_path(spark, "dashboard"))
 
 
-def market_report(spark: SparkSession, data: str, generated_at: datetime = REPORT_TIME) -> DataFrame:
+def market_report(
+    spark: SparkSession, data: str, generated_at: datetime = REPORT_TIME
+) -> DataFrame:
     """Save one text report per symbol, and return each with its figures."""
     source = table_path(data, "price_bars")
     return publish.publish_reports(spark, source, scratch_path(spark, "reports"), generated_at)
@@ -64,7 +71,8 @@ def summary_export(spark: SparkSession, data: str) -> DataFrame:
 def end_to_end(spark: SparkSession, data: str) -> DataFrame:
     """Run every stage on the table of downloaded rows, and return each symbol's headlines."""
     options = runs.RunOptions(generated_at=REPORT_TIME)
-    return runs.run_from_raw(spark, table_path(data, "raw_bars"), scratch_path(spark, "run"), options)
+    source = table_path(data, "raw_bars")
+    return runs.run_from_raw(spark, source, scratch_path(spark, "run"), options)
 
 
 def end_to_end_from_requests(spark: SparkSession, data: str) -> DataFrame:

@@ -12,6 +12,12 @@ headlines AS (
     FROM figures f JOIN features x ON x.symbol = f.symbol AND x.ts = f.last_ts
 )"""
 
+HEADLINE_KPIS = f"""{WITH_STORED_RETURNS}
+SELECT symbol, arg_max(close, ts) AS latest_price, max(close) AS highest_price,
+       min(close) AS lowest_price, avg(ret) * 100 AS avg_return_pct, avg(high - low) AS avg_range
+FROM returns GROUP BY symbol
+"""
+
 KPI_CARDS = f"""{WITH_STORED_RETURNS}, cards AS (
     SELECT symbol, unnest([1, 2, 3, 4, 5]) AS position,
            unnest(['Latest Price', 'Highest Price', 'Lowest Price', 'Avg Daily Return',

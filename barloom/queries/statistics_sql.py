@@ -41,7 +41,8 @@ trends AS (
 
 CALENDARS = """
 calendars AS (
-    SELECT symbol, calendar, ordinal::INT AS ordinal, label, count(ret) AS n, avg(ret) AS mean_return
+    SELECT symbol, calendar, ordinal::INT AS ordinal, label, count(ret) AS n,
+           avg(ret) AS mean_return
     FROM (SELECT symbol, ret, unnest(['year', 'month', 'weekday', 'hour']) AS calendar,
                  unnest([year(ts), month(ts), isodow(ts), hour(ts)]) AS ordinal,
                  unnest([year(ts)::TEXT, monthname(ts), dayname(ts), strftime(ts, '%H')]) AS label
@@ -131,7 +132,8 @@ MONTHLY_COMPOUND_RETURN = f"""{WITH_STORED_RETURNS}, spine AS (
 ),
 compounded AS (
     SELECT s.symbol, month_end, count(ts) AS bars, (product(1 + ret) - 1) * 100 AS pct
-    FROM spine s LEFT JOIN returns r ON r.symbol = s.symbol AND last_day(ts) = month_end GROUP BY ALL
+    FROM spine s LEFT JOIN returns r ON r.symbol = s.symbol AND last_day(ts) = month_end
+    GROUP BY ALL
 )
 SELECT symbol, month_end, bars, CASE WHEN abs(pct) > 1e-8 THEN pct ELSE 0 END AS return_pct,
        return_pct >= 0 AS is_up

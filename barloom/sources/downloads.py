@@ -66,7 +66,9 @@ class Downloads:
         reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.{csv,CSV}*")
         text = reader.text(path, lineSep="\n")
         listed = _list_files(spark, text.inputFiles(), symbol)
-        position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("n"))
+        # Within one split of a file the generated id rises with the line.
+        in_split = F.monotonically_increasing_id().alias("in_split")
+        position = F.struct("_metadata.file_block_start", in_split)
         lines = text.select(
             _without_scheme(F.col("_metadata.file_path")).alias("path"),
             position.alias("position"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.functions.text import column_named
-from barloom.schema import DOWNLOAD_COLUMNS, SYMBOL, TABLE_SCHEMAS, Keys
+from barloom.schema import DOWNLOAD_COLUMNS, TABLE_SCHEMAS
 from barloom.sources.folders import Folder
 from barloom.sources.keyed_table import KeyedTable
 
@@ -86,11 +86,6 @@ def write_table(frame: DataFrame, path: str, file_format: str = "parquet") -> Da
     return reader.options(**_CSV_DIALECT).csv(path)
 
 
-def in_time_order(bars: DataFrame, keys: Keys = SYMBOL) -> DataFrame:
-    """Arrange bars so that the written files, read by name, list each series in time order."""
-    return bars.repartitionByRange(*keys, "ts").sortWithinPartitions(*keys, "ts")
-
-
 def _read_csv(spark: SparkSession, path: str) -> DataFrame:
     # Without `enforceSchema=False`, a file with another column order would bind by position.
     return spark.read.options(**_CSV_DIALECT, enforceSchema=False).csv(path)

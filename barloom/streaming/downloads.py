@@ -1,16 +1,18 @@
 """Jobs on arriving downloads: ingesting files and cleaning rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.text import parse_time
 from barloom.operators import cleaning
-from barloom.plans import measures
 from barloom.plans.concurrency import run_together
 from barloom.plans.series import Series
 from barloom.schema import BAR_KEY, OHLCV, PRICES, SYMBOL
 from barloom.sources.downloads import Downloads
-from barloom.streaming.job import StreamJob
+from barloom.streaming.job import StreamJob, of_symbols_in
+
+_COUNTERS = ("files", "refused_files", "raw_rows", "bad_dates")
+_CARRY = "symbol string, seq bigint, open double, high double, low double, close double"
 
 
 class FileIngest(StreamJob):
@@ -25,30 +27,11 @@ class FileIngest(StreamJob):
             lambda: self._append("raw", downloads.rows, batch_no),
             lambda: self._append("refused", downloads.refused, batch_no),
         )
-        ts, one = parse_time("date_text"), F.lit(1).cast("bigint")
-        additions = [
-            batch.select("symbol", one.alias("files")),
-            refused.select("symbol", one.alias("refused_files")),
-            rows.select(
-                "symbol",
-                one.alias("raw_rows"),
-                ts.isNull().cast("bigint").alias("bad_dates"),
-                ts.alias("first_ts"),
-                ts.alias("last_ts"),
-            ),
-        ]
-        entries = additions[0]
-        for more in additions[1:]:
-            entries = entries.unionByName(more, allowMissingColumns=True)
-        table = self._keyed_table("counts", SYMBOL)
-        earlier = table.read(entries.schema, before=batch_no).join(batch.select("symbol").distinct(), "symbol", "semi")
-        counters = ("files", "refused_files", "raw_rows", "bad_dates")
-        counts = entries.unionByName(earlier).groupBy("symbol").agg(
-            *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counters),
-            F.min("first_ts").alias("first_ts"),
-            F.max("last_ts").alias("last_ts"),
-        )
-        table.upsert(counts, batch_no)
+        table, tallies = self._keyed_table("counts", SYMBOL), _tallies(batch, refused, rows)
+        earlier = of_symbols_in(batch, table.read(tallies.schema, before=batch_no))
+        sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _COUNTERS]
+        period = [F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")]
+        table.upsert(tallies.unionByName(earlier).groupBy("symbol").agg(*sums, *period), batch_no)
 
     def result(self) -> DataFrame:
         return self._keyed_table("counts", SYMBOL).read()
@@ -70,27 +53,55 @@ class CleanBars(StreamJob):
         return rows.groupBy(*BAR_KEY).agg(F.min("seq").alias("seq"), *first_arrival)
 
     def save_batch(self, batch: DataFrame, batch_no: int) -> None:
-        batch = self._detached(batch)
-        table, carried = self._keyed_table("carry", SYMBOL), ("seq", *PRICES)
-        carry = table.read(batch.select("symbol", *carried).schema, before=batch_no)
-        series = Series.of(batch, SYMBOL, "seq").join(
-            carry.select("symbol", F.struct(*carried).alias("carry")), "left"
+        table = self._keyed_table("carry", SYMBOL)
+        carry = table.read(_CARRY, before=batch_no)
+        series = Series.of(self._detached(batch), SYMBOL, "seq").join(
+            carry.select("symbol", F.struct("seq", *PRICES).alias("carry")), "left"
         )
         # A late copy makes Spark emit the first arrival again, with a `seq` that was passed before.
         new = series.rows.where(F.isnull("carry") | (F.col("seq") > F.col("carry.seq")))
-        filled = cleaning.forward_fill_prices(series.with_rows(new)).rows.withColumns(
-            {name: F.coalesce(name, f"carry.{name}") for name in PRICES}
-        )
-        bars = cleaning.survivors(series.with_rows(cleaning.zero_fill_volume(filled))).rows
-        latest = [
-            F.coalesce(measures.latest(n).over_group(n, F.col("seq")), F.max(f"carry.{n}")).alias(n)
-            for n in carried
-        ]
         run_together(
             self.spark,
-            lambda: self._append("bars", bars.select(*BAR_KEY, "seq", *OHLCV), batch_no),
-            lambda: table.upsert(new.groupBy("symbol").agg(*latest), batch_no),
+            lambda: self._append("bars", _clean(series.with_rows(new)), batch_no),
+            lambda: table.upsert(_next_carry(new), batch_no),
         )
 
     def result(self) -> DataFrame:
         return self._appended("bars")
+
+
+def _tallies(files: DataFrame, refused: DataFrame, rows: DataFrame) -> DataFrame:
+    """What each file, refused file and row adds to its symbol's counts."""
+    ts, one = parse_time("date_text"), F.lit(1).cast("bigint")
+    of_rows = rows.select(
+        "symbol",
+        one.alias("raw_rows"),
+        ts.isNull().cast("bigint").alias("bad_dates"),
+        ts.alias("first_ts"),
+        ts.alias("last_ts"),
+    )
+    return (
+        files.select("symbol", one.alias("files"))
+        .unionByName(refused.select("symbol", one.alias("refused_files")), allowMissingColumns=True)
+        .unionByName(of_rows, allowMissingColumns=True)
+    )
+
+
+def _clean(first_arrivals: Series) -> DataFrame:
+    from_carry = {name: F.coalesce(name, f"carry.{name}") for name in PRICES}
+    return (
+        cleaning.forward_fill_prices(first_arrivals)
+        .rows.withColumns(from_carry)
+        .transform(cleaning.zero_fill_volume)
+        .transform(cleaning.drop_incomplete)
+        .transform(cleaning.drop_inverted)
+        .select(*BAR_KEY, "seq", *OHLCV)
+    )
+
+
+def _next_carry(first_arrivals: DataFrame) -> DataFrame:
+    def last_price(name: str) -> Column:
+        in_batch = F.max_by(name, F.when(F.isnotnull(name), F.col("seq")))
+        return F.coalesce(in_batch, F.max(f"carry.{name}")).alias(name)
+
+    return first_arrivals.groupBy("symbol").agg(F.max("seq").alias("seq"), *map(last_price, PRICES))

@@ -10,7 +10,7 @@ from barloom.plans.scan import STATES, scan
 from barloom.plans.series import Series
 from barloom.plans.slicing import Layout
 from barloom.schema import PRICES, SYMBOL
-from barloom.streaming.job import StreamJob
+from barloom.streaming.job import StreamJob, of_symbols_in
 
 _MEMORY = (
     "symbol string, "
@@ -35,21 +35,30 @@ class Indicators(StreamJob):
 
     def save_batch(self, batch: DataFrame, batch_no: int) -> None:
         table = self._keyed_table("memory", SYMBOL)
-        memory = table.read(_MEMORY, before=batch_no).join(batch.select("symbol").distinct(), "symbol", "semi")
+        memory = of_symbols_in(batch, table.read(_MEMORY, before=batch_no))
         recent = memory.select("symbol", F.inline("recent"))
-
-        bars = batch.withColumn("_new", F.lit(True)).unionByName(recent, allowMissingColumns=True)
-        series = ta.add_windows(Series.laid_out(bars, Layout.measure(batch, SYMBOL)), self.indicator)
-        series = series.with_rows(series.rows.where("_new").drop("_new"))
-        series = scan(series, self.indicator.steps, memory.select("symbol", STATES), keep_states=True)
-        saved = self._append("features", ta.finish(series.frame(), self.indicator), batch_no)
-
-        known = saved.select(*recent.columns, STATES).unionByName(recent, allowMissingColumns=True)
-        remembered = latest_bars(known, max(self.indicator.lookback, 1)).groupBy("symbol").agg(
-            F.collect_list(F.struct("ts", *PRICES)).alias("recent"),
-            F.max_by(STATES, "ts").alias(STATES),
-        )
-        table.upsert(remembered, batch_no)
+        features = self._extend(batch, recent, memory.select("symbol", STATES))
+        saved = self._append("features", features, batch_no)
+        table.upsert(self._remember(saved, recent), batch_no)
 
     def result(self) -> DataFrame:
         return self._appended("features").drop(STATES)
+
+    def _extend(self, batch: DataFrame, recent: DataFrame, states: DataFrame) -> DataFrame:
+        bars = batch.withColumn("_new", F.lit(True)).unionByName(recent, allowMissingColumns=True)
+        series = Series.laid_out(bars, Layout.measure(batch, SYMBOL))
+        windowed = ta.add_windows(series, self.indicator).rows.where("_new").drop("_new")
+        scanned = scan(series.with_rows(windowed), self.indicator.steps, states, keep_states=True)
+        return ta.finish(scanned.frame(), self.indicator)
+
+    def _remember(self, features: DataFrame, recent: DataFrame) -> DataFrame:
+        new = features.select(*recent.columns, STATES)
+        known = new.unionByName(recent, allowMissingColumns=True)
+        return (
+            latest_bars(known, max(self.indicator.lookback, 1))
+            .groupBy("symbol")
+            .agg(
+                F.collect_list(F.struct("ts", *PRICES)).alias("recent"),
+                F.max_by(STATES, "ts").alias(STATES),
+            )
+        )

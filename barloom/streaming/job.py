@@ -63,7 +63,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.folder}/_checkpoint")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
-        with _default_settings(self.spark, _STATE_DEFAULTS):
+        with _streaming_defaults(self.spark):
             return writer.start()
 
     def catch_up(self, inbox: str, files_per_batch: int | None = None) -> None:
@@ -90,9 +90,18 @@ class StreamJob(ABC):
         return self.spark.read.schema(batch.schema).parquet(path)
 
 
+def of_symbols_in(batch: DataFrame, table: DataFrame) -> DataFrame:
+    """The rows of a table that belong to the symbols of a batch."""
+    return table.join(batch.select("symbol").distinct(), "symbol", "semi")
+
+
 @contextmanager
-def _default_settings(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
+def _streaming_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply the settings that the user has not chosen; a starting query takes a copy of them."""
+    defaults, context = dict(_STATE_DEFAULTS), spark.sparkContext
+    if context.master.startswith("local"):
+        # State partitions are never coalesced, and Spark's default of 200 swamps one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, defaults[name])

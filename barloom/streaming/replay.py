@@ -1,6 +1,6 @@
 """Backfilling a streaming job from a stored table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.plans.scratch import scratch_path
@@ -8,18 +8,25 @@ from barloom.streaming.job import StreamJob
 
 
 def replay(job: StreamJob, table: DataFrame, order: str, deliveries: int = 3) -> DataFrame:
-    """Feed a table to a new job in deliveries that follow the `order` column, and return its result.
+    """Feed a whole table to a new job, in deliveries that follow `order`, and return its result.
 
     The job stops after each delivery and resumes from its checkpoint, as a scheduled one does.
     """
     inbox = scratch_path(job.spark, "inbox")
-    fractions = [number / deliveries for number in range(deliveries)]
-    starts = table.agg(F.percentile_approx(order, fractions).cast("array<string>")).first()[0] or [None]
-    order_type = table.schema[order].dataType
-    delivery = F.lit(0)
-    for start in starts[1:]:
-        delivery += F.when(F.col(order) >= F.lit(start).cast(order_type), 1).otherwise(0)
-    for number in range(len(starts)):
+    delivery = _delivery_number(table, order, deliveries)
+    for number in range(deliveries):
         table.where(delivery == number).write.parquet(inbox, mode="append")
         job.catch_up(inbox)
     return job.result()
+
+
+def _delivery_number(table: DataFrame, order: str, deliveries: int) -> Column:
+    fractions = [number / deliveries for number in range(deliveries)]
+    # As text, a wall-clock time passes through Python without being given a time zone.
+    quantiles = F.percentile_approx(order, fractions).cast("array<string>")
+    starts = table.agg(quantiles).first()[0] or []
+    number = F.lit(0)
+    for start in starts[1:]:
+        has_begun = F.col(order) >= F.lit(start).cast(table.schema[order].dataType)
+        number += F.when(has_begun, 1).otherwise(0)
+    return number

@@ -61,7 +61,8 @@ class RollingStats(_TradeAggregate):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         window = F.window("ts", f"{self.minutes} minutes", f"{self.slide_minutes} minutes")
-        stats = usable_trades(stream).groupBy("symbol", window).agg(
+        windows = usable_trades(stream).groupBy("symbol", window)
+        stats = windows.agg(
             F.col("window.start").alias("window_start"),
             F.count("*").alias("trades"),
             F.avg("price").alias("mean_price"),
@@ -88,7 +89,8 @@ class TradingSessions(_TradeAggregate):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         extent = F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts")
-        return trade_bars(usable_trades(stream), floor_to_minutes("ts", self.pause_minutes), *extent)
+        period = floor_to_minutes("ts", self.pause_minutes)
+        return trade_bars(usable_trades(stream), period, *extent)
 
     def result(self) -> DataFrame:
         in_order = Window.partitionBy("symbol").orderBy("ts")

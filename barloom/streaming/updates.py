@@ -12,9 +12,9 @@ from barloom.operators.returns import with_returns
 from barloom.operators.statistics import summarize
 from barloom.operators.updates import apply_changes, is_valid_update, newest_updates, valid_updates
 from barloom.plans.concurrency import run_together
-from barloom.plans.joins import join_per_series
+from barloom.plans.joins import Lookup
 from barloom.schema import BAR_KEY, SYMBOL
-from barloom.streaming.job import StreamJob
+from barloom.streaming.job import StreamJob, of_symbols_in
 
 log = logging.getLogger(__name__)
 
@@ -36,7 +36,8 @@ class UpsertBars(StreamJob):
     def apply_updates(self, batch: DataFrame, batch_no: int) -> DataFrame:
         """Upsert a batch, and return the current download of each bar that it mentions."""
         table, valid = self._keyed_table("bars", BAR_KEY), valid_updates(batch)
-        rivals = table.read(valid.schema, before=batch_no).join(valid, list(BAR_KEY), "semi")
+        mentioned = valid.select(*BAR_KEY).distinct()
+        rivals = table.read(valid.schema, before=batch_no).join(mentioned, list(BAR_KEY), "semi")
         return table.upsert(newest_updates(valid.unionByName(rivals)), batch_no)
 
     def result(self) -> DataFrame:
@@ -59,13 +60,13 @@ class HeadlineFigures(UpsertBars):
 
     def apply_updates(self, batch: DataFrame, batch_no: int) -> DataFrame:
         current = super().apply_updates(batch, batch_no)
-        touched = _with_month(current).select(*_MONTH_KEY).distinct()
-        merged = apply_changes(self.history, self._keyed_table("bars", BAR_KEY).read(current.schema))
-        bars = join_per_series(_with_month(merged), touched, "semi", _MONTH_KEY)
+        touched = Lookup(_with_month(current).select(*_MONTH_KEY).distinct(), _MONTH_KEY)
+        downloads = self._keyed_table("bars", BAR_KEY).read(current.schema)
+        bars = touched.join(_with_month(apply_changes(self.history, downloads)), "semi")
 
         months = self._keyed_table("months", _MONTH_KEY)
         renewed = months.upsert(_summarize_months(bars), batch_no)
-        affected = months.read(renewed.schema).join(renewed, "symbol", "semi")
+        affected = of_symbols_in(renewed, months.read(renewed.schema))
         self._keyed_table("figures", SYMBOL).upsert(_combine_months(affected), batch_no)
         return current
 

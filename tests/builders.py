@@ -21,11 +21,16 @@ def day(number: float) -> datetime:
     return datetime(2024, 1, 1) + timedelta(days=number)
 
 
-def table(spark: SparkSession, schema: str, rows: Sequence[Sequence]) -> DataFrame:
+def arrow_table(schema: str, rows: Sequence[Sequence]) -> pa.Table:
     """Rows under a DDL schema, or under that of the standard table with this name."""
     fields = StructType.fromDDL(TABLE_SCHEMAS.get(schema, schema))
     named = [dict(zip(fields.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(fields)), fields)
+    return pa.Table.from_pylist(named, to_arrow_schema(fields))
+
+
+def table(spark: SparkSession, schema: str, rows: Sequence[Sequence]) -> DataFrame:
+    """`arrow_table` as a DataFrame."""
+    return spark.createDataFrame(arrow_table(schema, rows), TABLE_SCHEMAS.get(schema, schema))
 
 
 def bars_of(

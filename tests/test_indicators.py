@@ -78,7 +78,7 @@ def test_later_bars_other_symbols_and_row_order_change_nothing(spark):
     closes = random_walk(120, seed=2)
     alone = features.add_features(bars_of(spark, {"A": closes[:80]}))
     crowd = bars_of(spark, {"B": random_walk(90, seed=3), "A": closes}).orderBy(F.rand(1))
-    found = features.add_features(crowd).where((F.col("symbol") == "A") & (F.col("ts") < str(day(80))))
+    found = features.add_features(crowd).where(f"symbol = 'A' and ts < '{day(80)}'")
     assert_same_rows(found, alone, tolerance=0)
 
 
@@ -131,7 +131,8 @@ def test_window_indicators_need_no_python(spark, small_data, capsys):
 
 def test_a_range_reads_only_its_symbols_and_no_later_bars(spark, small_data, capsys):
     bars = load(spark, small_data, "price_bars")
-    features.warmed_up_range(bars, ta.ema(5), "2024-03-01", "2024-04-01", ["A"]).explain("formatted")
+    march = features.warmed_up_range(bars, ta.ema(5), "2024-03-01", "2024-04-01", ["A"])
+    march.explain("formatted")
     (pushed,) = [line for line in capsys.readouterr().out.splitlines() if "PushedFilters" in line]
     assert "EqualTo(symbol,A)" in pushed
     assert "LessThan(ts" in pushed

@@ -38,7 +38,8 @@ def test_garch_finds_the_best_point_of_the_grid(spark, either_layout):
         variance = 0.05 + 0.2 * returns[-1] ** 2 + 0.75 * variance
     clustered = 100 * np.cumprod(1 + np.array(returns) / 100)
     odd = [*random_walk(80, seed=6), 0.0, -5.0, *random_walk(80, seed=7)]
-    bars = bars_of(spark, {"clustered": clustered, "odd": odd, "flat": [1] * 150, "short": odd[:90]})
+    closes = {"clustered": clustered, "odd": odd, "flat": [1] * 150, "short": odd[:90]}
+    bars = bars_of(spark, closes)
     found = garch_fit(bars).orderBy("symbol").collect()
     assert [row.symbol for row in found] == ["clustered", "odd"]
 
@@ -48,7 +49,8 @@ def test_garch_finds_the_best_point_of_the_grid(spark, either_layout):
         squares = (x - x.mean()) ** 2
         variances = [np.full(len(alpha), squares.mean())]
         for square in squares[:-1]:
-            variances.append(variances[0] * (1 - alpha - beta) + alpha * square + beta * variances[-1])
+            floor = variances[0] * (1 - alpha - beta)
+            variances.append(floor + alpha * square + beta * variances[-1])
         loss = (np.log(variances) + squares[:, None] / variances).mean(axis=0)
         (at,) = np.flatnonzero((alpha == row.alpha) & (beta == row.beta))
         assert (row.n, row.base_variance) == pytest.approx((len(x), squares.mean()))
@@ -63,7 +65,8 @@ def test_phases_fit_as_well_as_exhaustive_greedy_cuts(spark, small_data):
 
     bars = load(spark, small_data, "price_bars")
     closes = closes_of(bars, "D")
-    series = {s: np.log(c.to_numpy()) for s, c in closes[closes > 0].groupby("symbol") if len(c) >= 20}
+    logs = np.log(closes[closes > 0]).groupby("symbol")
+    series = {symbol: y.to_numpy() for symbol, y in logs if len(y) >= 20}
     found = trend_change_points(bars).orderBy("phase_no").toPandas().groupby("symbol")
     assert set(found.groups) == set(series)
     for symbol, y in series.items():
@@ -99,7 +102,7 @@ def test_regime_centres_are_as_good_as_the_best_three(spark, small_data, either_
     assert (centres.to_numpy()[distances.argmin(axis=1)] == found["centre"]).all()
     sums, n = np.append(0, np.sort(excess).cumsum()), len(excess)
     i, j = np.array(np.triu_indices(n - 1, k=1)) + 1
-    between = sums[i] ** 2 / i + (sums[j] - sums[i]) ** 2 / (j - i) + (sums[n] - sums[j]) ** 2 / (n - j)
+    between = sum((sums[b] - sums[a]) ** 2 / (b - a) for a, b in ((0, i), (i, j), (j, n)))
     assert np.sum(distances.min(axis=1) ** 2) <= 1.001 * (np.sum(np.square(excess)) - between.max())
 
 
@@ -132,7 +135,8 @@ def test_factors_match_a_full_decomposition(stored):
     scores = found.pivot(index="trade_date", columns="factor", values="score").to_numpy()
     explained = found.groupby("factor")["explained"].first()
     np.testing.assert_allclose(scores.T @ scores, np.eye(3), atol=1e-9)
-    np.testing.assert_allclose(explained, ((vectors @ scores) ** 2).sum(axis=0) / np.sum(vectors**2))
+    captured = ((vectors @ scores) ** 2).sum(axis=0)
+    np.testing.assert_allclose(explained, captured / np.sum(vectors**2))
     best = np.linalg.svd(vectors, compute_uv=False)[:3] ** 2 / np.sum(vectors**2)
     np.testing.assert_allclose(explained, best, rtol=1e-3)
 
@@ -199,7 +203,14 @@ def test_planted_bad_prices_score_above_every_ordinary_bar(spark, either_layout)
 
 @pytest.mark.parametrize(
     "model",
-    [garch_fit, trend_change_points, volatility_regimes, seasonality_clusters, return_factors, similar_instruments],
+    [
+        garch_fit,
+        trend_change_points,
+        volatility_regimes,
+        seasonality_clusters,
+        return_factors,
+        similar_instruments,
+    ],
 )
 def test_too_little_history_gives_no_rows(spark, model):
     assert model(bars_of(spark, {"A": [1, 2]})).collect() == []

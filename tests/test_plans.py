@@ -39,9 +39,9 @@ def in_order(series: Series) -> pd.DataFrame:
 
 
 def test_slices_are_even_and_consecutive_however_the_order_is_distributed(spark):
+    rows = spark.range(60_000).selectExpr("if(id % 3 = 0, -1, id % 500) symbol", "pow(id, 5) ts")
     spark.conf.set(slicing.SLICE_ROWS_SETTING, "1000")
     try:
-        rows = spark.range(60_000).selectExpr("if(id % 3 = 0, -1, id % 500) symbol", "pow(id, 5) ts")
         series = Series.of(rows)
     finally:
         spark.conf.unset(slicing.SLICE_ROWS_SETTING)
@@ -97,11 +97,11 @@ def test_quantiles_are_exact_despite_heavy_ties(series, values):
         np.testing.assert_allclose(found[name], values.groupby("symbol")["x"].quantile(fraction))
 
 
-def test_joins_fall_back_to_slices_when_nothing_fits_a_broadcast(spark, values, sliced, monkeypatch):
+def test_joins_use_slices_when_nothing_fits_a_broadcast(spark, values, sliced, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(slicing, "BROADCAST_BYTES", 0)
     names = table(spark, "symbol string, name string", [("hot", "H"), ("absent", "A")])
-    joined = joins.join_per_series(spark.createDataFrame(values), names, "left")
+    joined = joins.Lookup(names).join(spark.createDataFrame(values), "left")
     assert joined.columns == ["symbol", "ts", "x", "name"]
     assert rows_of(joined.groupBy("name").count()) == [(None, 5), ("H", 700)]
 

@@ -15,12 +15,13 @@ PAIRS = "key string, value int"
 
 
 def parse(spark, *bodies):
-    return Downloads.from_table(table(spark, "raw_files", [(i, "A", b) for i, b in enumerate(bodies)]))
+    files = [(file_id, "A", body) for file_id, body in enumerate(bodies)]
+    return Downloads.from_table(table(spark, "raw_files", files))
 
 
 def test_columns_bind_by_name_whatever_the_order_quoting_and_line_ends(spark):
     body = (
-        '﻿\r\nVolume,Note,"Close",Close,Low,High,Open,Date\r\n\r\n'
+        '\ufeff\r\nVolume,Note,"Close",Close,Low,High,Open,Date\r\n\r\n'
         '7,"halt, ""x""",4,40,3,2,"1","1 ""May"", 2024"\r\n'
         "7,,4\r\n"
         "7,,4,40,3,2,1, 2024-05-02 ,surplus"

@@ -30,7 +30,11 @@ def test_spread_is_of_the_sample_and_shape_of_the_population(spark):
     stats = statistics.return_stats(with_given_returns(spark, returns).repartition(3))
     found = rows_of(stats, "symbol", "n", "median_return", "std_dev", "skewness", "kurtosis")
     assert found[0] == pytest.approx(("a", 4, 3, 3.559026, 0.768417, -1))
-    assert found[1:] == [("b", 7, 0.1, 0, None, None), ("c", 1, 5, *[None] * 3), ("d", 0, *[None] * 4)]
+    assert found[1:] == [
+        ("b", 7, 0.1, 0, None, None),
+        ("c", 1, 5, None, None, None),
+        ("d", 0, None, None, None, None),
+    ]
 
 
 def test_the_summary_accepts_bars_with_or_without_returns_and_ranges(spark):
@@ -54,7 +58,8 @@ def test_exactly_five_percent_is_still_sideways(spark):
 
 
 def test_months_compound_and_empty_ones_are_zero(spark):
-    months = seasonality.monthly_compound_returns(bars_of(spark, {"A": [100, 110, 121, *[None] * 60, 60.5]}))
+    bars = bars_of(spark, {"A": [100, 110, 121, *[None] * 60, 60.5]})
+    months = seasonality.monthly_compound_returns(bars)
     assert column(months, "return_pct", "month_end") == pytest.approx([21, 0, -50])
     assert column(months, "is_up", "month_end") == [True, True, False]
 
@@ -106,7 +111,8 @@ def test_the_report_shows_its_sections_in_order_and_missing_figures_as_such(spar
         *("100% A", "2024-02-10 00:00:00", "2024-01-01 00:00:00 to 2024-01-03 00:00:00 (3 bars)"),
         *("Trend", "Sideways", "-1.00%", "99.00", "Volatility", "14.142%", "224.50%", "2.00"),
         *("Seasonality", "January", "0.000%", "Notable moves", "10.00% at 2024-01-02", "-10.00%"),
-        *("Price range", "110.00", "Return distribution", "0.0000%", "-2.000", "no financial advice"),
+        *("Price range", "110.00", "Return distribution", "0.0000%", "-2.000"),
+        "no financial advice",
     ]
     for part in parts:
         assert part in full
@@ -117,7 +123,8 @@ def test_the_report_shows_its_sections_in_order_and_missing_figures_as_such(spar
 
 def test_sketched_return_quantiles_are_returns_of_nearly_the_right_rank(spark, medium_data):
     bars = load(spark, medium_data, "price_bars")
-    returns = with_returns(bars).select("symbol", "ret").dropna().toPandas().groupby("symbol")["ret"]
+    exact = with_returns(bars).select("symbol", "ret").dropna().toPandas()
+    returns = exact.groupby("symbol")["ret"]
     found = statistics.approx_return_quantiles(bars).collect()
     assert len(found) == 7 * returns.ngroups
     for symbol, percent, count, quantile in found:

@@ -59,9 +59,9 @@ def test_cleaning_remembers_times_and_prices_across_batches(spark, tmp_path):
     bars = feed_with_a_crash(
         CleanBars(spark, str(tmp_path)),
         [(1, "A", "2024-01-05", None, 9, 1, 5, None, 1)],
-        [(3, "A", "2024-01-01", 2, 9, 1, NAN, None, None), (2, "A", "2024-01-05", 7, 9, 1, 7, 7, 7)],
+        [(3, "A", "2024-01-01", 2, 9, 1, NAN, 1, None), (2, "A", "2024-01-05", 7, 9, 1, 7, 7, 7)],
         [(4, "A", "n/a", 8, 9, 1, 8, None, 1)],
-        [(5, "A", "2024-01-01", 6, 9, 1, 6, 6, 6), (6, "A", "2024-01-02", None, 9, 1, None, None, 1)],
+        [(5, "A", "2024-01-01", 6, 9, 1, 6, 6, 6), (6, "A", "2024-01-02", None, 9, 1, None, 1, 1)],
     )
     assert rows_of(bars, "seq", "open", "close", "volume") == [(3, 2, 5, 0), (6, 2, 5, 1)]
 
@@ -75,12 +75,14 @@ def test_ingest_counts_each_file_once_and_records_refusals(spark, tmp_path):
     )
     assert rows_of(counts) == [("A", 3, 1, 4, 2, day(1), day(1)), ("B", 1, 1, 0, 0, None, None)]
     assert read_table(spark, f"{tmp_path}/raw").count() == 4
-    assert rows_of(read_table(spark, f"{tmp_path}/refused"), "file_id", "missing")[1] == (4, "Volume")
+    refused = rows_of(read_table(spark, f"{tmp_path}/refused"), "file_id", "missing")
+    assert refused == [(2, "Date,Open,High,Low,Close,Volume"), (4, "Volume")]
 
 
 def test_streamed_indicators_equal_the_batch_ones(spark, tmp_path):
     silent = [*random_walk(30, seed=2), *[None] * 40, *random_walk(30, seed=3)]
-    bars = bars_of(spark, {"A": random_walk(100, seed=1), "silent": silent, "late": [None] * 99 + [1]})
+    late = [*[None] * 99, 1]
+    bars = bars_of(spark, {"A": random_walk(100, seed=1), "silent": silent, "late": late})
     rows = bars.collect()
     spans = (0, 55), (55, 56), (56, 100)
     deliveries = [[row for row in rows if day(start) <= row.ts < day(end)] for start, end in spans]
