@@ -63,7 +63,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.folder}/_checkpoint")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
-        with _streaming_defaults(self.spark):
+        with _streaming_defaults(self.spark, keeps_running=every is not None):
             return writer.start()
 
     def catch_up(self, inbox: str, files_per_batch: int | None = None) -> None:
@@ -96,9 +96,12 @@ def of_symbols_in(batch: DataFrame, table: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _streaming_defaults(spark: SparkSession) -> Iterator[None]:
+def _streaming_defaults(spark: SparkSession, keeps_running: bool) -> Iterator[None]:
     """Apply the settings that the user has not chosen; a starting query takes a copy of them."""
     defaults, context = dict(_STATE_DEFAULTS), spark.sparkContext
+    if not keeps_running:
+        # A job that stops by itself should not leave its state open on the executors.
+        defaults["spark.sql.streaming.stateStore.unloadOnCommit"] = "true"
     if context.master.startswith("local"):
         # State partitions are never coalesced, and Spark's default of 200 swamps one machine.
         defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
