@@ -29,6 +29,11 @@ def week_of(ts: Value) -> Column:
     return F.trunc(date_of(ts), "week")
 
 
+def month_of(ts: Value) -> Column:
+    """The first date of a time's month."""
+    return F.trunc(date_of(ts), "month")
+
+
 def floor_to_minutes(ts: Value, minutes: int) -> Column:
     """The start of the period that holds `ts`, with periods counted from midnight."""
     elapsed = F.hour(ts) * 60 + F.minute(ts)

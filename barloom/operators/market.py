@@ -9,7 +9,7 @@ from barloom.plans import measures
 from barloom.plans.quantiles import aggregate_with_quantiles
 from barloom.plans.scratch import materialize
 from barloom.plans.series import Series
-from barloom.plans.slicing import Layout, configured_slice_rows
+from barloom.plans.slicing import Layout, slice_row_bounds
 from barloom.schema import Keys
 
 UNKNOWN_CLASS = "unknown"
@@ -117,6 +117,7 @@ def volatility_ranking(bars: DataFrame, instruments: DataFrame, min_days: int =
 
 def _across_symbols(rows: DataFrame, keys: Keys, order: str, bars: DataFrame) -> Series:
     """Groups with at most one row per symbol of `bars`, which are short while symbols are few."""
-    if bars.select("symbol").distinct().count() <= configured_slice_rows(bars.sparkSession):
+    smallest_slice, _ = slice_row_bounds(bars.sparkSession)
+    if bars.select("symbol").distinct().count() <= smallest_slice:
         return Series(rows, Layout(tuple(keys)), order)
     return Series.of(materialize(rows, "market"), keys, order)

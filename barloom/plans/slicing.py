@@ -19,21 +19,22 @@ SLICE = "_slice"
 SLICE_COUNT = "_slice_count"
 
 SLICE_ROWS_SETTING = "spark.barloom.sliceRows"
-DEFAULT_SLICE_ROWS = 65_536
 # Every slice but the last spans this many sampled rows, so it has at least this many rows.
 MIN_SLICE_ROWS = 32
-# On very large inputs slices grow, up to a size that one task still holds with ease.
-_PREFERRED_MAX_SLICES = 100_000
-_MAX_GROWN_SLICE_ROWS = 1_000_000
+# Unless it is set, the slice size follows the data: from the smallest that is worth the extra
+# passes to the largest that one task holds with ease.
+_AUTOMATIC_SLICE_ROWS = (32_768, 1_000_000)
+_SLICES_PER_TASK = 8
 
 BROADCAST_BYTES = 64 << 20
 _BYTES_PER_SERIES = 128
 _BYTES_PER_CUT = 32
 
 
-def configured_slice_rows(spark: SparkSession) -> int:
-    """The number of rows above which a group is spread over several tasks."""
-    return max(int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS))), MIN_SLICE_ROWS)
+def slice_row_bounds(spark: SparkSession) -> tuple[int, int]:
+    """The smallest and largest slice size. A group within the smallest is never cut."""
+    setting = spark.conf.get(SLICE_ROWS_SETTING, None)
+    return _AUTOMATIC_SLICE_ROWS if setting is None else (max(int(setting), MIN_SLICE_ROWS),) * 2
 
 
 @dataclass(frozen=True)
@@ -50,13 +51,14 @@ class Layout:
     @classmethod
     def measure(cls, rows: DataFrame, keys: Keys) -> Layout:
         """Count the rows of each series: one pre-aggregated pass over the key columns."""
-        limit = configured_slice_rows(rows.sparkSession)
+        spark, size = rows.sparkSession, F.col("_rows")
+        smallest, largest = slice_row_bounds(spark)
         sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-        long_rows = sizes.where(F.col("_rows") > limit).agg(F.sum("_rows")).first()[0]
-        if long_rows is None:
-            return cls(tuple(keys))
-        grown = min(long_rows // _PREFERRED_MAX_SLICES, _MAX_GROWN_SLICE_ROWS)
-        return cls(tuple(keys), max(limit, grown))
+        total, longest = (value or 0 for value in sizes.agg(F.sum(size), F.max(size)).first())
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        tasks = max(partitions, spark.sparkContext.defaultParallelism)
+        slice_rows = min(max(total // (tasks * _SLICES_PER_TASK), smallest), largest)
+        return cls(tuple(keys), slice_rows if longest > slice_rows else None)
 
     def colocate(self, rows: DataFrame) -> DataFrame:
         """Shuffle by series if all are short, so that finer groupings reuse that one shuffle."""
@@ -111,7 +113,8 @@ class Cuts:
         for bit in reversed(range(self.longest.bit_length())):
             reached = F.get("_cuts", F.col(SLICE) + (2**bit - 1)) <= F.col(order)
             rows = rows.withColumn(SLICE, F.col(SLICE) + F.when(reached, 2**bit).otherwise(0))
-        return rows.drop("_cuts")
+        # Behind a generator, the optimizer cannot inline the steps, which would double with each.
+        return rows.drop("_cuts").withColumn(SLICE, F.explode(F.array(SLICE)))
 
     def replicate(self, per_series: DataFrame) -> DataFrame:
         """Copy a table with one row per series to each of that series' slices."""

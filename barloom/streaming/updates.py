@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barloom.functions.calendar import date_of
+from barloom.functions.calendar import month_of
 from barloom.functions.numeric import relative_change
 from barloom.jobs.stages import Stages
 from barloom.operators.returns import with_returns
@@ -75,7 +75,7 @@ class HeadlineFigures(UpsertBars):
 
 
 def _with_month(bars: DataFrame) -> DataFrame:
-    return bars.withColumn("month", F.trunc(date_of("ts"), "month"))
+    return bars.withColumn("month", month_of("ts"))
 
 
 def _summarize_months(bars: DataFrame) -> DataFrame:

@@ -19,6 +19,8 @@ def spark() -> Iterator[SparkSession]:
         "spark.driver.memory": "4g",
         # The tests run many different tiny plans, on which the optimising compiler is wasted.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.buffer.pageSize": "1m",
+        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.python.unix.domain.socket.enabled": "true",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",

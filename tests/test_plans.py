@@ -53,6 +53,12 @@ def test_slices_are_even_and_consecutive_however_the_order_is_distributed(spark)
     assert all(earlier[2] < later[1] for earlier, later in zip(hot, hot[1:]))
 
 
+def test_the_search_among_many_cuts_is_not_inlined_into_filters(spark, sliced, capsys):
+    series = Series.of(spark.range(100_000).selectExpr("'hot' symbol", "id ts"))
+    series.rows.where(series.slice_number == 7).explain()
+    assert capsys.readouterr().out.count("CASE WHEN") == series.cuts.longest.bit_length()
+
+
 def test_look_back_reaches_across_several_slices(series, values):
     found = in_order(series.look_back(130, lambda window: {"far": F.lag("x", 130).over(window)}))
     np.testing.assert_array_equal(found["far"], values.groupby("symbol")["x"].shift(130))
