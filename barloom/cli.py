@@ -53,6 +53,7 @@ _ARGUMENTS = {
         "help": "change a feature setting, such as rsi_period=21 or sma_windows=10,30",
     },
     "--resume": {"action": "store_true", "help": "keep the stages that a stopped run finished"},
+    "--resumable": {"action": "store_true", "help": "let a refresh skip the unchanged history"},
     "--reuse-raw": {"action": "store_true", "help": "use the rows that an earlier run fetched"},
     "--features": {"help": "saved feature table to bring up to date"},
     "--reports": {"help": "saved reports to bring up to date"},
@@ -126,11 +127,11 @@ def _quarantine(spark: SparkSession, args: Namespace) -> None:
     clean.quarantine(spark, args.source, args.destination)
 
 
-@_command("features", "source", "destination", "--set", "--format", "--symbol")
+@_command("features", "source", "destination", "--set", "--format", "--symbol", "--resumable")
 def _features(spark: SparkSession, args: Namespace) -> None:
     """Add all indicators to clean bars."""
-    paths = args.source, args.destination
-    publish.publish_features(spark, *paths, _settings(args), args.format, args.symbol)
+    paths, settings = (args.source, args.destination), _settings(args)
+    publish.publish_features(spark, *paths, settings, args.format, args.symbol, args.resumable)
 
 
 @_command("analyze", "source", "destination", "--format", "--symbol")

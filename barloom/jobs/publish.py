@@ -14,13 +14,14 @@ from barloom.operators import charts
 from barloom.operators.analysis import CALENDAR_SECTIONS, FIGURE_SECTIONS, full_analysis
 from barloom.operators.features import add_features, feature_set
 from barloom.operators.history import latest_bars
+from barloom.operators.incremental import extend_indicators
 from barloom.operators.indicators import add_indicators
 from barloom.operators.reports import market_report
 from barloom.operators.returns import with_returns
 from barloom.operators.seasonality import monthly_compound_returns
 from barloom.plans.concurrency import run_together
 from barloom.plans.scratch import materialize
-from barloom.schema import PRICES, SYMBOL, Keys, require_columns
+from barloom.schema import BAR_KEY, PRICES, SYMBOL, Keys, require_columns
 from barloom.settings import DEFAULT_FEATURES, FeatureSettings
 from barloom.sources.reports import write_reports
 from barloom.sources.tables import read_bars, write_table
@@ -42,10 +43,17 @@ def publish_features(
     settings: FeatureSettings = DEFAULT_FEATURES,
     file_format: str = "parquet",
     symbol: str | None = None,
+    resumable: bool = False,
 ) -> DataFrame:
-    """Save every bar with all its features."""
-    features = add_features(read_bars(spark, source, symbol), settings)
-    return write_table(features, destination, file_format)
+    """Save every bar with all its features.
+
+    A `resumable` table has one more column, which lets a refresh skip the unchanged history.
+    """
+    if resumable and file_format != "parquet":
+        raise ValueError("only a Parquet table can be resumable")
+    bars = require_columns(read_bars(spark, source, symbol), (*BAR_KEY, *PRICES))
+    add = extend_indicators if resumable else add_indicators
+    return write_table(add(bars, feature_set(settings=settings)), destination, file_format)
 
 
 def analyze(spark: SparkSession, source: str, symbol: str | None = None) -> DataFrame:

@@ -16,6 +16,7 @@ from typing import Protocol
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from barloom.plans.series import Series
@@ -82,21 +83,25 @@ def scan(
         resume_from: Per series, the `STATES` column with which an earlier scan ended.
         keep_states: Add a `STATES` column, which is set on the last row of each slice.
     """
+    # `applyInArrow` cannot address a column with a dot in its name.
+    aliases = {name: f"_column_{i}" for i, name in enumerate(series.rows.columns) if "." in name}
+    plain = series.with_rows(series.rows.withColumnsRenamed(aliases))
     outputs = [name for step in steps for name in step.outputs]
-    added = [StructField(name, DoubleType()) for name in outputs]
+    schema = StructType([*plain.rows.schema, *(StructField(n, DoubleType()) for n in outputs)])
     if keep_states:
-        added.append(StructField(STATES, _PER_STEP))
+        schema.add(STATES, _PER_STEP)
+    arrow_schema = to_arrow_schema(schema)
 
     def extend(rows: pa.Table, states: Sequence[State]) -> pa.Table:
         columns = _read_inputs(rows, steps)
         ends = [_run_step(step, state, columns) for step, state in zip(steps, states)]
-        arrays = {name: pa.array(columns[name], from_pandas=True) for name in outputs}
+        arrays = [*rows.columns, *(pa.array(columns[name], from_pandas=True) for name in outputs)]
         if keep_states:
-            arrays[STATES] = _per_step_array([None] * (len(rows) - 1) + [ends])
-        return pa.table([*rows.columns, *arrays.values()], [*rows.column_names, *arrays])
+            arrays.append(_per_step_array([None] * (len(rows) - 1) + [ends]))
+        return pa.table(arrays, schema=arrow_schema)
 
-    schema = StructType([*series.rows.schema, *added])
-    return series.with_rows(map_slices(series, steps, extend, schema, resume_from))
+    extended = map_slices(plain, steps, extend, schema, resume_from)
+    return series.with_rows(extended.withColumnsRenamed({v: k for k, v in aliases.items()}))
 
 
 def map_slices(

@@ -12,6 +12,8 @@ BAR_KEY = ("symbol", "ts")
 PRICES = ("open", "high", "low", "close")
 OHLCV = (*PRICES, "volume")
 BAR_VALUES = (*PRICES, "adj_close", "volume")
+# A mostly null column of a feature table, from which its indicators can be continued.
+RESUME_POINT = "_resume"
 
 # Header names of a downloaded CSV file, and the columns they become.
 DOWNLOAD_COLUMNS = {

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.functions.text import column_named
-from barloom.schema import DOWNLOAD_COLUMNS, TABLE_SCHEMAS
+from barloom.schema import DOWNLOAD_COLUMNS, RESUME_POINT, TABLE_SCHEMAS
 from barloom.sources.folders import Folder
 from barloom.sources.keyed_table import KeyedTable
 
@@ -62,7 +62,7 @@ def read_bars(spark: SparkSession, path: str, symbol: str | None = None) -> Data
     if holds_csv(spark, path):
         bars = _typed(_read_csv(spark, path).withColumnsRenamed({**DOWNLOAD_COLUMNS, "Date": "ts"}))
     else:
-        bars = KeyedTable.open(spark, path).read()
+        bars = KeyedTable.open(spark, path).read().drop(RESUME_POINT)
     if symbol is None:
         return bars
     if "symbol" in bars.columns:

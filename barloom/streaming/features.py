@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.operators import indicators as ta
 from barloom.operators.features import feature_set
 from barloom.operators.history import latest_bars
-from barloom.plans.scan import STATES, scan
-from barloom.plans.series import Series
-from barloom.plans.slicing import Layout
-from barloom.schema import PRICES, SYMBOL
+from barloom.operators.incremental import extend_indicators
+from barloom.operators.indicators import Indicator
+from barloom.plans.scan import STATES
+from barloom.schema import PRICES, RESUME_POINT, SYMBOL
 from barloom.streaming.job import StreamJob, of_symbols_in
 
 _MEMORY = (
@@ -29,7 +28,7 @@ class Indicators(StreamJob):
 
     source_table = "price_bars"
 
-    def __init__(self, spark: SparkSession, folder: str, indicator: ta.Indicator | None = None):
+    def __init__(self, spark: SparkSession, folder: str, indicator: Indicator | None = None):
         super().__init__(spark, folder)
         self.indicator = indicator or feature_set()
 
@@ -37,22 +36,15 @@ class Indicators(StreamJob):
         table = self._keyed_table("memory", SYMBOL)
         memory = of_symbols_in(batch, table.read(_MEMORY, before=batch_no))
         recent = memory.select("symbol", F.inline("recent"))
-        features = self._extend(batch, recent, memory.select("symbol", STATES))
+        features = extend_indicators(batch, self.indicator, recent, memory.drop("recent"))
         saved = self._append("features", features, batch_no)
         table.upsert(self._remember(saved, recent), batch_no)
 
     def result(self) -> DataFrame:
-        return self._appended("features").drop(STATES)
-
-    def _extend(self, batch: DataFrame, recent: DataFrame, states: DataFrame) -> DataFrame:
-        bars = batch.withColumn("_new", F.lit(True)).unionByName(recent, allowMissingColumns=True)
-        series = Series.laid_out(bars, Layout.measure(batch, SYMBOL))
-        windowed = ta.add_windows(series, self.indicator).rows.where("_new").drop("_new")
-        scanned = scan(series.with_rows(windowed), self.indicator.steps, states, keep_states=True)
-        return ta.finish(scanned.frame(), self.indicator)
+        return self._appended("features").drop(RESUME_POINT)
 
     def _remember(self, features: DataFrame, recent: DataFrame) -> DataFrame:
-        new = features.select(*recent.columns, STATES)
+        new = features.select(*recent.columns, f"{RESUME_POINT}.{STATES}")
         known = new.unionByName(recent, allowMissingColumns=True)
         return (
             latest_bars(known, max(self.indicator.lookback, 1))

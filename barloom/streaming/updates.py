@@ -10,10 +10,11 @@ from barloom.functions.numeric import relative_change
 from barloom.jobs.stages import Stages
 from barloom.operators.returns import with_returns
 from barloom.operators.statistics import summarize
-from barloom.operators.updates import apply_changes, is_valid_update, newest_updates, valid_updates
+from barloom.operators.updates import RECENCY, apply_changes, is_valid_update, normalize_updates
 from barloom.plans.concurrency import run_together
 from barloom.plans.joins import Lookup
-from barloom.schema import BAR_KEY, SYMBOL
+from barloom.plans.scratch import materialize
+from barloom.schema import BAR_KEY, BAR_VALUES, SYMBOL
 from barloom.streaming.job import StreamJob, of_symbols_in
 
 log = logging.getLogger(__name__)
@@ -22,23 +23,32 @@ _MONTH_KEY = ("symbol", "month")
 
 
 class UpsertBars(StreamJob):
-    """Keeps the newest valid download of each bar in `bars`, and appends the `invalid` updates."""
+    """Keeps the newest valid download of each bar in `bars`, and counts the `invalid` updates."""
 
     source_table = "bar_updates"
+    output_mode = "update"
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        # The invalid updates form one group with a null key, so its count is their running total.
+        keys = [F.when(is_valid_update(), F.col(name)).alias(name) for name in BAR_KEY]
+        download = F.struct(*BAR_VALUES, "update_id", "fetched_at")
+        newest = F.max_by(download, F.struct(*RECENCY)).alias("newest")
+        return normalize_updates(stream).groupBy(*keys).agg(newest, F.count("*").alias("so_far"))
 
     def save_batch(self, batch: DataFrame, batch_no: int) -> None:
-        def set_aside_invalid() -> None:
-            count = self._append("invalid", batch.where(~is_valid_update()), batch_no).count()
-            log.info("batch %d: %d updates were invalid", batch_no, count)
+        groups = self._detached(batch)
+        bars = groups.where(F.isnotnull("ts")).select(*BAR_KEY, "newest.*")
+
+        def report_invalid() -> None:
+            count = self._append("invalid", groups.where(F.isnull("ts")).select("so_far"), batch_no)
+            if row := count.first():
+                log.warning("batch %d: %d updates were invalid so far", batch_no, row.so_far)
 
-        run_together(self.spark, lambda: self.apply_updates(batch, batch_no), set_aside_invalid)
+        run_together(self.spark, lambda: self.save_bars(bars, batch_no), report_invalid)
 
-    def apply_updates(self, batch: DataFrame, batch_no: int) -> DataFrame:
-        """Upsert a batch, and return the current download of each bar that it mentions."""
-        table, valid = self._keyed_table("bars", BAR_KEY), valid_updates(batch)
-        mentioned = valid.select(*BAR_KEY).distinct()
-        rivals = table.read(valid.schema, before=batch_no).join(mentioned, list(BAR_KEY), "semi")
-        return table.upsert(newest_updates(valid.unionByName(rivals)), batch_no)
+    def save_bars(self, bars: DataFrame, batch_no: int) -> None:
+        """Upsert the current download of each bar that a batch mentions."""
+        self._keyed_table("bars", BAR_KEY).upsert(bars, batch_no)
 
     def result(self) -> DataFrame:
         return self._keyed_table("bars", BAR_KEY).read()
@@ -58,17 +68,18 @@ class HeadlineFigures(UpsertBars):
         months = stages.table("months", lambda: _summarize_months(_with_month(history)))
         stages.table("figures", lambda: _combine_months(months))
 
-    def apply_updates(self, batch: DataFrame, batch_no: int) -> DataFrame:
-        current = super().apply_updates(batch, batch_no)
-        touched = Lookup(_with_month(current).select(*_MONTH_KEY).distinct(), _MONTH_KEY)
-        downloads = self._keyed_table("bars", BAR_KEY).read(current.schema)
-        bars = touched.join(_with_month(apply_changes(self.history, downloads)), "semi")
-
+    def save_bars(self, bars: DataFrame, batch_no: int) -> None:
+        super().save_bars(bars, batch_no)
+        touched = Lookup(_with_month(bars).select(*_MONTH_KEY).distinct(), _MONTH_KEY)
+        downloads = self._keyed_table("bars", BAR_KEY).read(bars.schema)
+        merged = apply_changes(
+            touched.join(_with_month(self.history), "semi"),
+            touched.join(_with_month(downloads), "semi"),
+        )
         months = self._keyed_table("months", _MONTH_KEY)
-        renewed = months.upsert(_summarize_months(bars), batch_no)
+        renewed = months.upsert(_summarize_months(materialize(merged, "months")), batch_no)
         affected = of_symbols_in(renewed, months.read(renewed.schema))
         self._keyed_table("figures", SYMBOL).upsert(_combine_months(affected), batch_no)
-        return current
 
     def result(self) -> DataFrame:
         return self._keyed_table("figures", SYMBOL).read()

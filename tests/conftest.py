@@ -15,7 +15,8 @@ pytest.register_assert_rewrite("tests.compare")
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     settings = {
-        "spark.master": "local[*]",
+        # A failed task gets a second attempt, as it would on a cluster.
+        "spark.master": "local[*,2]",
         "spark.driver.memory": "4g",
         # The tests run many different tiny plans, on which the optimising compiler is wasted.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

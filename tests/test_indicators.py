@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from barloom.operators import features
@@ -95,6 +96,17 @@ def test_slicing_changes_nothing_for_series_that_never_forget_their_past(spark,
     assert_same_rows(features.add_features(bars_of(spark, closes)), whole)
 
 
+def test_tasks_that_fail_halfway_and_run_again_change_nothing(spark, sliced):
+    def fail_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost on purpose")
+
+    bars = bars_of(spark, {"A": random_walk(300, seed=4), "B": [1, 2]}).coalesce(2)
+    flaky = bars.mapInArrow(fail_on_first_attempt, bars.schema)
+    assert_same_rows(features.add_features(flaky), features.add_features(bars))
+
+
 def test_settings_name_the_columns_and_are_checked(spark):
     settings = FeatureSettings(sma_windows=(3,), ema_spans=(4,), rsi_period=5, roc_period=2)
     names = features.feature_set(settings=settings).columns
@@ -118,6 +130,17 @@ def test_series_may_have_other_keys_and_dates_for_times(spark):
     assert rows_of(found, "code", "ema_3") == [(1, 10), (1, 10.5), (2, 20), (2, 20.5)]
 
 
+def test_zoned_times_and_nested_columns_pass_through(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    bars = bars_of(session, {"A": [1, 2]}).selectExpr(
+        "symbol", "timestamp(ts) ts", "decimal(close) close", "map('k', array(1)) `my.tags`"
+    )
+    found = ta.add_indicators(bars, ta.ema(3))
+    assert column(found, "ema_3") == [1, 1.5]
+    assert found.drop("ema_3").orderBy("ts").collect() == bars.orderBy("ts").collect()
+
+
 def test_all_features_take_one_shuffle_and_one_python_stage(spark, small_data, capsys):
     features.add_features(load(spark, small_data, "price_bars")).explain()
     plan = capsys.readouterr().out

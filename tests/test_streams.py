@@ -93,11 +93,12 @@ def test_streamed_indicators_equal_the_batch_ones(spark, tmp_path):
 def test_an_old_download_that_arrives_late_overwrites_nothing(spark, tmp_path):
     bars = feed_with_a_crash(
         UpsertBars(spark, str(tmp_path)),
-        [update(1, "A", 0, 10, fetched=5)],
+        [update(1, "A", 0, 10, fetched=5), update(4, "A", 0, NAN, fetched=6)],
         [update(2, "A", 0, 20, fetched=4), update(3, None, 0, 30, fetched=9)],
     )
     assert rows_of(bars, "update_id", "close") == [(1, 10)]
-    assert rows_of(read_table(spark, f"{tmp_path}/invalid"), "update_id") == [(3,)]
+    invalid = read_table(spark, f"{tmp_path}/invalid")
+    assert rows_of(invalid, "batch_no", "so_far") == [(0, 1), (1, 2)]
 
 
 def test_a_corrected_spike_leaves_no_trace_in_the_headline_figures(spark, tmp_path):
