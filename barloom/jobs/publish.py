@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from barloom.operators import charts
 from barloom.operators.analysis import CALENDAR_SECTIONS, FIGURE_SECTIONS, full_analysis
-from barloom.operators.features import add_features, feature_set
-from barloom.operators.history import latest_bars
+from barloom.operators.features import feature_set, latest_features
 from barloom.operators.incremental import extend_indicators
 from barloom.operators.indicators import add_indicators
 from barloom.operators.reports import market_report
@@ -92,6 +91,7 @@ def save_dashboard(
     """Write the chart series, cards, monthly returns, histogram and guide levels under a folder.
 
     Plain bars get the charted features computed; a feature table is charted with those it has.
+    A symbol's series lie together in the files, so reading one symbol skips the others' pages.
     """
     spark = table.sparkSession
 
@@ -141,9 +141,7 @@ def export_summary(
         return run_together(spark, *(partial(save, *named) for named in zip(sections, sheets)))
 
     def save_sample() -> DataFrame:
-        is_complete = set(feature_set(settings=settings).columns) <= set(table.columns)
-        sample = latest_bars(table if is_complete else add_features(table, settings), SAMPLE_BARS)
-        return save(SAMPLE_SHEET, sample, "ts")
+        return save(SAMPLE_SHEET, latest_features(table, SAMPLE_BARS, settings), "ts")
 
     sheets, sample = run_together(spark, save_sections, save_sample)
     return dict(zip(sections, sheets)) | {SAMPLE_SHEET: sample}

@@ -1,7 +1,9 @@
 """Building bars from single trades, and coarser bars from finer ones."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +20,10 @@ def usable_trades(ticks: DataFrame) -> DataFrame:
     trades = ticks.select(
         "trade_id", "symbol", "ts", "price", F.coalesce("quantity", F.lit(0)).alias("quantity")
     ).dropna(subset=["symbol", "ts", "price"])
-    # In batch, grouping by all columns needs no sort; in a stream, the id alone is less state.
-    return trades.dropDuplicates(["trade_id"]) if trades.isStreaming else trades.distinct()
+    if not trades.isStreaming:
+        return trades.distinct()
+    # Unlike `distinct`, a stream's deduplication would send every copy of a trade to one task.
+    return trades.mapInArrow(_distinct_within_batches, trades.schema).dropDuplicates(["trade_id"])
 
 
 def trade_bars(trades: DataFrame, period: Column, *more: Column) -> DataFrame:
@@ -80,3 +84,9 @@ def merged_bar(adjusted: bool = True) -> list[Column]:
         *([F.max_by(nan_to_null("adj_close"), "ts").alias("adj_close")] if adjusted else []),
         F.sum("volume").alias("volume"),
     ]
+
+
+def _distinct_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        _, first_copies = np.unique(batch["trade_id"].to_numpy(), return_index=True)
+        yield batch.take(first_copies)

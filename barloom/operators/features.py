@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from barloom.functions.calendar import wall_clock, week_of
 from barloom.operators import indicators as ta
-from barloom.operators.history import select_history
+from barloom.operators.history import latest_bars, select_history
 from barloom.operators.indicators import Indicator
 from barloom.plans.series import Series
 from barloom.plans.slicing import Layout
@@ -124,6 +124,16 @@ def preview(
     )
 
 
+def latest_features(
+    bars: DataFrame, count: int, settings: FeatureSettings = DEFAULT_FEATURES, keys: Keys = SYMBOL
+) -> DataFrame:
+    """Each series' last bars with all features, computed over its whole history unless present."""
+    indicator = feature_set(settings=settings)
+    if set(indicator.columns) <= set(bars.columns):
+        return latest_bars(bars, count, keys)
+    return preview(bars, indicator, head=0, tail=count, keys=keys).drop("edge", "bar_no")
+
+
 def add_weekly_context(bars: DataFrame, indicator: Indicator, keys: Keys = SYMBOL) -> DataFrame:
     """Put the latest finished week's close and indicators, prefixed `week_`, next to each bar.
 

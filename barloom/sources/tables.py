@@ -32,7 +32,7 @@ _CSV_TYPES = {
 
 def table_path(folder: str, name: str) -> str:
     """Where a data folder keeps one of the standard tables."""
-    return f"{folder.rstrip('/')}/{name}.parquet"
+    return f"{folder}/{name}.parquet"
 
 
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
