@@ -104,8 +104,8 @@ def _command(name: str, *arguments: str) -> Callable[[Command], Command]:
 @_command("fetch", "history", "destination", *_REQUEST)
 def _fetch(spark: SparkSession, args: Namespace) -> None:
     """Serve download requests from the stored history, as CSV."""
-    bars = fetch.fetch(_requests(spark, args), read_bars(spark, args.history), args.destination)
-    _require_rows(bars)
+    inputs = _requests(spark, args), read_bars(spark, args.history, args.symbol)
+    _require_rows(fetch.fetch(*inputs, args.destination))
 
 
 @_command("clean", "source", "destination", "--fill-order", "--format")
@@ -176,7 +176,7 @@ def _run_files(spark: SparkSession, args: Namespace) -> None:
 @_command("run-requests", "history", "destination", *_REQUEST, *_RUN, "--reuse-raw")
 def _run_requests(spark: SparkSession, args: Namespace) -> None:
     """Fetch each request, then run every stage on it."""
-    inputs = _requests(spark, args), read_bars(spark, args.history)
+    inputs = _requests(spark, args), read_bars(spark, args.history, args.symbol)
     options = _run_options(args)
     _require_rows(runs.run_from_requests(*inputs, args.destination, options, args.reuse_raw))
 

@@ -53,7 +53,7 @@ def serve_requests(requests: DataFrame, bars: DataFrame) -> DataFrame:
     Ranges are whole days, so the history is first merged to hours or days, once per symbol
     however often it is asked for. A request then meets only the years that it covers.
     """
-    interval = F.col("bar_interval")
+    interval, merge = F.col("bar_interval"), merged_bar(adjusted="adj_close" in bars.columns)
     wanted = (
         resolve_requests(requests)
         .where(interval.isin(*INTERVALS) & (F.col("start_date") < F.col("end_date")))
@@ -72,7 +72,7 @@ def serve_requests(requests: DataFrame, bars: DataFrame) -> DataFrame:
         .where(_between_dates("earliest_start", "latest_end"))
         .withColumn("hourly", F.explode("grains"))
         .groupBy("symbol", "hourly", "lanes", grain.alias("period"))
-        .agg(*merged_bar())
+        .agg(*merge)
         .withColumnRenamed("period", "ts")
         .withColumns({"year": F.year("ts"), "lane": F.explode(F.sequence(F.lit(1), "lanes"))})
     )
@@ -88,7 +88,7 @@ def serve_requests(requests: DataFrame, bars: DataFrame) -> DataFrame:
         .where(_between_dates("start_date", "end_date"))
         .repartition("request_id")
         .groupBy("request_id", "symbol", period.alias("period"))
-        .agg(*merged_bar())
+        .agg(*merge)
         .withColumnRenamed("period", "ts")
     )
 

@@ -10,6 +10,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.sources.folders import Folder, TemporaryFolder
+from barloom.sources.parquet import save_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -41,7 +42,7 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     """
     spark = frame.sparkSession
     path = scratch_path(spark, label)
-    frame.write.parquet(path)
+    save_parquet(frame, path)
     return spark.read.schema(frame.schema).parquet(path)
 
 

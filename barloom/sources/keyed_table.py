@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from barloom.functions.text import column_named
 from barloom.schema import Keys
 from barloom.sources.folders import Folder
+from barloom.sources.parquet import save_parquet
 
 # After this many changes the whole table is saved as a snapshot, from which reading then starts.
 COMPACT_AFTER = 32
@@ -124,5 +125,5 @@ class KeyedTable:
 
 
 def _save(rows: DataFrame, folder: Folder) -> None:
-    rows.write.parquet(folder.path, mode="overwrite")
+    save_parquet(rows, folder.path, "overwrite")
     folder.mark(_FINISHED)

@@ -9,6 +9,7 @@ from barloom.functions.text import column_named
 from barloom.schema import DOWNLOAD_COLUMNS, RESUME_POINT, TABLE_SCHEMAS
 from barloom.sources.folders import Folder
 from barloom.sources.keyed_table import KeyedTable
+from barloom.sources.parquet import save_parquet
 
 FORMATS = ("parquet", "csv")
 
@@ -18,6 +19,13 @@ _CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_CSV_READING = {
+    **_CSV_DIALECT,
+    # Refuse a file with another column order, which would otherwise bind by position.
+    "enforceSchema": False,
+    # An empty field is null in any case; this keeps a quoted empty text from becoming null too.
+    "nullValue": "\0",
+}
 # CSV has no types, so they follow from the column names. Unknown columns stay text.
 _CSV_TYPES = {
     "timestamp_ntz": r"ts|\w+_(ts|at)",
@@ -41,9 +49,11 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def holds_csv(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder is CSV, going by its first file. A missing path is an error."""
-    first_file = next(Folder(spark, path).require().data_files(), "")
-    return re.search(r"\.csv(\.(gz|bz2|zst))?$", first_file, re.IGNORECASE) is not None
+    """Whether a file or folder is CSV, going by its first table file. It must exist."""
+    for name in Folder(spark, path).require().data_files():
+        if ending := re.search(r"\.(csv|parquet)(\.\w+)?$", name.lower()):
+            return ending.group(1) == "csv"
+    return False
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
@@ -77,18 +87,17 @@ def write_table(frame: DataFrame, path: str, file_format: str = "parquet") -> Da
     Folder(frame.sparkSession, path).require_replaceable("part-")
     reader = frame.sparkSession.read.schema(frame.schema)
     if file_format == "parquet":
-        frame.write.parquet(path, mode="overwrite")
+        save_parquet(frame, path, "overwrite")
         return reader.parquet(path)
     # As text, a time keeps its microseconds but shows a fraction only where it has one.
     times = [name for name, kind in frame.dtypes if kind == "timestamp_ntz"]
     as_text = frame.withColumns({name: column_named(name).cast("string") for name in times})
     as_text.write.options(**_CSV_DIALECT).csv(path, mode="overwrite")
-    return reader.options(**_CSV_DIALECT).csv(path)
+    return reader.options(**_CSV_READING).csv(path)
 
 
 def _read_csv(spark: SparkSession, path: str) -> DataFrame:
-    # Without `enforceSchema=False`, a file with another column order would bind by position.
-    return spark.read.options(**_CSV_DIALECT, enforceSchema=False).csv(path)
+    return spark.read.options(**_CSV_READING).csv(path)
 
 
 def _typed(text: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from barloom.plans.scratch import scratch_path, scratch_scope
 from barloom.schema import TABLE_SCHEMAS, Keys
 from barloom.sources.keyed_table import KeyedTable
+from barloom.sources.parquet import save_parquet
 from barloom.sources.tables import write_table
 
 # Without a watermark the state only grows, so it belongs on disk and is saved incrementally.
@@ -37,6 +38,9 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
 
+    def prepare(self) -> None:
+        """Save whatever the first batch builds on. Called before every start."""
+
     def transform(self, stream: DataFrame) -> DataFrame:
         """The part of the work that Spark's streaming operators do."""
         return stream
@@ -53,6 +57,7 @@ class StreamJob(ABC):
         self, inbox: str, every: str | None = None, files_per_batch: int | None = None
     ) -> StreamingQuery:
         """Look for new files at an interval such as `1 minute`, or else until none is left."""
+        self.prepare()
         reader = self.spark.readStream.schema(TABLE_SCHEMAS[self.source_table])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -86,7 +91,7 @@ class StreamJob(ABC):
     def _detached(self, batch: DataFrame) -> DataFrame:
         """A stateful batch as a plain table, since each read of it would update the state again."""
         path = scratch_path(self.spark, "batch")
-        batch.write.parquet(path)
+        save_parquet(batch, path)
         return self.spark.read.schema(batch.schema).parquet(path)
 
 

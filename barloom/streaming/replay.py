@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.plans.scratch import scratch_path
+from barloom.sources.parquet import save_parquet
 from barloom.streaming.job import StreamJob
 
 
@@ -15,7 +16,7 @@ def replay(job: StreamJob, table: DataFrame, order: str, deliveries: int = 3) ->
     inbox = scratch_path(job.spark, "inbox")
     delivery = _delivery_number(table, order, deliveries)
     for number in range(deliveries):
-        table.where(delivery == number).write.parquet(inbox, mode="append")
+        save_parquet(table.where(delivery == number), inbox, "append")
         job.catch_up(inbox)
     return job.result()
 

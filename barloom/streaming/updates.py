@@ -15,6 +15,7 @@ from barloom.plans.concurrency import run_together
 from barloom.plans.joins import Lookup
 from barloom.plans.scratch import materialize
 from barloom.schema import BAR_KEY, BAR_VALUES, SYMBOL
+from barloom.sources.tables import write_table
 from barloom.streaming.job import StreamJob, of_symbols_in
 
 log = logging.getLogger(__name__)
@@ -40,9 +41,9 @@ class UpsertBars(StreamJob):
         bars = groups.where(F.isnotnull("ts")).select(*BAR_KEY, "newest.*")
 
         def report_invalid() -> None:
-            count = self._append("invalid", groups.where(F.isnull("ts")).select("so_far"), batch_no)
-            if row := count.first():
-                log.warning("batch %d: %d updates were invalid so far", batch_no, row.so_far)
+            invalid = groups.where(F.isnull("ts")).select("so_far")
+            if total := self._append("invalid", invalid, batch_no).first():
+                log.warning("batch %d: %d updates were invalid so far", batch_no, total.so_far)
 
         run_together(self.spark, lambda: self.save_bars(bars, batch_no), report_invalid)
 
@@ -64,9 +65,15 @@ class HeadlineFigures(UpsertBars):
     def __init__(self, spark: SparkSession, folder: str, history: DataFrame):
         super().__init__(spark, folder)
         self.history = history
-        stages = Stages(spark, folder, resume_from="months")
-        months = stages.table("months", lambda: _summarize_months(_with_month(history)))
-        stages.table("figures", lambda: _combine_months(months))
+
+    def prepare(self) -> None:
+        stages = Stages(self.spark, self.folder, resume_from="months")
+
+        def save_first_figures(path: str) -> None:
+            months = stages.table("months", lambda: _summarize_months(_with_month(self.history)))
+            write_table(_combine_months(months), path)
+
+        stages.run("figures", save_first_figures)
 
     def save_bars(self, bars: DataFrame, batch_no: int) -> None:
         super().save_bars(bars, batch_no)

@@ -11,7 +11,7 @@ from barloom.cli import main
 from barloom.jobs import runs
 from barloom.sources.reports import read_report_texts
 from barloom.sources.tables import read_table, table_path, write_table
-from tests.builders import bars_of, day, file_times, random_walk, rows_of, table
+from tests.builders import bars_of, day, file_times, random_walk, rows_of, table, update
 from tests.compare import assert_same_rows
 
 
@@ -81,7 +81,7 @@ def test_cleaned_files_are_in_time_order_and_a_rerun_replaces_them(spark, small_
 
 
 def test_reports_are_found_under_any_symbol_and_a_rerun_replaces_them(spark, history, tmp_path):
-    symbols = ["^X/Y=F", "a b+c%2F", "A.Ω", "a.Ω", "..", "007", "_hidden"]
+    symbols = ["^X/Y=F", "a b+c%2F", "A.Ω", "a.Ω", "..", "007", "_hidden", ""]
     write_table(bars_of(spark, dict.fromkeys(symbols, [1, 2])), str(tmp_path / "bars"))
     for source in (history, tmp_path / "bars"):
         assert run("report", source, tmp_path / "out") == 0
@@ -121,6 +121,19 @@ def test_a_run_over_requests_can_reuse_its_raw_rows(spark, history, tmp_path, ca
     assert "rsi_5" in read_table(spark, f"{tmp_path}/features").columns
 
 
+def test_refresh_versions_and_streams_agree_on_a_corrected_bar(spark, history, tmp_path):
+    updates, stored = tmp_path / "updates", tmp_path / "stored"
+    write_table(table(spark, "bar_updates", [update(1, "B", 0, 9, fetched=3)]), str(updates))
+    assert run("copy", history, stored) == 0
+    assert run("versions", stored, updates, tmp_path / "versions") == 0
+    assert run("stream", "upsert", updates, tmp_path / "live") == 0
+    assert run("refresh", stored, updates) == 0
+    assert run("copy", stored, tmp_path / "plain", "--format", "csv") == 0
+    assert [row["close"] for row in csv_rows(tmp_path / "plain") if row["symbol"] == "B"] == ["9.0"]
+    assert rows_of(read_table(spark, f"{tmp_path}/versions"), "close") == [(5,), (9,)]
+    assert rows_of(read_table(spark, f"{tmp_path}/live/bars"), "close") == [(9,)]
+
+
 def test_a_stopped_run_resumes_and_ignores_what_an_earlier_run_left(spark, small_data, tmp_path):
     def attempt(options):
         runs.run_from_files(spark, table_path(small_data, "raw_files"), str(tmp_path), options)

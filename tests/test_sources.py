@@ -81,6 +81,7 @@ def test_csv_reads_back_with_equal_values_and_nulls(spark, tmp_path):
     rows = [
         (' Ω,"x" ', day(0.1234567), 0.1 + 0.2, None, "Bullish"),
         ("#1", day(1), -1e-300, 5e22, None),
+        ("", day(2), 0.0, None, ""),
     ]
     schema = "symbol string, ts timestamp_ntz, close double, rsi_14 double, supertrend string"
     saved = table(spark, schema, rows)
