@@ -71,6 +71,11 @@ def test_a_flood_of_copies_leaves_one_bar_and_is_rejected_in_full(spark, sliced)
     assert rows_of(rejected) == [(0, False, 149), (0, True, 150)]
 
 
+def test_copies_are_dropped_before_the_shuffle(raw, capsys):
+    cleaning.keep_first_arrival(cleaning.parse_timestamps(raw)).explain()
+    assert "Partial" in capsys.readouterr().out.partition("Exchange")[2]
+
+
 def test_extra_columns_pass_through(raw):
     bars = cleaning.clean_bars(raw.withColumn("feed.name", F.concat(F.lit("f"), "seq")))
     assert column(bars, "feed.name") == ["f2", "f1", "f6"]

@@ -2,6 +2,7 @@
 
 import os
 from itertools import groupby
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
@@ -135,6 +136,13 @@ def test_sums_over_many_partitions_are_complete(spark):
     assert sum_over_batches(numbers, count_and_sum).tolist() == [1000, 499_500]
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
+    cluster.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(ValueError, match=CHECKPOINT_SETTING):
+        scratch_path(cluster, "table")
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_a_scope_frees_only_its_own(spark):
     kept = materialize(spark.range(3), "kept")
     with scratch_scope(spark):

@@ -46,6 +46,20 @@ def test_late_trades_correct_their_bar_and_repeats_do_not(spark, tmp_path):
     assert rows_of(bars, "open", "close", "trades") == [(7, 12, 3), (50, 50, 1)]
 
 
+def test_a_running_job_picks_up_new_files_and_leaves_the_settings_alone(spark, tmp_path):
+    job, inbox, settings = TickBars(spark, f"{tmp_path}/out"), tmp_path / "in", spark.conf.getAll
+    inbox.mkdir()
+    query = job.start(str(inbox), every="100 milliseconds", files_per_batch=1)
+    try:
+        for rows in ([trade(1, 0, 5)] * 500, [trade(1, 0, 5), trade(2, 1, 6)]):
+            table(spark, "ticks", rows).coalesce(1).write.parquet(str(inbox), mode="append")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(job.result(), "close", "trades") == [(6, 2)]
+    assert spark.conf.getAll == settings
+
+
 def test_a_late_trade_joins_two_sessions(spark, tmp_path):
     sessions = feed_with_a_crash(
         TradingSessions(spark, str(tmp_path)),
