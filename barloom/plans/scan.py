@@ -73,7 +73,7 @@ def scan(
     series: Series,
     steps: Sequence[Step],
     resume_from: DataFrame | None = None,
-    keep_states: bool = False,
+    keep_states: Sequence[int] = (),
 ) -> Series:
     """Add the outputs of `steps`, which may read columns of the rows and outputs of earlier steps.
 
@@ -81,7 +81,8 @@ def scan(
         series: The rows; their order must be unique within a series.
         steps: The recurrences, each after the steps that it reads.
         resume_from: Per series, the `STATES` column with which an earlier scan ended.
-        keep_states: Add a `STATES` column, which is set on the last row of each slice.
+        keep_states: Add a `STATES` column that is set on the last row of each slice, and on the
+            rows that lie these distances before it.
     """
     # `applyInArrow` cannot address a column with a dot in its name.
     aliases = {name: f"_column_{i}" for i, name in enumerate(series.rows.columns) if "." in name}
@@ -93,11 +94,17 @@ def scan(
     arrow_schema = to_arrow_schema(schema)
 
     def extend(rows: pa.Table, states: Sequence[State]) -> pa.Table:
-        columns = _read_inputs(rows, steps)
-        ends = [_run_step(step, state, columns) for step, state in zip(steps, states)]
-        arrays = [*rows.columns, *(pa.array(columns[name], from_pandas=True) for name in outputs)]
+        stops = sorted({len(rows) - back for back in (0, *keep_states) if back < len(rows)})
+        stretches, kept = [], [None] * len(rows)
+        for start, stop in zip([0, *stops], stops):
+            columns = _read_inputs(rows[start:stop], steps)
+            states = [_run_step(step, state, columns) for step, state in zip(steps, states)]
+            stretches.append(columns)
+            kept[stop - 1] = states
+        computed = (np.concatenate([columns[name] for columns in stretches]) for name in outputs)
+        arrays = [*rows.columns, *(pa.array(values, from_pandas=True) for values in computed)]
         if keep_states:
-            arrays.append(_per_step_array([None] * (len(rows) - 1) + [ends]))
+            arrays.append(_per_step_array(kept))
         return pa.table(arrays, schema=arrow_schema)
 
     extended = map_slices(plain, steps, extend, schema, resume_from)

@@ -35,8 +35,8 @@ class Indicators(StreamJob):
     def save_batch(self, batch: DataFrame, batch_no: int) -> None:
         table = self._keyed_table("memory", SYMBOL)
         memory = of_symbols_in(batch, table.read(_MEMORY, before=batch_no))
-        recent = memory.select("symbol", F.inline("recent"))
-        features = extend_indicators(batch, self.indicator, recent, memory.drop("recent"))
+        recent, states = memory.select("symbol", F.inline("recent")), memory.drop("recent")
+        features = extend_indicators(batch, self.indicator, recent, states, distances=(0,))
         saved = self._append("features", features, batch_no)
         table.upsert(self._remember(saved, recent), batch_no)
 
