@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -14,6 +14,7 @@ from barloom.sources.parquet import save_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -40,10 +41,26 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
 
     A Parquet table, unlike `checkpoint()`, lets each later reader prune columns and know its size.
     """
-    spark = frame.sparkSession
-    path = scratch_path(spark, label)
+    return _saved(frame, scratch_path(frame.sparkSession, label))
+
+
+def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Compute a table of many steps, and keep nothing on disk but the table itself.
+
+    Each step's shuffle files go as soon as it is saved, instead of at the next garbage collection.
+    """
+    path, before = scratch_path(spark, label), spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        with scratch_scope(spark):
+            return _saved(build(), path)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
+def _saved(frame: DataFrame, path: str) -> DataFrame:
     save_parquet(frame, path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -51,10 +68,9 @@ def _shared_folder(spark: SparkSession) -> str:
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if shared:
         return shared.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="barloom-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
 
 
 @cache
