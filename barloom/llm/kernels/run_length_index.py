@@ -85,7 +85,8 @@ class RunLengthIndex:
         by_size = stable_order(ends - starts)
         sizes, at = (ends - starts)[by_size], ends[by_size]
         alphabet = self._alphabets(queries.groups[query][by_size])
-        row, suffix, matched = np.zeros((3, len(at)), np.int64)
+        empty_match = self._tops[0], self._top_samples[0], 0
+        row, suffix, matched = (np.full(len(at), value, np.int64) for value in empty_match)
         statistics = np.zeros(len(data), np.int32)
         for step in range(sizes.max(initial=0)):
             running = len(sizes) - np.searchsorted(sizes, step, "right")
@@ -120,7 +121,7 @@ class RunLengthIndex:
         suffix[lost] = np.where(up, self._bottom_samples[above], self._top_samples[below])
         matched[lost] = np.minimum(matched[lost], np.maximum(upward, downward))
         row = self._targets[run] + row - self._tops[run]
-        return row, suffix - 1, np.minimum(matched + 1, self._limit)
+        return row, (suffix - 1) % self._size, np.minimum(matched + 1, self._limit)
 
     def _shared(self, prefixes: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
         """The length of each common prefix, up to one less than the limit."""
