@@ -51,22 +51,25 @@ def maximal_segments(scores: np.ndarray) -> list[Segment]:
 
 @dataclass(frozen=True)
 class ExtremeValues:
-    """Chance segments: `n` tokens hold `rate * n * exp(-decay * s)` with a score of `s` or more."""
+    """Chance segments: `rate` per token reach `threshold`, and beyond it they thin out by `decay`."""
 
+    threshold: float
     rate: float
     decay: float
 
     @staticmethod
-    def fit(tokens: int, segments: int, total_score: float) -> ExtremeValues:
-        """Fit to the segments seen in text without signal.
+    def fit(tokens: int, scores: list[float], threshold: float) -> ExtremeValues:
+        """Fit to the segments of text without signal, by how far their scores pass a threshold.
 
-        One segment of score 1 is added, which yields the decay of exact log-odds if none was seen.
+        One excess of 1 is added, which yields the decay of exact log-odds if nothing else was seen.
         """
-        return ExtremeValues((segments + 1) / (tokens + 1), (segments + 1) / (total_score + 1))
+        excesses = [1.0, *(score - threshold for score in scores if score >= threshold)]
+        decay = len(excesses) / math.fsum(excesses)
+        return ExtremeValues(threshold, len(excesses) / (tokens + 1), decay)
 
     def surprise(self, score: float, tokens: int) -> float:
         """Minus the logarithm of the expected number of chance segments that are as good."""
-        return self.decay * score - math.log(self.rate * tokens)
+        return self.decay * (score - self.threshold) - math.log(self.rate * tokens)
 
 
 def joint_surprise(surprises: list[float]) -> float:

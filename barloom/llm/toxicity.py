@@ -25,7 +25,7 @@ from barloom.llm.kernels.texts import Texts, Words
 from barloom.plans.scratch import materialize, scratch_scope
 
 # A word also counts under its first few bytes, so that its unseen inflections get a score.
-_STEM_BYTES = (4, 6)
+_STEM_BYTES = (4, 5, 7)
 _COPY_BANDS = 4
 # One in so many training documents is kept from a trial lexicon, to calibrate on unseen text.
 _CALIBRATION_FOLDS = 4
@@ -130,7 +130,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     clean = [row for row in unseen if not row["toxic"]]
     by_chance = [score for row in clean for score in row["scores"]]
     tokens = sum(row["words"] for row in clean)
-    chance = ExtremeValues.fit(tokens, len(by_chance), math.fsum(by_chance))
+    chance = ExtremeValues.fit(tokens, by_chance, training.min_log_odds)
     outcomes = sorted(
         (joint_surprise([chance.surprise(score, row["words"]) for score in row["scores"]]), row["toxic"])
         for row in unseen
