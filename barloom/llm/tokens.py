@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain
@@ -10,19 +11,20 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import Tokenizer
 
-from barloom.llm.frames import identified_texts, small_batches
+from barloom.llm.frames import identified_texts, text_slices
+from barloom.llm.kernels.arrays import offsets, stable_order
 
 ID_TYPE = np.dtype("<u4")
 
 _SEQUENCE_BITS = 33
-_CACHED_WORDS = 600_000
-_WORDS_PER_CALL = 500
-# Words that a tokenizer must encode alike alone and in a text, for its ids to be cached by word.
-_PROBE_WORDS = ("It's", "the", "42nd", "naïve", "try,", "(really)", ".", "The", "end")
+_WORDS_PER_CALL = 64
+_CLOSING_MARKS = ".,;:!?"
+_TRIAL_TEXT = " It's the 42nd Naïve try, (really) .\nWhy?\t \r\n\x0b\x0cSO: one; two! The end. "
 
 
 class Piece(NamedTuple):
@@ -71,15 +73,13 @@ def map_token_streams(
     is shuffled, and a repeated task makes the same rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary.definition)
-    end = np.array([vocabulary.end_id], ID_TYPE).tobytes()
+    end = np.array([vocabulary.end_id], ID_TYPE)
 
     def documents(batches: Iterable[pa.RecordBatch]) -> Iterator[Piece]:
         encode = _Encoder(shared.value)
-        for batch in small_batches(batches):
-            texts = batch["text"].cast(pa.large_binary()).to_pylist()
-            for doc_id, encoded in zip(batch["doc_id"].to_pylist(), encode(texts)):
-                ids = np.frombuffer(encoded + end, ID_TYPE)
-                yield Piece(doc_id, 0, ids, len(ids))
+        for batch in filter(len, batches):
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"]), strict=True):
+                yield Piece(doc_id, 0, np.concatenate([ids, end], dtype=ID_TYPE), len(ids) + 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(filter(len, batches), None)) is not None:
@@ -87,46 +87,74 @@ def map_token_streams(
             yield from function(documents(chain([first], batches)), first_sequence)
 
     ordered = identified_texts(docs).sortWithinPartitions("doc_id", "text")
-    return ordered.withColumn("stream", F.spark_partition_id()).mapInArrow(run, schema)
+    columns = {"text": F.make_valid_utf8("text"), "stream": F.spark_partition_id()}
+    return ordered.withColumns(columns).mapInArrow(run, schema)
 
 
 class _Encoder:
-    """Encodes texts as the bytes of their ids.
+    """Encodes batches of texts.
 
-    If the tokenizer ignores white space, each distinct word is encoded only once.
+    For a tokenizer that ignores case and white space and marks the ends of words, as a trial on a
+    sample text shows, each distinct word of a batch is encoded only once.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        alone = b"".join(map(self._encode, _PROBE_WORDS))
-        spaces = (" ", "\n", "\t \r\n\x0b\x0c")
-        self._by_word = all(self._encode(space.join(_PROBE_WORDS)) == alone for space in spaces)
-        self._cache: dict[bytes, bytes] = {}
-        if self._by_word:
-            self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
-
-    def __call__(self, texts: list[bytes]) -> list[bytes]:
-        if not self._by_word:
-            return [self._encode(text.decode(errors="replace")) for text in texts]
-        if len(self._cache) > _CACHED_WORDS:
-            self._cache.clear()
-        split = [text.split() for text in texts]
-        unknown = list(set().union(*split).difference(self._cache))
-        for start in range(0, len(unknown), _WORDS_PER_CALL):
-            self._learn(unknown[start : start + _WORDS_PER_CALL])
-        return [b"".join(map(self._cache.__getitem__, words)) for words in split]
-
-    def _learn(self, words: list[bytes]) -> None:
-        """Encode many words in one call, with a token of its own for the line break after each."""
-        encoded = self._encode(b"\n".join([*words, b""]).decode(errors="replace"))
-        is_break = np.frombuffer(encoded, ID_TYPE) == self._tokenizer.token_to_id("\n")
-        ends = np.flatnonzero(is_break) * ID_TYPE.itemsize
-        starts = [0, *(ends[:-1] + ID_TYPE.itemsize).tolist()]
-        parts = (encoded[start:end] for start, end in zip(starts, ends.tolist()))
-        self._cache.update(zip(words, parts, strict=True))
-
-    def _encode(self, text: str) -> bytes:
-        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(encoding.ids, ID_TYPE).tobytes()
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None) or ()
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[at for token, at in vocabulary.items() if token.endswith(suffix)]] = True
+        trial = pa.array([_TRIAL_TEXT])
+        self._by_word = next(_by_distinct_words([trial], self._words)) == self._one_by_one(trial)
+
+    def __call__(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        parts = [texts[part].cast(pa.string()) for part in text_slices(texts)]
+        encoded = _by_distinct_words(parts, self._words) if self._by_word else map(self._one_by_one, parts)
+        return (ids.values.to_numpy() for lists in encoded for ids in lists)
+
+    def _words(self, words: pa.Array) -> pa.ListArray:
+        """Words that differ only in case or in closing punctuation share the work on their letters."""
+        letters = pc.ascii_rtrim(words, _CLOSING_MARKS)
+        is_closed = pc.equal(pc.subtract(pc.binary_length(words), pc.binary_length(letters)), 1)
+        apart = pc.binary_join_element_wise(letters, pc.utf8_slice_codeunits(words, -1), " ")
+        spaced = pc.if_else(pc.and_(is_closed, pc.utf8_is_alpha(letters)), apart, words)
+        folded = pc.if_else(pc.utf8_is_alpha(letters), pc.ascii_lower(spaced), spaced)
+        return next(_by_distinct_words([folded], self._bare_words))
+
+    def _bare_words(self, words: pa.Array) -> pa.ListArray:
+        """Words of letters alone are encoded many at a time, and parted after each end of a word."""
+        is_plain = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
+        plain = words.filter(is_plain)
+        calls = np.append(np.arange(0, len(plain), _WORDS_PER_CALL), len(plain)).astype(np.int32)
+        ids = self._one_by_one(pc.binary_join(pa.ListArray.from_arrays(calls, plain), " ")).values
+        ends = np.flatnonzero(self._ends_word[ids.to_numpy()]) + 1
+        if len(ends) != len(plain):
+            return self._one_by_one(words)
+        parted = pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), ids)
+        both = pa.concat_arrays([self._one_by_one(words.filter(~is_plain)), parted])
+        return both.take(stable_order(stable_order(is_plain)))
+
+    def _one_by_one(self, texts: pa.Array) -> pa.ListArray:
+        encode, ids, bounds = self._tokenizer.encode_batch_fast, array("I"), [0]
+        for text in texts.to_pylist():
+            ids.fromlist(encode([text], add_special_tokens=False)[0].ids)
+            bounds.append(len(ids))
+        return pa.ListArray.from_arrays(bounds, np.asarray(ids, np.uint32))
+
+
+def _by_distinct_words(
+    parts: list[pa.Array], encode: Callable[[pa.Array], pa.ListArray]
+) -> Iterator[pa.ListArray]:
+    """The ids of the texts in each part, from those of the distinct words of all parts."""
+    split = pc.ascii_split_whitespace(pa.chunked_array(parts))
+    counts = pc.list_value_length(split).to_numpy()
+    words = pc.list_flatten(split).dictionary_encode()
+    del split
+    ids = encode(words.chunk(0).dictionary)
+    numbers = pa.chunked_array([chunk.indices for chunk in words.chunks])
+    for part in parts:
+        bounds, counts = offsets(counts[: len(part)]), counts[len(part) :]
+        own, numbers = ids.take(numbers[: bounds[-1]].to_numpy()), numbers[bounds[-1] :]
+        yield pa.ListArray.from_arrays(own.offsets.take(bounds), own.values)
