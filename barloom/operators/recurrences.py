@@ -11,6 +11,9 @@ from barloom.plans.scan import State
 
 Numbers = np.ndarray | float
 
+# The natural logarithm of the largest double over the smallest one, rounded up.
+_DOUBLE_RANGE = 1500
+
 
 @dataclass(frozen=True)
 class Smoother:
@@ -51,6 +54,24 @@ class Smoother:
         return (levels[-1], counts[-1], gap), [np.where(counts >= self.warm_up, levels, np.nan)]
 
     def summarize(self, values: np.ndarray) -> Sequence[float]:
+        """The last input, how often it repeats at the end, and the effect of those before."""
+        moving = np.flatnonzero(values != values[-1]).max(initial=-1) + 1
+        return [values[-1], len(values) - moving, *self._linear_effect(values[:moving])]
+
+    def skip(self, state: State, summary: Sequence[float]) -> State:
+        """The repeats are run one by one, for as long as they can change anything.
+
+        In a long halt, rounding stops the level just short of 0, and ratios of levels depend on it.
+        """
+        last, repeats, *effect = summary
+        state = self._apply(state, effect)
+        if not repeats:
+            return state
+        steps = int(min(repeats, _DOUBLE_RANGE / self.alpha))
+        (level, seen, gap), _ = self.run(state, np.full(steps, last))
+        return level, seen + repeats - steps, gap
+
+    def _linear_effect(self, values: np.ndarray) -> Sequence[float]:
         """After the first input, the final level is linear in the level: a weight and an offset."""
         at = np.flatnonzero(~np.isnan(values))
         if len(at) == 0:
@@ -59,9 +80,9 @@ class Smoother:
         kept = (1 - self.alpha) ** np.diff(at)
         return [at[0], values[at[0]], np.prod(kept / (kept + self.alpha)), *from_start]
 
-    def skip(self, state: State, summary: Sequence[float]) -> State:
+    def _apply(self, state: State, effect: Sequence[float]) -> State:
         level, seen, gap = state
-        leading_nulls, *rest = summary
+        leading_nulls, *rest = effect
         if not rest:
             return level, seen, gap + leading_nulls
         first, weight, end_level, inputs, end_gap = rest
@@ -71,8 +92,10 @@ class Smoother:
     def _blend(self, level: float, gap: float, value: float) -> float:
         if np.isnan(level) or level == value:
             return value
-        kept = (1 - self.alpha) ** (gap + 1)
-        return (kept * level + self.alpha * value) / (kept + self.alpha)
+        # pandas derives its factor from a centre of mass; the same detour gives the same last bit.
+        alpha = 1 / (1 + (1 - self.alpha) / self.alpha)
+        kept = (1 - alpha) ** (gap + 1)
+        return (kept * level + alpha * value) / (kept + alpha)
 
 
 @dataclass(frozen=True)
