@@ -18,6 +18,8 @@ from barloom.schema import BAR_VALUES, OHLCV, PRICES, SYMBOL, Keys, require_colu
 FILL_ORDERS = {"arrival": "seq", "time": "ts"}
 # The prices and volume of a row as they arrived, before any gap was filled.
 RECEIVED = "_received"
+# The columns that rows of files get on their way to clean bars.
+ADDED_COLUMNS = ("seq", "ts", "bar_no")
 
 
 def clean_bars(raw: DataFrame, keys: Keys = SYMBOL, fill_order: str = "arrival") -> DataFrame:
@@ -38,7 +40,7 @@ def fill_gaps(raw: DataFrame, keys: Keys = SYMBOL, fill_order: str = "arrival")
         raise ValueError(f"fill_order must be one of {', '.join(FILL_ORDERS)}, not {fill_order!r}")
     layout = Layout.measure(require_raw_columns(raw, keys), keys)
     first = keep_first_arrival(layout.colocate(parse_timestamps(normalize_numbers(raw))), keys)
-    rows = layout.settle(first).withColumn(RECEIVED, F.struct(*OHLCV))
+    rows = first.withColumn(RECEIVED, F.struct(*OHLCV))
     filled = forward_fill_prices(Series.laid_out(rows, layout, FILL_ORDERS[fill_order]))
     return filled.with_rows(zero_fill_volume(filled.rows))
 

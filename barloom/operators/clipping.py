@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from barloom.operators.returns import return_series
+from barloom.plans.scratch import materialize
 from barloom.plans.series import Series
 from barloom.schema import SYMBOL, Keys
 
@@ -44,7 +45,8 @@ def clipped_return_stats(
 
     finished = []
     while True:
-        outcome = values.layout.settle(_trimming_pass(values.with_rows(rows), deviations))
+        outcome = _trimming_pass(values.with_rows(rows), deviations)
+        outcome = materialize(outcome, "trimmed") if values.cuts else outcome
         finished.append(outcome.where("finished").select(*keys, *_RESULTS))
         unfinished = outcome.where("not finished")
         if not values.cuts or unfinished.isEmpty():

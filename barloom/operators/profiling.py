@@ -1,6 +1,7 @@
 """Looking at raw downloads as they are: profiles of their columns and checks of their values."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,7 +41,7 @@ def profile_columns(rows: DataFrame, columns: Sequence[str], keys: Keys = SYMBOL
 
 def profile_numeric(rows: DataFrame, columns: Sequence[str], keys: Keys = SYMBOL) -> DataFrame:
     """Per series and numeric column: count, mean, sample deviation, extremes, exact quartiles."""
-    layout = Layout((*keys, "column_name"), Layout.measure(rows, keys).slice_rows)
+    layout = replace(Layout.measure(rows, keys), keys=(*keys, "column_name"))
     numbers = [_number(name).alias(name) for name in columns]
     values = rows.unpivot(list(keys), numbers, "column_name", "value")
     cells = Series.laid_out(values, layout, "value")

@@ -32,7 +32,7 @@ def stitch_history(bars: DataFrame, instruments: DataFrame) -> DataFrame:
     layout = Layout.measure(pieces, ["current_symbol"])
     preference = Window.partitionBy("current_symbol", "ts").orderBy("hops", "source_symbol")
     ranked = layout.colocate(pieces).withColumn("_choice", F.row_number().over(preference))
-    chosen = layout.settle(ranked.where("_choice = 1").drop("_choice"))
+    chosen = ranked.where("_choice = 1").drop("_choice")
     return (
         Series.laid_out(chosen, layout)
         .look_back(1, lambda window: {"ret": prices.simple_return(window)})

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
+from barloom.plans.scratch import materialize
 from barloom.plans.series import Series
 from barloom.plans.slicing import SLICE
 
@@ -74,6 +75,7 @@ def scan(
     steps: Sequence[Step],
     resume_from: DataFrame | None = None,
     keep_states: Sequence[int] = (),
+    tail: int | None = None,
 ) -> Series:
     """Add the outputs of `steps`, which may read columns of the rows and outputs of earlier steps.
 
@@ -83,9 +85,11 @@ def scan(
         resume_from: Per series, the `STATES` column with which an earlier scan ended.
         keep_states: Add a `STATES` column that is set on the last row of each slice, and on the
             rows that lie these distances before it.
+        tail: Return only so many of each slice's last rows.
     """
-    # `applyInArrow` cannot address a column with a dot in its name.
-    aliases = {name: f"_column_{i}" for i, name in enumerate(series.rows.columns) if "." in name}
+    # `applyInArrow` cannot address a column with a dot or a backtick in its name.
+    names = enumerate(series.rows.columns)
+    aliases = {name: f"_column_{i}" for i, name in names if not name.isidentifier()}
     plain = series.with_rows(series.rows.withColumnsRenamed(aliases))
     outputs = [name for step in steps for name in step.outputs]
     schema = StructType([*plain.rows.schema, *(StructField(n, DoubleType()) for n in outputs)])
@@ -105,7 +109,7 @@ def scan(
         arrays = [*rows.columns, *(pa.array(values, from_pandas=True) for values in computed)]
         if keep_states:
             arrays.append(_per_step_array(kept))
-        return pa.table(arrays, schema=arrow_schema)
+        return pa.table(arrays, schema=arrow_schema).slice(max(len(rows) - (tail or len(rows)), 0))
 
     extended = map_slices(plain, steps, extend, schema, resume_from)
     return series.with_rows(extended.withColumnsRenamed({v: k for k, v in aliases.items()}))
@@ -120,14 +124,20 @@ def map_slices(
 ) -> DataFrame:
     """Call `function` on each slice's ordered rows, with the state of each step before them."""
     states = None if resume_from is None else series.per_slice(resume_from)
-    if series.cuts and steps:
-        of_long = None if states is None else states.where(series.is_long)
-        depths = _depths(steps)
-        for depth in range(1, max(depths) + 1):
-            summaries = _summarize_slices(series, steps, depths, depth, of_long)
-            of_long = _chain_summaries(series, steps, summaries)
-        states = of_long if states is None else of_long.unionByName(states.where(~series.is_long))
-    return _with_states(series, steps, states, function, schema)
+    if not (series.cuts and steps):
+        return _with_states(series, steps, states, function, schema)
+
+    of_short = of_long = None
+    if states is not None:
+        of_short, of_long = states.where(~series.is_long), states.where(series.is_long)
+    short, long = series.split()
+    long = long.with_rows(materialize(long.rows, "slices"))
+    depths = _depths(steps)
+    for depth in range(1, max(depths) + 1):
+        summaries = _summarize_slices(long, steps, depths, depth, of_long)
+        of_long = _chain_summaries(long, steps, summaries)
+    whole = _with_states(short, steps, of_short, function, schema)
+    return whole.unionByName(_with_states(long, steps, of_long, function, schema))
 
 
 def _depths(steps: Sequence[Step]) -> list[int]:

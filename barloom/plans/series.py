@@ -1,8 +1,9 @@
 """Window work on ordered series of any length.
 
 While every series is short, each method here is a plain window partitioned by the series key.
-When some are long, the windows run per slice instead, and each slice is handed the little that it
-needs from the slices before it: their last rows, or one row of totals each.
+When some are long, those are set apart and saved once, so that the extra passes read nothing else.
+Their windows run per slice, and each slice is handed the little that it needs from the slices
+before it: their last rows, or one row of totals each.
 """
 
 from __future__ import annotations
@@ -15,7 +16,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barloom.plans.measures import Measure, count
-from barloom.plans.slicing import MIN_SLICE_ROWS, SLICE, SLICE_COUNT, Cuts, Layout
+from barloom.plans.scratch import materialize
+from barloom.plans.slicing import LONG, MIN_SLICE_ROWS, SLICE, SLICE_COUNT, Cuts, Layout
 from barloom.schema import SYMBOL, Keys
 
 Measures = Mapping[str, Measure]
@@ -40,8 +42,16 @@ class Series:
     @classmethod
     def laid_out(cls, rows: DataFrame, layout: Layout, order: str = "ts") -> Series:
         """Slice `rows` as a layout that is already known asks for."""
-        cuts = layout.find_cuts(rows, order)
-        return cls(cuts.assign(rows, order) if cuts else rows, layout, order, cuts)
+        if not layout.slice_rows:
+            return cls(rows, layout, order)
+        return cls._sliced(*layout.split(rows), layout, order)
+
+    @classmethod
+    def _sliced(cls, short: DataFrame, long: DataFrame, layout: Layout, order: str) -> Series:
+        saved = materialize(long, "series")
+        cuts = layout.find_cuts(saved, order)
+        rows = cuts.assign(short, saved, order) if cuts else short.unionByName(saved)
+        return cls(rows, layout, order, cuts)
 
     @property
     def keys(self) -> list[str]:
@@ -51,7 +61,7 @@ class Series:
     @property
     def parts(self) -> list[str]:
         """The columns that identify a slice; a short series is a single slice."""
-        return [*self.keys, SLICE_COUNT, SLICE] if self.cuts else self.keys
+        return [*self.keys, LONG, SLICE_COUNT, SLICE] if self.cuts else self.keys
 
     @property
     def window(self) -> WindowSpec:
@@ -60,8 +70,8 @@ class Series:
 
     @property
     def is_long(self) -> Column:
-        """Whether a row's series has several slices. A filter on it reaches the scan."""
-        return self.slice_count > 1
+        """Whether a row's series was set apart. Filtering on it skips the other kind's files."""
+        return F.col(LONG) if self.cuts else F.lit(False)
 
     @property
     def slice_count(self) -> Column:
@@ -75,7 +85,7 @@ class Series:
 
     def frame(self) -> DataFrame:
         """The rows without the slice columns."""
-        return self.rows.drop(SLICE_COUNT, SLICE)
+        return self.rows.drop(LONG, SLICE_COUNT, SLICE)
 
     def with_rows(self, rows: DataFrame) -> Series:
         """The same slices with other columns, or with some rows left out."""
@@ -83,7 +93,15 @@ class Series:
 
     def reordered(self, order: str) -> Series:
         """The same series ordered by another column, and sliced anew."""
-        return Series.laid_out(self.layout.settle(self.frame()), self.layout, order)
+        if not self.cuts:
+            return Series.laid_out(self.rows, self.layout, order)
+        short, long = self.split()
+        return Series._sliced(short.frame(), long.frame(), self.layout, order)
+
+    def split(self) -> tuple[Series, Series]:
+        """The short series and the long ones."""
+        short, long = self.rows.where(~self.is_long), self.rows.where(self.is_long)
+        return self.with_rows(short), self.with_rows(long)
 
     def per_slice(self, per_series: DataFrame) -> DataFrame:
         """Turn a table with one row per series into one with a row per slice."""

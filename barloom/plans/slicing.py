@@ -1,12 +1,14 @@
 """Finding the series that are too long for one task, and where to cut them.
 
 One instrument can hold a third of a table. Such a series is cut into slices: consecutive
-stretches with about equal numbers of rows. The cuts only spread the work; no result depends on
-where they fall.
+stretches with about equal numbers of rows. The cuts only spread the work; results differ at most by
+rounding with where they fall.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 from barloom.plans.scratch import materialize
 from barloom.schema import Keys
 
+LONG = "_is_long"
 SLICE = "_slice"
 SLICE_COUNT = "_slice_count"
 
@@ -29,6 +32,8 @@ _SLICES_PER_TASK = 8
 BROADCAST_BYTES = 64 << 20
 _BYTES_PER_SERIES = 128
 _BYTES_PER_CUT = 32
+# Of cuts that are too many for a broadcast, at most so many are broadcast as a first level.
+_COARSE_CUTS = 200_000
 
 
 def slice_row_bounds(spark: SparkSession) -> tuple[int, int]:
@@ -38,19 +43,34 @@ def slice_row_bounds(spark: SparkSession) -> tuple[int, int]:
 
 
 @dataclass(frozen=True)
-class Layout:
+class Layout(Sequence[str]):
     """The key columns of a table's series, and the slice size if any series needs cutting.
 
     A layout also serves every table derived from the measured one with no more rows per series.
+    It can be passed to any operator as its `keys`, which then need not measure again.
     `Layout(keys)` declares that the calendar bounds each series, as with one row per day.
+
+    Attributes:
+        keys: The columns that identify a series.
+        slice_rows: The size of a slice, or None if every series is short.
+        long_keys: The keys of the long series, if they are few enough to broadcast.
     """
 
     keys: tuple[str, ...]
     slice_rows: int | None = None
+    long_keys: DataFrame | None = None
+
+    def __getitem__(self, position):
+        return self.keys[position]
+
+    def __len__(self) -> int:
+        return len(self.keys)
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Keys) -> Layout:
-        """Count the rows of each series: one pre-aggregated pass over the key columns."""
+        """Count the rows of each series: a pre-aggregated pass over the key columns."""
+        if isinstance(keys, Layout):
+            return keys
         spark, size = rows.sparkSession, F.col("_rows")
         smallest, largest = slice_row_bounds(spark)
         sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
@@ -58,7 +78,12 @@ class Layout:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
         tasks = max(partitions, spark.sparkContext.defaultParallelism)
         slice_rows = min(max(total // (tasks * _SLICES_PER_TASK), smallest), largest)
-        return cls(tuple(keys), slice_rows if longest > slice_rows else None)
+        if longest <= slice_rows:
+            return cls(tuple(keys))
+        long_keys = materialize(sizes.where(size > slice_rows).drop("_rows"), "keys")
+        most = BROADCAST_BYTES // _BYTES_PER_SERIES
+        fits = total // slice_rows <= most or long_keys.count() <= most
+        return cls(tuple(keys), slice_rows, long_keys if fits else None)
 
     def colocate(self, rows: DataFrame) -> DataFrame:
         """Shuffle by series if all are short, so that finer groupings reuse that one shuffle."""
@@ -70,14 +95,18 @@ class Layout:
         spread = rows.repartitionByRange(*order) if self.slice_rows else self.colocate(rows)
         return spread.sortWithinPartitions(*order)
 
-    def settle(self, rows: DataFrame) -> DataFrame:
-        """Save costly rows if they will be sliced, which reads them more than once."""
-        return materialize(rows, "series") if self.slice_rows else rows
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that are known to be of short series, and the others.
+
+        Spark moves both filters below any work per series, so that none of it is done twice.
+        """
+        if self.long_keys is None:
+            return rows.limit(0), rows
+        long_keys, names = F.broadcast(self.long_keys), self.long_keys.columns
+        return rows.join(long_keys, names, "anti"), rows.join(long_keys, names, "semi")
 
     def find_cuts(self, rows: DataFrame, order: str) -> Cuts | None:
         """Choose slice boundaries from a sample of the order column, as a range shuffle does."""
-        if not self.slice_rows:
-            return None
         position = F.row_number().over(Window.partitionBy(*self.keys).orderBy(order)) - 1
         boundaries = (
             rows.select(*self.keys, order)
@@ -85,17 +114,17 @@ class Layout:
             .dropna()
             .withColumn("_boundary", (position > 0) & (position % MIN_SLICE_ROWS == 0))
             .where("_boundary")
+            .unionByName(rows.select(*self.keys).distinct(), allowMissingColumns=True)
             .groupBy(*self.keys)
             .agg(F.sort_array(F.collect_set(order)).alias("_cuts"))
         )
-        table = materialize(boundaries, "cuts")
         size = F.size("_cuts")
-        longest, size_in_bytes = table.agg(
-            F.max(size), F.sum(size.cast("bigint") * _BYTES_PER_CUT + _BYTES_PER_SERIES)
-        ).first()
-        if longest is None:
+        table = materialize(boundaries.withColumn(SLICE_COUNT, size + 1), "cuts")
+        longest, total, series = table.agg(F.max(size), F.sum(size), F.count("*")).first()
+        if not longest:
             return None
-        return Cuts(table, self.keys, longest, size_in_bytes <= BROADCAST_BYTES)
+        fits = total * _BYTES_PER_CUT + series * _BYTES_PER_SERIES <= BROADCAST_BYTES
+        return Cuts(table, self.keys, longest, total, fits)
 
 
 @dataclass(frozen=True)
@@ -105,27 +134,53 @@ class Cuts:
     table: DataFrame
     keys: tuple[str, ...]
     longest: int
+    total: int
     fits_broadcast: bool
 
-    def assign(self, rows: DataFrame, order: str) -> DataFrame:
-        """Number each row's slice from 0, by binary search among its series' cuts."""
-        rows = self._with_cuts(rows).withColumn(SLICE, F.lit(0))
-        for bit in reversed(range(self.longest.bit_length())):
-            reached = F.get("_cuts", F.col(SLICE) + (2**bit - 1)) <= F.col(order)
-            rows = rows.withColumn(SLICE, F.col(SLICE) + F.when(reached, 2**bit).otherwise(0))
-        # Behind a generator, the optimizer cannot inline the steps, which would double with each.
-        return rows.drop("_cuts").withColumn(SLICE, F.explode(F.array(SLICE)))
+    def assign(self, short: DataFrame, long: DataFrame, order: str) -> DataFrame:
+        """All rows with their slice, numbered from 0.
+
+        `LONG` is a constant on either side, so a filter on it removes the other side from the plan.
+        """
+        if self.fits_broadcast:
+            joined = long.join(F.broadcast(self.table), list(self.keys), "left")
+            sliced = _count_cuts(joined, order, self.longest, SLICE)
+        else:
+            sliced = self._assign_in_two_levels(long, order)
+        sliced = sliced.fillna({SLICE_COUNT: 1}).withColumn(LONG, F.lit(True))
+        whole = short.withColumns({LONG: F.lit(False), SLICE_COUNT: F.lit(1), SLICE: F.lit(0)})
+        return whole.unionByName(sliced)
 
     def replicate(self, per_series: DataFrame) -> DataFrame:
         """Copy a table with one row per series to each of that series' slices."""
-        every_slice = F.explode(F.sequence(F.lit(0), F.col(SLICE_COUNT) - 1))
-        return self._with_cuts(per_series).drop("_cuts").withColumn(SLICE, every_slice)
+        counted = per_series.join(self.hint(self.table.drop("_cuts")), list(self.keys), "left")
+        counted = counted.withColumn(LONG, F.isnotnull(SLICE_COUNT)).fillna({SLICE_COUNT: 1})
+        return counted.withColumn(SLICE, F.explode(F.sequence(F.lit(0), F.col(SLICE_COUNT) - 1)))
 
     def hint(self, per_long_series: DataFrame) -> DataFrame:
         """Mark a table no larger than the cuts for broadcast, if they were measured to fit."""
         return F.broadcast(per_long_series) if self.fits_broadcast else per_long_series
 
-    def _with_cuts(self, rows: DataFrame) -> DataFrame:
-        slices = F.coalesce(F.array_size("_cuts"), F.lit(0)) + 1
-        joined = rows.join(self.hint(self.table), list(self.keys), "left")
-        return joined.withColumn(SLICE_COUNT, slices)
+    def _assign_in_two_levels(self, rows: DataFrame, order: str) -> DataFrame:
+        """Broadcast evenly spaced cuts, and join the others by the stretch between those."""
+        keys, stride, stretch = list(self.keys), math.ceil(self.total / _COARSE_CUTS), "_stretch"
+        thinned = F.filter("_cuts", lambda _, at: (at + 1) % stride == 0).alias("_cuts")
+        coarse = self.table.where(F.col(SLICE_COUNT) > stride).select(*keys, thinned)
+        rows = rows.join(F.broadcast(coarse), keys, "left")
+        rows = _count_cuts(rows, order, self.longest // stride, stretch)
+
+        first, last_stretch = F.col(stretch) * stride, (F.size("_cuts") / stride).cast("int")
+        fine = self.table.withColumn(stretch, F.explode(F.sequence(F.lit(0), last_stretch)))
+        fine = fine.withColumn("_cuts", F.slice("_cuts", first + 1, stride - 1))
+        rows = _count_cuts(rows.join(fine, [*keys, stretch], "left"), order, stride - 1, SLICE)
+        return rows.withColumn(SLICE, first + F.col(SLICE)).drop(stretch)
+
+
+def _count_cuts(rows: DataFrame, order: str, most: int, name: str) -> DataFrame:
+    """Replace each row's `_cuts` by the number of those that it has reached, by binary search."""
+    rows = rows.withColumn(name, F.lit(0))
+    for bit in reversed(range(most.bit_length())):
+        reached = F.get("_cuts", F.col(name) + (2**bit - 1)) <= F.col(order)
+        rows = rows.withColumn(name, F.col(name) + F.when(reached, 2**bit).otherwise(0))
+    # Behind a generator, the optimizer cannot inline the steps, which would double with each.
+    return rows.drop("_cuts").withColumn(name, F.explode(F.array(name)))

@@ -1,6 +1,9 @@
 """Slicing and the other building blocks, against pandas and against their size promises."""
 
 import os
+import re
+import tempfile
+from dataclasses import replace
 from itertools import groupby
 from unittest.mock import Mock
 
@@ -18,6 +21,7 @@ from barloom.plans.scratch import CHECKPOINT_SETTING, materialize, scratch_path,
 from barloom.plans.series import Series
 from barloom.plans.vectors import sum_over_batches
 from tests.builders import rows_of, table
+from tests.compare import assert_same_rows
 
 
 @pytest.fixture(scope="module")
@@ -47,7 +51,7 @@ def test_slices_are_even_and_consecutive_however_the_order_is_distributed(spark)
     finally:
         spark.conf.unset(slicing.SLICE_ROWS_SETTING)
     slices = series.rows.groupBy(*series.parts).agg(F.count("*"), F.min("ts"), F.max("ts"))
-    hot = [row[3:] for row in rows_of(slices) if row[0] == -1]
+    hot = [row[-3:] for row in rows_of(slices) if row[0] == -1]
     assert sum(size for size, _, _ in hot) == 20_000
     assert max(size for size, _, _ in hot) < 2000
     assert min(size for size, _, _ in hot[:-1]) >= slicing.MIN_SLICE_ROWS
@@ -113,6 +117,25 @@ def test_joins_use_slices_when_nothing_fits_a_broadcast(spark, values, sliced, m
     assert rows_of(joined.groupBy("name").count()) == [(None, 5), ("H", 700)]
 
 
+@pytest.mark.parametrize("coarse_cuts", [3, 1000])
+def test_cuts_too_many_to_broadcast_give_the_same_slices_without_a_hot_key(
+    spark, values, sliced, monkeypatch, capsys, coarse_cuts
+):
+    rows = spark.createDataFrame(values)
+    cuts = Series.of(rows).cuts
+    expected = cuts.assign(rows.limit(0), rows, "ts")
+    monkeypatch.setattr(slicing, "_COARSE_CUTS", coarse_cuts)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = replace(cuts, fits_broadcast=False).assign(rows.limit(0), rows, "ts")
+        found.explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    shuffles = re.findall(r"Exchange hashpartitioning\(.*", capsys.readouterr().out)
+    assert shuffles and all("_stretch" in shuffle for shuffle in shuffles)
+    assert_same_rows(found, expected)
+
+
 def test_pointers_are_followed_to_their_end_and_loops_left_out(spark):
     chain = [(n, n + 1) for n in range(70)]
     loops = [(100, 101), (101, 102), (102, 100), (103, 100), (200, 200)]
@@ -143,12 +166,18 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         scratch_path(cluster, "table")
 
 
+def test_one_machine_uses_its_temporary_folder_and_keeps_its_checkpoint_setting():
+    local = Mock(**{"conf.get.return_value": None, "sparkContext.master": "local[2]"})
+    local.sparkContext.getCheckpointDir.return_value = None
+    assert scratch_path(local, "table").startswith(tempfile.gettempdir())
+    local.sparkContext.setCheckpointDir.assert_not_called()
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_a_scope_frees_only_its_own(spark):
     kept = materialize(spark.range(3), "kept")
     with scratch_scope(spark):
         (path,) = run_together(spark, lambda: scratch_path(spark, "scoped"))
         spark.range(3).write.parquet(path)
-    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    assert path.startswith(shared)
+    assert path.startswith(spark.conf.get(CHECKPOINT_SETTING))
     assert not os.path.exists(path.removeprefix("file:"))
     assert kept.count() == 3
