@@ -1,14 +1,16 @@
 """The instruments whose monthly returns look most alike, searched across the whole market.
 
-Symbols are filed into cells around learned centroids, and each looks only into its nearest cells
-(an inverted-file index). How many cells that takes depends on the data, so it is measured: for a
-few symbols the true neighbours are found in one linear pass, which shows how far away they lie.
+Symbols are filed into cells around centroids that are learnt from all of them (an inverted-file
+index). Each symbol looks into its nearest cells, and then again and again into as many further
+ones, until these hardly improve the lists any more. So a market with structure needs few cells, and
+one without gets the many that it needs.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -16,60 +18,61 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from barloom.functions.numeric import log_change
-from barloom.plans.scratch import materialize
-from barloom.plans.vectors import ENTRIES, dense_matrix, sparse_vector, sum_over_batches
+from barloom.plans.joins import Lookup
+from barloom.plans.scratch import materialize, materialize_alone
+from barloom.plans.vectors import ENTRIES, dense_matrix, index_axis, sparse_vector, sum_over_batches
 
-_MAX_CELLS = 4096
 _TRAINING_PASSES = 3
-_CALIBRATION_SYMBOLS = 400
-# One task compares about this many cells' worth of members with as many searching symbols.
-_CELLS_PER_TASK = 4
+# Sending a vector to a cell costs far more than comparing it with a member, so cells are large.
+_CELLS_PER_ROOT = 0.25
+_FIRST_PROBES = 2
 _MIN_MONTHS = 3
-_MATCH = "symbol string, neighbor string, similarity double"
+_MATCH = "symbol string, neighbor string, similarity double, probe int"
 
 
 @dataclass(frozen=True)
 class Index:
-    """The months that vectors span, the cells' unit centroids, and how many a search visits."""
+    """The months that vectors span, and the cells' unit centroids."""
 
     months: np.ndarray
     centroids: np.ndarray
-    probes: int = 1
 
     def unit_vectors(self, rows: pa.Table | pa.RecordBatch) -> np.ndarray:
         """The rows' vectors, scaled so that dot products are cosines."""
         return _unit(dense_matrix(rows, self.months))
 
-    def nearest_cells(self, vectors: np.ndarray, count: int = 1) -> np.ndarray:
-        """For each vector, its nearest cells in order; the first one is its home."""
-        return _highest(vectors @ self.centroids.T, count)
+    def nearest_cells(self, rows: pa.RecordBatch, probes: range) -> np.ndarray:
+        """For each row, its cells of these ranks by distance; rank 0 is its home."""
+        return _highest(self.unit_vectors(rows) @ self.centroids.T, probes.stop)[:, probes.start :]
 
 
 def similar_instruments(
-    bars: DataFrame, count: int = 5, recall: float = 0.92, cell_symbols: int = 512
+    bars: DataFrame, count: int = 5, settled_share: float = 0.04, task_symbols: int = 2048
 ) -> DataFrame:
     """Each symbol's `count` nearest others by the cosine of their monthly log returns.
 
-    Every similarity is exact; about a share `recall` of the neighbours are the truly nearest.
+    Every similarity is exact. The search ends once the farther half of the visited cells has given
+    at most `settled_share` of the neighbours; about as many truly nearer ones may then be missing.
+    One task compares about `task_symbols` searching symbols with as many members of a cell.
     """
-    vectors = materialize(_monthly_vectors(bars), "monthly")
-    month = F.col(f"{ENTRIES}.index")
-    symbols, first, last = vectors.agg(
-        F.count("*"), F.min(F.array_min(month)), F.max(F.array_max(month))
-    ).first()
-    months = np.arange(first or 0, (last or 0) + 1)
-    index = Index(months, centroids=np.ones((1, len(months))))
-    members = searchers = np.array([symbols])
-    if (cells := min(symbols // cell_symbols, _MAX_CELLS)) > 1:
-        index = _build_index(vectors, months, cells, count, recall)
-        members, searchers = _cell_loads(vectors, index)
-
-    task_symbols = cell_symbols * _CELLS_PER_TASK
-    splits = {"shards": members // task_symbols + 1, "lanes": searchers // task_symbols + 1}
-    loads = bars.sparkSession.createDataFrame(pa.table({"cell": np.arange(len(members)), **splits}))
-    # There are at most `_MAX_CELLS` loads.
-    matches = _search(vectors, index, F.broadcast(loads), count)
-    return _ranked(matches, count, "neighbor").select("symbol", "rank", "neighbor", "similarity")
+
+    def search() -> DataFrame:
+        vectors = materialize(_monthly_vectors(bars), "monthly")
+        symbols = vectors.count()
+        best = _ranked(bars.sparkSession.createDataFrame([], _MATCH), count)
+        index = _train(vectors, symbols)
+        probes = range(min(_FIRST_PROBES, len(index.centroids)))
+        while probes:
+            matches = _search(vectors, index, probes, count, task_symbols)
+            best = materialize(_ranked(best.drop("rank").union(matches), count), "neighbors")
+            far = F.count_if(F.col("probe") >= probes.stop // 2)
+            listed, from_far = best.agg(F.count("*"), far).first()
+            if listed == symbols * count and from_far <= settled_share * listed:
+                break
+            probes = range(probes.stop, min(2 * probes.stop, len(index.centroids)))
+        return best.select("symbol", "rank", "neighbor", "similarity")
+
+    return materialize_alone(bars.sparkSession, search, "similar")
 
 
 def _monthly_vectors(bars: DataFrame) -> DataFrame:
@@ -87,117 +90,90 @@ def _monthly_vectors(bars: DataFrame) -> DataFrame:
     )
 
 
-def _build_index(
-    vectors: DataFrame, months: np.ndarray, cells: int, count: int, recall: float
-) -> Index:
-    drawn = vectors.orderBy(F.xxhash64("symbol")).limit(cells + _CALIBRATION_SYMBOLS).toArrow()
-    seeds, trial = drawn[:cells], drawn[cells:]
-    index = _train(vectors, Index(months, _unit(dense_matrix(seeds, months))), count)
-    return replace(index, probes=_probes_needed(vectors, index, trial, count, recall))
-
-
-def _train(vectors: DataFrame, index: Index, count: int) -> Index:
-    """Refine the centroids by k-means, and dissolve the cells too small to answer a search."""
+def _train(vectors: DataFrame, symbols: int) -> Index:
+    """K-means over all vectors, which start in cells chosen by a hash of their symbol."""
+    cells = math.ceil(_CELLS_PER_ROOT * math.sqrt(symbols)) + _FIRST_PROBES
+    hashed = vectors.withColumn("cell", F.pmod(F.xxhash64("symbol"), F.lit(cells)))
+    index = Index(index_axis(vectors), centroids=np.empty(0))
 
     def totals(batch: pa.RecordBatch) -> np.ndarray:
-        points = index.unit_vectors(batch)
-        sums = np.zeros((len(index.centroids), 1 + len(index.months)))
-        np.add.at(sums, index.nearest_cells(points)[:, 0], np.insert(points, 0, 1, axis=1))
+        is_trained = len(index.centroids) > 0
+        homes = index.nearest_cells(batch, range(1))[:, 0] if is_trained else batch["cell"]
+        sums = np.zeros((cells, len(index.months)))
+        np.add.at(sums, np.asarray(homes), index.unit_vectors(batch))
         return sums
 
-    for passes_left in reversed(range(_TRAINING_PASSES + 1)):
-        table = sum_over_batches(vectors, totals).reshape(len(index.centroids), -1)
-        sizes, sums = table[:, 0], table[:, 1:]
-        centroids = _unit(sums) if passes_left else index.centroids
-        index = replace(index, centroids=centroids[sizes >= min(count + 1, sizes.max())])
+    for _ in range(_TRAINING_PASSES + 1 if symbols else 0):
+        index = Index(index.months, _unit(sum_over_batches(hashed, totals).reshape(cells, -1)))
     return index
 
 
-def _probes_needed(
-    vectors: DataFrame, index: Index, trial: pa.Table, count: int, recall: float
-) -> int:
-    """How many cells the trial symbols must visit to meet that share of their true neighbours."""
-    searching = index.unit_vectors(trial)
-    cell_rank = np.argsort(index.nearest_cells(searching, len(index.centroids)), axis=1) + 1
-
-    def nearest_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            own, other, pairs = _best_matches(trial, pa.table(batch), index, count)
-            home = index.nearest_cells(index.unit_vectors(batch.take(other)))[:, 0]
-            yield from pairs.append_column("probes", [cell_rank[own, home]]).to_batches()
-
-    matches = vectors.mapInArrow(nearest_in_batches, f"{_MATCH}, probes bigint")
-    return _ranked(matches, count, "probes").agg(F.ceil(F.percentile("probes", recall))).first()[0]
-
-
-def _cell_loads(vectors: DataFrame, index: Index) -> np.ndarray:
-    """For each cell, how many symbols live in it and how many look into it."""
-
-    def counts(batch: pa.RecordBatch) -> np.ndarray:
-        cells = index.nearest_cells(index.unit_vectors(batch), index.probes)
-        length = len(index.centroids)
-        return np.array([np.bincount(c, minlength=length) for c in (cells[:, 0], cells.ravel())])
-
-    return sum_over_batches(vectors, counts).reshape(2, -1).astype(int)
-
+def _search(
+    vectors: DataFrame, index: Index, probes: range, count: int, task_symbols: int
+) -> DataFrame:
+    """Each symbol's best matches in some of its cells. Crowded ones get shards and lanes."""
+    home, cells = range(1), len(index.centroids)
 
-def _search(vectors: DataFrame, index: Index, loads: DataFrame, count: int) -> DataFrame:
-    """Each symbol's best matches per cell. A crowded cell is split into shards times lanes."""
+    def loads(batch: pa.RecordBatch) -> np.ndarray:
+        visited = (index.nearest_cells(batch, ranks).ravel() for ranks in (home, probes))
+        return np.array([np.bincount(some, minlength=cells) for some in visited])
 
-    def file_into_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cells = index.nearest_cells(index.unit_vectors(batch), index.probes)
-            yield batch.append_column("cells", pa.array(list(cells)))
+    shards, lanes = sum_over_batches(vectors, loads).reshape(2, -1).astype(int) // task_symbols + 1
+    splits = pa.table({"cell": np.arange(cells), "shards": shards, "lanes": lanes})
+    splits = Lookup(vectors.sparkSession.createDataFrame(splits), ["cell"])
 
-    def compare(searchers: pa.Table, members: pa.Table) -> pa.Table:
-        return _best_matches(searchers, members, index, count)[2]
+    def dealt(ranks: range, hashed: str, copied: str) -> GroupedData:
+        def file_into_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.append_column(
+                    "cells", pa.array(list(index.nearest_cells(batch, ranks)))
+                )
 
-    def dealt(rows: DataFrame, hashed: str, copied: str) -> GroupedData:
+        schema = vectors.withColumn("cells", F.lit(None).cast("array<bigint>")).schema
+        filed = vectors.mapInArrow(file_into_cells, schema)
+        filed = filed.select("symbol", ENTRIES, F.posexplode("cells").alias("step", "cell"))
         return (
-            rows.join(loads, "cell")
+            splits.join(filed, order="symbol")
             .withColumn(hashed, F.pmod(F.xxhash64("symbol"), f"{hashed}s") + 1)
             .withColumn(copied, F.explode(F.sequence(F.lit(1), f"{copied}s")))
-            .select("cell", "shard", "lane", "symbol", ENTRIES)
+            .select("cell", "shard", "lane", "step", "symbol", ENTRIES)
             .groupBy("cell", "shard", "lane")
         )
 
-    def filed() -> DataFrame:
-        schema = vectors.withColumn("cells", F.lit(None).cast("array<bigint>")).schema
-        return vectors.mapInArrow(file_into_cells, schema)
+    def compare(searchers: pa.Table, members: pa.Table) -> pa.Table:
+        similarity = index.unit_vectors(searchers) @ index.unit_vectors(members).T
+        # One more than is wanted, since a symbol finds itself at home.
+        best = _highest(similarity, count + 1)
+        own, other = np.repeat(np.arange(len(best)), best.shape[1]), best.ravel()
+        return pa.table(
+            {
+                "symbol": searchers["symbol"].take(own),
+                "neighbor": members["symbol"].take(other),
+                "similarity": similarity[own, other].clip(-1, 1),
+                "probe": searchers["step"].to_numpy()[own] + probes.start,
+            }
+        )
 
-    searchers = dealt(filed().withColumn("cell", F.explode("cells")), "lane", "shard")
-    members = dealt(filed().withColumn("cell", F.col("cells")[0]), "shard", "lane")
+    searchers, members = dealt(probes, "lane", "shard"), dealt(home, "shard", "lane")
     return searchers.cogroup(members).applyInArrow(compare, _MATCH)
 
 
-def _ranked(matches: DataFrame, count: int, tie_breaker: str) -> DataFrame:
-    ranking = Window.partitionBy("symbol").orderBy(F.desc("similarity"), tie_breaker)
+def _ranked(matches: DataFrame, count: int) -> DataFrame:
+    """Each symbol's best matches. Of equal ones the nearer cell's stays, so that copies settle."""
+    ranking = Window.partitionBy("symbol").orderBy(F.desc("similarity"), "probe", "neighbor")
     others = matches.where("symbol != neighbor")
     return others.withColumn("rank", F.row_number().over(ranking)).where(F.col("rank") <= count)
 
 
-def _best_matches(
-    searchers: pa.Table, members: pa.Table, index: Index, count: int
-) -> tuple[np.ndarray, np.ndarray, pa.Table]:
-    """Each searcher's best members, one more than `count` since it may find itself."""
-    similarity = index.unit_vectors(searchers) @ index.unit_vectors(members).T
-    best = _highest(similarity, count + 1)
-    own, other = np.repeat(np.arange(len(best)), best.shape[1]), best.ravel()
-    pairs = {
-        "symbol": searchers["symbol"].take(own),
-        "neighbor": members["symbol"].take(other),
-        "similarity": similarity[own, other].clip(-1, 1),
-    }
-    return own, other, pa.table(pairs)
-
-
 def _highest(scores: np.ndarray, count: int) -> np.ndarray:
-    """The columns of each row's `count` highest scores, best first."""
-    if count >= scores.shape[1]:
-        return np.argsort(-scores, axis=1, kind="stable")
-    best = np.sort(np.argpartition(-scores, count, axis=1)[:, :count], axis=1)
-    order = _highest(np.take_along_axis(scores, best, axis=1), count)
-    return np.take_along_axis(best, order, axis=1)
+    """The columns of each row's `count` highest scores, best first; ties go to the left."""
+    if count >= min(scores.shape[1], 32):
+        return np.argsort(-scores, axis=1, kind="stable")[:, :count]
+    scores, best = scores.copy(), np.empty((len(scores), count), np.int64)
+    for rank in range(count):
+        best[:, rank] = scores.argmax(axis=1)
+        scores[np.arange(len(scores)), best[:, rank]] = -np.inf
+    return best
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:

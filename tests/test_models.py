@@ -1,9 +1,12 @@
 """The fitted models, against brute-force versions and against planted structure."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pandas as pd
 import pytest
 
+from barloom.models import neighbors
 from barloom.models.anomalies import anomaly_scores
 from barloom.models.factors import return_factors
 from barloom.models.garch import garch_fit
@@ -160,13 +163,25 @@ def recall_of(bars, **options) -> float:
     return np.mean(hits)
 
 
-def test_a_small_market_is_searched_exactly(stored):
+def test_the_search_goes_on_until_the_lists_of_a_small_market_are_right(stored):
     assert recall_of(stored) == 1
 
 
+def test_a_market_of_families_settles_after_a_few_of_its_cells(spark, monkeypatch):
+    search = Mock(wraps=neighbors._search)
+    monkeypatch.setattr(neighbors, "_search", search)
+    closes = {
+        f"s{i}": np.multiply(random_walk(14, seed=i % 40), random_walk(14, seed=40 + i, step=0.002))
+        for i in range(1600)
+    }
+    assert recall_of(bars_of(spark, closes, step_days=31)) >= 0.9
+    _, index, probes, *_ = search.call_args.args
+    assert probes.stop <= len(index.centroids) / 3
+
+
 def test_the_index_keeps_its_recall_among_unrelated_symbols_and_a_crowd_of_copies(spark):
     closes = {f"s{i}": random_walk(14, seed=i if i % 3 else 0) for i in range(900)}
-    assert recall_of(bars_of(spark, closes, step_days=31), cell_symbols=30) >= 0.85
+    assert recall_of(bars_of(spark, closes, step_days=31), task_symbols=120) >= 0.9
 
 
 def test_dependent_macro_series_leave_the_factor_model_undetermined(spark):
