@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barloom.operators.returns import return_series
+from barloom.operators.returns import unordered_returns
 from barloom.operators.seasonality import calendar_returns
 from barloom.operators.statistics import market_figures, return_figures, summarize_with_median
 from barloom.schema import SYMBOL, Keys, require_columns
@@ -46,7 +46,10 @@ def full_analysis(bars: DataFrame, keys: Keys = SYMBOL) -> DataFrame:
 
     `position` orders a section's items from 1. Returns are fractions, also in the `_pct` items.
     """
-    returns = return_series(require_columns(bars, (*keys, "ts", "close")), keys)
+    needed = require_columns(bars, (*keys, "ts", "close")).select(
+        *keys, "ts", "close", *(n for n in ("high", "low", "ret", "bar_range") if n in bars.columns)
+    )
+    returns = unordered_returns(needed, keys)
     figures = summarize_with_median(returns, return_figures() | market_figures())
     entries = [
         _entry(section, position, item)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.functions.calendar import wall_clock, week_of
+from barloom.functions.text import column_named
 from barloom.operators import indicators as ta
 from barloom.operators.history import latest_bars, select_history
 from barloom.operators.indicators import Indicator
@@ -63,14 +64,7 @@ def feature_set(
     names: Sequence[str] | None = None, settings: FeatureSettings = DEFAULT_FEATURES
 ) -> Indicator:
     """The named columns of the feature table (by default all), without the work of the others."""
-    every = [
-        *price_features(),
-        *average_features(settings),
-        *momentum_features(settings),
-        *volatility_features(settings),
-        *rolling_features(settings),
-        *trend_features(settings),
-    ]
+    every = _every_feature(settings)
     if names is None:
         return ta.combined(every)
     return ta.combined(one for one in every if set(one.columns) & set(names)).only(*names)
@@ -127,11 +121,22 @@ def preview(
 def latest_features(
     bars: DataFrame, count: int, settings: FeatureSettings = DEFAULT_FEATURES, keys: Keys = SYMBOL
 ) -> DataFrame:
-    """Each series' last bars with all features, computed over its whole history unless present."""
-    indicator = feature_set(settings=settings)
-    if set(indicator.columns) <= set(bars.columns):
+    """Each series' last bars with all features, as over its whole history, unless they have them.
+
+    Only the recurrences need every bar. The windows get the last ones and those they reach back to.
+    """
+    every = _every_feature(settings)
+    names = list(ta.combined(every).columns)
+    if set(names) <= set(bars.columns):
         return latest_bars(bars, count, keys)
-    return preview(bars, indicator, head=0, tail=count, keys=keys).drop("edge", "bar_no")
+    recurrent = ta.combined(one for one in every if one.steps)
+    windowed = ta.combined(one for one in every if not one.steps)
+    reach = count + windowed.lookback
+    ends = ta.add_recurrences(ta.add_windows(Series.of(bars, keys), recurrent), recurrent, reach)
+    recent = Series(latest_bars(ends.frame(), reach, keys), Layout(tuple(keys)), "ts")
+    rows = ta.compute(recent, windowed).numbered("_position", "_bars").rows
+    kept = rows.where(F.col("_position") > F.col("_bars") - count)
+    return kept.select(*map(column_named, dict.fromkeys([*bars.columns, *names])))
 
 
 def add_weekly_context(bars: DataFrame, indicator: Indicator, keys: Keys = SYMBOL) -> DataFrame:
@@ -158,3 +163,14 @@ def add_weekly_context(bars: DataFrame, indicator: Indicator, keys: Keys = SYMBO
     rows = series.rows.withColumn("_part", series.slice_number)
     joined = rows.join(context, [*keys, "_week", "_part"]).drop("_week", "_part")
     return series.with_rows(joined).frame()
+
+
+def _every_feature(settings: FeatureSettings) -> list[Indicator]:
+    return [
+        *price_features(),
+        *average_features(settings),
+        *momentum_features(settings),
+        *volatility_features(settings),
+        *rolling_features(settings),
+        *trend_features(settings),
+    ]

@@ -84,9 +84,12 @@ def add_windows(series: Series, indicator: Indicator) -> Series:
     )
 
 
-def add_recurrences(windowed: Series, indicator: Indicator) -> Series:
-    """Run an indicator's recurrences over its window helpers, and finish it."""
-    series = scan(windowed, indicator.steps) if indicator.steps else windowed
+def add_recurrences(windowed: Series, indicator: Indicator, tail: int | None = None) -> Series:
+    """Run an indicator's recurrences over its window helpers, and finish it.
+
+    With a `tail`, rows that are not among so many last ones of their slice may be left out.
+    """
+    series = scan(windowed, indicator.steps, tail=tail) if indicator.steps else windowed
     return series.with_rows(finish(series.rows, indicator))
 
 

@@ -23,6 +23,13 @@ def return_series(bars: DataFrame, keys: Keys = SYMBOL) -> Series:
     return series.look_back(1, lambda window: {"ret": prices.simple_return(window)})
 
 
+def unordered_returns(bars: DataFrame, keys: Keys = SYMBOL) -> Series:
+    """`return_series` for quantiles and the like. Given returns are sliced by value at once."""
+    if "ret" in bars.columns:
+        return Series.of(_with_given_columns(bars), keys, order="ret")
+    return return_series(bars, keys)
+
+
 def with_adjusted_returns(bars: DataFrame, keys: Keys = SYMBOL) -> DataFrame:
     """Bars whose `ret` includes payouts: the change of `adj_close`, null where one is missing."""
     adjusted = nan_to_null("adj_close")

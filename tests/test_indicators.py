@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barloom.operators import features
 from barloom.operators import indicators as ta
+from barloom.plans.slicing import SLICE_ROWS_SETTING
 from barloom.settings import FeatureSettings
 from barloom.sources.tables import load
 from tests.builders import NAN, bars_of, column, day, random_walk, rows_of, table
@@ -96,6 +97,38 @@ def test_slicing_changes_nothing_for_series_that_never_forget_their_past(spark,
     assert_same_rows(features.add_features(bars_of(spark, closes)), whole)
 
 
+@pytest.mark.parametrize("slice_rows", [32_768, 300])
+def test_a_halt_long_enough_to_underflow_gives_equal_ratios_sliced_or_not(spark, slice_rows):
+    moving = random_walk(300, seed=5)
+    bars = bars_of(spark, {"A": [*moving, *moving[-1:] * 90_000]}, step_days=0.01)
+
+    def ratios(rows: int):
+        spark.conf.set(SLICE_ROWS_SETTING, str(rows))
+        try:
+            found = ta.add_indicators(bars, ta.rsi(), ta.adx())
+            return found.select("ts", "rsi_14", "dx", "adx_14").toArrow()
+        finally:
+            spark.conf.unset(SLICE_ROWS_SETTING)
+
+    assert_same_rows(ratios(slice_rows), ratios(1_000_000))
+
+
+def test_sliced_features_read_the_source_once_more_and_shuffle_short_series_once(
+    spark, small_data, sliced, capsys
+):
+    features.add_features(load(spark, small_data, "price_bars")).explain("formatted")
+    plan = capsys.readouterr().out
+    of_short_series = plan[: plan.index("FlatMapCoGroupsInArrow")]
+    assert plan.count("price_bars.parquet") == 1
+    assert (of_short_series.count(" Exchange"), of_short_series.count("InArrow")) == (1, 1)
+
+
+def test_the_latest_features_are_those_of_the_whole_history(spark, either_layout):
+    bars = bars_of(spark, {"A": random_walk(200, seed=6), "B": [*[None] * 198, 1, 2]})
+    expected = features.add_features(bars).where(f"ts >= '{day(195)}'")
+    assert_same_rows(features.latest_features(bars, 5), expected)
+
+
 def test_tasks_that_fail_halfway_and_run_again_change_nothing(spark, sliced):
     def fail_on_first_attempt(batches):
         yield from batches
