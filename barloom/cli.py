@@ -9,11 +9,12 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.functions.calendar import INTERVALS
-from barloom.jobs import clean, fetch, publish, refresh, runs
+from barloom.jobs import clean, fetch, publish, refresh, runs, schedule
 from barloom.operators.cleaning import FILL_ORDERS
 from barloom.operators.requests import single_request
 from barloom.session import build_session
 from barloom.settings import DEFAULT_FEATURES, FeatureSettings
+from barloom.sources.folders import Folder
 from barloom.sources.tables import FORMATS, read_bars, read_table, write_table
 from barloom.streaming.downloads import CleanBars, FileIngest
 from barloom.streaming.features import Indicators
@@ -46,6 +47,18 @@ _ARGUMENTS = {
     "--interval": {"choices": INTERVALS},
     "--format": {"choices": FORMATS, "default": "parquet"},
     "--fill-order": {"choices": FILL_ORDERS, "default": "arrival"},
+    "--date-format": {
+        "action": "append",
+        "default": [],
+        "help": "a format of dates that are not ISO, such as dd/MM/yyyy; may be repeated",
+    },
+    "--infer-dates": {"action": "store_true", "help": "find the date layout of each download"},
+    "--extra-columns": {"action": "store_true", "help": "keep the files' further columns, as text"},
+    "outputs": {"help": "folder with a history, its features, dashboard data and reports"},
+    "--period": {"choices": schedule.PERIODS, "default": "week"},
+    "--create-from": {"help": "a history from which to make the outputs first"},
+    "moment": {"type": datetime.fromisoformat, "help": "the earlier time to report as of"},
+    "versions": {"help": "the table that the versions command saved"},
     "--generated-at": {"type": datetime.fromisoformat, "help": "the time that reports state"},
     "--set": {
         "action": "append",
@@ -60,7 +73,8 @@ _ARGUMENTS = {
     "--every": {"help": "keep running and look for files this often, such as '1 minute'"},
 }
 _REQUEST = ("--requests", "--symbol", "--start", "--end", "--interval")
-_RUN = ("--set", "--fill-order", "--generated-at", "--resume")
+_CLEANING = ("--fill-order", "--date-format")
+_RUN = ("--set", *_CLEANING, "--format", "--generated-at", "--resume")
 
 Command = Callable[[SparkSession, Namespace], None]
 _commands: dict[str, tuple[Command, Sequence[str]]] = {}
@@ -108,17 +122,18 @@ def _fetch(spark: SparkSession, args: Namespace) -> None:
     _require_rows(fetch.fetch(*inputs, args.destination))
 
 
-@_command("clean", "source", "destination", "--fill-order", "--format")
+@_command("clean", "source", "destination", *_CLEANING, "--infer-dates", "--format")
 def _clean(spark: SparkSession, args: Namespace) -> None:
     """Clean a table of downloaded rows."""
-    clean.clean_table(spark, args.source, args.destination, args.fill_order, args.format)
+    options = args.fill_order, args.format, args.date_format, args.infer_dates
+    clean.clean_table(spark, args.source, args.destination, *options)
 
 
-@_command("clean-files", "source", "destination", "--symbol", "--fill-order")
+@_command("clean-files", "source", "destination", "--symbol", *_CLEANING, "--extra-columns")
 def _clean_files(spark: SparkSession, args: Namespace) -> None:
     """Clean downloaded CSV files."""
-    bars = clean.clean_files(spark, args.source, args.destination, args.symbol, args.fill_order)
-    _require_rows(bars)
+    options = args.symbol, args.fill_order, args.date_format, args.extra_columns
+    _require_rows(clean.clean_files(spark, args.source, args.destination, *options))
 
 
 @_command("quarantine", "source", "destination")
@@ -137,7 +152,7 @@ def _features(spark: SparkSession, args: Namespace) -> None:
 @_command("analyze", "source", "destination", "--format", "--symbol")
 def _analyze(spark: SparkSession, args: Namespace) -> None:
     """Save return statistics, market statistics and seasonality as one table."""
-    write_table(publish.analyze(spark, args.source, args.symbol), args.destination, args.format)
+    publish.publish_analysis(spark, args.source, args.destination, args.format, args.symbol)
 
 
 @_command("dashboard", "source", "destination", "--set", "--symbol")
@@ -166,7 +181,7 @@ def _run(spark: SparkSession, args: Namespace) -> None:
     runs.run_from_raw(spark, args.source, args.destination, _run_options(args))
 
 
-@_command("run-files", "source", "destination", "--symbol", *_RUN)
+@_command("run-files", "source", "destination", "--symbol", *_RUN, "--extra-columns")
 def _run_files(spark: SparkSession, args: Namespace) -> None:
     """Run every stage on downloaded CSV files."""
     paths = args.source, args.destination
@@ -188,15 +203,33 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
     refresh.refresh_all(spark, args.history, updates, args.features, args.reports, _settings(args))
 
 
+@_command("catch-up", "outputs", "updates", "--period", "--create-from", "--set")
+def _catch_up(spark: SparkSession, args: Namespace) -> None:
+    """Refresh all outputs once for each period of downloads that is due, and log each run."""
+    outputs = schedule.Outputs(spark, args.outputs, _settings(args))
+    if args.create_from:
+        outputs.create(read_bars(spark, args.create_from))
+    outputs.catch_up(read_table(spark, args.updates), args.period)
+
+
 @_command("versions", "history", "updates", "destination")
 def _versions(spark: SparkSession, args: Namespace) -> None:
     """Save every version of the re-downloaded bars."""
     refresh.save_versions(spark, args.history, read_table(spark, args.updates), args.destination)
 
 
+@_command("report-as-of", "history", "versions", "moment", "destination")
+def _report_as_of(spark: SparkSession, args: Namespace) -> None:
+    """Save the reports as they stood at an earlier moment."""
+    publish.publish_earlier_reports(
+        spark, args.history, args.versions, args.moment, args.destination
+    )
+
+
 @_command("copy", "source", "destination", "--format")
 def _copy(spark: SparkSession, args: Namespace) -> None:
     """Save a table, with all its upserts applied, as plain files for other tools."""
+    Folder(spark, args.destination).require_apart(args.source)
     write_table(read_table(spark, args.source), args.destination, args.format)
 
 
@@ -233,7 +266,15 @@ def _settings(args: Namespace) -> FeatureSettings:
 
 
 def _run_options(args: Namespace) -> runs.RunOptions:
-    return runs.RunOptions(_settings(args), args.fill_order, args.generated_at, resume=args.resume)
+    return runs.RunOptions(
+        _settings(args),
+        args.fill_order,
+        args.generated_at,
+        tuple(args.date_format),
+        extra_columns=getattr(args, "extra_columns", False),
+        file_format=args.format,
+        resume=args.resume,
+    )
 
 
 def _require_rows(result: DataFrame) -> None:

@@ -1,5 +1,7 @@
 """Reading times, numbers and CSV fields from downloaded text, and showing numbers to people."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,6 +28,27 @@ def parse_time(text: Value) -> Column:
     return F.when(trimmed.rlike(_TIME), F.substring(trimmed, 1, 19).try_cast("timestamp_ntz"))
 
 
+def parse_formatted_time(text: Value, pattern: str) -> Column:
+    """A possible time that has exactly the form of a pattern such as `dd/MM/yyyy`; else null.
+
+    The pattern needs `yyyy`, `MM` and `dd`, and may have `HH`, `mm` and `ss`. The rest is literal.
+    """
+    parts = re.split("(yyyy|MM|dd|HH|mm|ss)", pattern)
+    groups = {field: f"${number}" for number, field in enumerate(parts[1::2], start=1)}
+    if not {"yyyy", "MM", "dd"} <= set(groups):
+        raise ValueError(f"a date format needs yyyy, MM and dd, unlike {pattern!r}")
+    pieces = (
+        rf"(\d{{{len(part)}}})" if at % 2 else re.escape(part) for at, part in enumerate(parts)
+    )
+    form, trimmed = rf"^{''.join(pieces)}\z", F.trim(text)
+    iso = "{yyyy}-{MM}-{dd} {HH}:{mm}:{ss}".format_map(
+        {"HH": "00", "mm": "00", "ss": "00"} | groups
+    )
+    return F.when(
+        trimmed.rlike(form), F.regexp_replace(trimmed, form, iso).try_cast("timestamp_ntz")
+    )
+
+
 def parse_number(text: Column) -> Column:
     """A finite decimal with optional sign, point and exponent; null for any other text."""
     number = F.when(text.rlike(_DECIMAL), text.try_cast("double"))

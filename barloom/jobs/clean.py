@@ -1,15 +1,18 @@
 """The cleaning jobs, for a table of downloaded rows and for downloaded files."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.operators import audit, cleaning
+from barloom.functions.text import column_named
+from barloom.operators import audit, cleaning, dates
 from barloom.plans.concurrency import run_together
-from barloom.plans.scratch import materialize
-from barloom.schema import BAR_KEY, BAR_VALUES
+from barloom.plans.scratch import materialize, scratch_scope
+from barloom.schema import BAR_KEY, BAR_VALUES, series_keys
 from barloom.sources.downloads import Downloads, with_arrival_order
+from barloom.sources.folders import Folder
 from barloom.sources.tables import read_table, write_table
 
 log = logging.getLogger(__name__)
@@ -28,11 +31,29 @@ def clean_table(
     destination: str,
     fill_order: str = "arrival",
     file_format: str = "parquet",
+    date_formats: Sequence[str] = (),
+    infer_dates: bool = False,
 ) -> DataFrame:
-    """Clean a table of raw rows and save the bars in time order per symbol."""
-    filled = cleaning.fill_gaps(read_raw_rows(spark, source), fill_order=fill_order)
-    bars = filled.layout.in_time_order(cleaning.numbered_survivors(filled))
-    return write_table(bars, destination, file_format)
+    """Clean a table of raw rows and save the bars in time order. Fetched requests stay apart.
+
+    Dates that are not ISO are read by `date_formats`, or in the layout that each series is found to
+    have. The layouts, and how many dates each left unreadable, are then saved under `_layouts/`.
+    """
+    Folder(spark, destination).require_apart(source)
+    raw = dates.with_date_formats(read_raw_rows(spark, source), date_formats)
+    keys = series_keys(raw)
+    with scratch_scope(spark):
+        if infer_dates:
+            inferred = dates.infer_date_layouts(raw, keys)
+            raw = dates.with_inferred_dates(inferred)
+        filled = cleaning.fill_gaps(raw, keys, fill_order)
+        bars = filled.layout.in_time_order(cleaning.numbered_survivors(filled))
+        saved = write_table(bars, destination, file_format)
+        if infer_dates:
+            write_table(
+                dates.layout_summary(inferred, keys), f"{destination}/_layouts/dates", "csv"
+            )
+    return saved
 
 
 def clean_files(
@@ -41,18 +62,18 @@ def clean_files(
     destination: str,
     symbol: str | None = None,
     fill_order: str = "arrival",
+    date_formats: Sequence[str] = (),
+    extra_columns: bool = False,
 ) -> DataFrame:
     """Clean downloaded CSV files, given as a folder or as a table of file bodies.
 
     Saves CSV tables of the clean `bars/`, the `refused/` files with their missing and found
     columns, and an `audit/` of what each step dropped.
     """
-    downloads = Downloads.read(spark, source, symbol)
-    raw = with_arrival_order(materialize(downloads.rows, "raw"))
-    filled = cleaning.fill_gaps(raw, fill_order=fill_order)
 
     def save_bars() -> DataFrame:
-        bars = cleaning.survivors(filled).rows.select(*BAR_KEY, *BAR_VALUES, "file_id")
+        columns = [*BAR_KEY, *BAR_VALUES, "file_id", *map(column_named, extra.values())]
+        bars = cleaning.survivors(filled).rows.select(*columns)
         return write_table(filled.layout.in_time_order(bars), f"{destination}/bars", "csv")
 
     def save_audit() -> None:
@@ -62,12 +83,22 @@ def clean_files(
 
     def save_refused() -> None:
         if count := write_table(downloads.refused, f"{destination}/refused", "csv").count():
-            log.warning("%d files lack required columns; see %s/refused", count, destination)
+            log.warning("%d files were refused; see %s/refused", count, destination)
 
-    return run_together(spark, save_bars, save_audit, save_refused)[0]
+    Folder(spark, destination).require_apart(source)
+    with scratch_scope(spark):
+        downloads = Downloads.read(spark, source, symbol)
+        extra = downloads.extra_columns(cleaning.ADDED_COLUMNS) if extra_columns else {}
+        rows = dates.with_date_formats(downloads.rows_with(extra), date_formats)
+        raw = with_arrival_order(materialize(rows, "raw"))
+        filled = cleaning.fill_gaps(raw, fill_order=fill_order)
+        return run_together(spark, save_bars, save_audit, save_refused)[0]
 
 
 def quarantine(spark: SparkSession, source: str, destination: str) -> DataFrame:
     """Save every raw row that cleaning drops, whole and with the reason."""
+    Folder(spark, destination).require_apart(source)
     raw = read_raw_rows(spark, source)
-    return write_table(audit.rejected_rows(raw, cleaning.fill_gaps(raw)), destination)
+    with scratch_scope(spark):
+        filled = cleaning.fill_gaps(raw, series_keys(raw))
+        return write_table(audit.rejected_rows(raw, filled), destination)

@@ -1,9 +1,12 @@
 """The jobs that turn saved bars into features, analysis, dashboard data, reports and exports.
 
 Each takes the path of a table of clean bars or of features. `symbol` selects one instrument, or
-names the instrument of a table that has no symbol column.
+names the instrument of a table that has no symbol column. Bars with a `request_id` form one series
+per request.
 """
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from functools import partial
 
@@ -18,17 +21,21 @@ from barloom.operators.indicators import add_indicators
 from barloom.operators.reports import market_report
 from barloom.operators.returns import with_returns
 from barloom.operators.seasonality import monthly_compound_returns
+from barloom.operators.updates import history_as_of
 from barloom.plans.concurrency import run_together
-from barloom.plans.scratch import materialize
-from barloom.schema import BAR_KEY, PRICES, SYMBOL, Keys, require_columns
+from barloom.plans.scratch import materialize, scratch_scope
+from barloom.plans.slicing import Layout
+from barloom.schema import BAR_KEY, PRICES, SYMBOL, Keys, require_columns, series_keys
 from barloom.settings import DEFAULT_FEATURES, FeatureSettings
+from barloom.sources.folders import Folder
 from barloom.sources.reports import write_reports
-from barloom.sources.tables import read_bars, write_table
+from barloom.sources.tables import read_bars, read_table, write_table
 
 SAMPLE_SHEET = "data_sample"
 SAMPLE_BARS = 250
 
-_RETURN_TABLES = {
+# The dashboard's tables that have a few rows per series.
+RETURN_TABLES: dict[str, Callable[..., DataFrame]] = {
     "kpi_cards": charts.kpi_cards,
     "monthly_compound_return": monthly_compound_returns,
     "return_histogram": charts.return_histogram,
@@ -48,16 +55,24 @@ def publish_features(
 
     A `resumable` table has one more column, which lets a refresh skip the unchanged history.
     """
-    if resumable and file_format != "parquet":
-        raise ValueError("only a Parquet table can be resumable")
-    bars = require_columns(read_bars(spark, source, symbol), (*BAR_KEY, *PRICES))
-    add = extend_indicators if resumable else add_indicators
-    return write_table(add(bars, feature_set(settings=settings)), destination, file_format)
+    with _job(spark, source, destination, symbol) as (bars, keys):
+        require_columns(bars, (*BAR_KEY, *PRICES))
+        if resumable and (file_format, keys) != ("parquet", SYMBOL):
+            raise ValueError("only a Parquet table with one series per symbol can be resumable")
+        add = extend_indicators if resumable else partial(add_indicators, keys=keys)
+        return write_table(add(bars, feature_set(settings=settings)), destination, file_format)
 
 
-def analyze(spark: SparkSession, source: str, symbol: str | None = None) -> DataFrame:
-    """The long table of return statistics, market statistics and calendar means."""
-    return full_analysis(read_bars(spark, source, symbol))
+def publish_analysis(
+    spark: SparkSession,
+    source: str,
+    destination: str,
+    file_format: str = "parquet",
+    symbol: str | None = None,
+) -> DataFrame:
+    """Save the long table of return statistics, market statistics and calendar means."""
+    with _job(spark, source, destination, symbol) as (bars, keys):
+        return write_table(full_analysis(bars, keys), destination, file_format)
 
 
 def publish_reports(
@@ -68,10 +83,24 @@ def publish_reports(
     settings: FeatureSettings = DEFAULT_FEATURES,
     symbol: str | None = None,
 ) -> DataFrame:
-    """Save one text report per symbol, and the table of their figures."""
-    bars = read_bars(spark, source, symbol)
-    reports = market_report(bars, generated_at, periods_per_year=settings.periods_per_year)
-    return write_reports(reports, destination)
+    """Save one text report per series, and the table of their figures."""
+    with _job(spark, source, destination, symbol) as (bars, keys):
+        reports = market_report(bars, generated_at, keys, settings.periods_per_year)
+        return write_reports(reports, destination, key=keys[0])
+
+
+def publish_earlier_reports(
+    spark: SparkSession, history: str, versions: str, moment: datetime, destination: str
+) -> DataFrame:
+    """Save the reports as they stood at a moment, from the stored history and its saved versions.
+
+    The texts are dated by that moment. `revised_since` counts the bars that were later replaced.
+    """
+    Folder(spark, destination).require_apart(versions)
+    with _job(spark, history, destination) as (bars, _):
+        known = history_as_of(bars, read_table(spark, versions), moment)
+        reports = market_report(known, moment, more_figures={"revised_since": F.count("valid_to")})
+        return write_reports(reports, destination)
 
 
 def publish_dashboard(
@@ -82,7 +111,8 @@ def publish_dashboard(
     symbol: str | None = None,
 ) -> DataFrame:
     """Save the data behind every symbol's dashboard, and return its chart series."""
-    return save_dashboard(read_bars(spark, source, symbol), destination, settings)
+    with _job(spark, source, destination, symbol) as (bars, keys):
+        return save_dashboard(bars, destination, settings, keys)
 
 
 def save_dashboard(
@@ -94,28 +124,29 @@ def save_dashboard(
     A symbol's series lie together in the files, so reading one symbol skips the others' pages.
     """
     spark = table.sparkSession
+    layout = Layout.measure(require_columns(table, (*keys, "ts", *PRICES)), keys)
 
     def save_series() -> DataFrame:
         charted, features = charts.charted_features(settings), table
-        if not set(charted) & set(table.columns):
+        if is_computed := not set(charted) & set(table.columns):
             prices = table.select(*keys, "ts", *PRICES)
-            features = add_indicators(prices, feature_set(charted, settings), keys=keys)
+            features = add_indicators(prices, feature_set(charted, settings), keys=layout)
+        # Computing short series leaves each of them in one piece and in order.
+        if layout.slice_rows or not is_computed:
+            features = layout.in_time_order(features)
         return write_table(charts.chart_series(features, settings, keys), f"{folder}/series")
 
     def save_return_tables() -> None:
-        returns = with_returns(table, keys).select(*keys, "ts", "close", "ret", "bar_range")
-        if "ret" not in table.columns:
-            returns = materialize(returns, "returns")
+        returns = _shared_returns(table, layout)
 
         def save(name: str) -> None:
-            write_table(_RETURN_TABLES[name](returns, keys=keys), f"{folder}/{name}")
+            write_table(RETURN_TABLES[name](returns, keys=layout), f"{folder}/{name}")
 
-        run_together(spark, *(partial(save, name) for name in _RETURN_TABLES))
+        run_together(spark, *(partial(save, name) for name in RETURN_TABLES))
 
     def save_guide_levels() -> None:
         write_table(charts.guide_levels(spark), f"{folder}/guide_levels")
 
-    require_columns(table, (*keys, "ts", *PRICES))
     return run_together(spark, save_series, save_return_tables, save_guide_levels)[0]
 
 
@@ -128,20 +159,39 @@ def export_summary(
     symbol: str | None = None,
 ) -> dict[str, DataFrame]:
     """Save the five sections of the analysis and the latest feature rows as six tables."""
-    table = read_bars(spark, source, symbol)
     sections = [*FIGURE_SECTIONS, *CALENDAR_SECTIONS]
 
     def save(name: str, sheet: DataFrame, order: str = "position") -> DataFrame:
-        in_order = sheet.sortWithinPartitions("symbol", order)
+        in_order = sheet.sortWithinPartitions(*keys, order)
         return write_table(in_order, f"{destination}/{name}", file_format)
 
     def save_sections() -> list[DataFrame]:
-        analysis = materialize(full_analysis(table).repartition("symbol"), "analysis")
+        analysis = full_analysis(_shared_returns(table, layout), layout)
+        analysis = materialize(analysis.repartition(*keys), "analysis")
         sheets = [analysis.where(F.col("section") == name).drop("section") for name in sections]
         return run_together(spark, *(partial(save, *named) for named in zip(sections, sheets)))
 
     def save_sample() -> DataFrame:
-        return save(SAMPLE_SHEET, latest_features(table, SAMPLE_BARS, settings), "ts")
+        return save(SAMPLE_SHEET, latest_features(table, SAMPLE_BARS, settings, layout), "ts")
 
-    sheets, sample = run_together(spark, save_sections, save_sample)
+    with _job(spark, source, destination, symbol) as (table, keys):
+        layout = Layout.measure(require_columns(table, (*keys, "ts", *PRICES)), keys)
+        sheets, sample = run_together(spark, save_sections, save_sample)
     return dict(zip(sections, sheets)) | {SAMPLE_SHEET: sample}
+
+
+@contextmanager
+def _job(
+    spark: SparkSession, source: str, destination: str, symbol: str | None = None
+) -> Iterator[tuple[DataFrame, Keys]]:
+    """The bars of a job and their keys. The job's scratch tables are freed when it ends."""
+    Folder(spark, destination).require_apart(source)
+    with scratch_scope(spark):
+        bars = read_bars(spark, source, symbol)
+        yield bars, series_keys(bars)
+
+
+def _shared_returns(table: DataFrame, layout: Layout) -> DataFrame:
+    """Returns for several readers: those of a feature table, or else computed once and saved."""
+    returns = with_returns(table, layout).select(*layout, "ts", "close", "ret", "bar_range")
+    return returns if "ret" in table.columns else materialize(returns, "returns")

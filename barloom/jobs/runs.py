@@ -1,7 +1,7 @@
 """One-command runs: raw rows to clean bars, features, analysis, dashboard data and reports."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import cache, partial, reduce
 
@@ -13,14 +13,18 @@ from barloom.jobs.fetch import save_failed_requests
 from barloom.jobs.publish import save_dashboard
 from barloom.jobs.stages import Stages
 from barloom.operators.analysis import full_analysis
-from barloom.operators.cleaning import as_raw_rows, clean_bars
-from barloom.operators.features import add_features
+from barloom.operators.cleaning import ADDED_COLUMNS, as_raw_rows, clean_bars
+from barloom.operators.dates import with_date_formats
+from barloom.operators.features import add_features, feature_set
 from barloom.operators.reports import market_report
 from barloom.operators.requests import serve_requests
 from barloom.plans.concurrency import run_together
-from barloom.schema import SYMBOL, Keys
+from barloom.plans.scratch import scratch_scope
+from barloom.plans.slicing import Layout
+from barloom.schema import PRICES, REQUEST_KEY, SYMBOL, Keys, series_keys
 from barloom.settings import DEFAULT_FEATURES, FeatureSettings
 from barloom.sources.downloads import Downloads, with_arrival_order
+from barloom.sources.folders import Folder
 from barloom.sources.reports import read_report_figures, read_report_texts, write_reports
 from barloom.sources.tables import write_table
 
@@ -38,15 +42,21 @@ class RunOptions:
         settings: The periods of the features.
         fill_order: Whether cleaning fills gaps in order of `arrival` or of `time`.
         generated_at: The time that the reports state; now by default.
+        date_formats: The formats of dates that are not ISO, such as `dd/MM/yyyy`.
+        extra_columns: Carry along the columns of downloaded files besides the usual seven.
+        file_format: How the clean and the feature table are saved. CSV is put in time order.
         outputs: Which of `analysis` and `dashboard` are saved besides the reports.
-        resume: Keep the stages that the last run into this destination finished. The other
-            options must then be the same as in that run.
+        resume: Keep the stages that the last run into this destination finished. It is refused if
+            the input, or one of the options above `outputs`, has changed since that run began.
         extend_features: A step that adds columns of your own to the feature table.
     """
 
     settings: FeatureSettings = DEFAULT_FEATURES
     fill_order: str = "arrival"
     generated_at: datetime | None = None
+    date_formats: tuple[str, ...] = ()
+    extra_columns: bool = False
+    file_format: str = "parquet"
     outputs: tuple[str, ...] = ("analysis", "dashboard")
     resume: bool = False
     extend_features: Callable[[DataFrame], DataFrame] | None = None
@@ -64,12 +74,12 @@ DEFAULT_OPTIONS = RunOptions()
 def run_from_raw(
     spark: SparkSession, source: str, destination: str, options: RunOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
-    """Run all stages on a table of raw rows, and return each symbol's headline figures."""
+    """Run all stages on a table of raw rows, and return each series' headline figures."""
     raw = read_raw_rows(spark, source)
-    stages = Stages(spark, destination, "clean" if options.resume else None)
-    headlines = _process(stages, raw, SYMBOL, options)
-    arrived = raw.groupBy("symbol").agg(F.count("*").alias("raw_rows"))
-    return arrived.join(headlines, "symbol", "left").fillna({"bars": 0})
+    keys = list(series_keys(raw))
+    headlines = _process(_begin_on_path(spark, source, destination, options), raw, keys, options)
+    arrived = raw.groupBy(*keys).agg(F.count("*").alias("raw_rows"))
+    return arrived.join(headlines, keys, "left").fillna({"bars": 0})
 
 
 def run_from_files(
@@ -80,10 +90,18 @@ def run_from_files(
     symbol: str | None = None,
 ) -> DataFrame:
     """Run all stages on downloaded files, and return each symbol's headline figures."""
-    stages = Stages(spark, destination, "raw" if options.resume else None)
+    stages = _begin_on_path(spark, source, destination, options, symbol)
     downloads = cache(lambda: Downloads.read(spark, source, symbol))
-    raw = stages.table("raw", lambda: downloads().rows)
-    stages.run("files", lambda path: write_table(downloads().files, path))
+
+    def read_rows() -> DataFrame:
+        taken = (*ADDED_COLUMNS, *REQUEST_KEY, *feature_set(settings=options.settings).columns)
+        return downloads().rows_with(
+            downloads().extra_columns(taken) if options.extra_columns else {}
+        )
+
+    with scratch_scope(spark):
+        raw = stages.table("raw", read_rows)
+        stages.run("files", lambda path: write_table(downloads().files, path))
     return _process(stages, with_arrival_order(raw), SYMBOL, options)
 
 
@@ -99,18 +117,20 @@ def run_from_requests(
     With `reuse_raw`, the rows that an earlier run fetched into this destination are used instead.
     """
     spark = requests.sparkSession
-    first_stage = "clean" if reuse_raw else "raw"
-    stages = Stages(spark, destination, first_stage if options.resume else None)
+    asked = F.xxhash64(*REQUEST_KEY, "start_date", "end_date", "bar_interval").cast("decimal(38)")
+    source = requests.agg(F.sum(asked)).first()[0], sorted(history.inputFiles()), reuse_raw
+    stages = _begin(spark, destination, options, source)
 
     if reuse_raw:
         raw = stages.saved_table("raw")
     else:
-        raw, _ = run_together(
-            spark,
-            lambda: stages.table("raw", lambda: as_raw_rows(serve_requests(requests, history))),
-            lambda: stages.run("failed", partial(save_failed_requests, requests, history)),
-        )
-    return _process(stages, raw, ("request_id", "symbol"), options)
+        with scratch_scope(spark):
+            raw, _ = run_together(
+                spark,
+                lambda: stages.table("raw", lambda: as_raw_rows(serve_requests(requests, history))),
+                lambda: stages.run("failed", partial(save_failed_requests, requests, history)),
+            )
+    return _process(stages, raw, REQUEST_KEY, options)
 
 
 def run_ledger(spark: SparkSession, destination: str) -> DataFrame:
@@ -132,28 +152,50 @@ def run_ledger(spark: SparkSession, destination: str) -> DataFrame:
     return counts.join(read_report_figures(spark, stages.path("reports")), "symbol", "left")
 
 
+def _begin_on_path(
+    spark: SparkSession, source: str, destination: str, options: RunOptions, *more: object
+) -> Stages:
+    Folder(spark, destination).require_apart(source)
+    return _begin(spark, destination, options, (Folder(spark, source).fingerprint(), *more))
+
+
+def _begin(spark: SparkSession, destination: str, options: RunOptions, source: tuple) -> Stages:
+    deciding = replace(options, outputs=(), resume=False, extend_features=None)
+    return Stages.begin(spark, destination, (source, deciding), options.resume)
+
+
 def _process(stages: Stages, raw: DataFrame, keys: Keys, options: RunOptions) -> DataFrame:
-    settings = options.settings
+    # No later table has more rows per series than the raw one, so one measurement serves them all.
+    settings, layout = options.settings, Layout.measure(raw, keys)
+
+    def save_table(name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        arrange = layout.in_time_order if options.file_format == "csv" else lambda rows: rows
+        with scratch_scope(stages.spark):
+            return stages.table(name, lambda: arrange(build()), options.file_format)
 
     def build_features() -> DataFrame:
-        table = add_features(clean.drop("bar_no"), settings, keys)
+        table = add_features(clean.drop("bar_no"), settings, layout)
         return options.extend_features(table) if options.extend_features else table
 
     def save_reports(path: str) -> None:
         latest = {name: F.max_by(name, "ts") for name in options.latest_features}
+        shown = features.select(*keys, "ts", "close", "ret", "bar_range", *latest)
         reports = market_report(
-            features, options.generated_at, keys, settings.periods_per_year, more_figures=latest
+            shown, options.generated_at, layout, settings.periods_per_year, more_figures=latest
         )
         write_reports(reports, path, key=keys[0])
 
-    clean = stages.table("clean", lambda: clean_bars(raw, keys, options.fill_order))
-    features = stages.table("features", build_features)
+    dated = with_date_formats(raw, options.date_formats)
+    clean = save_table("clean", lambda: clean_bars(dated, layout, options.fill_order))
+    features = save_table("features", build_features)
+    features = features.select(*keys, "ts", *PRICES, *feature_set(settings=settings).columns)
     writers = {
         "reports": save_reports,
-        "analysis": lambda path: write_table(full_analysis(features, keys), path),
-        "dashboard": lambda path: save_dashboard(features, path, settings, keys),
+        "analysis": lambda path: write_table(full_analysis(features, layout), path),
+        "dashboard": lambda path: save_dashboard(features, path, settings, layout),
     }
     wanted = ("reports", *options.outputs)
-    run_together(stages.spark, *(partial(stages.run, name, writers[name]) for name in wanted))
+    with scratch_scope(stages.spark):
+        run_together(stages.spark, *(partial(stages.run, name, writers[name]) for name in wanted))
     figures = read_report_figures(stages.spark, stages.path("reports"))
     return figures.select(*keys, *_HEADLINES, *options.latest_features, "report")

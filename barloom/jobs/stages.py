@@ -1,5 +1,8 @@
 """The saved stages of a run, which let a stopped run continue where it was."""
 
+from __future__ import annotations
+
+import hashlib
 import logging
 import uuid
 from collections.abc import Callable
@@ -11,7 +14,7 @@ from barloom.sources.tables import read_table, write_table
 
 log = logging.getLogger(__name__)
 
-_FINISHED = "_FINISHED-"
+_RUN, _FINISHED = "_RUN-", "_FINISHED-"
 
 
 class Stages:
@@ -21,12 +24,30 @@ class Stages:
     mistaken for this run's, even if this run stopped before replacing it.
     """
 
-    def __init__(self, spark: SparkSession, destination: str, resume_from: str | None = None):
-        """Start a new run, or continue the one that finished the stage `resume_from`."""
+    def __init__(self, spark: SparkSession, destination: str, run_id: str = ""):
+        """Open a destination to read its stages. Use `begin` to write them."""
         self.spark = spark
         self._folder = Folder(spark, destination)
-        earlier = self._markers(resume_from) if resume_from else []
-        self._marker = earlier[0] if earlier else _FINISHED + uuid.uuid4().hex
+        self._marker = _FINISHED + run_id
+
+    @classmethod
+    def begin(cls, spark: SparkSession, destination: str, identity: object, resume: bool) -> Stages:
+        """Record a new run before it does any work, or `resume` the last one that was recorded.
+
+        `identity` describes the run's input and settings. Resuming with another one is refused.
+        """
+        folder = Folder(spark, destination)
+        digest = hashlib.sha256(repr(identity).encode()).hexdigest()[:16]
+        runs = (name.removeprefix(_RUN).split("-") for name in folder.children(_RUN))
+        number, last_digest, run_id = max(
+            runs, key=lambda run: int(run[0]), default=(0, None, None)
+        )
+        if not resume or run_id is None:
+            run_id = uuid.uuid4().hex
+            folder.mark(f"{_RUN}{int(number) + 1}-{digest}-{run_id}")
+        elif digest != last_digest:
+            raise ValueError(f"cannot resume in {destination}: the input or the settings differ")
+        return cls(spark, destination, run_id)
 
     def path(self, name: str) -> str:
         """Where a stage is saved."""
@@ -42,9 +63,9 @@ class Stages:
         (self._folder / name).mark(self._marker)
         return result
 
-    def table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """Run a stage that is a single table, and return the saved table."""
-        written = self.run(name, lambda path: write_table(build(), path))
+    def table(self, name: str, build: Callable[[], DataFrame], kind: str = "parquet") -> DataFrame:
+        """Run a stage that is a single table, in a format, and return the saved table."""
+        written = self.run(name, lambda path: write_table(build(), path, kind))
         return self.saved_table(name) if written is None else written
 
     def saved_table(self, name: str) -> DataFrame:

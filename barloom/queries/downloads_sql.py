@@ -115,7 +115,7 @@ SELECT file_id, symbol, len(absent) = 0 AS accepted,
 FROM file_checks
 """
 
-CSV_SINK = "SELECT * REPLACE (volume::DOUBLE AS volume) FROM price_bars"
+CSV_SINK = "SELECT * FROM price_bars"
 
 BARS_FROM_TICKS = f"WITH {TRADE_BARS} SELECT * FROM trade_bars"
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.operators import macro, market, peers, renames
+from barloom.operators import macro, market, peers, renames, risk
 from barloom.sources.tables import load
 
 
@@ -53,3 +53,8 @@ def rolling_macro_correlation(spark: SparkSession, data: str) -> DataFrame:
 
 def _bars_and(spark: SparkSession, data: str, table: str) -> tuple[DataFrame, DataFrame]:
     return load(spark, data, "price_bars"), load(spark, data, table)
+
+
+def value_at_risk(spark: SparkSession, data: str) -> DataFrame:
+    """Each symbol's daily value at risk and expected shortfall over its past trading year."""
+    return risk.value_at_risk(load(spark, data, "price_bars"))

@@ -134,3 +134,15 @@ SELECT symbol, series, trade_date,
 FROM pairs WINDOW w AS (PARTITION BY symbol, series ORDER BY trade_date ROWS 59 PRECEDING)
 QUALIFY count(*) OVER w = 60
 """
+
+VALUE_AT_RISK = f"""
+WITH {DAYS}, tails AS (
+    SELECT symbol, trade_date, ret,
+           list_sort(list(ret) OVER (w ROWS BETWEEN 252 PRECEDING AND 1 PRECEDING))[:13] AS tail
+    FROM days WHERE ret IS NOT NULL
+    WINDOW w AS (PARTITION BY symbol ORDER BY trade_date) QUALIFY row_number() OVER w > 252
+)
+SELECT symbol, trade_date, ret, -tail[13] AS value_at_risk, -list_avg(tail) AS expected_shortfall,
+       ret < tail[13] AS breach
+FROM tails
+"""

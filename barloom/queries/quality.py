@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.jobs import clean
-from barloom.operators import audit, cleaning, episodes, gaps, profiling
+from barloom.operators import audit, cleaning, dates, episodes, gaps, profiling
 from barloom.plans.scratch import scratch_path
 from barloom.schema import BAR_KEY, BAR_VALUES, OHLCV, PRICES
 from barloom.sources.tables import load, read_table, table_path
@@ -78,3 +78,9 @@ def missing_trading_days(spark: SparkSession, data: str) -> DataFrame:
 def stale_price_runs(spark: SparkSession, data: str) -> DataFrame:
     """Stretches of five or more stored bars with the same close."""
     return episodes.stale_price_runs(load(spark, data, "price_bars"))
+
+
+def infer_date_layouts(spark: SparkSession, data: str) -> DataFrame:
+    """Each downloaded row's time, read in the date layout that its symbol is found to have."""
+    inferred = dates.infer_date_layouts(load(spark, data, "raw_bars"))
+    return inferred.select("seq", "symbol", "layout", "ambiguous", "ts")

@@ -39,6 +39,18 @@ CLEAN_FILE_BARS = f"""{FILE_ROWS},
 raw AS (SELECT *, row_number() OVER (ORDER BY file_id, row_no) AS seq FROM file_rows),
 {_CLEANING}"""
 
+CLEAN_VENDOR_BARS = rf"""{FILE_ROWS},
+raw AS (
+    SELECT r.* REPLACE (if(regexp_full_match(date_text, ' *\d\d/\d\d/\d{{4}} *'),
+                           try_strptime(trim(date_text), '%d/%m/%Y')::VARCHAR,
+                           date_text) AS date_text),
+           row_number() OVER (ORDER BY file_id, row_no) AS seq,
+           nullif(fields[list_position(header, 'Note')], '') AS note,
+           nullif(fields[list_position(header, 'Dividends')], '') AS dividends
+    FROM file_rows r JOIN file_records USING (file_id, row_no)
+),
+{_CLEANING}"""
+
 RAW_CELLS = """
 cells AS (
     SELECT symbol, column_name, if(isnan(x), NULL, x) AS x
@@ -174,3 +186,35 @@ SELECT symbol, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS bars, close,
        count(*) FILTER (volume = 0) AS zero_volume_bars
 FROM numbered GROUP BY symbol, close, run HAVING count(*) >= 5
 """
+
+INFER_DATE_LAYOUTS = rf"""
+WITH {CLEAN_TABLE_BARS}, layouts(preference, layout, form, code) AS (VALUES
+    (1, 'MM/dd/yyyy', '\d\d/\d\d/\d{{4}}', '%m/%d/%Y'),
+    (2, 'dd/MM/yyyy', '\d\d/\d\d/\d{{4}}', '%d/%m/%Y'),
+    (3, 'MM.dd.yyyy', '\d\d\.\d\d\.\d{{4}}', '%m.%d.%Y'),
+    (4, 'dd.MM.yyyy', '\d\d\.\d\d\.\d{{4}}', '%d.%m.%Y'),
+    (5, 'yyyy/MM/dd', '\d{{4}}/\d\d/\d\d', '%Y/%m/%d')
+),
+candidates AS (
+    SELECT seq, symbol, preference, layout, code, regexp_extract_all(date_text, '\d+') AS n,
+           trim(date_text)[11:] AS clock
+    FROM raw_bars, layouts
+    WHERE regexp_full_match(date_text, ' *' || form || '( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)? *')
+),
+readings AS (
+    SELECT seq, symbol, 0 AS preference, 'iso' AS layout, ts FROM parsed
+    UNION ALL
+    SELECT seq, symbol, preference, layout,
+           try_cast(concat_ws('-', n[instr(code, 'Y') // 3 + 1], n[instr(code, 'm') // 3 + 1],
+                              n[instr(code, 'd') // 3 + 1]) || clock AS TIMESTAMP)
+    FROM candidates
+),
+chosen AS (
+    SELECT symbol, arg_min(layout, preference) AS layout, min(ts) <> max(ts) AS ambiguous
+    FROM (SELECT * FROM readings WHERE ts IS NOT NULL
+          QUALIFY seq = min(seq) OVER (PARTITION BY symbol))
+    GROUP BY symbol
+)
+SELECT seq, symbol, layout, coalesce(ambiguous, false) AS ambiguous, ts
+FROM raw_bars LEFT JOIN chosen USING (symbol) LEFT JOIN readings USING (seq, symbol, layout)
+"""

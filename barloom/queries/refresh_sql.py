@@ -74,3 +74,50 @@ WITH {WINNING_UPDATES}, bars AS (
 ), {TRENDS}
 SELECT * FROM trends
 """
+
+REPORT_AS_OF_FIGURES = f"""
+WITH versions AS ({BAR_VERSIONS}), moment AS (SELECT TIMESTAMP '2025-01-04 01:15:00' AS known_at),
+bars AS (
+    SELECT * FROM price_bars ANTI JOIN versions USING (symbol, ts)
+    UNION ALL BY NAME
+    SELECT versions.* FROM versions, moment
+    WHERE coalesce(valid_from <= known_at, true) AND coalesce(valid_to > known_at, true)
+), {RETURNS}, {FIGURES}
+SELECT symbol, first_ts, last_ts, figures.bars, revised_since, latest_close, change_pct, trend,
+       mean_return, median_return, std_dev, annual_vol_pct, skewness, kurtosis, highest_close,
+       lowest_close, avg_range, largest_gain, largest_gain_ts, largest_loss, largest_loss_ts,
+       best_month, best_mean, worst_month, worst_mean
+FROM figures
+JOIN (SELECT symbol, count(valid_to) AS revised_since FROM bars GROUP BY symbol) USING (symbol)
+"""
+
+# Each run's history of a symbol is treated as a symbol of its own.
+SCHEDULED_REFRESH = f"""
+WITH RECURSIVE {WINNING_UPDATES}, entries AS (
+    SELECT *, date_trunc('week', fetched_at)::DATE AS week FROM valid
+    QUALIFY row_number() OVER (PARTITION BY symbol, ts, week
+                               ORDER BY fetched_at DESC, update_id DESC) = 1
+    UNION ALL BY NAME
+    SELECT * REPLACE (if(isnan(adj_close), NULL, adj_close) AS adj_close), DATE '0001-01-01' AS week
+    FROM price_bars
+),
+compared AS (
+    SELECT symbol, week, (open, high, low, close, adj_close, volume) AS sent,
+           lag((open, high, low, close, adj_close, volume))
+               OVER (PARTITION BY symbol, ts ORDER BY week) AS held
+    FROM entries
+),
+runs AS (
+    SELECT week AS period_start, symbol AS instrument, week || symbol AS run,
+           count(*) FILTER (held IS NULL) AS inserted, count(held) AS updated
+    FROM compared WHERE year(week) > 1 AND sent IS DISTINCT FROM held GROUP BY ALL
+),
+bars AS (
+    SELECT run AS symbol, ts, open, high, low, close, adj_close, volume
+    FROM runs JOIN entries e ON e.symbol = instrument AND week <= period_start
+    QUALIFY week = max(week) OVER (PARTITION BY run, ts)
+), {FEATURES}, {FIGURES}
+SELECT period_start, instrument AS symbol, inserted, updated, f.bars, latest_close, trend,
+       mean_return, annual_vol_pct, ema_200, rsi_14, supertrend
+FROM runs JOIN figures f ON f.symbol = run JOIN features x ON x.symbol = run AND x.ts = f.last_ts
+"""

@@ -1,15 +1,17 @@
 """Dashboard data, reports, exports and the runs that make all of them."""
 
+import re
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barloom.jobs import publish, runs
 from barloom.operators import charts
 from barloom.plans.scratch import scratch_path
-from barloom.sources.tables import load, table_path
+from barloom.schema import BAR_KEY, BAR_VALUES
+from barloom.sources.tables import load, read_table, table_path
 
 # A fixed date in the reports keeps these queries' results the same from run to run.
 REPORT_TIME = datetime(2025, 2, 1)
@@ -80,3 +82,25 @@ def end_to_end_from_requests(spark: SparkSession, data: str) -> DataFrame:
     requests, history = load(spark, data, "fetch_requests"), load(spark, data, "price_bars")
     options = runs.RunOptions(generated_at=REPORT_TIME)
     return runs.run_from_requests(requests, history, scratch_path(spark, "run"), options)
+
+
+def end_to_end_vendor_files(spark: SparkSession, data: str) -> DataFrame:
+    """Run every stage on files with day-first dates and extra columns, and read the feature CSV."""
+    options = runs.RunOptions(
+        generated_at=REPORT_TIME,
+        date_formats=("dd/MM/yyyy",),
+        extra_columns=True,
+        file_format="csv",
+    )
+    destination = scratch_path(spark, "run")
+    runs.run_from_files(spark, table_path(data, "raw_files"), destination, options)
+    features = read_table(spark, f"{destination}/features")
+
+    def carried(header: str) -> Column:
+        names = [name for name in features.columns if re.fullmatch(rf"{header}( \(\d+\))?", name)]
+        return (F.col(names[0]) if names else F.lit(None).cast("string")).alias(header.lower())
+
+    return features.select(
+        *(*BAR_KEY, *BAR_VALUES, carried("Note"), carried("Dividends"), "ret", "sma_50", "ema_200"),
+        *("rsi_14", "macd_signal", "atr_14", "hist_vol_20", "adx_14", "supertrend"),
+    )

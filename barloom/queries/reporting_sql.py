@@ -2,7 +2,7 @@
 
 from barloom.queries.downloads_sql import FETCHED
 from barloom.queries.indicators_sql import FEATURES, WITH_STORED_FEATURES
-from barloom.queries.quality_sql import CLEAN_TABLE_BARS
+from barloom.queries.quality_sql import CLEAN_TABLE_BARS, CLEAN_VENDOR_BARS
 from barloom.queries.statistics_sql import ANALYSIS, FIGURES, WITH_STORED_RETURNS
 
 _HEADLINES = f"""{FEATURES}, {FIGURES},
@@ -100,3 +100,10 @@ bars AS (SELECT request_id AS symbol, * EXCLUDE (request_id, symbol) FROM fetche
 SELECT request_id, r.symbol, h.* EXCLUDE (symbol)
 FROM headlines h JOIN requests r ON h.symbol = request_id
 """
+
+END_TO_END_VENDOR_FILES = f"""
+WITH RECURSIVE {CLEAN_VENDOR_BARS}, {FEATURES}
+SELECT b.* EXCLUDE (seq), note, dividends, ret, sma_50, ema_200, rsi_14, macd_signal, atr_14,
+       hist_vol_20, adx_14, supertrend
+FROM bars b JOIN features USING (symbol, ts) JOIN raw ON raw.seq = b.seq
+"""

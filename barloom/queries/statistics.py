@@ -2,15 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.jobs.publish import analyze
-from barloom.operators import clipping, episodes, seasonality, statistics
+from barloom.operators import analysis, clipping, episodes, seasonality, statistics
 from barloom.operators.returns import with_adjusted_returns
-from barloom.sources.tables import load, table_path
+from barloom.sources.tables import load
 
 
 def full_analysis(spark: SparkSession, data: str) -> DataFrame:
     """Return statistics, market statistics and three calendars as one long table."""
-    return analyze(spark, table_path(data, "price_bars")).drop("position")
+    return analysis.full_analysis(load(spark, data, "price_bars")).drop("position")
 
 
 def return_stats(spark: SparkSession, data: str) -> DataFrame:

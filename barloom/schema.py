@@ -8,6 +8,7 @@ from pyspark.sql.types import DataType
 Keys = Sequence[str]
 
 SYMBOL = ("symbol",)
+REQUEST_KEY = ("request_id", "symbol")
 BAR_KEY = ("symbol", "ts")
 PRICES = ("open", "high", "low", "close")
 OHLCV = (*PRICES, "volume")
@@ -54,6 +55,11 @@ TABLE_SCHEMAS = {
 }
 
 
+def series_keys(rows: DataFrame) -> Keys:
+    """The columns that tell a table's series apart. Fetched bars form one series per request."""
+    return REQUEST_KEY if "request_id" in rows.columns else SYMBOL
+
+
 def require_columns(frame: DataFrame, names: Iterable[str]) -> DataFrame:
     """Return `frame`, or raise a ValueError that names the missing and the found columns."""
     found = frame.columns

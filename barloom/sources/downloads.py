@@ -6,9 +6,9 @@ needs both. So files are read as lines, and each line is bound to its own file's
 
 from __future__ import annotations
 
-import re
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
-from urllib.parse import unquote as url_decode
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +18,13 @@ from barloom.plans import measures
 from barloom.plans.scratch import materialize
 from barloom.plans.series import Series
 from barloom.schema import BAR_VALUES, DOWNLOAD_COLUMNS, REQUIRED_HEADERS, require_columns
-from barloom.sources.tables import holds_csv, read_table
+from barloom.sources.csv_files import CSV_ENDING, CSV_FILES, numbered_lines
+from barloom.sources.folders import Folder, input_files
+from barloom.sources.tables import format_of, read_table
 
-_BYTE_ORDER_MARK = "\ufeff"
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+# More differently named columns than this are taken for a sign of broken headers.
+_MAX_EXTRA_COLUMNS = 1000
 
 
 @dataclass(frozen=True)
@@ -29,18 +33,18 @@ class Downloads:
 
     Attributes:
         files: Per file: whether it is accepted, its missing and found columns, and its line count.
-        rows: Per data line of an accepted file: its position, the date as text, and the numbers.
+        lines: Per data line of an accepted file: its position, its text and its file's header.
     """
 
     files: DataFrame
-    rows: DataFrame
+    lines: DataFrame
 
     @classmethod
     def read(cls, spark: SparkSession, path: str, symbol: str | None = None) -> Downloads:
         """Read a folder of CSV files, or a table of file bodies. A missing path is an error."""
-        if holds_csv(spark, path):
-            return cls.from_folder(spark, path, symbol)
-        return cls.from_table(read_table(spark, path))
+        if format_of(spark, path) == "parquet":
+            return cls.from_table(read_table(spark, path))
+        return cls.from_folder(spark, path, symbol)
 
     @classmethod
     def from_table(cls, bodies: DataFrame) -> Downloads:
@@ -52,29 +56,25 @@ class Downloads:
             {"header": F.get("lines", 0), "data_lines": F.greatest(F.size("lines") - 1, F.lit(0))}
         )
         files = _check_headers(files)
-        numbered = F.posexplode(F.when(F.col("accepted"), F.slice("lines", 2, "data_lines")))
-        lines = files.select("file_id", "symbol", "positions", numbered.alias("row_no", "line"))
-        return cls(_describe(files), _parse_lines(lines))
+        data = F.posexplode(F.when(F.col("accepted"), F.slice("lines", 2, "data_lines")))
+        lines = files.select(
+            "file_id", "symbol", "names", "positions", data.alias("row_no", "line")
+        )
+        return cls(_describe(files), lines)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, path: str, symbol: str | None = None) -> Downloads:
-        """Parse the CSV files under a folder; a large file is read by many tasks.
+        """Parse the CSV files under a folder, compressed or not; many tasks read a large one.
 
         Files arrive in the order of their paths, with numbers compared as numbers. A file's
-        instrument is `symbol`, else its `symbol=...` folder, else its name without the extension.
+        instrument is `symbol`, else its `symbol=...` folder, else its name without the ending.
+        Spark cannot read a file whose name starts with a dot or an underscore, so it is refused as
+        `hidden`. Folders with such names are taken for working folders and skipped.
         """
-        reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.{csv,CSV}*")
+        reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=CSV_FILES)
         text = reader.text(path, lineSep="\n")
-        listed = _list_files(spark, text.inputFiles(), symbol)
-        # Within one split of a file the generated id rises with the line.
-        in_split = F.monotonically_increasing_id().alias("in_split")
-        position = F.struct("_metadata.file_block_start", in_split)
-        lines = text.select(
-            _without_scheme(F.col("_metadata.file_path")).alias("path"),
-            position.alias("position"),
-            F.regexp_replace("value", r"\r\z", "").alias("line"),
-        )
-        lines = materialize(lines.where("line != ''"), "lines")
+        listed = _list_files(text, Folder(spark, path).hidden_files(CSV_FILES), symbol)
+        lines = materialize(numbered_lines(text).withColumn("path", _plain_path()), "lines")
         heads = lines.groupBy("path").agg(
             F.min_by("line", "position").alias("header"), (F.count("*") - 1).alias("data_lines")
         )
@@ -82,17 +82,69 @@ class Downloads:
         data = (
             Series.of(lines, ["path"], "position")
             .accumulate(before={"lines_before": measures.count()})
-            .join(files.where("accepted").select("path", "file_id", "symbol", "positions"))
+            .join(files.where("accepted").select("path", "file_id", "symbol", "names", "positions"))
             .rows.where("lines_before > 0")
             .withColumn("row_no", F.col("lines_before") - 1)
         )
-        return cls(_describe(files, "path"), _parse_lines(data))
+        return cls(_describe(files, "path", "hidden"), data)
+
+    @property
+    def rows(self) -> DataFrame:
+        """Per data line: its position, the date as text, and the numbers."""
+        return self.rows_with({})
 
     @property
     def refused(self) -> DataFrame:
-        """The files that lack a required column."""
+        """The files that lack a required column, or cannot be read."""
         return self.files.where("not accepted").drop("accepted")
 
+    def extra_columns(self, taken: Iterable[str] = ()) -> dict[str, str]:
+        """A column name for every header name besides the usual ones.
+
+        Spark ignores the case of names, so one that is `taken` in any case gets a number: `ret
+        (2)`.
+        """
+        extra = F.explode(F.array_except("names", F.lit(list(DOWNLOAD_COLUMNS))))
+        names = self.lines.where("row_no = 0").select(extra).distinct().limit(
+            _MAX_EXTRA_COLUMNS + 1
+        )
+        names = sorted(names.toArrow()[0].to_pylist())
+        if len(names) > _MAX_EXTRA_COLUMNS:
+            raise ValueError(f"the files have more than {_MAX_EXTRA_COLUMNS} different columns")
+        used, columns = {name.lower() for name in ("", *self.rows.columns, *taken)}, {}
+        for name in names:
+            choices = (f"{name} ({number})" if number > 1 else name for number in count(1))
+            columns[name] = next(choice for choice in choices if choice.lower() not in used)
+            used.add(columns[name].lower())
+        return columns
+
+    def rows_with(self, extra_columns: Mapping[str, str]) -> DataFrame:
+        """The `rows` with further columns, as text that is null if it is empty or absent."""
+
+        def field(position: Column) -> Column:
+            return F.get("fields", position.cast("int"))
+
+        def text(value: Column) -> Column:
+            return F.nullif(unquote(value), F.lit(""))
+
+        usual = {
+            name: field(F.col("positions")[at]) for at, name in enumerate(DOWNLOAD_COLUMNS.values())
+        }
+        return (
+            self.lines.withColumn("fields", split_fields(F.col("line")))
+            .withColumns(usual)
+            .withColumns({name: unquote(F.col(name)) for name in BAR_VALUES})
+            .select(
+                *("file_id", F.col("row_no").cast("bigint"), "symbol"),
+                text(F.col("date_text")).alias("date_text"),
+                *(parse_number(F.col(name)).alias(name) for name in BAR_VALUES),
+                *(
+                    text(field(F.array_position("names", header) - 1)).alias(name)
+                    for header, name in extra_columns.items()
+                ),
+            )
+        )
+
 
 def with_arrival_order(rows: DataFrame) -> DataFrame:
     """Give the rows of files the `seq` that cleaning orders by: file first, then line."""
@@ -120,38 +172,41 @@ def _describe(files: DataFrame, *more: str) -> DataFrame:
     )
 
 
-def _parse_lines(lines: DataFrame) -> DataFrame:
-    bound = [
-        F.get("fields", F.col("positions")[index]).alias(name)
-        for index, name in enumerate(DOWNLOAD_COLUMNS.values())
-    ]
-    identity = ["file_id", F.col("row_no").cast("bigint"), "symbol"]
-    return (
-        lines.withColumn("fields", split_fields(F.col("line")))
-        .select(*identity, *bound)
-        .withColumns({name: unquote(F.col(name)) for name in DOWNLOAD_COLUMNS.values()})
-        .withColumns({name: parse_number(F.col(name)) for name in BAR_VALUES})
-        .withColumn("date_text", F.nullif("date_text", F.lit("")))
+def _list_files(text: DataFrame, hidden: list[str], symbol: str | None) -> DataFrame:
+    """Each file's `path`, its `file_id` and `symbol`, and whether it is `hidden`."""
+    skipped = text.sparkSession.createDataFrame(
+        [(path, True) for path in hidden], "path string, hidden boolean"
     )
+    files = input_files(text).withColumn("hidden", F.lit(False)).union(skipped)
+    files = files.groupBy(_plain_path().alias("path")).agg(F.bool_and("hidden").alias("hidden"))
+
+    path = _percent_decoded(F.col("path"))
+    in_folder, by_name = "/symbol=([^/]*)/", f"([^/]*){CSV_ENDING}"
+    named = F.when(path.rlike(in_folder), F.regexp_extract(path, in_folder, 1))
+    named = _percent_decoded(named.otherwise(F.regexp_extract(path, by_name, 1)))
+    padded = F.regexp_replace(
+        F.regexp_replace("path", r"\d+", "0" * 20 + "$0"), r"0*(\d{20})", "$1"
+    )
+    files = files.withColumns(
+        {
+            "symbol": F.lit(symbol) if symbol else named,
+            "listing": F.lit(0),
+            "arrival": F.struct(padded, "path"),
+        }
+    )
+    numbered = Series.of(materialize(files, "files"), ["listing"], "arrival").numbered(
+        "number", "all"
+    )
+    return numbered.rows.select("path", (F.col("number") - 1).alias("file_id"), "symbol", "hidden")
 
 
-def _list_files(spark: SparkSession, addresses: list[str], symbol: str | None) -> DataFrame:
-    def natural_order(address: str) -> list[str | int]:
-        return [int(part) if part.isdecimal() else part for part in re.split(r"(\d+)", address)]
-
-    def symbol_of(address: str) -> str:
-        path = url_decode(address)
-        named = re.search(r"/symbol=([^/]*)/", path) or re.search(r"(?i)([^/]*)\.csv[^/]*$", path)
-        return url_decode(named.group(1))
-
-    listing = [
-        (file_id, symbol or symbol_of(address), address)
-        for file_id, address in enumerate(sorted(addresses, key=natural_order))
-    ]
-    files = spark.createDataFrame(listing, "file_id bigint, symbol string, path string")
-    return files.withColumn("path", _without_scheme(F.col("path")))
+def _percent_decoded(text: Column) -> Column:
+    literal = F.regexp_replace(
+        F.replace(text, F.lit("+"), F.lit("%2B")), r"%(?!\p{XDigit}{2})", "%25"
+    )
+    return F.url_decode(literal)
 
 
-def _without_scheme(address: Column) -> Column:
+def _plain_path() -> Column:
     # Spark spells one local address as `file:/` or `file:///`, depending on who is asked.
-    return F.regexp_replace(address, r"^\w+:/+", "/")
+    return F.regexp_replace("path", r"^\w+:/+", "/")

@@ -8,7 +8,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass(frozen=True)
@@ -42,6 +42,19 @@ class Folder:
         if is_file or len(self._matches("[^_.]*")) > len(self._matches(f"{prefix}*")):
             raise FileExistsError(f"not replacing {self.path}: it is not an earlier output")
 
+    def require_apart(self, *inputs: str) -> None:
+        """Raise a ValueError if this destination is, holds or lies inside one of a job's inputs."""
+        for path in inputs:
+            shorter, longer = sorted((self._address, Folder(self.spark, path)._address), key=len)
+            if longer.startswith(shorter):
+                raise ValueError(f"not writing to {self.path}: it overlaps the input {path}")
+
+    def fingerprint(self) -> tuple:
+        """The address, time, size and file count of an input, by which a change to it shows."""
+        changed = self.require()._file_system.getFileStatus(self._location).getModificationTime()
+        content = self._file_system.getContentSummary(self._location)
+        return self._address, changed, content.getLength(), content.getFileCount()
+
     def children(self, prefix: str) -> list[str]:
         """The names directly inside that start with a prefix; none if the folder is absent."""
         return [entry.getPath().getName() for entry in self._matches(f"{prefix}*")]
@@ -55,15 +68,38 @@ class Folder:
             if not name.startswith(("_", ".")):
                 yield from (self / name).data_files() if entry.isDirectory() else [name]
 
-    def mark(self, name: str) -> None:
-        """Leave an empty marker file inside."""
-        self._file_system.create((self / name)._location, True).close()
+    def hidden_files(self, pattern: str) -> list[str]:
+        """The addresses of the matching files at any depth that Spark skips for their names."""
+        found, folders = [], ""
+        while len(self._matches(f"{folders}*")):
+            hidden = self._matches(f"{folders}[_.]{pattern}")
+            found += [entry.getPath().toUri().toString() for entry in hidden]
+            folders += "[^_.]*/"
+        return found
+
+    def mark(self, name: str, text: str = "") -> None:
+        """Leave a small file inside, by default an empty one."""
+        stream = self._file_system.create((self / name)._location, True)
+        stream.write(text.encode())
+        stream.close()
+
+    def read_text(self) -> str:
+        """The content of a small file."""
+        stream = self._file_system.open(self._location)
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
 
     def _matches(self, pattern: str) -> Sequence:
         literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path.rstrip("/"))
         matches = self._file_system.globStatus(Folder(self.spark, f"{literal}/{pattern}")._location)
         return () if matches is None else matches
 
+    @cached_property
+    def _address(self) -> str:
+        return self._file_system.makeQualified(self._location).toString().rstrip("/") + "/"
+
     @cached_property
     def _location(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
@@ -74,7 +110,7 @@ class Folder:
 
 
 class TemporaryFolder(Folder):
-    """A folder that this application made under a unique name: the only kind it ever removes."""
+    """A folder that this application made itself: the only kind it ever removes."""
 
     @classmethod
     def make(cls, parent: Folder, prefix: str) -> TemporaryFolder:
@@ -90,3 +126,11 @@ class TemporaryFolder(Folder):
     def remove_at_exit(self) -> None:
         """Have the folder removed when the application ends."""
         self._file_system.deleteOnExit(self._location)
+
+
+def input_files(scan: DataFrame) -> DataFrame:
+    """The `path` of every file behind a scan, empty ones too, straight from Spark's own listing."""
+    spark, java = scan.sparkSession, scan.sparkSession._jvm
+    paths = java.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(paths, java.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("path")

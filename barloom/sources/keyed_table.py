@@ -1,37 +1,50 @@
 """Upserts into a Parquet table that cost as much as the change, not as much as the table.
 
 An upsert only adds a numbered folder under `<table>/_changes`, which counts once its marker file
-exists. Nothing is rewritten or deleted, so a stopped upsert damages nothing and can be repeated.
-Reading lays the newest changed row of each key over the original files.
+exists, so a stopped upsert damages nothing and can be repeated. Reading lays the newest changed
+rows of each key over the others. Now and then the calendar months that changed are saved whole, as
+a snapshot that replaces them; other months are never rewritten.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
-from itertools import takewhile
+from functools import reduce
+from itertools import accumulate, takewhile
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barloom.functions.text import column_named
+from barloom.plans.months import in_months, month_number, rows_by_month
 from barloom.schema import Keys
-from barloom.sources.folders import Folder
+from barloom.sources.folders import Folder, TemporaryFolder
 from barloom.sources.parquet import save_parquet
 
-# After this many changes the whole table is saved as a snapshot, from which reading then starts.
+# After this many changes the months that they touch are saved as a snapshot.
 COMPACT_AFTER = 32
+# The most changed keys that are broadcast. Only months with more than that are shuffled.
+BROADCAST_KEYS = 500_000
 
 _VERSION = "change_no"
 _KEYS_PREFIX = "_keys-"
 _SNAPSHOT = "snapshot_no"
+_MONTH = "month_no"
 _FINISHED = "_FINISHED"
 
+# Per table, the folders that this process made. It removes no others.
+_own_folders: dict[str, set[str]] = {}
+
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A Parquet folder with one row per key, for one writer at a time. Keys are never null."""
+    """A Parquet folder whose rows are replaced by key, for one writer at a time.
+
+    Keys are never null. A key of a date or time type gives each row its month; without one, the
+    table counts as a single month.
+    """
 
     spark: SparkSession
     path: str
@@ -44,42 +57,62 @@ class KeyedTable:
         return cls(spark, path, recorded[0].split("-")[1:] if recorded else ())
 
     def read(self, schema: StructType | str | None = None, before: int | None = None) -> DataFrame:
-        """The current rows, or those as they were before a version.
+        """The current rows, or those as they were before a recent version.
 
-        Given a schema, a table that was never written reads as empty.
+        Given a schema, a table with keys that was never written reads as empty.
         """
-        snapshot, changes = self._live_versions(before)
-        if snapshot is not None:
-            base = self._reader(schema).parquet(self._snapshot(snapshot).path)
-        elif self._has_original_files() or (schema is None and not changes):
-            base = self._reader(schema).parquet(self.path)
-        elif not changes:
-            return self.spark.createDataFrame([], schema).limit(0)
-        else:
-            return self._newest_rows(changes, schema)
-        return self._overlay(base, self._newest_rows(changes, base.schema)) if changes else base
+        if not self.keys:
+            return self._reader(schema).parquet(self.path)
+        snapshots, changes = self._live_versions(before)
+        months, parts = self._saved_months(snapshots), []
+        if self._has_original_files() or (schema is None and not (months or changes)):
+            original = self._reader(schema).parquet(self.path)
+            schema = original.schema
+            parts.append(original.where(~self._in_months(original, months)))
+        if months:
+            paths = [(folder / f"{_MONTH}={month}").path for month, folder in months.items()]
+            parts.append(self._reader(schema).parquet(*paths))
+        if changes:
+            newer = self._newest_rows(changes, schema)
+            return self._overlay(reduce(DataFrame.unionByName, parts), newer) if parts else newer
+        return reduce(
+            DataFrame.unionByName, parts or [self.spark.createDataFrame([], schema).limit(0)]
+        )
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> DataFrame:
-        """Replace or add `rows`, which hold each key once, and return them as they were saved.
+        """Replace all rows of each key that `rows` holds, and return `rows` as they were saved.
 
         A stream passes its batch number as `version`, so that a repeated batch changes nothing.
         """
-        snapshot, changes = self._live_versions()
-        following = max([-1 if snapshot is None else snapshot, *changes]) + 1
+        snapshots, changes = self._live_versions()
+        following = max([-1, *snapshots, *changes]) + 1
         version = following if version is None else version
         target = self._change(version)
         if following == 0:
             self._changes.mark(_KEYS_PREFIX + "-".join(self.keys))
         if version >= following:
-            _save(rows, target)
+            self._save(rows, target)
             if len(changes) + 1 >= COMPACT_AFTER:
-                _save(self.read(), self._snapshot(version))
+                self._compact([version, *changes])
         return self._reader(rows.schema).parquet(target.path)
 
     def has_version(self, version: int) -> bool:
         """Whether the upsert with this number is completely saved."""
         return (self._change(version) / _FINISHED).exists()
 
+    def superseded(self) -> list[str]:
+        """The folders that no read has needed since before the latest snapshot.
+
+        A long-running writer removes those that it made itself. What earlier runs left stays, for
+        whoever owns the storage to delete.
+        """
+        latest = max(self._live_versions()[0], default=0)
+        snapshots = self._live_versions(before=latest)[0]
+        needed = {folder.path for folder in self._saved_months(snapshots).values()}
+        changes = self._finished(_VERSION, before=max(snapshots, default=-1) + 1)
+        folders = [*map(self._snapshot, snapshots[1:]), *map(self._change, changes)]
+        return [folder.path for folder in folders if folder.path not in needed]
+
     @property
     def _changes(self) -> Folder:
         return Folder(self.spark, self.path) / "_changes"
@@ -94,11 +127,11 @@ class KeyedTable:
         folder = Folder(self.spark, self.path)
         return folder.exists() and any(folder.data_files())
 
-    def _live_versions(self, before: int | None = None) -> tuple[int | None, list[int]]:
-        """The latest finished snapshot, and the finished changes after it."""
-        snapshot = next(self._finished(_SNAPSHOT, before), None)
-        changes = self._finished(_VERSION, before)
-        return snapshot, list(takewhile(lambda v: snapshot is None or v > snapshot, changes))
+    def _live_versions(self, before: int | None = None) -> tuple[list[int], list[int]]:
+        """The finished snapshots, and the finished changes after the latest, both newest first."""
+        snapshots = list(self._finished(_SNAPSHOT, before))
+        latest = max(snapshots, default=-1)
+        return snapshots, list(takewhile(lambda v: v > latest, self._finished(_VERSION, before)))
 
     def _finished(self, kind: str, before: int | None) -> Iterator[int]:
         """The versions of one kind of folder that are completely written, newest first."""
@@ -108,6 +141,22 @@ class KeyedTable:
             if is_earlier and (self._changes / f"{kind}={version}" / _FINISHED).exists():
                 yield version
 
+    def _saved_months(self, snapshots: list[int]) -> dict[int, Folder]:
+        """The newest of these snapshots that holds each month."""
+        return {
+            int(name.split("=")[1]): folder
+            for folder in map(self._snapshot, reversed(snapshots))
+            for name in folder.children(f"{_MONTH}=")
+        }
+
+    def _time_key(self, rows: DataFrame) -> str | None:
+        times = (name for name, kind in rows.dtypes if kind.startswith(("date", "timestamp")))
+        return next((name for name in times if name in self.keys), None)
+
+    def _in_months(self, rows: DataFrame, months: Collection[int]) -> Column:
+        time = self._time_key(rows)
+        return in_months(rows, months, time) if time else F.lit(bool(months))
+
     def _reader(self, schema: StructType | str | None) -> DataFrameReader:
         return self.spark.read if schema is None else self.spark.read.schema(schema)
 
@@ -116,14 +165,38 @@ class KeyedTable:
         if len(paths) == 1:
             return self._reader(schema).parquet(*paths)
         rows = self._reader(schema).option("basePath", self._changes.path).parquet(*paths)
-        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(_VERSION)))
+        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(_VERSION)))
         return rows.withColumn("_age", age).where("_age = 1").drop("_age", _VERSION)
 
     def _overlay(self, base: DataFrame, newer: DataFrame) -> DataFrame:
-        untouched = base.join(newer.select(*self.keys), list(self.keys), "left_anti")
+        names, time = list(self.keys), self._time_key(base)
+        keys = newer.select(*names)
+        if time is None:
+            untouched = base.join(keys, names, "anti")
+        else:
+            counts = rows_by_month(keys, time)
+            ranked = sorted(counts, key=counts.get)
+            totals = accumulate(map(counts.get, ranked))
+            busy = [month for month, total in zip(ranked, totals) if total > BROADCAST_KEYS]
+            is_busy = in_months(base, busy, time)
+            quiet = base.where(~is_busy).join(F.broadcast(keys.where(~is_busy)), names, "anti")
+            untouched = quiet.union(base.where(is_busy).join(keys.where(is_busy), names, "anti"))
         return untouched.unionByName(newer).select(*map(column_named, base.columns))
 
-
-def _save(rows: DataFrame, folder: Folder) -> None:
-    save_parquet(rows, folder.path, "overwrite")
-    folder.mark(_FINISHED)
+    def _compact(self, changes: list[int]) -> None:
+        rows, month = self.read(), F.lit(0)
+        if time := self._time_key(rows):
+            touched = rows_by_month(self._newest_rows(changes, rows.schema), time)
+            rows, month = rows.where(in_months(rows, touched, time)), month_number(time)
+        by_month = rows.withColumn(_MONTH, month).hint("rebalance", _MONTH)
+        self._save(by_month, self._snapshot(changes[0]), _MONTH)
+        own = _own_folders.get(self.path, set())
+        for path in own.intersection(self.superseded()):
+            TemporaryFolder(self.spark, path).remove()
+            own.remove(path)
+
+    def _save(self, rows: DataFrame, folder: Folder, partition_by: str | None = None) -> None:
+        if not folder.exists():
+            _own_folders.setdefault(self.path, set()).add(folder.path)
+        save_parquet(rows, folder.path, "overwrite", partition_by)
+        folder.mark(_FINISHED)

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 
 
-def save_parquet(frame: DataFrame, path: str, mode: str = "error") -> None:
+def save_parquet(
+    frame: DataFrame, path: str, mode: str = "error", partition_by: str | None = None
+) -> None:
     """Write without dictionaries for doubles, which rarely repeat and then only cost time."""
     doubles = (name for name, kind in frame.dtypes if kind == "double")
     options = {f"parquet.enable.dictionary#{name}": False for name in doubles}
-    frame.write.options(**options).parquet(path, mode=mode)
+    frame.write.options(**options).parquet(path, mode=mode, partitionBy=partition_by)

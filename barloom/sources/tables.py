@@ -1,42 +1,19 @@
 """Saved tables of bars, features and figures, as Parquet or as CSV with a header."""
 
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.functions.text import column_named
 from barloom.schema import DOWNLOAD_COLUMNS, RESUME_POINT, TABLE_SCHEMAS
+from barloom.sources.csv_files import CSV_ENDING, read_csv, write_csv
 from barloom.sources.folders import Folder
 from barloom.sources.keyed_table import KeyedTable
 from barloom.sources.parquet import save_parquet
 
 FORMATS = ("parquet", "csv")
 
-_CSV_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-_CSV_READING = {
-    **_CSV_DIALECT,
-    # Refuse a file with another column order, which would otherwise bind by position.
-    "enforceSchema": False,
-    # An empty field is null in any case; this keeps a quoted empty text from becoming null too.
-    "nullValue": "\0",
-}
-# CSV has no types, so they follow from the column names. Unknown columns stay text.
-_CSV_TYPES = {
-    "timestamp_ntz": r"ts|\w+_(ts|at)",
-    "date": r"\w+_date",
-    "bigint": r"seq|quantity|(file|request|update|trade)_id|(row|bar)_no",
-    "double": (
-        r"open|high|low|close|adj_close|volume|price|ret|log_ret|bar_range|body_size|macd\w*"
-        r"|bb_\w+|(sma|ema|rsi|roc|atr|adx|hist_vol|roll_\w+)_\d+"
-    ),
-}
-
 
 def table_path(folder: str, name: str) -> str:
     """Where a data folder keeps one of the standard tables."""
@@ -44,33 +21,35 @@ def table_path(folder: str, name: str) -> str:
 
 
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of the standard tables of a data folder, with its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(folder, name))
+    """One of the standard tables of a data folder, with its declared schema and any upserts."""
+    return KeyedTable.open(spark, table_path(folder, name)).read(TABLE_SCHEMAS[name])
 
 
-def holds_csv(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder is CSV, going by its first table file. It must exist."""
+def format_of(spark: SparkSession, path: str) -> str | None:
+    """The format of a file or folder, going by its first table file if any. It must exist."""
     for name in Folder(spark, path).require().data_files():
-        if ending := re.search(r"\.(csv|parquet)(\.\w+)?$", name.lower()):
-            return ending.group(1) == "csv"
-    return False
+        if re.search(CSV_ENDING, name):
+            return "csv"
+        if name.lower().endswith(".parquet"):
+            return "parquet"
+    return None
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """A saved table in either format, with any upserts applied. A missing path is an error."""
-    if holds_csv(spark, path):
-        return _typed(_read_csv(spark, path))
+    if format_of(spark, path) == "csv":
+        return read_csv(spark, path)
     return KeyedTable.open(spark, path).read()
 
 
 def read_bars(spark: SparkSession, path: str, symbol: str | None = None) -> DataFrame:
-    """A saved table of clean bars or features.
+    """A saved table of clean bars or features. A bar without a readable time is an error.
 
     CSV may also use a download's header (`Date,Open,...`). `symbol` names the instrument of a
     table without a symbol column, and selects that instrument from any other table.
     """
-    if holds_csv(spark, path):
-        bars = _typed(_read_csv(spark, path).withColumnsRenamed({**DOWNLOAD_COLUMNS, "Date": "ts"}))
+    if format_of(spark, path) == "csv":
+        bars = read_csv(spark, path, {**DOWNLOAD_COLUMNS, "Date": "ts"}, filled=["ts"])
     else:
         bars = KeyedTable.open(spark, path).read().drop(RESUME_POINT)
     if symbol is None:
@@ -81,31 +60,18 @@ def read_bars(spark: SparkSession, path: str, symbol: str | None = None) -> Data
 
 
 def write_table(frame: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
-    """Save a table in place of any earlier one, and return it as read back from there."""
+    """Save a table in place of any earlier one, and return it as read back from there.
+
+    A destination that holds anything else, or that the table is itself read from, is refused.
+    """
     if file_format not in FORMATS:
         raise ValueError(f"format must be one of {', '.join(FORMATS)}, not {file_format!r}")
-    Folder(frame.sparkSession, path).require_replaceable("part-")
-    reader = frame.sparkSession.read.schema(frame.schema)
-    if file_format == "parquet":
-        save_parquet(frame, path, "overwrite")
-        return reader.parquet(path)
-    # As text, a time keeps its microseconds but shows a fraction only where it has one.
-    times = [name for name, kind in frame.dtypes if kind == "timestamp_ntz"]
-    as_text = frame.withColumns({name: column_named(name).cast("string") for name in times})
-    as_text.write.options(**_CSV_DIALECT).csv(path, mode="overwrite")
-    return reader.options(**_CSV_READING).csv(path)
-
-
-def _read_csv(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.options(**_CSV_READING).csv(path)
-
-
-def _typed(text: DataFrame) -> DataFrame:
-    return text.withColumns(
-        {
-            name: column_named(name).try_cast(kind)
-            for kind, pattern in _CSV_TYPES.items()
-            for name in text.columns
-            if re.fullmatch(pattern, name)
-        }
-    )
+    destination = Folder(frame.sparkSession, path)
+    if destination.exists():
+        destination.require_replaceable("part-")
+        one_per_folder = {file.rpartition("/")[0]: file for file in frame.inputFiles()}
+        destination.require_apart(*map(unquote, one_per_folder.values()))
+    if file_format == "csv":
+        return write_csv(frame, path)
+    save_parquet(frame, path, "overwrite")
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -5,15 +5,22 @@ State is keyed by trade and by symbol and period, so a busy symbol spreads over
 
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barloom.functions.calendar import floor_to_minutes, period_start, seconds_between
+from barloom.functions.calendar import floor_to_minutes, period_start, seconds_between, wall_clock
 from barloom.functions.numeric import sample_variance
 from barloom.operators.bars import trade_bars, usable_trades
 from barloom.schema import BAR_KEY, Keys
 from barloom.streaming.job import StreamJob
 
+_SESSION_KEY = ("symbol", "start_ts")
+_TRADE = "struct<ts timestamp_ntz, trade_id bigint, price double>"
+_SESSIONS = (
+    f"symbol string, start_ts timestamp_ntz, end_ts timestamp_ntz, first {_TRADE}, last {_TRADE}, "
+    "trades bigint, volume bigint"
+)
+
 
 class _TradeAggregate(StreamJob):
     """A streaming aggregate whose changed groups are upserted into one table."""
@@ -73,41 +80,62 @@ class RollingStats(_TradeAggregate):
         return stats.drop("window")
 
 
-class TradingSessions(_TradeAggregate):
-    """Finds each symbol's stretches of trading without a pause of more than `pause_minutes`.
+class TradingSessions(StreamJob):
+    """Keeps each symbol's `sessions`: stretches without a pause of more than `pause_minutes`.
 
-    The stream keeps one row per symbol and period of that length, inside which no pause can be
-    too long. Sessions are runs of such `periods`, so a late trade can join two of them without
-    anything having to be taken back.
+    A batch merges its new trades with the saved sessions that they may reach. Where a late trade
+    moves a session's start or joins two, the row under the old start stays behind, without trades.
     """
 
-    table_name = "periods"
+    source_table = "ticks"
 
     def __init__(self, spark: SparkSession, folder: str, pause_minutes: int = 30):
         super().__init__(spark, folder)
         self.pause_minutes = pause_minutes
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        extent = F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts")
-        period = floor_to_minutes("ts", self.pause_minutes)
-        return trade_bars(usable_trades(stream), period, *extent)
+        return usable_trades(stream)
 
-    def result(self) -> DataFrame:
-        in_order = Window.partitionBy("symbol").orderBy("ts")
-        pause = seconds_between(F.lag("end_ts").over(in_order), F.col("start_ts"))
-        return (
-            super()
-            .result()
-            .withColumn("after_pause", pause > self.pause_minutes * 60)
-            .withColumn("session", F.count_if("after_pause").over(in_order))
-            .groupBy("symbol", "session")
-            .agg(
-                F.min("start_ts").alias("start_ts"),
-                F.max("end_ts").alias("end_ts"),
-                F.min_by("open", "ts").alias("open"),
-                F.max_by("close", "ts").alias("close"),
-                F.sum("trades").alias("trades"),
-                F.sum("volume").alias("volume"),
-            )
-            .drop("session")
+    def save_batch(self, batch: DataFrame, batch_no: int) -> None:
+        trade = F.struct("ts", "trade_id", "price")
+        single = batch.withColumns(
+            {"first": trade, "last": trade, "trades": F.lit(1), "volume": F.col("quantity")}
+        )
+        # No pause is too long inside one period, and the calendar bounds a symbol's periods.
+        periods = self._detached(_joined(single, floor_to_minutes("ts", self.pause_minutes)))
+        reach = F.min("start_ts") - F.make_dt_interval(mins=F.lit(self.pause_minutes))
+        if (earliest := periods.agg(reach.cast("string")).first()[0]) is None:
+            return
+        table = self._keyed_table("sessions", _SESSION_KEY)
+        saved = table.read(_SESSIONS, before=batch_no).where(
+            F.col("end_ts") >= wall_clock(earliest)
         )
+        reaches = periods.groupBy("symbol").agg(reach.alias("reach"))
+        near = saved.join(reaches, "symbol").where("end_ts >= reach").drop("reach")
+
+        in_order = Window.partitionBy("symbol").orderBy("first")
+        ended = F.max("end_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        pieces = periods.unionByName(near).withColumn(
+            "pause", seconds_between(ended, F.col("start_ts"))
+        )
+        session = F.count_if(F.col("pause") > self.pause_minutes * 60).over(in_order)
+        merged = _joined(pieces.withColumn("session", session), F.col("session"))
+        table.upsert(merged.join(near.select(*_SESSION_KEY), list(_SESSION_KEY), "full"), batch_no)
+
+    def result(self) -> DataFrame:
+        sessions = self._keyed_table("sessions", _SESSION_KEY).read(_SESSIONS).where("trades > 0")
+        prices = F.col("first.price").alias("open"), F.col("last.price").alias("close")
+        return sessions.select(*_SESSION_KEY, "end_ts", *prices, "trades", "volume")
+
+
+def _joined(stretches: DataFrame, group: Column) -> DataFrame:
+    """One stretch of trading for each symbol and group of shorter ones."""
+    joined = stretches.groupBy("symbol", group.alias("group")).agg(
+        F.min("first")["ts"].alias("start_ts"),
+        F.max("last")["ts"].alias("end_ts"),
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
+        F.sum("trades").alias("trades"),
+        F.sum("volume").alias("volume"),
+    )
+    return joined.drop("group")

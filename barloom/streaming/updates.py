@@ -13,6 +13,7 @@ from barloom.operators.statistics import summarize
 from barloom.operators.updates import RECENCY, apply_changes, is_valid_update, normalize_updates
 from barloom.plans.concurrency import run_together
 from barloom.plans.joins import Lookup
+from barloom.plans.months import in_months, rows_by_month
 from barloom.plans.scratch import materialize
 from barloom.schema import BAR_KEY, BAR_VALUES, SYMBOL
 from barloom.sources.tables import write_table
@@ -67,7 +68,7 @@ class HeadlineFigures(UpsertBars):
         self.history = history
 
     def prepare(self) -> None:
-        stages = Stages(self.spark, self.folder, resume_from="months")
+        stages = Stages.begin(self.spark, self.folder, "headline figures", resume=True)
 
         def save_first_figures(path: str) -> None:
             months = stages.table("months", lambda: _summarize_months(_with_month(self.history)))
@@ -79,9 +80,10 @@ class HeadlineFigures(UpsertBars):
         super().save_bars(bars, batch_no)
         touched = Lookup(_with_month(bars).select(*_MONTH_KEY).distinct(), _MONTH_KEY)
         downloads = self._keyed_table("bars", BAR_KEY).read(bars.schema)
+        in_touched_months = in_months(bars, rows_by_month(bars))
         merged = apply_changes(
-            touched.join(_with_month(self.history), "semi"),
-            touched.join(_with_month(downloads), "semi"),
+            touched.join(_with_month(self.history.where(in_touched_months)), "semi"),
+            touched.join(_with_month(downloads.where(in_touched_months)), "semi"),
         )
         months = self._keyed_table("months", _MONTH_KEY)
         renewed = months.upsert(_summarize_months(materialize(merged, "months")), batch_no)

@@ -2,14 +2,18 @@
 
 import csv
 from dataclasses import replace
+from itertools import groupby
+from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from barloom.cli import main
 from barloom.jobs import runs
-from barloom.sources.reports import read_report_texts
+from barloom.plans import slicing
+from barloom.sources.reports import TEXT_BUCKETS, read_report_texts
 from barloom.sources.tables import read_table, table_path, write_table
 from tests.builders import bars_of, day, file_times, random_walk, rows_of, table, update
 from tests.compare import assert_same_rows
@@ -58,7 +62,7 @@ def test_one_symbol_from_fetch_to_report_through_csv_files(spark, history, tmp_p
     assert run("report", features, tmp_path / "reports") == 0
     rows = csv_rows(features)
     assert (len(rows), sum(row["sma_4"] == "" for row in rows)) == (26, 3)
-    (report,) = (tmp_path / "reports/text/symbol=A").glob("*.txt")
+    (report,) = (tmp_path / "reports/text").glob("*/*.txt")
     assert "(26 bars)" in report.read_text()
 
 
@@ -81,13 +85,16 @@ def test_cleaned_files_are_in_time_order_and_a_rerun_replaces_them(spark, small_
 
 
 def test_reports_are_found_under_any_symbol_and_a_rerun_replaces_them(spark, history, tmp_path):
-    symbols = ["^X/Y=F", "a b+c%2F", "A.Ω", "a.Ω", "..", "007", "_hidden", ""]
+    symbols = ["^X/Y=F", "a b+c%2F", "A.Ω", "a.Ω", "..", "007", "_hidden", "", "金" * 200]
+    symbols += [f"s{number}" for number in range(100)]
     write_table(bars_of(spark, dict.fromkeys(symbols, [1, 2])), str(tmp_path / "bars"))
     for source in (history, tmp_path / "bars"):
         assert run("report", source, tmp_path / "out") == 0
     saved = rows_of(read_report_texts(spark, str(tmp_path / "out")))
     assert [symbol for symbol, _ in saved] == sorted(symbols)
     assert all(text.startswith(f"Market report: {symbol}\n") for symbol, text in saved)
+    assert len(subfolders(tmp_path / "out/text")) <= TEXT_BUCKETS
+    assert rows_of(read_report_texts(spark, str(tmp_path / "out"), only="金" * 200)) == saved[-1:]
 
 
 def test_the_dashboard_charts_only_the_features_that_a_table_has(spark, history, tmp_path):
@@ -157,3 +164,86 @@ def test_a_stopped_run_resumes_and_ignores_what_an_earlier_run_left(spark, small
     finished = file_times(tmp_path)
     attempt(replace(options, resume=True))
     assert file_times(tmp_path) == finished
+
+
+def write_download(folder, close):
+    folder.mkdir(exist_ok=True)
+    (folder / "A.csv").write_text(
+        f"Date,Open,High,Low,Close,Volume,Split\n02/01/2024,1,99,1,{close},1,2:1"
+    )
+
+
+@pytest.mark.parametrize("step", ["Downloads", "clean_bars", "market_report"])
+def test_resuming_a_second_run_never_returns_the_first_ones_results(
+    spark, tmp_path, monkeypatch, step
+):
+    options = runs.RunOptions(date_formats=("dd/MM/yyyy",), outputs=())
+
+    def attempt(**changes):
+        paths = str(tmp_path / "in"), str(tmp_path / "out")
+        return runs.run_from_files(spark, *paths, replace(options, **changes))
+
+    write_download(tmp_path / "in", close=1)
+    attempt()
+    write_download(tmp_path / "in", close=70)
+    with pytest.raises(ValueError, match="cannot resume"):
+        attempt(resume=True)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped on purpose"):
+        stop = OSError("stopped on purpose")
+        patch.setattr(runs, step, Mock(side_effect=stop, **{"read.side_effect": stop}))
+        attempt()
+    with pytest.raises(ValueError, match="cannot resume"):
+        attempt(resume=True, fill_order="time")
+    assert rows_of(attempt(resume=True), "latest_close") == [(70,)]
+
+
+def test_a_run_reads_a_vendors_dates_and_keeps_its_columns_in_csv_stages(spark, tmp_path):
+    write_download(tmp_path / "in", close=5)
+    options = "--date-format", "dd/MM/yyyy", "--extra-columns", "--format", "csv"
+    assert run("run-files", tmp_path / "in", tmp_path / "out", *options) == 0
+    for stage in ("clean", "features"):
+        (row,) = csv_rows(tmp_path / "out" / stage)
+        assert (row["ts"], row["Split"]) == ("2024-01-02 00:00:00", "2:1")
+
+
+def test_cleaning_can_infer_dates_and_tells_how_many_stay_unreadable(spark, tmp_path):
+    rows = [(n, "A", text, 1, 1, 1, 1, 1, 1) for n, text in enumerate(["13.01.2024", "2024-01-14"])]
+    write_table(table(spark, "raw_bars", rows), str(tmp_path / "raw"))
+    assert run("clean", tmp_path / "raw", tmp_path / "clean", "--infer-dates") == 0
+    assert rows_of(read_table(spark, f"{tmp_path}/clean"), "ts") == [(day(12),)]
+    assert [row["unreadable"] for row in csv_rows(tmp_path / "clean/_layouts/dates")] == ["1"]
+
+
+@pytest.mark.parametrize("command", ["copy", "features", "report", "run-files"])
+def test_a_destination_that_overlaps_the_input_is_refused(spark, history, caplog, command):
+    before = file_times(history)
+    for destination in (history, history / "inside", history.parent):
+        assert run(command, history, destination) == 1
+    assert caplog.text.count("overlaps the input") == 3
+    assert file_times(history) == before
+
+
+def test_requests_for_one_symbol_stay_apart_through_cleaning_and_features(spark, history, tmp_path):
+    asked = [(n, "A", None, None, interval, day(21)) for n, interval in enumerate(["1wk", "1d"])]
+    write_table(table(spark, "fetch_requests", asked), str(tmp_path / "requests"))
+    assert run("fetch", history, tmp_path / "out", "--requests", tmp_path / "requests") == 0
+    assert run("clean", tmp_path / "out/bars", tmp_path / "clean") == 0
+    assert run("features", tmp_path / "clean", tmp_path / "features") == 0
+    series = read_table(spark, f"{tmp_path}/features").groupBy("request_id")
+    assert rows_of(series.agg(F.count("ts"), F.count("ret"))) == [(0, 3, 2), (1, 21, 20)]
+
+
+def test_a_symbols_chart_series_lie_together_whatever_the_input_order(spark, tmp_path):
+    bars = bars_of(spark, {f"s{i}": random_walk(20, seed=i) for i in range(12)})
+    write_table(bars.withColumn("rsi_14", F.lit(50.0)).repartition(4, "ts"), f"{tmp_path}/in")
+    assert run("dashboard", tmp_path / "in", tmp_path / "out") == 0
+    symbols = pq.read_table(tmp_path / "out/series")["symbol"].to_pylist()
+    assert len(list(groupby(symbols))) == 12
+
+
+@pytest.mark.parametrize("command, source", [("run", "raw_bars"), ("export", "price_bars")])
+def test_a_job_measures_its_series_once(spark, small_data, tmp_path, monkeypatch, command, source):
+    measurements = Mock(wraps=slicing.slice_row_bounds)
+    monkeypatch.setattr(slicing, "slice_row_bounds", measurements)
+    assert run(command, table_path(small_data, source), tmp_path) == 0
+    assert measurements.call_count == 1

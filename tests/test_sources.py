@@ -1,5 +1,7 @@
 """Downloaded files, saved tables and upserts. The broken files are made up for these tests."""
 
+import gzip
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from barloom.sources import keyed_table
 from barloom.sources.downloads import Downloads
 from barloom.sources.keyed_table import KeyedTable
 from barloom.sources.tables import load, read_bars, read_table, write_table
-from tests.builders import day, rows_of, save_as_files, table
+from tests.builders import bars_of, column, day, rows_of, save_as_files, table
 from tests.compare import assert_same_rows
 
 HEADER = "Date,Open,High,Low,Close,Volume"
@@ -58,7 +60,29 @@ def test_a_folder_of_files_reads_like_the_table_of_their_bodies(spark, medium_da
     original_id = F.lit(ids).cast("array<bigint>")[F.col("file_id").cast("int")]
     found, expected = Downloads.read(spark, str(tmp_path)), Downloads.from_table(bodies)
     assert_same_rows(found.rows.withColumn("file_id", original_id), expected.rows)
-    assert_same_rows(found.files.withColumn("file_id", original_id).drop("path"), expected.files)
+    assert_same_rows(
+        found.files.withColumn("file_id", original_id).drop("path", "hidden"), expected.files
+    )
+
+
+def test_every_csv_file_of_a_folder_is_read_or_refused(spark, tmp_path):
+    body = f"{HEADER}\n2024-01-02,1,1,1,1,1\n".encode()
+    (tmp_path / "more").mkdir()
+    for name in ("A+ 5%.csv", ".DJI.csv", "more/_X.csv", "_Y=F.csv", "B.Csv", "C.csv.bak"):
+        (tmp_path / name).write_bytes(body)
+    (tmp_path / "D.CSV.gz").write_bytes(gzip.compress(body))
+    downloads = Downloads.read(spark, str(tmp_path))
+    assert rows_of(downloads.rows, "symbol") == [("A+ 5%",), ("B",), ("D",), ("_Y=F",)]
+    assert rows_of(downloads.refused, "symbol", "hidden") == [(".DJI", True), ("_X", True)]
+
+
+def test_extra_columns_are_carried_as_text_under_names_that_do_not_clash(spark):
+    bodies = f'{HEADER},Note,close,Note\nd,1,1,1,1,1,"a,b", x,z', f"a.b,{HEADER},Note\n7,d"
+    downloads = parse(spark, *bodies)
+    extra = downloads.extra_columns()
+    assert extra == {"Note": "Note", "a.b": "a.b", "close": "close (2)"}
+    rows = sorted(downloads.rows_with(extra).collect())
+    assert [row[-3:] for row in rows] == [("a,b", None, " x"), (None, "7", None)]
 
 
 def test_lines_keep_their_order_when_many_tasks_read_one_file(spark, tmp_path, sliced):
@@ -95,6 +119,39 @@ def test_clean_csv_with_a_download_header_is_read_under_a_given_symbol(spark, tm
     assert rows_of(bars, "symbol", "ts", "close", "adj_close") == [("X", day(1), 5.5, None)]
 
 
+def test_csv_keeps_the_types_that_it_was_written_with(spark, tmp_path):
+    saved = table(
+        spark, "ts timestamp_ntz, volume bigint, price string, n int", [(day(0), 2**53 + 1, "x", 3)]
+    )
+    write_table(saved, str(tmp_path), "csv")
+    assert_same_rows(read_bars(spark, str(tmp_path)), saved, tolerance=0)
+
+
+def test_csv_files_from_elsewhere_bind_by_their_own_headers(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(f'symbol,Date,Close,Volume\n"A,1",2024-01-01,5,{2**53 + 1}\n')
+    (tmp_path / "b.csv").write_bytes(b"Close,Open,Date,symbol\r\n6,7,2024-01-02,B\r\n")
+    found = rows_of(read_bars(spark, str(tmp_path)), "symbol", "ts", "open", "close", "volume")
+    assert found == [("A,1", day(0), None, 5, 2**53 + 1), ("B", day(1), 7, 6, None)]
+    (tmp_path / "c.csv").write_text("Date,Volume\n2024-01-03,0.5\n")
+    assert dict(read_bars(spark, str(tmp_path)).dtypes)["volume"] == "double"
+
+
+@pytest.mark.parametrize("time", ["03/01/2024", ""])
+def test_a_bar_without_a_readable_time_is_an_error(spark, tmp_path, time):
+    (tmp_path / "a.csv").write_text(f"Date,Close\n2024-01-01,5\n{time},6\n")
+    with pytest.raises(ValueError, match=f"cannot read '{time}' in column ts"):
+        read_bars(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+def test_a_table_is_never_written_onto_its_own_input(spark, tmp_path, file_format):
+    path = str(tmp_path / "a b")
+    write_table(table(spark, PAIRS, [("a", 0)]), path, file_format)
+    with pytest.raises(ValueError, match="overlaps the input"):
+        write_table(read_table(spark, path), path)
+    assert rows_of(read_table(spark, path)) == [("a", 0)]
+
+
 def test_a_folder_with_other_content_is_never_overwritten(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     for path in (tmp_path, tmp_path / "notes.txt"):
@@ -123,3 +180,31 @@ def test_a_stopped_upsert_is_invisible_and_a_repeated_one_changes_nothing(spark,
     saved.upsert(table(spark, PAIRS, [("b", 2)]), version=1)
     saved.upsert(table(spark, PAIRS, [("b", 3)]), version=1)
     assert rows_of(saved.read()) == [("a", 1), ("b", 2)]
+
+
+def test_a_large_change_to_one_month_shuffles_only_that_month(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(keyed_table, "BROADCAST_KEYS", 1)
+    write_table(bars_of(spark, {"A": [1, 2, 3], "B": [4, 5, 6]}, step_days=31), str(tmp_path))
+    saved = KeyedTable(spark, str(tmp_path), ["symbol", "ts"])
+    saved.upsert(bars_of(spark, {"A": [7, 8], "C": [None, 9]}, step_days=31))
+    assert column(saved.read(), "close", ["symbol", "ts"]) == [7, 8, 3, 4, 5, 6, 9]
+    saved.read().explain("formatted")
+    plan = capsys.readouterr().out
+    assert "GreaterThanOrEqual(ts,2024-02-01T00:00), LessThan(ts,2024-03-01T00:00)" in plan
+
+
+def test_snapshots_hold_only_changed_months_and_do_not_pile_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "COMPACT_AFTER", 2)
+    write_table(bars_of(spark, {"A": [1, 2, 3]}, step_days=31), str(tmp_path))
+    saved = KeyedTable(spark, str(tmp_path), ["symbol", "ts"])
+    saved.upsert(bars_of(spark, {"A": [10]}))
+    # As after a restart, what has been written so far is no longer this process's own.
+    monkeypatch.setattr(keyed_table, "_own_folders", {})
+    for close in range(31, 38):
+        saved.upsert(bars_of(spark, {"A": [None, None, close]}, step_days=31))
+    assert rows_of(saved.read(), "ts", "close") == [(day(0), 10), (day(31), 2), (day(62), 37)]
+    months = [
+        (path.parent.name[-1], int(path.name[9:]) % 12) for path in tmp_path.rglob("month_no=*")
+    ]
+    assert sorted(months) == [("1", 0), ("1", 2), ("5", 2), ("7", 2)]
+    assert saved.superseded() == [f"{tmp_path}/_changes/change_no=0"]

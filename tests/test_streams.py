@@ -7,7 +7,7 @@ from barloom.operators.features import add_features
 from barloom.sources.tables import read_table
 from barloom.streaming.downloads import CleanBars, FileIngest
 from barloom.streaming.features import Indicators
-from barloom.streaming.trades import TickBars, TradingSessions
+from barloom.streaming.trades import RollingStats, TickBars, TradingSessions
 from barloom.streaming.updates import HeadlineFigures, UpsertBars
 from tests.builders import NAN, bars_of, day, random_walk, rows_of, table, update
 from tests.compare import assert_same_rows
@@ -69,6 +69,30 @@ def test_a_late_trade_joins_two_sessions(spark, tmp_path):
     assert rows_of(sessions, "open", "close", "trades") == [(1, 2, 3), (3, 3, 1)]
 
 
+def test_sessions_are_saved_and_a_batch_rewrites_only_those_that_it_may_reach(spark, tmp_path):
+    sessions = feed_with_a_crash(
+        TradingSessions(spark, str(tmp_path)),
+        [trade(1, 0, 1), trade(5, 100, 2)],
+        [trade(3, 90, 3), trade(4, 100, 4)],
+        [trade(3, 90, 3)],
+    )
+    assert rows_of(sessions, "open", "close", "trades") == [(1, 1, 1), (3, 2, 3)]
+    rewritten = spark.read.parquet(f"{tmp_path}/sessions/_changes/change_no=1")
+    assert rows_of(rewritten, "start_ts", "trades") == [
+        (day(90 / 1440), 3), (day(100 / 1440), None)
+    ]
+
+
+def test_a_trade_counts_in_every_sliding_window_that_holds_it(spark, tmp_path):
+    job = RollingStats(spark, str(tmp_path), minutes=10, slide_minutes=5)
+    windows = feed_with_a_crash(job, [trade(1, 5, 2), trade(2, 10, 4), trade(3, 14, 6)])
+    assert rows_of(windows.drop("symbol")) == [
+        (day(0), 1, 2, None, 2, 2),
+        (day(5 / 1440), 3, 4, 2, 6, 2),
+        (day(10 / 1440), 2, 5, pytest.approx(2**0.5), 6, 4),
+    ]
+
+
 def test_cleaning_remembers_times_and_prices_across_batches(spark, tmp_path):
     bars = feed_with_a_crash(
         CleanBars(spark, str(tmp_path)),
