@@ -64,7 +64,9 @@ class Chunks:
 
     def map(self, function: Callable[[Chunk], pa.Table], schema: str) -> DataFrame:
         """Apply a function to each chunk."""
-        return self.rows.groupBy("chunk").applyInArrow(lambda rows: function(Chunk.of(rows)), schema)
+        return self.rows.groupBy("chunk").applyInArrow(
+            lambda rows: function(Chunk.of(rows)), schema
+        )
 
     def map_with(
         self,
@@ -96,7 +98,7 @@ class Chunks:
 
 @dataclass(frozen=True)
 class Tally:
-    """What a bucket knows of each hash that repeats: its count, lowest mark and that one's chunk."""
+    """For each hash that repeats: its count, its lowest mark, and a chunk with that mark."""
 
     counts: np.ndarray
     marks: np.ndarray

@@ -65,9 +65,9 @@ def find_contamination(
 ) -> DataFrame:
     """Every passage that copies an item of `benchmark` (`item_id`, `text`).
 
-    Returns `doc_id`, `item_id`, the passage's `start` and `end` in characters, its alignment `score`,
-    and `similarity`, which is 1 for a whole, exact copy. A benchmark larger than one block takes two
-    more passes over the corpus for each further block.
+    Returns `doc_id`, `item_id`, the passage's `start` and `end` in characters, its alignment
+    `score`, and `similarity`, which is 1 for a whole, exact copy. A benchmark larger than one block
+    takes two more passes over the corpus for each further block.
 
     Null and empty texts match nothing, rows without an id are left out, repeated rows give their
     passages once, and other columns are ignored. Of equally good alignments the first one counts.
@@ -84,7 +84,9 @@ def find_contamination(
     return reduce(lambda left, right: left.union(right), found)
 
 
-def decontaminate(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
+def decontaminate(
+    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
+) -> DataFrame:
     """The documents, with all their columns, whose id `find_contamination` does not report."""
     leaks = find_contamination(docs, benchmark, matching).select(F.col("doc_id").alias("leak"))
     return docs.join(leaks, docs["doc_id"] == leaks["leak"], "anti")
@@ -124,7 +126,9 @@ class SeedIndex:
         alignments = best_alignments(patterns, passages)
         is_copy = alignments[0] >= MATCH * self._matching.quote_words(self._lengths[item])
         item, (scores, firsts, ends) = item[is_copy], alignments[:, is_copy]
-        starts, ends = texts.characters_before(np.stack([words.starts[firsts], words.ends[ends - 1]]))
+        starts, ends = texts.characters_before(
+            np.stack([words.starts[firsts], words.ends[ends - 1]])
+        )
         return pa.record_batch(
             {
                 "doc_id": batch["doc_id"].take(words.owner(firsts)),

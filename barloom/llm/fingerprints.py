@@ -44,7 +44,9 @@ def likeness(left: Column | str, right: Column | str, size: int = SIGNATURE_SIZE
     smallest = F.slice(F.sort_array(F.array_union(left, right)), 1, size)
     shared = F.array_intersect(left, right)
     sampled = F.least(F.size(left) + F.size(right) - F.size(shared), F.lit(size))
-    return F.coalesce(F.try_divide(F.size(F.array_intersect(shared, smallest)), sampled), F.lit(1.0))
+    return F.coalesce(
+        F.try_divide(F.size(F.array_intersect(shared, smallest)), sampled), F.lit(1.0)
+    )
 
 
 def phrase_bounds(text: bytes) -> list[int]:
@@ -81,5 +83,7 @@ def _signature(text: bytes, size: int) -> np.ndarray:
 def _signature_columns(columns: tuple[pa.Array, ...], size: int) -> list[pa.Array]:
     encoded = pa.chunked_array([column.fill_null(b"") for column in columns]).dictionary_encode()
     distinct = encoded.chunk(0).dictionary
-    signatures = pa.array([_signature(text.as_py(), size) for text in distinct], pa.list_(pa.int32()))
+    signatures = pa.array(
+        [_signature(text.as_py(), size) for text in distinct], pa.list_(pa.int32())
+    )
     return [signatures.take(column.indices) for column in encoded.chunks]

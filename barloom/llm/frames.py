@@ -51,7 +51,9 @@ def with_group_values(
         *(merge(value).alias(name) for name, (merge, value) in values.items())
     )
     group = Window.partitionBy(key)
-    whole = partial.withColumns({name: merge(name).over(group) for name, (merge, _) in values.items()})
+    whole = partial.withColumns(
+        {name: merge(name).over(group) for name, (merge, _) in values.items()}
+    )
     return salted.join(whole, [key, "_salt"]).drop("_salt")
 
 

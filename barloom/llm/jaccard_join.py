@@ -8,8 +8,8 @@ into cells, in a way that parts no similar pair:
 2. Documents with equal sets are reduced to one.
 3. Two similar sets share one of their rarest shingles. Each of those belongs to one cell, which
    follows from the first document that has it, so a family of near copies meets in about one cell.
-4. A large cell is cut into tiles by set size. Each tile is joined with itself, and a document visits
-   another tile only if that tile's range of sizes leaves room for a link.
+4. A large cell is cut into tiles by set size. Each tile is joined with itself, and a document
+   visits another tile only if that tile's range of sizes leaves room for a link.
 """
 
 from collections.abc import Callable, Iterator
@@ -69,10 +69,10 @@ class Similarity:
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Each document's `n_shingles` and `component_id`: the smallest id that links lead it to.
 
-    Documents that are already connected are not compared again, so a huge group of near copies takes
-    about linear time. A null text, or one without words, has no shingles and links with nothing.
-    Rows without an id are left out, rows that share an id share a component, and other columns are
-    ignored.
+    Documents that are already connected are not compared again, so a huge group of near copies
+    takes about linear time. A null text, or one without words, has no shingles and links with
+    nothing. Rows without an id are left out, rows that share an id share a component, and other
+    columns are ignored.
     """
 
     def groups() -> DataFrame:
@@ -158,7 +158,8 @@ class _Join:
                 yield from function(threshold, tiles).to_batches()
 
         rows = self.members.select("tile", "doc_id", "pivot", "weight").join(self.sets, "doc_id")
-        return rows.repartition("tile").sortWithinPartitions("tile", "doc_id").mapInArrow(join, schema)
+        in_order = rows.repartition("tile").sortWithinPartitions("tile", "doc_id")
+        return in_order.mapInArrow(join, schema)
 
     def across_tiles(self, visitors: DataFrame, function: _TreeJoin, schema: str) -> DataFrame:
         """Join some of the members with the other tiles of their cells."""
@@ -177,8 +178,8 @@ class _Join:
         visits = materialize(visits.select("tile", party, "doc_id"), "visits")
         if visits.isEmpty():
             return visits.sparkSession.createDataFrame([], schema)
-        hosts = visits.select("tile", "party").distinct().join(split.select("tile", "doc_id"), "tile")
-        rows = visits.withColumn("visits", F.lit(True)).union(hosts.withColumn("visits", F.lit(False)))
+        hosts = visits.drop("doc_id").distinct().join(split.select("tile", "doc_id"), "tile")
+        rows = visits.selectExpr("*", "true as visits").union(hosts.selectExpr("*", "false"))
         meetings = rows.join(self.sets, "doc_id").groupBy("tile", "party")
         return meetings.applyInArrow(lambda meeting: function(threshold, meeting), schema)
 

@@ -51,7 +51,7 @@ def maximal_segments(scores: np.ndarray) -> list[Segment]:
 
 @dataclass(frozen=True)
 class ExtremeValues:
-    """Chance segments: `rate` per token reach `threshold`, and beyond it they thin out by `decay`."""
+    """Chance segments: `rate` per token reach `threshold`, beyond which they thin by `decay`."""
 
     threshold: float
     rate: float

@@ -12,7 +12,7 @@ _WORDS_PER_STEP = 1 << 18
 
 
 class Sets(NamedTuple):
-    """Sets of tokens. `sizes` may also count tokens that are left out since no other set has them."""
+    """Sets of tokens. `sizes` may also count tokens that were left out as unique."""
 
     tokens: Sequence[np.ndarray]
     sizes: np.ndarray
@@ -36,12 +36,14 @@ def similar_pairs(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Both positions and the overlap of every pair with at least this Jaccard similarity.
 
-    With `is_left`, only pairs of a left set and one that is not. Every shared token has a bit of its
-    own, so two nodes' common bits bound the overlap of any sets below them, and at the leaves they
-    are the overlap.
+    With `is_left`, only pairs of a left set and one that is not. Every shared token has a bit of
+    its own, so two nodes' common bits bound the overlap of any sets below them, and at the leaves
+    they are the overlap.
     """
     leaves, order = _leaves(sets)
-    left, right = (order, order) if is_left is None else (order[is_left[order]], order[~is_left[order]])
+    left = right = order
+    if is_left is not None:
+        left, right = order[is_left[order]], order[~is_left[order]]
     levels = [tuple(_Nodes(*(values[side] for values in leaves)) for side in (left, right))]
     while max(len(nodes.smallest) for nodes in levels[-1]) > _FAN_OUT:
         levels.append(tuple(nodes.parents() for nodes in levels[-1]))
@@ -97,7 +99,9 @@ def _common_bits(ours: np.ndarray, a: np.ndarray, theirs: np.ndarray, b: np.ndar
     return common
 
 
-def _may_link(overlap: np.ndarray, ours: np.ndarray, theirs: np.ndarray, threshold: Fraction):
+def _may_link(
+    overlap: np.ndarray, ours: np.ndarray, theirs: np.ndarray, threshold: Fraction
+) -> np.ndarray:
     """Whether sets of at least these sizes can be similar enough with at most this overlap."""
     union = np.maximum(ours, overlap) + np.maximum(theirs, overlap) - overlap
     return overlap * threshold.denominator >= union * threshold.numerator

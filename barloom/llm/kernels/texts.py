@@ -107,7 +107,7 @@ class Words:
         return covered(firsts, np.maximum(self.bounds[1:] - width + 1, firsts), len(self))
 
     def shingles(self, width: int) -> list[np.ndarray]:
-        """For each text, a hash of every `width` consecutive words, or one of all if it has fewer."""
+        """Per text, a hash of every `width` consecutive words, or one of all if it has fewer."""
         counts = self.counts
         padded = np.insert(self.hashes, np.repeat(self.bounds[1:], width - 1), 0)
         hashes = window_hashes(padded, width)

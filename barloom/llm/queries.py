@@ -1,4 +1,4 @@
-"""Each text operator applied to the tables of a data folder, with digests in place of long texts."""
+"""Each text operator on the tables of a data folder, with digests in place of long texts."""
 
 from datetime import datetime
 
@@ -22,7 +22,7 @@ CAPTURE_TIME = datetime(2025, 1, 1)
 
 
 def is_held_out() -> Column:
-    """Whether a `doc_id` belongs to the third of all documents whose labels are kept for testing."""
+    """Whether a `doc_id` is among the third of all documents whose labels are kept for testing."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
 
 
@@ -57,7 +57,9 @@ def earlier_matches_removed(spark: SparkSession, folder: str) -> DataFrame:
 def piece_digests(pieces: DataFrame) -> DataFrame:
     """Packed pieces with a checksum in place of their ids."""
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:

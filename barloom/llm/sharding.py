@@ -22,7 +22,8 @@ def shuffle_into_shards(
 
     The first pass scatters the rows by a seeded hash into buckets of about `bucket_bytes` of text.
     The second shuffles each bucket in memory. The order follows from the rows, the seed and the
-    number of buckets, not from how the input is partitioned, so a repeated task makes the same rows.
+    number of buckets, not from how the input is partitioned, so a repeated task makes the same
+    rows.
 
     Returns the documents with their `shard` and their `slot` in it, gapless from 0. Every row is
     kept, also with a null id or text; repeated rows each get a slot.
@@ -73,7 +74,9 @@ def _bucket_starts(counts: DataFrame) -> DataFrame:
     )
 
 
-def _shuffle_bucket(seed: int, shard_starts: np.ndarray, rows: pa.Table, start: pa.Table) -> pa.Table:
+def _shuffle_bucket(
+    seed: int, shard_starts: np.ndarray, rows: pa.Table, start: pa.Table
+) -> pa.Table:
     generator = random.Random(f"{seed}/{rows['bucket'][0]}")
     order = np.argsort(rows["draw"].to_numpy())[fisher_yates(len(rows), generator)]
     positions = start["start"][0].as_py() + np.arange(len(rows))

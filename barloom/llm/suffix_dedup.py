@@ -58,15 +58,15 @@ class IndexLayout:
 def remove_earlier_matches(
     docs: DataFrame, min_length: int = 50, layout: IndexLayout = IndexLayout()
 ) -> DataFrame:
-    """Cut out every byte that lies in `min_length` bytes which a document with a smaller id has too.
+    """Cut out every byte that lies in `min_length` bytes which an earlier document has too.
 
-    Texts count as UTF-8 bytes. Matches never cross documents and are judged on the input, not on
-    what is left.
+    Earlier means with a smaller id. Texts count as UTF-8 bytes. Matches never cross documents and
+    are judged on the input, not on what is left.
 
     Returns the documents with `kept` in place of `text` (bytes, since a cut may split a character),
-    the input's `n_bytes`, and the maximal `removed` byte ranges. Null and empty texts have no bytes.
-    Rows without an id are left out. Rows that share an id are not earlier than each other, so
-    repeated rows get equal results.
+    the input's `n_bytes`, and the maximal `removed` byte ranges. Null and empty texts have no
+    bytes. Rows without an id are left out. Rows that share an id are not earlier than each other,
+    so repeated rows get equal results.
     """
     if min_length < 1:
         raise ValueError(f"min_length must be at least one byte, not {min_length}")
@@ -152,7 +152,7 @@ def _route_passages(length: int, layout: IndexLayout, chunk: Chunk, answers: Ans
 
 
 def _has_earlier_copy(hashes: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
-    """For passages in the order of their documents, whether an earlier document has an equal one."""
+    """For passages in the order of their documents, whether an earlier one has the same."""
     _, first, copy_of = np.unique(hashes, return_index=True, return_inverse=True)
     return doc_ids > doc_ids[first][copy_of]
 
@@ -186,9 +186,8 @@ def _match_routes(
         starts, ends = true_runs(_repeated_windows(texts, routes, doc_ids, length))
         passage = texts.owner(starts)
         shift = (origins - texts.starts)[passage]
-        yield pa.record_batch(
-            {"address": addresses[passage], "start": starts + shift, "end": ends + shift + length - 1}
-        )
+        starts, ends = starts + shift, ends + shift + length - 1
+        yield pa.record_batch({"address": addresses[passage], "start": starts, "end": ends})
 
 
 def _repeated_windows(

@@ -38,9 +38,9 @@ def write_token_matrices(
     longer than `width` are cut, into full rows and a rest, and no token is lost.
 
     The Parquet files have one row per sequence. `input_ids` and `position_ids` are its rows of the
-    two matrices, `width` numbers of the NumPy type `dtype` each; `to_matrices` views them as arrays.
-    Positions restart at 0 in each segment. `cu_seqlens` holds the segments' bounds, from 0 to the
-    start of the padding, and `doc_ids` and `doc_starts` tell where each segment came from.
+    two matrices, `width` numbers of the NumPy type `dtype` each; `to_matrices` views them as
+    arrays. Positions restart at 0 in each segment. `cu_seqlens` holds the segments' bounds, from 0
+    to the start of the padding, and `doc_ids` and `doc_starts` tell where each segment came from.
 
     A null or empty text is just the end id. Rows without an id are left out, repeated rows are each
     packed, other columns are ignored. Of equally long pieces, the smaller id is placed first.
@@ -137,8 +137,8 @@ class _MatrixFormat:
 def _pack_stream(
     matrix: _MatrixFormat, pool_tokens: int, documents: Iterator[Piece], first_id: int
 ) -> Iterator[pa.RecordBatch]:
-    rows = max(_TOKENS_PER_BATCH // matrix.width, 1)
-    while sequences := best_fit_decreasing(_pool(documents, matrix.width, pool_tokens), matrix.width):
+    width, rows = matrix.width, max(_TOKENS_PER_BATCH // matrix.width, 1)
+    while sequences := best_fit_decreasing(_pool(documents, width, pool_tokens), width):
         for start in range(0, len(sequences), rows):
             yield matrix.batch(sequences[start : start + rows], first_id + start)
         first_id += len(sequences)

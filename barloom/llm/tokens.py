@@ -53,7 +53,7 @@ class Vocabulary:
 
     @staticmethod
     def from_file(path: str, end_id: int) -> Vocabulary:
-        """Read a `tokenizers` JSON file. It is sent to the executors, which need not see the file."""
+        """Read a `tokenizers` JSON file. The executors get its content, and need not see it."""
         return Vocabulary(Path(path).read_text(encoding="utf-8"), end_id)
 
     def largest_id(self) -> int:
@@ -111,11 +111,14 @@ class _Encoder:
 
     def __call__(self, texts: pa.Array) -> Iterator[np.ndarray]:
         parts = [texts[part].cast(pa.string()) for part in text_slices(texts)]
-        encoded = _by_distinct_words(parts, self._words) if self._by_word else map(self._one_by_one, parts)
+        if self._by_word:
+            encoded = _by_distinct_words(parts, self._words)
+        else:
+            encoded = map(self._one_by_one, parts)
         return (ids.values.to_numpy() for lists in encoded for ids in lists)
 
     def _words(self, words: pa.Array) -> pa.ListArray:
-        """Words that differ only in case or in closing punctuation share the work on their letters."""
+        """Words that differ only in case or in closing punctuation share their letters' ids."""
         letters = pc.ascii_rtrim(words, _CLOSING_MARKS)
         is_closed = pc.equal(pc.subtract(pc.binary_length(words), pc.binary_length(letters)), 1)
         apart = pc.binary_join_element_wise(letters, pc.utf8_slice_codeunits(words, -1), " ")
@@ -124,7 +127,7 @@ class _Encoder:
         return next(_by_distinct_words([folded], self._bare_words))
 
     def _bare_words(self, words: pa.Array) -> pa.ListArray:
-        """Words of letters alone are encoded many at a time, and parted after each end of a word."""
+        """Words of letters alone are encoded many at a time, then parted at the word ends."""
         is_plain = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
         plain = words.filter(is_plain)
         calls = np.append(np.arange(0, len(plain), _WORDS_PER_CALL), len(plain)).astype(np.int32)

@@ -84,7 +84,7 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A lexicon, the law of its segments in clean text, and a logistic curve over their surprise."""
+    """A lexicon, the law of its segments in clean text, and a logistic curve over surprise."""
 
     lexicon: Lexicon
     chance: ExtremeValues
@@ -114,7 +114,9 @@ class ToxicityModel:
         return pa.StructArray.from_arrays(columns, fields=list(_VERDICT))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, training: Training = Training()
+) -> ToxicityModel:
     """Learn from the texts of the documents that `labels` (`doc_id`, `toxic` 0 or 1) covers.
 
     Null labels are ignored, and of several for one id a toxic one wins. A group of copies counts
@@ -131,10 +133,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     by_chance = [score for row in clean for score in row["scores"]]
     tokens = sum(row["words"] for row in clean)
     chance = ExtremeValues.fit(tokens, by_chance, training.min_log_odds)
-    outcomes = sorted(
-        (joint_surprise([chance.surprise(score, row["words"]) for score in row["scores"]]), row["toxic"])
-        for row in unseen
-    )
+    surprises = ([chance.surprise(s, row["words"]) for s in row["scores"]] for row in unseen)
+    outcomes = sorted(zip(map(joint_surprise, surprises), (row["toxic"] for row in unseen)))
     return ToxicityModel(lexicon, chance, *_fit_curve(*np.array(outcomes).reshape(-1, 2).T))
 
 
@@ -198,7 +198,8 @@ def _term_counts(examples: DataFrame) -> DataFrame:
             words = folded.words()
             owner = np.repeat(np.arange(len(batch)), words.counts)
             once = np.unique(words.hashes + owner.view(np.uint64), return_index=True)[1]
-            forms = [words.hashes[once], *_stem_hashes(folded, words.starts[once], words.ends[once])]
+            stems = _stem_hashes(folded, words.starts[once], words.ends[once])
+            forms = [words.hashes[once], *stems]
             uses = batch.select(["toxic", "unseen"]).take(np.tile(owner[once], len(forms)))
             uses = pa.table(uses).append_column("term", [np.concatenate(forms).view(np.int64)])
             counted = uses.group_by(uses.column_names, use_threads=False)
@@ -238,9 +239,11 @@ def _segment_scores(examples: DataFrame, lexicon: Lexicon) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             words, segments = lexicon.segments(Texts.of(batch["text"]))
-            scores = [[segment.score for segment in segments.get(at, ())] for at in range(len(batch))]
-            columns = [batch["toxic"], pa.array(words.counts), pa.array(scores, pa.list_(pa.float64()))]
-            yield pa.record_batch(columns, ["toxic", "words", "scores"])
+            lists = [[one.score for one in segments.get(at, ())] for at in range(len(batch))]
+            scores = pa.array(lists, pa.list_(pa.float64()))
+            yield pa.record_batch(
+                {"toxic": batch["toxic"], "words": words.counts, "scores": scores}
+            )
 
     return examples.mapInArrow(scan, "toxic boolean, words long, scores array<double>")
 

@@ -113,9 +113,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """One row per record of the plain or gzipped WARC files at a path, with its segments joined.
 
     `payload` is the body of an HTTP response without its chunked framing, or else the whole block.
-    Nothing is dropped silently: a record with a missing or conflicting segment, a wrong total length
-    or digest, or broken framing has a null payload and a `problem`, and so does a row that stands
-    for the unreadable rest of a file. A record that is stored twice gives two rows.
+    Nothing is dropped silently: a record with a missing or conflicting segment, a wrong total
+    length or digest, or broken framing has a null payload and a `problem`, and so does a row that
+    stands for the unreadable rest of a file. A record that is stored twice gives two rows.
     """
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     whole = files.mapInArrow(partial(_scan_files, False), from_arrow_schema(_RECORDS))

@@ -37,7 +37,9 @@ def test_edited_copies_are_found_whether_or_not_their_seeds_are_rare(spark, benc
 
 def test_each_copy_is_located_whatever_its_case_and_punctuation(spark, benchmark):
     rng = random.Random(101)
-    quotes = [", ".join(ITEMS[2]).replace("é", "É"), "\n".join(ITEMS[2]), " ".join(ITEMS[11][30:43])]
+    quotes = [
+        ", ".join(ITEMS[2]).replace("é", "É"), "\n".join(ITEMS[2]), " ".join(ITEMS[11][30:43])
+    ]
     text = " ".join([*prose(rng, 20_000), *(around(rng, [quote]) for quote in quotes)])
     rows = [(1, text), (1, text), (None, text)]
     found = sorted(find_contamination(documents(spark, rows), benchmark).collect())

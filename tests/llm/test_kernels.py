@@ -87,7 +87,8 @@ def test_matching_statistics_equal_a_search_of_every_substring(references, queri
 def test_copies_add_hardly_any_runs_to_the_index():
     def runs(copies: int) -> int:
         texts = Texts.of(pa.array([np.random.default_rng(0).bytes(2000)] * copies))
-        return RunLengthIndex(texts.data, Strings(texts.starts, texts.ends, texts.ends * 0), 50).runs
+        strings = Strings(texts.starts, texts.ends, np.zeros(copies, int))
+        return RunLengthIndex(texts.data, strings, 50).runs
 
     assert runs(40) <= runs(1) + 40
 
@@ -97,7 +98,9 @@ def test_copies_add_hardly_any_runs_to_the_index():
 def test_maximal_segments_equal_the_recursive_definition(scores):
     def best_first(low: int, high: int) -> list[tuple[int, int]]:
         spans = list(combinations(range(low, high + 1), 2))
-        best = max(spans, key=lambda span: (sum(scores[slice(*span)]), span[0] - span[1]), default=None)
+        best = max(
+            spans, key=lambda span: (sum(scores[slice(*span)]), span[0] - span[1]), default=None
+        )
         if best is None or sum(scores[slice(*best)]) <= 0:
             return []
         return [*best_first(low, best[0]), best, *best_first(best[1], high)]
@@ -109,7 +112,9 @@ def test_maximal_segments_equal_the_recursive_definition(scores):
 
 @many
 @given(
-    st.lists(st.tuples(st.sets(st.integers(0, 8), min_size=1), st.booleans()), min_size=1, max_size=70),
+    st.lists(
+        st.tuples(st.sets(st.integers(0, 8), min_size=1), st.booleans()), min_size=1, max_size=70
+    ),
     st.sampled_from([Fraction(1, 2), Fraction(4, 5), Fraction(1)]),
 )
 def test_tree_traversal_finds_exactly_the_similar_pairs(rows, threshold):
@@ -122,7 +127,9 @@ def test_tree_traversal_finds_exactly_the_similar_pairs(rows, threshold):
     ]
 
     def found(*sides: np.ndarray) -> list[tuple]:
-        return sorted((*sorted(pair), n) for *pair, n in zip(*similar_pairs(arrays, threshold, *sides)))
+        return sorted(
+            (*sorted(pair), n) for *pair, n in zip(*similar_pairs(arrays, threshold, *sides))
+        )
 
     assert found() == expected
     assert found(is_left) == [link for link in expected if is_left[link[0]] != is_left[link[1]]]

@@ -55,11 +55,13 @@ def test_each_piece_goes_where_the_squared_counts_are_least(lengths):
     levels, counts = LevelArray(CAPACITY), Counter()
     for piece in pieces_of(lengths):
         outcomes = {
-            level: counts - Counter([level]) + Counter([level + len(piece.ids)]) - Counter([CAPACITY])
+            level: counts + Counter([level + len(piece.ids)]) - Counter([level, CAPACITY])
             for level in (0, *counts)
             if level + len(piece.ids) <= CAPACITY
         }
-        best = min(outcomes, key=lambda level: (sum(n * n for n in outcomes[level].values()), -level))
+        best = min(
+            outcomes, key=lambda level: (sum(n * n for n in outcomes[level].values()), -level)
+        )
         assert levels.best_level(len(piece.ids)) == best
         levels.place(piece)
         counts = outcomes[best]
@@ -82,7 +84,9 @@ def test_the_segment_tree_finds_the_best_fit(lengths):
             rooms.remove(room)
         rooms.append(room - size)
     packed = best_fit_decreasing(pieces_of(lengths), CAPACITY)
-    assert sorted(CAPACITY - sum(len(piece.ids) for piece in row) for row in packed) == sorted(rooms)
+    assert sorted(
+        CAPACITY - sum(len(piece.ids) for piece in row) for row in packed
+    ) == sorted(rooms)
 
 
 @pytest.mark.parametrize("file", ["word_bpe_49k.json", "byte_bpe_50k.json"])

@@ -54,7 +54,9 @@ def test_without_examples_nothing_is_toxic(spark):
 
 def test_held_out_labels_are_predicted(spark, medium_data):
     scores = by_id(queries.toxicity_scores(spark, medium_data))
-    labels = [row for row in load(spark, medium_data, "labels").collect() if scores[row.doc_id]["held_out"]]
-    called = {toxic: [scores[row.doc_id]["predicted"] for row in labels if row.toxic == toxic] for toxic in (0, 1)}
+    called = {0: [], 1: []}
+    for label in load(spark, medium_data, "labels").collect():
+        if scores[label.doc_id]["held_out"]:
+            called[label.toxic].append(scores[label.doc_id]["predicted"])
     assert sum(called[1]) >= 0.8 * len(called[1])
     assert sum(called[0]) <= 0.02 * len(called[0])

@@ -38,7 +38,9 @@ def test_pages_survive_segments_chunks_and_revisits(spark, tmp_path):
     texts = [*odd_texts(random.Random(0)), lookalike, *["é" * 500] * 3, *["y" * 999] * 2]
     rows = [(number, f"http://example.org/{number}", text) for number, text in enumerate(texts)]
     rows += [(None, "http://example.org/a b\r\n", "x" * 3000), *[(-1, None, "z" * 2000)] * 2]
-    layout, path = ArchiveLayout(segment_bytes=700, chunk_bytes=300, file_bytes=7000), tmp_path / "a"
+    layout, path = ArchiveLayout(
+        segment_bytes=700, chunk_bytes=300, file_bytes=7000
+    ), tmp_path / "a"
     write_archives(pages_of(spark, rows), str(path), CAPTURED, layout)
 
     newest = {text: page_id for page_id, _, text in rows if page_id is not None}
@@ -76,7 +78,8 @@ def test_segments_are_joined_across_files_and_every_fault_is_named(spark, tmp_pa
     (tmp_path / "one.warc.gz").write_bytes(b"".join(members[::2]))
     cut_off = b"WARC/1.1\r\nContent-Length: 9\r\n\r\nshort"
     (tmp_path / "two.warc").write_bytes(gzip.decompress(b"".join(members[1::2])) + cut_off)
-    found = {row.record_id: row.problem or row.payload for row in read_archives(spark, str(tmp_path)).collect()}
+    rows = read_archives(spark, str(tmp_path)).collect()
+    found = {row.record_id: row.problem or row.payload for row in rows}
     assert found.pop(None).startswith("truncated record in file:")
     assert found == {
         "whole": b"hello big\r\nwide",
