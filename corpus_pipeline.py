@@ -40,10 +40,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages of 20 words or more that occur earlier, and drop documents that lose all."""
     others = F.struct(*map(column_named, docs.drop("text").columns)).alias("row")
-    cut = remove_repeated_passages(docs.select("doc_id", "text", others, F.isnull("text").alias("blank")))
+    was_null = F.isnull("text").alias("was_null")
+    cut = remove_repeated_passages(docs.select("doc_id", "text", others, was_null))
     is_cut = F.col("n_removed") > 0
     columns = {name: F.col("row")[name] for name in docs.columns}
-    columns["text"] = F.when(~F.col("blank"), F.col("text"))
+    columns["text"] = F.when(~F.col("was_null"), F.col("text"))
     if "n_chars" in columns:
         columns["n_chars"] = F.when(is_cut, F.length("text")).otherwise(columns["n_chars"])
     kept = cut.where(~is_cut | (F.col("n_removed") < F.col("n_words")))
