@@ -9,8 +9,7 @@ from typing import NamedTuple
 
 _CRLF = b"\r\n"
 _END = _CRLF * 2
-_CHUNK_SIZE = re.compile(rb"([0-9a-fA-F]{1,16})[ \t]*(?:;[^\r\n]*)?\r?\n")
-_LINE_END = re.compile(rb"\r?\n")
+_CHUNK_SIZE = re.compile(rb"([0-9a-fA-F]{1,16})[ \t]*(?:;[^\r\n]*)?(\r?\n)")
 _HEADER_END = re.compile(rb"\r?\n\r?\n")
 _STATUS = re.compile(rb"HTTP/\d(?:\.\d)? +(\d{3})")
 
@@ -91,10 +90,10 @@ def _join_chunks(body: bytes) -> bytes:
         end = start + int(size_line[1], 16)
         if end == start:
             return b"".join(chunks)
-        if end > len(body) or not (line_end := _LINE_END.match(body, end)):
+        if end > len(body) or not body.startswith(size_line[2], end):
             break
         chunks.append(body[start:end])
-        at = line_end.end()
+        at = end + len(size_line[2])
     raise Malformed("broken chunked framing")
 
 
