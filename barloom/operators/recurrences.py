@@ -71,6 +71,24 @@ class Smoother:
         (level, seen, gap), _ = self.run(state, np.full(steps, last))
         return level, seen + repeats - steps, gap
 
+    def join(self, earlier: Sequence[float], later: Sequence[float]) -> Sequence[float]:
+        (held, repeats, *effect), (last, last_repeats, *rest) = earlier, later
+        if held == last and rest == [0]:
+            return [last, repeats + last_repeats, *effect]
+        if repeats:
+            constant = [0, held, (1 - self.alpha) ** (repeats - 1), held, repeats, 0]
+            effect = self._join_effects(effect, constant)
+        return [last, last_repeats, *self._join_effects(effect, rest)]
+
+    def _join_effects(self, earlier: Sequence[float], later: Sequence[float]) -> Sequence[float]:
+        if len(earlier) == 1:
+            return [earlier[0] + later[0], *later[1:]]
+        leading_nulls, first, weight, *end = earlier
+        if len(later) > 1:
+            kept = (1 - self.alpha) ** (end[-1] + later[0] + 1)
+            weight *= kept / (kept + self.alpha) * later[2]
+        return [leading_nulls, first, weight, *self._apply(end, later)]
+
     def _linear_effect(self, values: np.ndarray) -> Sequence[float]:
         """After the first input, the final level is linear in the level: a weight and an offset."""
         at = np.flatnonzero(~np.isnan(values))
@@ -131,21 +149,43 @@ class TrailingBand:
         give way only where the corridor does narrow. From there on it no longer matters.
         """
         proposed, previous, close = (self.side * values for values in inputs)
-        ceiling, floor = np.minimum.accumulate(proposed), np.maximum.accumulate(previous)
-        narrows = (ceiling[1:] != ceiling[:-1]) | (floor[1:] != floor[:-1])
-        rows = np.flatnonzero(np.append(True, narrows & (floor <= ceiling)[:-1]))
+        rows = _narrowing_rows(proposed, previous)
         columns = proposed, previous, close, *_outcomes(proposed, previous, close)
         holds_throughout = [len(close), np.nan, close[-1], np.nan, np.nan, -np.inf]
         return np.append(np.column_stack([rows, *(c[rows] for c in columns)]), holds_throughout)
 
     def skip(self, state: State, summary: Sequence[float]) -> State:
-        band, age = self.side * state[0], state[1]
         table = np.reshape(summary, (-1, 6))
-        length = table[-1, 0]
-        holds = (table[:, 2] <= band) & (band <= table[:, 1])
-        row, _, previous, close, final_band, later_break = table[holds.argmin()]
-        last_break = max(-1 - age, _last_break(band, -1, row, previous, close), later_break)
-        return self.side * (band if row == length else final_band), length - 1 - float(last_break)
+        (band,), (last_break,) = _pass_through(table, np.array([self.side * state[0]]))
+        return self.side * band, table[-1, 0] - 1 - max(-1 - state[1], last_break)
+
+    def join(self, earlier: Sequence[float], later: Sequence[float]) -> Sequence[float]:
+        """Follow each outcome of the earlier rows on through the later ones."""
+        first, second = (np.array(summary).reshape(-1, 6) for summary in (earlier, later))
+        length, first = first[-1, 0], first[:-1]
+        first[:, 4], breaks = _pass_through(second, first[:, 4])
+        first[:, 5] = np.maximum(first[:, 5], breaks + length)
+        second[:, [0, 5]] += length
+        table = np.vstack([first, second])
+        return table[np.append(_narrowing_rows(table[:-1, 1], table[:-1, 2]), -1)].ravel()
+
+
+def _narrowing_rows(proposed: np.ndarray, previous: np.ndarray) -> np.ndarray:
+    """The first row, and those that narrow the corridor in which a band holds, until it closes."""
+    ceiling, floor = np.minimum.accumulate(proposed), np.maximum.accumulate(previous)
+    narrows = (ceiling[1:] != ceiling[:-1]) | (floor[1:] != floor[:-1])
+    return np.flatnonzero(np.append(True, narrows & (floor <= ceiling)[:-1]))
+
+
+def _pass_through(table: np.ndarray, bands: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each band that enters some summarized rows: the final band and the last break's row."""
+    # NaN sorts last, so that a row with a missing value ends every band.
+    ceiling, floor = np.minimum.accumulate(table[:, 1]), np.maximum.accumulate(table[:, 2])
+    ends = np.searchsorted(-ceiling, -bands, "right"), np.searchsorted(floor, bands, "right")
+    gives_way = np.where(np.isnan(bands), 0, np.minimum(*ends))
+    row, _, previous, close, final_band, later_break = table[gives_way].T
+    last_break = np.maximum(_last_break(bands, -1, row, previous, close), later_break)
+    return np.where(row == table[-1, 0], bands, final_band), last_break
 
 
 def _outcomes(

@@ -3,19 +3,20 @@
 Spark has no window function whose result feeds its own next row, so recurrences run on Arrow
 batches in NumPy. A slice of a long series needs the state that the slices before it leave behind.
 Instead of waiting for them, every slice first condenses what it does to *any* incoming state into
-a short summary. Chaining the summaries gives each slice its true entry state, and then all slices
-run at once. Recurrences that read other recurrences take one more such pass.
+a short summary. Chaining the summaries, in a tree, gives each slice its true entry state, and then
+all slices run at once. Recurrences that read other recurrences take one more such pass.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
@@ -24,6 +25,9 @@ from barloom.plans.series import Series
 from barloom.plans.slicing import SLICE
 
 STATES = "_states"
+# The most summaries that one task chains or joins.
+CHAIN_LENGTH = 64
+
 _SUMMARIES = "_summaries"
 _PER_STEP = ArrayType(ArrayType(DoubleType()))
 
@@ -47,6 +51,9 @@ class Recurrence(Protocol):
     def skip(self, state: State, summary: Sequence[float]) -> State:
         """The state that `run` would reach over the summarized rows."""
 
+    def join(self, earlier: Sequence[float], later: Sequence[float]) -> Sequence[float]:
+        """One summary for the rows of two."""
+
 
 @dataclass(frozen=True)
 class Formula:
@@ -174,28 +181,46 @@ def _summarize_slices(
     return _with_states(series.with_rows(rows), steps, states, summarize, schema)
 
 
-def _chain_summaries(series: Series, steps: Sequence[Step], summaries: DataFrame) -> DataFrame:
-    """Pass the state along each series' summaries, one row per slice, noting it at each entry."""
-    keys = series.keys
-
-    def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current_key, carried = None, {}
-        for batch in batches:
-            entries = []
-            for position in range(len(batch)):
-                (row,) = batch.slice(position, 1).to_pylist()
-                key = [row[name] for name in keys]
-                if key != current_key:
-                    current_key, carried = key, {}
-                entries.append([carried.get(i, state) for i, state in enumerate(row[STATES])])
-                for index, summary in enumerate(row[_SUMMARIES]):
-                    if summary is not None:
-                        carried[index] = steps[index].skip(entries[-1][index], summary)
-            identity = batch.drop_columns([STATES, _SUMMARIES])
-            yield identity.append_column(STATES, _per_step_array(entries))
-
-    in_order = summaries.repartition(*keys).sortWithinPartitions(*keys, SLICE)
-    return in_order.mapInArrow(chain, summaries.drop(_SUMMARIES).schema)
+def _chain_summaries(
+    series: Series, steps: Sequence[Step], summaries: DataFrame, slices_per_row: int = 1
+) -> DataFrame:
+    """The states with which each row of `summaries` is entered.
+
+    Where a series has too many rows for one task, groups of them are first joined into one row
+    each, and chaining those tells every group its own entry states.
+    """
+    schema, slices_per_group = summaries.drop(_SUMMARIES).schema, slices_per_row * CHAIN_LENGTH
+
+    def grouped(rows: DataFrame) -> GroupedData:
+        numbered = rows.withColumn("_group", F.floor(F.col(SLICE) / slices_per_group))
+        return numbered.toDF(*numbered.columns).groupBy(*series.keys, "_group")
+
+    def chain(group: pa.Table, entry: pa.Table) -> pa.Table:
+        group, entries = group.sort_by(SLICE), []
+        carried = dict(enumerate(entry.sort_by(SLICE)[STATES][0].as_py()))
+        for known, own in zip(group[STATES], group[_SUMMARIES]):
+            entries.append([carried.get(i, state) for i, state in enumerate(known.as_py())])
+            pending = enumerate(zip(steps, entries[-1], own.as_py()))
+            carried = {i: step.skip(state, one) for i, (step, state, one) in pending if one}
+        return group.select(schema.names[:-1]).append_column(STATES, _per_step_array(entries))
+
+    def join(group: pa.Table) -> pa.Table:
+        group = group.sort_by(SLICE)
+        rows = (own.as_py() for own in group[_SUMMARIES])
+        joined = next(rows)
+        for later in rows:
+            joined = [
+                one and list(step.join(one, two)) for step, one, two in zip(steps, joined, later)
+            ]
+        first = group.select(schema.names).slice(0, 1)
+        return first.append_column(_SUMMARIES, _per_step_array([joined]))
+
+    if series.cuts.longest < slices_per_group:
+        return grouped(summaries).applyInArrow(lambda group: chain(group, group), schema)
+    summaries = materialize(summaries, "summaries")
+    joined = grouped(summaries).applyInArrow(join, summaries.schema)
+    entries = _chain_summaries(series, steps, joined, slices_per_group)
+    return grouped(summaries).cogroup(grouped(entries)).applyInArrow(chain, schema)
 
 
 def _with_states(

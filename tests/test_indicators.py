@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barloom.operators import features
 from barloom.operators import indicators as ta
+from barloom.plans import scan
 from barloom.plans.slicing import SLICE_ROWS_SETTING
 from barloom.settings import FeatureSettings
 from barloom.sources.tables import load
@@ -84,7 +85,11 @@ def test_later_bars_other_symbols_and_row_order_change_nothing(spark):
     assert_same_rows(found, alone, tolerance=0)
 
 
-def test_slicing_changes_nothing_for_series_that_never_forget_their_past(spark, request):
+@pytest.mark.parametrize("chain_length", [3, 64])
+def test_slicing_changes_nothing_for_series_that_never_forget_their_past(
+    spark, request, monkeypatch, chain_length
+):
+    monkeypatch.setattr(scan, "CHAIN_LENGTH", chain_length)
     closes = {
         "halted after a fall": [*np.linspace(150, 90, 60), *[90.0] * 400],
         "steady climb": (100 + 0.37 * np.arange(400)).tolist(),

@@ -1,5 +1,7 @@
 """The recurrences alone: worked values, and that a summary can stand in for its rows."""
 
+from functools import reduce
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -14,15 +16,24 @@ CUTS = st.sets(st.integers(1, 59), max_size=8)
 def assert_pieces_agree_with_whole(step, inputs, cuts):
     edges = sorted(cut for cut in cuts if cut < len(inputs[0]))
     end, whole = step.run(step.start, *inputs)
-    state, outputs = step.start, []
+    state, outputs, entries, summaries = step.start, [], [], []
     for piece in zip(*(np.split(values, edges) for values in inputs)):
         after_run, output = step.run(state, *piece)
-        state = step.skip(state, list(step.summarize(*piece)))
+        entries.append(state)
+        summaries.append(list(step.summarize(*piece)))
+        state = step.skip(state, summaries[-1])
         np.testing.assert_allclose(state, after_run, atol=1e-9)
         outputs.append(output)
     np.testing.assert_allclose(state, end, atol=1e-9)
     np.testing.assert_allclose(np.hstack(outputs), whole, atol=1e-9)
 
+    def joined(some):
+        half = len(some) // 2
+        return step.join(joined(some[:half]), joined(some[half:])) if half else some[0]
+
+    for first, entry in enumerate(entries):
+        np.testing.assert_allclose(step.skip(entry, joined(summaries[first:])), end, atol=1e-9)
+
 
 def test_smoother_starts_at_first_input_and_ages_over_gaps():
     smoother = Smoother("y", "x", alpha=0.25, warm_up=2)
@@ -38,7 +49,7 @@ def test_smoother_weighs_a_gap_by_the_same_rule_at_alpha_one_half():
 
 @settings(max_examples=300, deadline=None)
 @given(
-    st.lists(st.floats(-100, 100) | st.just(NAN), min_size=1, max_size=60),
+    st.lists(st.floats(-100, 100) | st.just(NAN) | st.just(3.0), min_size=1, max_size=60),
     st.integers(1, 20),
     CUTS,
 )
@@ -60,3 +71,11 @@ def test_band_summaries_stand_in_for_their_rows(moves, warm_up, side, cuts):
     proposed[:warm_up] = NAN
     band = TrailingBand(("band", "age"), ("proposed", "previous", "close"), side)
     assert_pieces_agree_with_whole(band, [proposed, np.append(NAN, close[:-1]), close], cuts)
+
+
+def test_a_joined_summary_stops_growing_once_every_incoming_band_has_given_way():
+    close = np.arange(20_001) / 1000
+    band = TrailingBand(("band", "age"), ("proposed", "previous", "close"), side=1)
+    pieces = zip(*(np.split(values, 20) for values in (close[1:] + 3, close[:-1], close[1:])))
+    summaries = [band.summarize(*piece) for piece in pieces]
+    assert len(reduce(band.join, summaries)) == len(reduce(band.join, summaries[:4]))
