@@ -1,9 +1,9 @@
 """Corpus-wide counts of n-grams, without a shuffled row for each of their occurrences.
 
 The documents are shuffled once, into chunks that fit in memory; every pass over them reuses that
-exchange. A chunk counts its own n-gram hashes first and sends each distinct one to a bucket, packed
-into one binary value per bucket. The bucket adds up the counts and answers only for hashes that
-repeat. So a phrase that fills a third of the corpus still costs just one entry per chunk.
+exchange. A chunk counts its own n-gram hashes first and sends each distinct one to a bucket, in
+parcels. The bucket adds up the counts and answers only for hashes that repeat. So a phrase that
+fills a third of the corpus still costs just one entry per chunk.
 """
 
 from __future__ import annotations
@@ -21,10 +21,10 @@ from barloom.functions.text import column_named
 from barloom.llm.frames import identified_texts, part_count, text_bytes
 from barloom.llm.kernels.arrays import HashIndex, equal_runs, stable_order
 from barloom.llm.kernels.texts import Texts
+from barloom.llm.parcels import PARCELS, Post, unpack
 
 CHUNK_BYTES = 4 << 20
 NO_ANSWER = -1
-PARCELS = "address long, sender long, entries binary"
 
 _TAG_BITS = 32
 
@@ -52,15 +52,17 @@ class Chunks:
 
     rows: DataFrame
     buckets: int
+    post: Post
 
     @staticmethod
     def of(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> Chunks:
         """Measure the documents and deal those that have an id into chunks of about this size."""
         spark, total = docs.sparkSession, text_bytes(docs)
         others = F.struct(*map(column_named, docs.drop("text").columns)).alias("others")
-        chunk = F.pmod(F.xxhash64("doc_id"), F.lit(part_count(spark, total, chunk_bytes)))
+        count = part_count(spark, total, chunk_bytes)
+        chunk = F.pmod(F.xxhash64("doc_id"), F.lit(count))
         rows = identified_texts(docs, others, chunk.alias("chunk")).repartition("chunk")
-        return Chunks(rows, part_count(spark, total, 2 * chunk_bytes))
+        return Chunks(rows, part_count(spark, total, 2 * chunk_bytes), Post.between(count))
 
     def map(self, function: Callable[[Chunk], pa.Table], schema: str) -> DataFrame:
         """Apply a function to each chunk."""
@@ -132,7 +134,7 @@ class Census:
             occurrences: The hashes to count in a chunk, and a 16-bit mark for each of them.
             answer: An integer for each hash that repeats, or `NO_ANSWER`.
         """
-        buckets = chunks.buckets
+        buckets, post = chunks.buckets, chunks.post
 
         def count_chunk(chunk: Chunk) -> pa.Table:
             hashes, marks = occurrences(chunk)
@@ -141,7 +143,7 @@ class Census:
             firsts, counts = equal_runs(keys := keys[order])
             marks = np.minimum.reduceat(marks.astype(np.uint16)[order], firsts)
             keys, counts = keys[firsts], counts.clip(max=0xFFFF).astype(np.uint16)
-            return pack(keys >> _TAG_BITS, chunk.number, keys.astype(np.uint32), counts, marks)
+            return post.pack(keys >> _TAG_BITS, chunk.number, keys.astype(np.uint32), counts, marks)
 
         def count_bucket(parcels: pa.Table) -> pa.Table:
             senders, tags, counts, marks = unpack(parcels, np.uint32, np.uint16, np.uint16)
@@ -154,10 +156,10 @@ class Census:
             lowest = np.minimum.reduceat(marks << 32 | senders, firsts)
             answers = np.repeat(answer(Tally(totals, *np.divmod(lowest, 1 << 32))), sizes)
             given, bucket = answers != NO_ANSWER, parcels["address"][0].as_py()
-            return pack(senders[given], bucket, tags[given], answers[given].astype(np.int64))
+            return post.pack(senders[given], bucket, tags[given], answers[given].astype(np.int64))
 
-        counted = chunks.map(count_chunk, PARCELS).groupBy("address")
-        return Census(chunks, counted.applyInArrow(count_bucket, PARCELS))
+        counted = post.deliver(chunks.map(count_chunk, PARCELS)).groupBy("address")
+        return Census(chunks, post.deliver(counted.applyInArrow(count_bucket, PARCELS)))
 
     def map(self, function: Callable[[Chunk, Answers], pa.Table], schema: str) -> DataFrame:
         """Apply a function to each chunk and a lookup of the answers for its hashes."""
@@ -183,42 +185,5 @@ def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return (hashes >> 32) * buckets >> 32
 
 
-def pack(addresses: np.ndarray, sender: int, *columns: np.ndarray) -> pa.Table:
-    """Entries as one `PARCELS` row per address.
-
-    All first bytes of a column come first, then all second bytes, so that the shuffle's compression
-    removes the bytes that hardly vary.
-    """
-    order = stable_order(addresses)
-    planes = np.vstack(
-        [np.ascontiguousarray(c[order].view(np.uint8).reshape(-1, c.itemsize).T) for c in columns]
-    )
-    starts, sizes = equal_runs(addresses := addresses[order])
-    entries = [planes[:, start:end].tobytes() for start, end in zip(starts, starts + sizes)]
-    return pa.table(
-        {
-            "address": addresses[starts].astype(np.int64),
-            "sender": np.full(len(starts), sender, np.int64),
-            "entries": pa.array(entries, pa.binary()),
-        }
-    )
-
-
-def unpack(parcels: pa.Table, *types: type) -> list[np.ndarray]:
-    """The sender of every entry in `PARCELS` rows, followed by the entries' columns."""
-    widths = [np.dtype(kind).itemsize for kind in types]
-    parts = [
-        np.frombuffer(entries.as_buffer(), np.uint8).reshape(sum(widths), -1)
-        for entries in parcels["entries"]
-    ]
-    sizes = np.array([part.shape[1] for part in parts], np.int64)
-    planes = np.hstack([np.empty((sum(widths), 0), np.uint8), *parts])
-    columns = (
-        np.stack(own, axis=1).view(kind).ravel()
-        for own, kind in zip(np.split(planes, np.cumsum(widths)), types)
-    )
-    return [np.repeat(parcels["sender"].to_numpy(), sizes), *columns]
-
-
 def _bucket_and_tag(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return bucket_of(hashes, buckets) << _TAG_BITS | hashes.astype(np.uint32)

@@ -17,15 +17,12 @@ from pyspark.sql import DataFrame
 from barloom.llm.chunks import (
     CHUNK_BYTES,
     NO_ANSWER,
-    PARCELS,
     Answers,
     Census,
     Chunk,
     Chunks,
     Tally,
     bucket_of,
-    pack,
-    unpack,
 )
 from barloom.llm.kernels.arrays import (
     changes,
@@ -38,6 +35,7 @@ from barloom.llm.kernels.arrays import (
 )
 from barloom.llm.kernels.hashing import window_hashes
 from barloom.llm.kernels.texts import Words
+from barloom.llm.parcels import PARCELS, Post, unpack
 
 _ANCHOR, _PROBE = 0, 1
 _RESULT = "text string, n_words long, n_removed long, removed array<struct<start:long,end:long>>"
@@ -61,9 +59,11 @@ def remove_repeated_passages(
     block = (window + 1) // 2
     chunks = Chunks.of(docs, chunk_bytes)
     hits = Census.take(chunks, partial(_anchors_and_probes, block), _hit_anchors)
-    extended = hits.map(partial(_extend_hits, block, window, chunks.buckets), PARCELS)
-    repeats = extended.groupBy("address").applyInArrow(_later_occurrences, PARCELS)
-    return chunks.rewrite(repeats, partial(_cut_repeats, window), _RESULT)
+    post = chunks.post
+    extended = hits.map(partial(_extend_hits, block, window, chunks.buckets, post), PARCELS)
+    compared = post.deliver(extended).groupBy("address")
+    repeats = compared.applyInArrow(lambda parcels: _later_occurrences(post, parcels), PARCELS)
+    return chunks.rewrite(post.deliver(repeats), partial(_cut_repeats, window), _RESULT)
 
 
 def _probes(words: Words, block: int) -> tuple[np.ndarray, np.ndarray]:
@@ -84,7 +84,9 @@ def _hit_anchors(tally: Tally) -> np.ndarray:
     return np.where(tally.marks == _ANCHOR, _ANCHOR, NO_ANSWER)
 
 
-def _extend_hits(block: int, window: int, buckets: int, chunk: Chunk, answers: Answers) -> pa.Table:
+def _extend_hits(
+    block: int, window: int, buckets: int, post: Post, chunk: Chunk, answers: Answers
+) -> pa.Table:
     """Send the first occurrence in this chunk of each window around a hit to the window's bucket.
 
     Its other occurrences are repeats for certain. They travel under a negative address of the
@@ -101,25 +103,23 @@ def _extend_hits(block: int, window: int, buckets: int, chunk: Chunk, answers: A
     bucket = bucket_of(window_hashes(words.hashes, window, seed=1)[starts], buckets)
     first = changes(prints, bucket)
     doc_ids = np.repeat(chunk.doc_ids, words.counts)[starts[first]]
-    undecided = pack(bucket[first], chunk.number, prints[first], doc_ids, starts[first])
-    certain = pack(np.zeros_like(starts[~first]), chunk.number, np.sort(starts[~first]))
-    return pa.concat_tables([undecided, _addressed(certain, ~chunk.number)])
+    undecided = post.pack(bucket[first], chunk.number, prints[first], doc_ids, starts[first])
+    repeats = np.sort(starts[~first])
+    certain = post.pack(np.full(len(repeats), ~chunk.number), chunk.number, repeats)
+    return pa.concat_tables([undecided, certain])
 
 
-def _later_occurrences(parcels: pa.Table) -> pa.Table:
+def _later_occurrences(post: Post, parcels: pa.Table) -> pa.Table:
     bucket = parcels["address"][0].as_py()
     if bucket < 0:
-        return _addressed(parcels, ~bucket)
+        senders, starts = unpack(parcels, np.uint32)
+        return post.pack(senders, ~bucket, starts)
     senders, prints, doc_ids, starts = unpack(parcels, np.uint64, np.int64, np.uint32)
     order = np.argsort(prints)
     firsts, sizes = equal_runs(prints[order])
     earliest = np.minimum.reduceat(doc_ids[order], firsts)
     later = order[doc_ids[order] > np.repeat(earliest, sizes)]
-    return pack(senders[later], bucket, starts[later])
-
-
-def _addressed(parcels: pa.Table, address: int) -> pa.Table:
-    return parcels.set_column(0, "address", pa.array(np.full(len(parcels), address, np.int64)))
+    return post.pack(senders[later], bucket, starts[later])
 
 
 def _cut_repeats(window: int, chunk: Chunk, parcels: pa.Table) -> dict[str, pa.Array]:

@@ -2,6 +2,7 @@
 
 import pytest
 
+from barloom.llm import parcels
 from barloom.llm.substring_dedup import remove_repeated_passages
 from barloom.llm.suffix_dedup import IndexLayout, remove_earlier_matches
 from tests.llm.corpus import by_id, documents, keeps_extra_columns, repetitive_corpus, words_of
@@ -15,8 +16,10 @@ def maximal_ranges(places: set[int]) -> list[dict]:
     return [{"start": start, "end": end} for start, end in zip(starts, ends)]
 
 
-@pytest.mark.parametrize("window", [20, 7, 1])
-def test_removed_words_equal_brute_force(spark, window):
+@pytest.mark.parametrize(("window", "direct"), [(20, True), (20, False), (7, True), (1, True)])
+def test_removed_words_equal_brute_force(spark, monkeypatch, window, direct):
+    if not direct:
+        monkeypatch.setattr(parcels, "DIRECT_ADDRESSES", 0)
     rows = repetitive_corpus(window)
     found, seen = by_id(remove_repeated_passages(documents(spark, rows), window)), set()
     assert len(found) == len(rows) and keeps_extra_columns(list(found.values()))

@@ -8,7 +8,6 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from barloom.llm.chunks import pack, unpack
 from barloom.llm.frames import whole_groups
 from barloom.llm.kernels.alignment import GAP, MATCH, MISMATCH, Ranges, best_alignments
 from barloom.llm.kernels.arrays import offsets
@@ -17,6 +16,7 @@ from barloom.llm.kernels.run_length_index import RunLengthIndex, Strings
 from barloom.llm.kernels.segments import maximal_segments
 from barloom.llm.kernels.signature_tree import Sets, similar_pairs
 from barloom.llm.kernels.texts import Texts
+from barloom.llm.parcels import Post, unpack
 from tests.llm.corpus import words_of
 
 many = settings(max_examples=150, deadline=None)
@@ -47,7 +47,7 @@ def test_minimizers_are_the_smallest_hash_of_each_window_across_blocks():
 @given(st.lists(st.tuples(st.integers(0, 5), st.integers(-(2**63), 2**63 - 1), st.integers(0, 9))))
 def test_parcels_come_back_grouped_by_address(entries):
     addresses, wide, narrow = np.array(entries, np.int64).reshape(-1, 3).T
-    parcels = pack(addresses, 7, wide, narrow.astype(np.uint16))
+    parcels = Post(band=1).pack(addresses, 7, wide, narrow.astype(np.uint16))
     expected = [(7, *entry[1:]) for entry in sorted(entries, key=lambda entry: entry[0])]
     assert list(zip(*unpack(parcels, np.int64, np.uint16))) == expected
 
