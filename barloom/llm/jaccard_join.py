@@ -164,13 +164,13 @@ class _Join:
     def across_tiles(self, visitors: DataFrame, function: _TreeJoin, schema: str) -> DataFrame:
         """Join some of the members with the other tiles of their cells."""
         threshold, split = self.similarity.fraction, self.members.where("split")
-        roots = split.where(~F.col("pivot")).groupBy("cell", F.col("tile").alias("host"))
-        roots = roots.agg(F.min("size").alias("smallest"), F.max("shared").alias("most_shared"))
+        visitors = visitors.where("split and not pivot")
+        roots = _roots(split.where("not pivot")).toDF("cell", "host", "smallest", "most_shared")
         overlap = F.least("shared", "most_shared")
         union = F.col("size") + F.greatest("smallest", overlap) - overlap
         may_link = overlap * threshold.denominator >= union * threshold.numerator
-        visits = visitors.where("split and not pivot").join(roots, "cell")
-        visits = visits.where(may_link & (F.col("tile") != F.col("host")))
+        tile_pairs = _roots(visitors).join(roots, "cell").where(may_link).where("tile != host")
+        visits = visitors.join(tile_pairs.drop("cell", "size", "shared"), "tile").where(may_link)
         visits = visits.select(F.col("host").alias("tile"), "doc_id", "weight")
         visits = with_group_values(visits, "tile", "doc_id", load=(F.sum, "weight"))
         parties = F.ceil(F.col("load") / self.similarity.tile_shingles)
@@ -283,6 +283,12 @@ def _tiles(cells: DataFrame, limit: int) -> DataFrame:
     )
 
 
+def _roots(members: DataFrame) -> DataFrame:
+    """For each tile, the least `size` and the most `shared` shingles of these members."""
+    bounds = F.min("size").alias("size"), F.max("shared").alias("shared")
+    return members.groupBy("cell", "tile").agg(*bounds)
+
+
 def _join_rows(threshold: Fraction, rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     shingles = [np.frombuffer(packed.as_buffer(), np.int64) for packed in rows["shingles"]]
     is_left = rows["visits"].to_numpy() if "visits" in rows.column_names else None
