@@ -19,6 +19,8 @@ _TRAINING_LIMIT = 3.4
 _RIDGE = 0.1
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_QUARTILE_RANGE = 1.349
+# How far back the closes may lie that a bar is compared with.
+_LEVEL_BARS = 8
 _MIN_PRICE_SCALE = 1e-5
 _MIN_VOLUME_SCALE = 0.25
 
@@ -45,7 +47,7 @@ def anomaly_scores(bars: DataFrame, threshold: float = 6.0, keys: Keys = SYMBOL)
 
 
 def _standardised_traits(bars: DataFrame, keys: Keys) -> DataFrame:
-    series = Series.of(bars.select(*keys, "ts", *OHLCV), keys).look_back(3, _traits)
+    series = Series.of(bars.select(*keys, "ts", *OHLCV), keys).look_back(_LEVEL_BARS, _traits)
     scaled = ("close_move", "range", "volume")
     sketches = (
         F.percentile_approx(name, [0.25, 0.5, 0.75], SKETCH_ACCURACY).alias(f"{name}_q")
@@ -73,8 +75,10 @@ def _standardised_traits(bars: DataFrame, keys: Keys) -> DataFrame:
 
 def _traits(window: WindowSpec) -> dict[str, Column]:
     open_, high, low, close = map(F.col, PRICES)
-    # Against the median of three closes, the bar after a spike is ordinary again.
-    a, b, c = (F.lag(close, back).over(window) for back in (1, 2, 3))
+    # Against the median of the last three positive closes, the bar after a spike is ordinary
+    # again, while a run of negative prices stands out to its end.
+    positive = F.collect_list(F.when(close > 0, close)).over(window.rowsBetween(-_LEVEL_BARS, -1))
+    a, b, c = (F.try_element_at(positive, F.lit(-back)) for back in (1, 2, 3))
     level = F.greatest(F.least(a, b), F.least(F.greatest(a, b), c))
     above, below = F.greatest(open_, close, high), F.least(open_, close, low)
     return {

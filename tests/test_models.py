@@ -197,8 +197,9 @@ def test_dependent_macro_series_leave_the_factor_model_undetermined(spark):
 
 
 def test_planted_bad_prices_score_above_every_ordinary_bar(spark, either_layout):
-    # The faults are made up for this test: factors on the open, high, low and close of four bars.
+    # The faults are made up for this test: factors on the open, high, low and close of some bars.
     faults = {50: (10, 10, 10, 10), 120: (1, 1, 1, 0), 200: (1, 10, 1, 1), 270: (-1, 1, 1, 1)}
+    faults |= dict.fromkeys((160, 161, 162), (-0.4, -0.4, -0.4, -0.4))
     rng, rows = np.random.default_rng(10), []
     for symbol, step in {"quiet": 0.001, "usual": 0.01, "wild": 0.03}.items():
         closes = random_walk(301, seed=len(rows), step=step)
