@@ -161,7 +161,9 @@ class Census:
         counted = post.deliver(chunks.map(count_chunk, PARCELS)).groupBy("address")
         return Census(chunks, post.deliver(counted.applyInArrow(count_bucket, PARCELS)))
 
-    def map(self, function: Callable[[Chunk, Answers], pa.Table], schema: str) -> DataFrame:
+    def map(
+        self, function: Callable[[Chunk, Answers], pa.Table], schema: str | StructType
+    ) -> DataFrame:
         """Apply a function to each chunk and a lookup of the answers for its hashes."""
         buckets = self.chunks.buckets
 

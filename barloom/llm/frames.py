@@ -37,6 +37,12 @@ def part_count(spark: SparkSession, total_bytes: int, part_bytes: int) -> int:
     return max(math.ceil(total_bytes / part_bytes), _PARTS_PER_CORE * cores)
 
 
+def salt(rows: DataFrame, spread_by: str) -> Column:
+    """A number that spreads the rows of one key over as many groups as a shuffle has partitions."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return F.pmod(F.hash(spread_by), F.lit(partitions))
+
+
 def with_group_values(
     rows: DataFrame, key: str, spread_by: str, **values: tuple[Callable, Column | str]
 ) -> DataFrame:
@@ -45,8 +51,7 @@ def with_group_values(
     Each value is `F.min`, `F.max` or `F.sum` with its input. Rows are salted by `spread_by`, so
     that only one partial result per salt ever meets the others of its key. Keys must not be null.
     """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
+    salted = rows.withColumn("_salt", salt(rows, spread_by))
     partial = salted.groupBy(key, "_salt").agg(
         *(merge(value).alias(name) for name, (merge, value) in values.items())
     )

@@ -7,11 +7,12 @@ into cells, in a way that parts no similar pair:
    similar to nothing, and of the others only the shared shingles travel on.
 2. Documents with equal sets are reduced to one.
 3. Two similar sets share one of their rarest shingles. Each of those belongs to one cell, which
-   follows from the first document that has it, so a family of near copies meets in about one cell.
+   follows from the first document that has it, so a family of near copies meets in few cells.
 4. A large cell is cut into tiles by set size. Each tile is joined with itself, and a document
    visits another tile only if that tile's range of sizes leaves room for a link.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
@@ -20,17 +21,27 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from barloom.llm.chunks import CHUNK_BYTES, NO_ANSWER, Answers, Census, Chunk, Chunks, Tally
-from barloom.llm.frames import whole_groups, with_group_values
+from barloom.llm.frames import salt, whole_groups, with_group_values
 from barloom.llm.kernels.arrays import changes, offsets
 from barloom.llm.kernels.signature_tree import Sets, connected_labels, similar_pairs
 from barloom.plans.graphs import merge_overlapping_sets
 from barloom.plans.scratch import materialize, materialize_alone
 
-_SETS = "doc_id long, size long, digest binary, shared long, typical double, shingles binary"
+# `shingles` are the `shared` ones, and `typical` is their mean frequency level. Any similar set has
+# one of the `rarest`.
+_SETS = pa.schema(
+    {
+        **dict.fromkeys(("doc_id", "size", "shared"), pa.int64()),
+        **dict.fromkeys(("digest", "shingles"), pa.binary()),
+        **dict.fromkeys(("rarest", "levels"), pa.list_(pa.int64())),
+        "typical": pa.float64(),
+    }
+)
 _LABELS = "node long, label long"
 _LINKS = "doc_id long, other_id long, similarity double"
 # Each set weighs this much besides its shingles, which bounds the pairs of a tile of short texts.
@@ -69,10 +80,11 @@ class Similarity:
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Each document's `n_shingles` and `component_id`: the smallest id that links lead it to.
 
-    Documents that are already connected are not compared again, so a huge group of near copies
-    takes about linear time. A null text, or one without words, has no shingles and links with
-    nothing. Rows without an id are left out, rows that share an id share a component, and other
-    columns are ignored.
+    In a huge group of near copies, only the few that their own tile leaves unconnected, and that
+    come close to the threshold, are compared with other tiles.
+
+    A null text, or one without words, has no shingles and links with nothing. Rows without an id
+    are left out, rows that share an id share a component, and other columns are ignored.
     """
 
     def groups() -> DataFrame:
@@ -85,9 +97,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
         linked = within.select("node", "label").union(across).distinct()
         labels = merge_overlapping_sets(materialize(linked, "linked"))
         # Copies join under their salt as well, since one of them may stand for a third of all rows.
-        salts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         copies = join.copies.withColumnRenamed("original", "node")
-        copies = copies.withColumn("salt", F.pmod(F.hash("doc_id"), F.lit(salts)))
+        copies = copies.withColumn("salt", salt(copies, "doc_id"))
         salted = copies.select("node", "salt").distinct().join(labels, "node")
         return copies.join(salted, ["node", "salt"], "left").select(
             "doc_id",
@@ -138,14 +149,16 @@ class _Join:
     def prepare(docs: DataFrame, similarity: Similarity) -> "_Join":
         chunks = Chunks.of(docs.select("doc_id", "text"), similarity.chunk_bytes)
         census = Census.take(chunks, partial(_all_shingles, similarity.width), _frequency_levels)
-        described = materialize(census.map(partial(_describe_sets, similarity), _SETS), "sets")
+        described = census.map(partial(_describe_sets, similarity), from_arrow_schema(_SETS))
+        described = materialize(described, "sets")
         digests = described.select("doc_id", "size", "digest")
         copies = with_group_values(digests, "digest", "doc_id", original=(F.min, "doc_id"))
         copies = materialize(copies.drop("digest"), "copies")
         candidates = described.where(F.col("shared") > 0).drop("digest")
         originals = copies.where("doc_id = original")
         sets = materialize(candidates.join(originals, ["doc_id", "size"], "semi"), "originals")
-        cells = materialize(_cells(sets, similarity).join(sets.drop("shingles"), "doc_id"), "cells")
+        figures = sets.select("doc_id", "size", "shared", "typical")
+        cells = materialize(_cells(sets).join(figures, "doc_id"), "cells")
         members = materialize(_tiles(cells, similarity.tile_shingles), "tiles")
         return _Join(similarity, sets.select("doc_id", "size", "shingles"), copies, members)
 
@@ -165,12 +178,12 @@ class _Join:
         """Join some of the members with the other tiles of their cells."""
         threshold, split = self.similarity.fraction, self.members.where("split")
         visitors = visitors.where("split and not pivot")
-        roots = _roots(split.where("not pivot")).toDF("cell", "host", "smallest", "most_shared")
-        overlap = F.least("shared", "most_shared")
+        roots = _roots(split.where("not pivot")).toDF("cell", "host", "smallest", "longest_reach")
+        overlap = F.least("reach", "longest_reach")
         union = F.col("size") + F.greatest("smallest", overlap) - overlap
         may_link = overlap * threshold.denominator >= union * threshold.numerator
         tile_pairs = _roots(visitors).join(roots, "cell").where(may_link).where("tile != host")
-        visits = visitors.join(tile_pairs.drop("cell", "size", "shared"), "tile").where(may_link)
+        visits = visitors.join(tile_pairs.drop("cell", "size", "reach"), "tile").where(may_link)
         visits = visits.select(F.col("host").alias("tile"), "doc_id", "weight")
         visits = with_group_values(visits, "tile", "doc_id", load=(F.sum, "weight"))
         parties = F.ceil(F.col("load") / self.similarity.tile_shingles)
@@ -200,54 +213,52 @@ def _frequency_levels(tally: Tally) -> np.ndarray:
 
 
 def _describe_sets(similarity: Similarity, chunk: Chunk, answers: Answers) -> pa.Table:
-    """A `_SETS` row per document. Only one that might link has `shingles`, the rarest first."""
+    """A `_SETS` row per document. Only one that might link has more than a size and a digest."""
     sets, threshold = _shingle_sets(chunk, similarity.width), similarity.fraction
-    sizes = np.array([len(shingles) for shingles in sets])
-    levels = np.split(answers(np.concatenate(sets)), offsets(sizes)[1:-1])
-    digests, shared, typical = [], [], []
+    levels = np.split(answers(np.concatenate(sets)), offsets(list(map(len, sets)))[1:-1])
+    rows = []
     for doc_id, shingles, level in zip(chunk.doc_ids, sets, levels):
+        rows.append({"doc_id": doc_id, "size": len(shingles), "digest": doc_id.tobytes()})
         known = np.flatnonzero(level != NO_ANSWER)
-        if len(known) and len(known) >= threshold * len(shingles):
-            digests.append(blake2b(shingles, digest_size=16).digest())
-            shared.append(shingles[known[np.argsort(level[known], kind="stable")]].tobytes())
-            typical.append(level.mean())
-        else:
-            digests.append(doc_id.tobytes())
-            shared.append(b"")
-            typical.append(0.0)
-    return pa.table(
-        {
-            "doc_id": chunk.doc_ids,
-            "size": sizes,
-            "digest": digests,
-            "shared": [len(shingles) // 8 for shingles in shared],
-            "typical": typical,
-            "shingles": shared,
-        }
+        spare = len(known) - max(math.ceil(threshold * len(shingles)), 1)
+        if spare >= 0:
+            rarest = known[np.argsort(level[known], kind="stable")[: spare + 1]]
+            rows[-1] |= {
+                "digest": blake2b(shingles, digest_size=16).digest(),
+                "shingles": shingles[known].tobytes(),
+                "shared": len(known),
+                "typical": level.mean(),
+                "rarest": shingles[rarest].view(np.int64),
+                "levels": level[rarest],
+            }
+    return pa.Table.from_pylist(rows, _SETS)
+
+
+def _cells(sets: DataFrame) -> DataFrame:
+    """The `cell`s of each `doc_id`: those of its rarest shingles that are among another's too.
+
+    A pair need only be found in the cell of the rarest shingle that it shares. So in a cell, a
+    document's overlap counts at most its shingles from the first one of that cell on: its `reach`.
+    """
+    ranked = F.posexplode(F.arrays_zip("rarest", "levels")).alias("rank", "entry")
+    prefixes = sets.select("doc_id", "shared", ranked).selectExpr(
+        "doc_id", "entry.rarest as shingle", "entry.levels as level", "shared - rank as reach"
+    )
+    holders = {"first": (F.min, "doc_id"), "last": (F.max, "doc_id")}
+    homes = with_group_values(prefixes, "shingle", "doc_id", **holders).where("first < last")
+    homes = homes.groupBy("doc_id", "level", "first").agg(F.max("reach").alias("reach"))
+    homes = materialize(homes, "homes")
+    # Each of a family's first few members is the first to have some of its equally rare shingles.
+    # Moving those in with the earliest such home of that member brings them together.
+    moves = homes.groupBy("doc_id", "level").agg(F.min("first").alias("first"))
+    moves = moves.selectExpr("xxhash64(doc_id, level) as home", "xxhash64(first, level) as target")
+    members = homes.selectExpr("xxhash64(first, level) as home", "doc_id", "reach")
+    both = members.unionByName(moves, allowMissingColumns=True)
+    moved = with_group_values(both, "home", "doc_id", target_of_home=(F.min, "target"))
+    cell = F.coalesce("target_of_home", "home").alias("cell")
+    return moved.where("doc_id is not null").groupBy(cell, "doc_id").agg(
+        F.max("reach").alias("reach")
     )
-
-
-def _cells(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The `cell`s of each `doc_id`: those of its rarest shingles that are among another's too."""
-    numerator, denominator = similarity.fraction.as_integer_ratio()
-
-    @F.arrow_udf("array<long>")
-    def rarest(shingles: pa.Array, sizes: pa.Array) -> pa.Array:
-        least_overlaps = -(-sizes.to_numpy() * numerator // denominator)
-        ordered = (np.frombuffer(packed.as_buffer(), np.int64) for packed in shingles)
-        prefixes = [own[: len(own) - least + 1] for own, least in zip(ordered, least_overlaps)]
-        return pa.array(prefixes, pa.list_(pa.int64()))
-
-    prefixes = sets.select("doc_id", F.explode(rarest("shingles", "size")).alias("shingle"))
-    holders = {"home": (F.min, "doc_id"), "last": (F.max, "doc_id")}
-    homes = with_group_values(prefixes, "shingle", "doc_id", **holders).where("home < last")
-    homes = materialize(homes.select("doc_id", "home").distinct(), "homes")
-    # A family's first few members are each the home of some shingles. Moving every home in with
-    # its own first home brings these together.
-    first_homes = homes.groupBy(F.col("doc_id").alias("home")).agg(F.min("home").alias("first"))
-    moved = homes.unionByName(first_homes, allowMissingColumns=True)
-    moved = with_group_values(moved, "home", "doc_id", cell=(F.min, "first"))
-    return moved.where(F.col("doc_id").isNotNull()).select("cell", "doc_id").distinct()
 
 
 def _tiles(cells: DataFrame, limit: int) -> DataFrame:
@@ -256,9 +267,8 @@ def _tiles(cells: DataFrame, limit: int) -> DataFrame:
     The cell's most typical member is its `pivot`. A large cell's members are mostly near copies of
     that one, so putting it into every tile connects them without any visits between tiles.
     """
-    salts = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cells = cells.withColumns(
-        {"weight": F.col("shared") + _SET_WEIGHT, "salt": F.pmod(F.hash("doc_id"), F.lit(salts))}
+        {"weight": F.col("shared") + _SET_WEIGHT, "salt": salt(cells, "doc_id")}
     )
     stratum, cell = ["cell", "size", "salt"], Window.partitionBy("cell")
     strata = cells.groupBy(*stratum).agg(
@@ -272,11 +282,11 @@ def _tiles(cells: DataFrame, limit: int) -> DataFrame:
         }
     )
     own = F.floor((F.col("before") + F.pmod(F.xxhash64("doc_id"), "load")) / limit)
-    is_pivot: Column = F.col("doc_id") == F.col("best.doc_id")
+    is_pivot = F.col("doc_id") == F.col("best.doc_id")
     numbers = F.when(is_pivot, F.sequence(F.lit(0), F.col("tiles") - 1)).otherwise(F.array(own))
     placed = cells.join(strata, stratum).withColumn("number", F.explode(numbers))
     return placed.select(
-        *("cell", "doc_id", "size", "shared", "weight"),
+        *("cell", "doc_id", "size", "reach", "weight"),
         F.xxhash64("cell", "number").alias("tile"),
         is_pivot.alias("pivot"),
         (F.col("tiles") > 1).alias("split"),
@@ -284,8 +294,8 @@ def _tiles(cells: DataFrame, limit: int) -> DataFrame:
 
 
 def _roots(members: DataFrame) -> DataFrame:
-    """For each tile, the least `size` and the most `shared` shingles of these members."""
-    bounds = F.min("size").alias("size"), F.max("shared").alias("shared")
+    """For each tile, the least `size` and the longest `reach` of these members."""
+    bounds = F.min("size").alias("size"), F.max("reach").alias("reach")
     return members.groupBy("cell", "tile").agg(*bounds)
 
 

@@ -1,6 +1,7 @@
 """Both kinds of passage removal against brute force."""
 
 import pytest
+from pyspark import TaskContext
 
 from barloom.llm import parcels
 from barloom.llm.substring_dedup import remove_repeated_passages
@@ -79,3 +80,17 @@ def test_three_passes_share_one_shuffle_of_the_texts(spark, small_data, operator
     result.collect()
     plan = result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert (plan.count("FileScan"), plan.count("ReusedExchange")) == (1, 2)
+
+
+def test_tasks_that_fail_halfway_and_run_again_change_nothing(spark):
+    def fail_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost on purpose")
+
+    def flaky(frame):
+        return frame.mapInArrow(fail_on_first_attempt, frame.schema)
+
+    docs = documents(spark, repetitive_corpus(3)).select("doc_id", "text")
+    retried = flaky(remove_repeated_passages(flaky(docs.repartition(2))))
+    assert by_id(retried) == by_id(remove_repeated_passages(docs))
