@@ -24,7 +24,7 @@ from barloom.plans.slicing import Layout
 from barloom.schema import PRICES, REQUEST_KEY, SYMBOL, Keys, series_keys
 from barloom.settings import DEFAULT_FEATURES, FeatureSettings
 from barloom.sources.downloads import Downloads, with_arrival_order
-from barloom.sources.folders import Folder
+from barloom.sources.folders import Folder, input_files
 from barloom.sources.reports import read_report_figures, read_report_texts, write_reports
 from barloom.sources.tables import write_table
 
@@ -117,9 +117,9 @@ def run_from_requests(
     With `reuse_raw`, the rows that an earlier run fetched into this destination are used instead.
     """
     spark = requests.sparkSession
-    asked = F.xxhash64(*REQUEST_KEY, "start_date", "end_date", "bar_interval").cast("decimal(38)")
-    source = requests.agg(F.sum(asked)).first()[0], sorted(history.inputFiles()), reuse_raw
-    stages = _begin(spark, destination, options, source)
+    asked = requests.select(F.hash(*REQUEST_KEY, "start_date", "end_date", "bar_interval"))
+    hashes = asked.union(input_files(history).select(F.hash("path"))).toDF("hash")
+    stages = _begin(spark, destination, options, (hashes.agg(F.sum("hash")).first()[0], reuse_raw))
 
     if reuse_raw:
         raw = stages.saved_table("raw")

@@ -1,6 +1,6 @@
 """Keeping work on a large table to the calendar months that a change touches.
 
-Months are numbered from January of the year 0, and are few enough to bring to the driver.
+Months are numbered from January of the year 0, and the calendar keeps their lists short.
 """
 
 from collections.abc import Iterable

@@ -19,7 +19,7 @@ from barloom.plans.scratch import materialize
 from barloom.plans.series import Series
 from barloom.schema import BAR_VALUES, DOWNLOAD_COLUMNS, REQUIRED_HEADERS, require_columns
 from barloom.sources.csv_files import CSV_ENDING, CSV_FILES, numbered_lines
-from barloom.sources.folders import Folder, input_files
+from barloom.sources.folders import Folder, input_files, without_scheme
 from barloom.sources.tables import format_of, read_table
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -74,7 +74,9 @@ class Downloads:
         reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=CSV_FILES)
         text = reader.text(path, lineSep="\n")
         listed = _list_files(text, Folder(spark, path).hidden_files(CSV_FILES), symbol)
-        lines = materialize(numbered_lines(text).withColumn("path", _plain_path()), "lines")
+        lines = materialize(
+            numbered_lines(text).withColumn("path", without_scheme("path")), "lines"
+        )
         heads = lines.groupBy("path").agg(
             F.min_by("line", "position").alias("header"), (F.count("*") - 1).alias("data_lines")
         )
@@ -178,7 +180,9 @@ def _list_files(text: DataFrame, hidden: list[str], symbol: str | None) -> DataF
         [(path, True) for path in hidden], "path string, hidden boolean"
     )
     files = input_files(text).withColumn("hidden", F.lit(False)).union(skipped)
-    files = files.groupBy(_plain_path().alias("path")).agg(F.bool_and("hidden").alias("hidden"))
+    files = files.groupBy(without_scheme("path").alias("path")).agg(
+        F.bool_and("hidden").alias("hidden")
+    )
 
     path = _percent_decoded(F.col("path"))
     in_folder, by_name = "/symbol=([^/]*)/", f"([^/]*){CSV_ENDING}"
@@ -205,8 +209,3 @@ def _percent_decoded(text: Column) -> Column:
         F.replace(text, F.lit("+"), F.lit("%2B")), r"%(?!\p{XDigit}{2})", "%25"
     )
     return F.url_decode(literal)
-
-
-def _plain_path() -> Column:
-    # Spark spells one local address as `file:/` or `file:///`, depending on who is asked.
-    return F.regexp_replace("path", r"^\w+:/+", "/")

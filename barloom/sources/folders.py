@@ -8,7 +8,8 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -49,6 +50,13 @@ class Folder:
             if longer.startswith(shorter):
                 raise ValueError(f"not writing to {self.path}: it overlaps the input {path}")
 
+    def require_unread(self, frame: DataFrame) -> None:
+        """Raise a ValueError if a table is read from files inside this destination."""
+        own = self._file_system.makeQualified(self._location).toUri().toString()
+        is_inside = F.col("path").startswith(without_scheme(F.lit(f"{own}/")))
+        if found := input_files(frame).where(is_inside).first():
+            raise ValueError(f"not writing to {self.path}: it overlaps the input {found.path}")
+
     def fingerprint(self) -> tuple:
         """The address, time, size and file count of an input, by which a change to it shows."""
         changed = self.require()._file_system.getFileStatus(self._location).getModificationTime()
@@ -133,4 +141,9 @@ def input_files(scan: DataFrame) -> DataFrame:
     spark, java = scan.sparkSession, scan.sparkSession._jvm
     paths = java.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
     listed = spark._jsparkSession.createDataset(paths, java.org.apache.spark.sql.Encoders.STRING())
-    return DataFrame(listed.toDF(), spark).toDF("path")
+    return DataFrame(listed.toDF(), spark).select(without_scheme("value").alias("path"))
+
+
+def without_scheme(address: Column | str) -> Column:
+    """A file's address in one spelling. Spark gives `file:/` or `file:///`, as it happens."""
+    return F.regexp_replace(address, r"^\w+:/+", "/")

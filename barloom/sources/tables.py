@@ -1,7 +1,6 @@
 """Saved tables of bars, features and figures, as Parquet or as CSV with a header."""
 
 import re
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,8 +68,7 @@ def write_table(frame: DataFrame, path: str, file_format: str = "parquet") -> Da
     destination = Folder(frame.sparkSession, path)
     if destination.exists():
         destination.require_replaceable("part-")
-        one_per_folder = {file.rpartition("/")[0]: file for file in frame.inputFiles()}
-        destination.require_apart(*map(unquote, one_per_folder.values()))
+        destination.require_unread(frame)
     if file_format == "csv":
         return write_csv(frame, path)
     save_parquet(frame, path, "overwrite")
