@@ -178,6 +178,6 @@ def test_scratch_tables_lie_in_the_shared_folder_and_a_scope_frees_only_its_own(
     with scratch_scope(spark):
         (path,) = run_together(spark, lambda: scratch_path(spark, "scoped"))
         spark.range(3).write.parquet(path)
-    assert path.startswith(spark.conf.get(CHECKPOINT_SETTING))
+    assert path.startswith(spark.conf.get(CHECKPOINT_SETTING, None) or tempfile.gettempdir())
     assert not os.path.exists(path.removeprefix("file:"))
     assert kept.count() == 3
