@@ -68,7 +68,7 @@ def struct_lists(owner: np.ndarray, rows: int, **fields: np.ndarray) -> pa.ListA
 
 
 class HashIndex:
-    """Finds hashes among distinct ones. A bitmap turns most misses away before the search."""
+    """Finds hashes among given ones. A bitmap turns most misses away before the search."""
 
     def __init__(self, hashes: np.ndarray):
         self._order = stable_order(hashes)
@@ -77,7 +77,7 @@ class HashIndex:
         self._present[self._slots(hashes)] = True
 
     def find(self, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The probes that are found, in order, and the position of each among the hashes."""
+        """The probes that are found, in order, and the first position of each among the hashes."""
         likely = np.flatnonzero(self._present[self._slots(probes)])
         at = np.searchsorted(self._sorted, probes[likely]).clip(max=len(self._sorted) - 1)
         found = self._sorted[at] == probes[likely]

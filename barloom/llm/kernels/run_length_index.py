@@ -12,7 +12,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from barloom.llm.kernels.arrays import changes, equal_runs, expand, offsets, stable_order
 
 _LETTERS = 256
-_LANE_BYTES = 384
+_LANE_BYTES = 208
 
 
 class Strings(NamedTuple):
@@ -43,8 +43,8 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
 class RunLengthIndex:
     """An index of reference strings that measures matches of up to `limit` bytes.
 
-    It keeps the text and six numbers per run of the transform, but no suffix array. Each group has
-    an alphabet of its own, so one index serves many unrelated groups.
+    It keeps the text, a bit vector of where the runs of the transform start, and a few numbers per
+    run, but no suffix array. Each group has an alphabet of its own, so one index serves many.
     """
 
     def __init__(self, data: np.ndarray, references: Strings, limit: int):
@@ -60,13 +60,20 @@ class RunLengthIndex:
         suffixes = suffix_array(symbols).astype(np.int32)
         transform = symbols[suffixes - 1]
         tops, lengths = equal_runs(transform)
+        is_top = np.pad(changes(transform), (0, -self._size % 64))
+        self._top_bits = np.packbits(is_top, bitorder="little").view("<u8")
+        self._tops_before = offsets(np.bitwise_count(self._top_bits))
+
+        # Sorted by symbol, the runs lie in the order of the rows that they map to.
         by_symbol = stable_order(transform[tops])
+        self._runs_by_row = np.empty(len(tops), np.int32)
+        self._runs_by_row[by_symbol] = np.arange(len(tops))
         tops, lengths = tops[by_symbol], lengths[by_symbol]
-        # Sorted by symbol, the runs lie in the order of the rows that they map to.
-        self._tops, self._targets = tops, offsets(lengths)
+        self._tops, self._bottoms = tops, tops + lengths - 1
         self._symbols = transform[tops]
-        self._keys = self._symbols * self._size + tops + lengths - 1
-        self._top_samples, self._bottom_samples = suffixes[tops], suffixes[tops + lengths - 1]
+        self._keys = self._symbols * self._size + tops
+        self._shifts = (offsets(lengths)[:-1] - tops).astype(np.int32)
+        self._top_samples, self._bottom_samples = suffixes[tops], suffixes[self._bottoms]
 
     @property
     def runs(self) -> int:
@@ -105,23 +112,26 @@ class RunLengthIndex:
         Where the row has another symbol, the match moves to the nearest end of a run of the right
         one, above or below, whose sampled suffix shares more with it.
         """
-        run = np.searchsorted(self._keys, symbol * self._size + row)
-        above, run = run - 1, np.minimum(run, self.runs - 1)
-        has_below = (self._symbols[run] == symbol) & (run > above)
-        lost = np.flatnonzero(~has_below | (self._tops[run] > row))
-        above, below = above[lost], run[lost]
-        here = self._prefixes[suffix[lost]]
+        run = self._run_of(row)
+        lost = np.flatnonzero(self._symbols[run] != symbol)
+        wanted, here = symbol[lost], self._prefixes[suffix[lost]]
+        above = np.searchsorted(self._keys, wanted * self._size + row[lost]) - 1
+        below = (above + 1) % self.runs
         upward = self._shared(here, self._bottom_samples[above])
         downward = self._shared(here, self._top_samples[below])
-        upward[self._symbols[above] != symbol[lost]] = -1
-        downward[~has_below[lost]] = -1
+        upward[self._symbols[above] != wanted] = downward[self._symbols[below] != wanted] = -1
         up = upward > downward
         run[lost] = np.where(up, above, below)
-        row[lost] = np.where(up, self._keys[above] % self._size, self._tops[below])
+        row[lost] = np.where(up, self._bottoms[above], self._tops[below])
         suffix[lost] = np.where(up, self._bottom_samples[above], self._top_samples[below])
         matched[lost] = np.minimum(matched[lost], np.maximum(upward, downward))
-        row = self._targets[run] + row - self._tops[run]
-        return row, (suffix - 1) % self._size, np.minimum(matched + 1, self._limit)
+        suffix[suffix == 0] = self._size
+        return row + self._shifts[run], suffix - 1, np.minimum(matched + 1, self._limit)
+
+    def _run_of(self, rows: np.ndarray) -> np.ndarray:
+        word = rows >> 6
+        up_to_row = self._top_bits[word] << (~rows & 63).view(np.uint64)
+        return self._runs_by_row[self._tops_before[word] + np.bitwise_count(up_to_row) - 1]
 
     def _shared(self, prefixes: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
         """The length of each common prefix, up to one less than the limit."""

@@ -23,7 +23,15 @@ from pyspark.sql import DataFrame
 
 from barloom.llm.chunks import CHUNK_BYTES, NO_ANSWER, Answers, Census, Chunk, Chunks, Tally
 from barloom.llm.frames import whole_groups
-from barloom.llm.kernels.arrays import changes, covered, equal_runs, expand, struct_lists, true_runs
+from barloom.llm.kernels.arrays import (
+    HashIndex,
+    changes,
+    covered,
+    equal_runs,
+    expand,
+    struct_lists,
+    true_runs,
+)
 from barloom.llm.kernels.hashing import minimizers, mix, span_hashes
 from barloom.llm.kernels.run_length_index import RunLengthIndex, Strings
 from barloom.llm.kernels.texts import Texts
@@ -49,7 +57,7 @@ class IndexLayout:
     """
 
     chunk_bytes: int = CHUNK_BYTES
-    index_bytes: int = 1 << 20
+    index_bytes: int = 2 << 20
     page_bytes: int = 2048
     common_pages: int = 1024
     hot_pages: int = 16384
@@ -152,7 +160,7 @@ def _route_passages(length: int, layout: IndexLayout, chunk: Chunk, answers: Ans
 
 
 def _has_earlier_copy(hashes: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
-    """For passages in the order of their documents, whether an earlier one has the same."""
+    """For hashes in the order of their documents, whether an earlier one has the same."""
     _, first, copy_of = np.unique(hashes, return_index=True, return_inverse=True)
     return doc_ids > doc_ids[first][copy_of]
 
@@ -183,7 +191,8 @@ def _match_routes(
         routes, doc_ids, addresses, origins = (
             passages[name].to_numpy() for name in ("route", "doc_id", "address", "start")
         )
-        starts, ends = true_runs(_repeated_windows(texts, routes, doc_ids, length))
+        runs = _minimizer_runs(texts, length, layout.page_bytes)
+        starts, ends = true_runs(_repeated_windows(texts, runs, routes, doc_ids, length))
         passage = texts.owner(starts)
         shift = (origins - texts.starts)[passage]
         starts, ends = starts + shift, ends + shift + length - 1
@@ -191,36 +200,46 @@ def _match_routes(
 
 
 def _repeated_windows(
-    texts: Texts, routes: np.ndarray, doc_ids: np.ndarray, length: int
+    texts: Texts, runs: _Runs, routes: np.ndarray, doc_ids: np.ndarray, length: int
 ) -> np.ndarray:
     """Where the windows start that an earlier document on the same route has too.
 
-    The documents of a route are split into earlier and later ones, which are matched, and then each
-    side is split again. A window that has matched drops out: its earlier occurrence stands in for
-    it. Most copies match the very first document, so that one is split off first.
+    Most windows match the first document with their minimizer, so those are indexed first. For the
+    rest, the documents of each route are halved again and again, so that any two meet once.
     """
-    last_windows = np.maximum(texts.ends - length + 1, texts.starts)
-    windows = covered(texts.starts, last_windows, len(texts.data))
-    unmatched = windows.copy()
+    passage, repeated = texts.owner(runs.starts), np.zeros(len(texts.data), bool)
+    routes, doc_ids = routes[passage], doc_ids[passage]
+
+    def strings(chosen: np.ndarray, groups: np.ndarray) -> Strings:
+        """The windows of some runs. One that has matched drops out, for its earlier occurrence."""
+        run, shift = expand((runs.ends - runs.starts)[chosen])
+        windows = runs.starts[chosen][run] + shift
+        run, windows = run[~repeated[windows]], windows[~repeated[windows]]
+        firsts, sizes = equal_runs(windows - np.arange(len(windows)))
+        starts = windows[firsts]
+        return Strings(starts, starts + sizes + length - 1, groups[chosen[run[firsts]]])
+
+    def match(references: np.ndarray, queries: np.ndarray, groups: np.ndarray) -> None:
+        keys = runs.hashes + groups.view(np.uint64)
+        streamed = strings(queries[HashIndex(keys[references]).find(keys[queries])[0]], groups)
+        indexed = strings(references[HashIndex(keys[queries]).find(keys[references])[0]], groups)
+        if len(streamed.starts) and len(indexed.starts):
+            index = RunLengthIndex(texts.data, indexed, length)
+            repeated[index.matching_statistics(texts.data, streamed) == length] = True
+
     new_group, document = changes(routes), np.cumsum(changes(routes, doc_ids))
-    halving = False
+    groups = np.cumsum(new_group) - 1
+    is_open = _has_earlier_copy(runs.hashes + groups.view(np.uint64), doc_ids)
+    match(np.flatnonzero(~is_open), np.flatnonzero(is_open), groups)
+    is_open &= np.add.reduceat(repeated, runs.starts, dtype=np.int64) < runs.ends - runs.starts
     while True:
-        group = np.cumsum(new_group) - 1
-        firsts, sizes = equal_runs(group)
-        first, last = document[firsts][group], document[firsts + sizes - 1][group]
-        later = document > ((first + last) // 2 if halving else first)
-        starts, ends = true_runs(unmatched)
-        passage = texts.owner(starts)
-        references, queries = (
-            Strings(starts[side], ends[side] + length - 1, group[passage][side])
-            for side in ((~later & (last > first))[passage], later[passage])
-        )
-        if not len(references.starts) + len(queries.starts):
-            return windows & ~unmatched
-        if len(references.starts) and len(queries.starts):
-            index = RunLengthIndex(texts.data, references, length)
-            unmatched &= index.matching_statistics(texts.data, queries) < length
-        new_group, halving = new_group | changes(later), True
+        firsts, sizes = equal_runs(groups)
+        later = document > ((document[firsts] + document[firsts + sizes - 1]) // 2)[groups]
+        if not later.any():
+            return repeated
+        match(np.flatnonzero(is_open & ~later), np.flatnonzero(is_open & later), groups)
+        new_group |= changes(later)
+        groups = np.cumsum(new_group) - 1
 
 
 def _cut_matches(chunk: Chunk, spans: pa.Table) -> dict[str, pa.Array]:
