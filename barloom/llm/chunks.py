@@ -66,9 +66,8 @@ class Chunks:
 
     def map(self, function: Callable[[Chunk], pa.Table], schema: str) -> DataFrame:
         """Apply a function to each chunk."""
-        return self.rows.groupBy("chunk").applyInArrow(
-            lambda rows: function(Chunk.of(rows)), schema
-        )
+        chunks = self.rows.groupBy("chunk")
+        return chunks.applyInArrow(lambda rows: function(Chunk.of(rows)), schema)
 
     def map_with(
         self,

@@ -14,6 +14,8 @@ from barloom.llm.kernels.arrays import equal_runs, offsets
 _SLICE_BYTES = 1 << 20
 _ROW_OVERHEAD_BYTES = 64
 _PARTS_PER_CORE = 8
+# The partial results of all salts of one key meet in one task.
+_MAX_SALTS = 1 << 14
 
 
 def identified_texts(docs: DataFrame, *others: Column) -> DataFrame:
@@ -38,9 +40,9 @@ def part_count(spark: SparkSession, total_bytes: int, part_bytes: int) -> int:
 
 
 def salt(rows: DataFrame, spread_by: str) -> Column:
-    """A number that spreads the rows of one key over as many groups as a shuffle has partitions."""
+    """A number that spreads the rows of one key over the partitions of a shuffle."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return F.pmod(F.hash(spread_by), F.lit(partitions))
+    return F.pmod(F.hash(spread_by), F.lit(min(partitions, _MAX_SALTS)))
 
 
 def with_group_values(
@@ -84,9 +86,10 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str, weight: int) -> It
         keys, before = batch[key].to_numpy(), offsets(batch["weight"].to_numpy())
         new_keys = equal_runs(keys)[0][int(keys[0] == last_key) :]
         weight_before, start = before[new_keys], 0
-        while (cut := np.searchsorted(weight_before, before[start] + weight - held_weight)) < len(
-            new_keys
-        ):
+        while True:
+            cut = np.searchsorted(weight_before, before[start] + weight - held_weight)
+            if cut == len(new_keys):
+                break
             yield pa.Table.from_batches([*held, batch[start : new_keys[cut]]])
             held, held_weight, start = [], 0, new_keys[cut]
         held.append(batch[start:])

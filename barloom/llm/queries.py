@@ -32,14 +32,14 @@ def toxicity_model(spark: SparkSession, docs: DataFrame, folder: str) -> Toxicit
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's toxicity, the verdict that follows from it, and its toxic passages."""
+    """Every document's toxicity, whether that makes it toxic, and its number of toxic passages."""
     docs = load(spark, folder, "documents")
     return score_toxicity(docs, toxicity_model(spark, docs, folder)).select(
         "doc_id",
         is_held_out().alias("held_out"),
         F.col("toxicity").alias("score"),
         (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"),
-        "toxic_passages",
+        F.size("toxic_passages").alias("n_passages"),
     )
 
 

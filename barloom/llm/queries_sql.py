@@ -3,6 +3,35 @@
 _WORDS = r"regexp_extract_all(coalesce({}, ''), '[^\x20\x09-\x0D]+')"
 _ASCII_LOWER = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 
+# Two hexadecimal digits stand for one byte.
+EARLIER_MATCHES_REMOVED = """
+WITH
+coded AS (SELECT doc_id, hex(coalesce(text, '')) AS digits FROM documents),
+split AS (SELECT doc_id, regexp_extract_all(digits, '..') AS octets FROM coded),
+placed AS (
+  SELECT doc_id, len(octets) AS n, unnest(octets) AS octet, generate_subscripts(octets, 1) AS place
+  FROM split
+),
+strings AS (
+  SELECT *, string_agg(octet, '') OVER fifty AS string FROM placed
+  WINDOW fifty AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)
+),
+repeats AS (
+  SELECT *, place <= n - 49 AND doc_id > min(doc_id) OVER (PARTITION BY string) AS repeated
+  FROM strings
+),
+marked AS (
+  SELECT *, bool_or(repeated) OVER (own ROWS 49 PRECEDING) AS removed,
+         count_if(repeated) OVER (own ROWS 50 PRECEDING) = 1 AND repeated AS opens_span
+  FROM repeats WINDOW own AS (PARTITION BY doc_id ORDER BY place)
+)
+SELECT doc_id, count(octet) AS n_bytes, count(octet) FILTER (removed) AS n_removed,
+       count(octet) FILTER (opens_span) AS n_spans,
+       sha256(unhex(coalesce(string_agg(octet, '' ORDER BY place) FILTER (NOT removed), '')))
+         AS kept_sha256
+FROM split LEFT JOIN marked USING (doc_id) GROUP BY doc_id
+"""
+
 NEAR_DUPLICATE_GROUPS = f"""
 WITH RECURSIVE
 split AS (SELECT doc_id, {_WORDS.format(_ASCII_LOWER)} AS words FROM documents),

@@ -7,14 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from barloom.llm.tokens import Vocabulary
 from barloom.sources.tables import table_path
 
-TEXT_TABLES = ("documents", "labels", "benchmark", "pages")
-
 _TOKENIZER_FILE = "word_bpe_49k.json"
 _END_ID = 1
 
 
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of the text tables of a data folder."""
+    """The `documents`, `labels`, `benchmark` or `pages` of a data folder."""
     return spark.read.parquet(table_path(folder, name))
 
 

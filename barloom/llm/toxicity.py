@@ -35,7 +35,7 @@ _PRIOR_CURVE = (-5.0, 3.0)
 _PASSAGE = pa.struct(
     {"start": pa.int64(), "end": pa.int64(), "score": pa.float64(), "expected": pa.float64()}
 )
-_VERDICT = pa.struct({"toxicity": pa.float64(), "toxic_passages": pa.list_(_PASSAGE)})
+_SCORED = pa.struct({"toxicity": pa.float64(), "toxic_passages": pa.list_(_PASSAGE)})
 
 
 @dataclass(frozen=True)
@@ -111,7 +111,7 @@ class ToxicityModel:
             passages[at].append((start, end, segment.score, expected))
         toxicity = _logistic(self.intercept + self.slope * np.log1p(evidence))
         columns = [pa.array(toxicity), pa.array(passages, pa.list_(_PASSAGE))]
-        return pa.StructArray.from_arrays(columns, fields=list(_VERDICT))
+        return pa.StructArray.from_arrays(columns, fields=list(_SCORED))
 
 
 def fit_toxicity(
@@ -147,13 +147,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, max_expected: float =
     kept, and nothing is shuffled.
     """
 
-    @F.arrow_udf(from_arrow_type(_VERDICT))
+    @F.arrow_udf(from_arrow_type(_SCORED))
     def judge(texts: pa.Array) -> pa.Array:
         parts = (Texts.of(texts[part]) for part in text_slices(texts))
         return pa.concat_arrays([model.judge(part, max_expected) for part in parts])
 
-    verdict = judge("text")
-    return docs.withColumns({field.name: verdict[field.name] for field in _VERDICT})
+    scored = judge("text")
+    return docs.withColumns({field.name: scored[field.name] for field in _SCORED})
 
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:

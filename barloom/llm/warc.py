@@ -84,6 +84,8 @@ def write_archives(
 ) -> None:
     """Save `pages` (`page_id`, `url`, `html`) at a new `path`, as WARC files gzipped by record.
 
+    Spark names the files `part-*.txt`, but their content is that of `.warc.gz` files.
+
     Of pages with equal payloads the largest id is the `response`, and the others `revisit` it. The
     id is kept in a `WARC-Page-ID` field, and `captured_at` is taken as UTC. A null html is an empty
     payload, a null id or url leaves its field out, and white space and control characters in a url

@@ -8,10 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from barloom.llm import queries, queries_sql
-from barloom.llm.tables import TEXT_TABLES
 from barloom.sources.tables import table_path
 from tests.compare import assert_same_rows
-from tests.llm.corpus import by_id
 
 
 def texts_of(data: str, table: str = "documents") -> dict[int, str]:
@@ -20,31 +18,19 @@ def texts_of(data: str, table: str = "documents") -> dict[int, str]:
 
 
 @pytest.mark.parametrize(
-    ("query", "sql"),
+    ("query", "sql", "size"),
     [
-        (queries.near_duplicate_groups, queries_sql.NEAR_DUPLICATE_GROUPS),
-        (queries.repeated_passages_removed, queries_sql.REPEATED_PASSAGES_REMOVED),
+        (queries.near_duplicate_groups, queries_sql.NEAR_DUPLICATE_GROUPS, "medium_data"),
+        (queries.repeated_passages_removed, queries_sql.REPEATED_PASSAGES_REMOVED, "medium_data"),
+        (queries.earlier_matches_removed, queries_sql.EARLIER_MATCHES_REMOVED, "small_data"),
     ],
-    ids=["groups", "passages"],
+    ids=["groups", "passages", "matches"],
 )
-def test_a_query_equals_its_sql(spark, medium_data, query, sql):
+def test_a_query_equals_its_sql(spark, request, query, sql, size):
+    data = request.getfixturevalue(size)
     with duckdb.connect() as connection:
-        for name in TEXT_TABLES:
-            connection.read_parquet(table_path(medium_data, name)).create_view(name)
-        assert_same_rows(query(spark, medium_data), connection.sql(sql).to_arrow_table())
-
-
-def test_removed_bytes_equal_brute_force(spark, small_data):
-    found, seen = by_id(queries.earlier_matches_removed(spark, small_data)), set()
-    for doc_id, text in sorted(texts_of(small_data).items()):
-        data = text.encode()
-        windows, marks = [data[at : at + 50] for at in range(len(data) - 49)], bytearray(len(data))
-        for at in (at for at, window in enumerate(windows) if window in seen):
-            marks[at : at + 50] = b"\1" * 50
-        seen.update(windows)
-        kept = bytes(byte for byte, mark in zip(data, marks) if not mark)
-        counts = len(data), sum(marks), (b"\0" + marks).count(b"\0\1")
-        assert tuple(found[doc_id].values()) == (doc_id, *counts, hashlib.sha256(kept).hexdigest())
+        connection.read_parquet(table_path(data, "documents")).create_view("documents")
+        assert_same_rows(query(spark, data), connection.sql(sql).to_arrow_table())
 
 
 def test_every_quoted_benchmark_item_is_a_leak(spark, medium_data):
