@@ -26,10 +26,10 @@ def usable_trades(ticks: DataFrame) -> DataFrame:
     return trades.mapInArrow(_distinct_within_batches, trades.schema).dropDuplicates(["trade_id"])
 
 
-def trade_bars(trades: DataFrame, period: Column, *more: Column) -> DataFrame:
+def trade_bars(trades: DataFrame, period: Column) -> DataFrame:
     """One bar per symbol and `period`, which becomes its `ts`. Also works on a stream.
 
-    Trades with equal times are ordered by `trade_id`. `more` are further aggregates of the trades.
+    Trades with equal times are ordered by `trade_id`.
     """
     order = F.struct("ts", "trade_id")
     bars = trades.groupBy("symbol", period.alias("period")).agg(
@@ -39,7 +39,6 @@ def trade_bars(trades: DataFrame, period: Column, *more: Column) -> DataFrame:
         F.max_by("price", order).alias("close"),
         F.sum("quantity").alias("volume"),
         F.count("*").alias("trades"),
-        *more,
     )
     return bars.withColumnRenamed("period", "ts")
 

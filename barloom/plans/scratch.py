@@ -49,13 +49,14 @@ def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame], label
 
     Each step's shuffle files go as soon as it is saved, instead of at the next garbage collection.
     """
-    path, before = scratch_path(spark, label), spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    path, was_on = scratch_path(spark, label), spark.conf.get(_SHUFFLE_CLEANUP_SETTING) == "true"
     spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
         with scratch_scope(spark):
             return _saved(build(), path)
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+        if not was_on:
+            spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
 
 
 def _saved(frame: DataFrame, path: str) -> DataFrame:

@@ -75,9 +75,9 @@ class KeyedTable:
         if changes:
             newer = self._newest_rows(changes, schema)
             return self._overlay(reduce(DataFrame.unionByName, parts), newer) if parts else newer
-        return reduce(
-            DataFrame.unionByName, parts or [self.spark.createDataFrame([], schema).limit(0)]
-        )
+        if not parts:
+            return self.spark.createDataFrame([], schema).limit(0)
+        return reduce(DataFrame.unionByName, parts)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Replace all rows of each key that `rows` holds, and return `rows` as they were saved.
@@ -189,7 +189,8 @@ class KeyedTable:
             touched = rows_by_month(self._newest_rows(changes, rows.schema), time)
             rows, month = rows.where(in_months(rows, touched, time)), month_number(time)
         by_month = rows.withColumn(_MONTH, month).hint("rebalance", _MONTH)
-        self._save(by_month, self._snapshot(changes[0]), _MONTH)
+        in_order = by_month.sortWithinPartitions(_MONTH, *self.keys)
+        self._save(in_order, self._snapshot(changes[0]), _MONTH)
         own = _own_folders.get(self.path, set())
         for path in own.intersection(self.superseded()):
             TemporaryFolder(self.spark, path).remove()

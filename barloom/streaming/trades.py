@@ -107,17 +107,15 @@ class TradingSessions(StreamJob):
         if (earliest := periods.agg(reach.cast("string")).first()[0]) is None:
             return
         table = self._keyed_table("sessions", _SESSION_KEY)
-        saved = table.read(_SESSIONS, before=batch_no).where(
-            F.col("end_ts") >= wall_clock(earliest)
-        )
+        saved = table.read(_SESSIONS, before=batch_no)
+        recent = saved.where(F.col("end_ts") >= wall_clock(earliest))
         reaches = periods.groupBy("symbol").agg(reach.alias("reach"))
-        near = saved.join(reaches, "symbol").where("end_ts >= reach").drop("reach")
+        near = recent.join(reaches, "symbol").where("end_ts >= reach").drop("reach")
 
         in_order = Window.partitionBy("symbol").orderBy("first")
         ended = F.max("end_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        pieces = periods.unionByName(near).withColumn(
-            "pause", seconds_between(ended, F.col("start_ts"))
-        )
+        pause = seconds_between(ended, F.col("start_ts"))
+        pieces = periods.unionByName(near).withColumn("pause", pause)
         session = F.count_if(F.col("pause") > self.pause_minutes * 60).over(in_order)
         merged = _joined(pieces.withColumn("session", session), F.col("session"))
         table.upsert(merged.join(near.select(*_SESSION_KEY), list(_SESSION_KEY), "full"), batch_no)
