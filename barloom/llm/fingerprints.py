@@ -9,10 +9,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barloom.llm.frames import text_slices
+from barloom.llm.kernels.arrays import changes, expand, offsets
 from barloom.llm.kernels.hashing import span_hashes
+from barloom.llm.kernels.texts import Texts
 
 SIGNATURE_SIZE = 256
 
+_HASH_BITS = 31
 _TRIE_BYTES = 1 << 20
 
 
@@ -73,17 +77,24 @@ def phrase_bounds(text: bytes) -> list[int]:
     return bounds
 
 
-def _signature(text: bytes, size: int) -> np.ndarray:
-    bounds = np.array(phrase_bounds(text))
-    hashes = span_hashes(np.frombuffer(text + bytes(8), np.uint8), bounds[:-1], bounds[1:])
-    hashes = np.sort((hashes >> 33).astype(np.int32))
-    return hashes[np.diff(hashes, prepend=-1) != 0][:size].copy()
+def _signatures(column: pa.Array, size: int) -> pa.ListArray:
+    texts = Texts.of(column)
+    bounds = [np.array(phrase_bounds(text), np.int64) for text in column.to_pylist()]
+    owner = np.repeat(np.arange(len(texts)), [len(own) - 1 for own in bounds])
+    starts = np.concatenate([own[:-1] for own in bounds]) + texts.starts[owner]
+    ends = np.concatenate([own[1:] for own in bounds]) + texts.starts[owner]
+    hashes = span_hashes(texts.data, starts, ends) >> (64 - _HASH_BITS)
+    keyed = np.sort(owner << _HASH_BITS | hashes.view(np.int64))
+    keyed = keyed[changes(keyed)]
+    counts = np.bincount(keyed >> _HASH_BITS, minlength=len(texts))
+    smallest = keyed[expand(counts)[1] < size] & ((1 << _HASH_BITS) - 1)
+    lists = offsets(np.minimum(counts, size))
+    return pa.ListArray.from_arrays(lists.astype(np.int32), smallest.astype(np.int32))
 
 
 def _signature_columns(columns: tuple[pa.Array, ...], size: int) -> list[pa.Array]:
     encoded = pa.chunked_array([column.fill_null(b"") for column in columns]).dictionary_encode()
     distinct = encoded.chunk(0).dictionary
-    signatures = pa.array(
-        [_signature(text.as_py(), size) for text in distinct], pa.list_(pa.int32())
-    )
+    parts = [_signatures(distinct[part], size) for part in text_slices(distinct)]
+    signatures = pa.concat_arrays(parts)
     return [signatures.take(column.indices) for column in encoded.chunks]
