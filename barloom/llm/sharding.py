@@ -5,12 +5,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barloom.llm.frames import part_count, text_bytes
 from barloom.llm.kernels.arrays import offsets
+from barloom.plans.scratch import materialize
 
 _BUCKETS_PER_BAND = 4096
 
@@ -35,8 +36,9 @@ def shuffle_into_shards(
     scattered = docs.select(
         F.struct("*").alias("row"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw")
     ).withColumn("bucket", F.pmod("draw", F.lit(buckets)))
-    starts = _bucket_starts(scattered.groupBy(F.col("bucket").alias("number")).count())
-    each, extra = divmod(docs.count(), shards)
+    counts = materialize(scattered.groupBy(F.col("bucket").alias("number")).count(), "buckets")
+    starts = _bucket_starts(counts)
+    each, extra = divmod(counts.agg(F.sum("count")).first()[0] or 0, shards)
     shard_starts = offsets(each + (np.arange(shards) < extra))
     schema = StructType([scattered.schema["row"]]).add("shard", "integer").add("slot", "long")
     shuffle = partial(_shuffle_bucket, seed, shard_starts)
@@ -64,7 +66,7 @@ def fisher_yates(size: int, generator: random.Random) -> list[int]:
 def _bucket_starts(counts: DataFrame) -> DataFrame:
     """The rows before each bucket: a running total within bands of buckets, and one over bands."""
 
-    def before(order: str, *keys: str):
+    def before(order: str, *keys: str) -> Column:
         return F.sum("count").over(Window.partitionBy(*keys).orderBy(order)) - F.col("count")
 
     banded = counts.withColumn("band", F.floor(F.col("number") / _BUCKETS_PER_BAND))
