@@ -6,10 +6,11 @@ No task could hold an index of the whole corpus, so the index is sharded by cont
    minimizer occurs nowhere else cannot repeat and goes no further.
 2. The other windows get a route that depends on their content alone, so equal windows always meet.
    Mostly it is the first page of text that holds their minimizer, which keeps a copied passage in
-   one piece. Common minimizers are their own route, and for the commonest each window is, so that
-   no route outgrows a task.
+   one piece. A common minimizer is a route of its own.
 3. On each route the earlier documents' passages are indexed and the later ones streamed against
    them. Where the matching statistics reach the minimum length, the bytes are marked.
+4. A hot minimizer would outgrow a task. Its passages first meet only their equals, and those that
+   remain go through step 3 again, each window on the route of its own content.
 """
 
 from collections.abc import Iterator
@@ -36,12 +37,16 @@ from barloom.llm.kernels.hashing import minimizers, mix, span_hashes
 from barloom.llm.kernels.run_length_index import RunLengthIndex, Strings
 from barloom.llm.kernels.texts import Texts
 
-_BY_MINIMIZER, _BY_WINDOW = -2, -3
-_SPANS = "address long, start long, end long"
+_BY_MINIMIZER, _BY_CONTENT = -2, -3
 # A passage without text is known to repeat already. Positions count from the start of its chunk.
-_PASSAGES = f"route long, doc_id long, {_SPANS}, weight long, text binary"
+_PASSAGES = (
+    "route long, hot boolean, doc_id long, address long, start long, end long, weight long, "
+    "text binary"
+)
 _RESULT = "kept binary, n_bytes long, removed array<struct<start:long,end:long>>"
 _ROW_BYTES = 16
+# Every chunk may hold the same hot passage. At first, only the copies of so many chunks meet.
+_CHUNKS_PER_SALT = 4096
 
 
 @dataclass(frozen=True)
@@ -53,7 +58,7 @@ class IndexLayout:
         index_bytes: The passages, of any number of routes, that share one index.
         page_bytes: The stretch of one document whose copies take one route.
         common_pages: A minimizer in more pages than this gets a route of its own.
-        hot_pages: One in more pages than this gets a route for each distinct window.
+        hot_pages: One in more pages than this is hot.
     """
 
     chunk_bytes: int = CHUNK_BYTES
@@ -83,8 +88,12 @@ def remove_earlier_matches(
         chunks, partial(_page_minimizers, min_length, layout), partial(_choose_routes, layout)
     )
     passages = census.map(partial(_route_passages, min_length, layout), _PASSAGES)
-    routes = passages.repartition("route").sortWithinPartitions("route", "doc_id")
-    matches = routes.mapInArrow(partial(_match_routes, min_length, layout), _SPANS)
+
+    def match(rows: DataFrame) -> DataFrame:
+        routes = rows.repartition("route").sortWithinPartitions("route", "doc_id")
+        return routes.mapInArrow(partial(_match_routes, min_length, layout), _PASSAGES)
+
+    matches = match(match(passages)).select("address", "start", "end")
     return chunks.rewrite(matches, _cut_matches, _RESULT)
 
 
@@ -122,81 +131,97 @@ def _page_minimizers(length: int, layout: IndexLayout, chunk: Chunk) -> tuple[np
 
 def _choose_routes(layout: IndexLayout, tally: Tally) -> np.ndarray:
     crowded = [tally.counts > layout.hot_pages, tally.counts > layout.common_pages]
-    return np.select(crowded, [_BY_WINDOW, _BY_MINIMIZER], tally.chunks << 16 | tally.marks)
+    return np.select(crowded, [_BY_CONTENT, _BY_MINIMIZER], tally.chunks << 16 | tally.marks)
+
+
+class _Source(NamedTuple):
+    """Some texts, with the document of each and the chunk and position there where it starts."""
+
+    texts: Texts
+    doc_ids: np.ndarray
+    chunks: np.ndarray
+    origins: np.ndarray
+
+    def routed(
+        self, starts: np.ndarray, ends: np.ndarray, routes: np.ndarray, hot: np.ndarray
+    ) -> pa.Table:
+        """Ranges as `_PASSAGES`. Those that equal an earlier document's are settled right here."""
+        hashes, owner = span_hashes(self.texts.data, starts, ends), self.texts.owner(starts)
+        copied = _has_earlier_copy(hashes, self.doc_ids[owner])
+        known = self.settled(covered(starts[copied], ends[copied], len(self.texts.data)))
+        salts = hot * (self.chunks[owner] // _CHUNKS_PER_SALT)
+        routes = np.where(routes == _BY_CONTENT, hashes.view(np.int64) + salts, routes)
+        starts, ends, routes, hot = (values[~copied] for values in (starts, ends, routes, hot))
+        contents = [self.texts.data[a:b].tobytes() for a, b in zip(starts.tolist(), ends.tolist())]
+        return pa.concat_tables([known, self._rows(starts, ends, routes, hot, contents)])
+
+    def settled(self, marked: np.ndarray) -> pa.Table:
+        """Bytes that are known to repeat, as `_PASSAGES` without text."""
+        starts, ends = true_runs(marked)
+        routes = mix(self.doc_ids[self.texts.owner(starts)].view(np.uint64)).view(np.int64)
+        return self._rows(starts, ends, routes, np.zeros(len(starts), bool), [b""] * len(starts))
+
+    def _rows(
+        self, starts: np.ndarray, ends: np.ndarray, routes: np.ndarray, hot: np.ndarray, texts: list
+    ) -> pa.Table:
+        owner = self.texts.owner(starts)
+        shift = (self.origins - self.texts.starts)[owner]
+        return pa.table(
+            {
+                "route": routes,
+                "hot": hot,
+                "doc_id": self.doc_ids[owner],
+                "address": self.chunks[owner],
+                "start": starts + shift,
+                "end": ends + shift,
+                "weight": np.fromiter(map(len, texts), np.int64) + _ROW_BYTES,
+                "text": pa.array(texts, pa.binary()),
+            }
+        )
 
 
 def _route_passages(length: int, layout: IndexLayout, chunk: Chunk, answers: Answers) -> pa.Table:
-    data = chunk.texts.data
-    runs = _minimizer_runs(chunk.texts, length, layout.page_bytes)
+    texts = chunk.texts
+    runs = _minimizer_runs(texts, length, layout.page_bytes)
     kinds = answers(runs.hashes)
     routes = np.where(kinds < NO_ANSWER, runs.hashes.view(np.int64), kinds)
     firsts, sizes = equal_runs(routes, runs.pages)
     shared = kinds[firsts] != NO_ANSWER
     firsts, lasts = firsts[shared], (firsts + sizes - 1)[shared]
-    starts, ends, routes = runs.starts[firsts], runs.ends[lasts] + length - 1, routes[firsts]
-
-    def settle(starts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-        return _has_earlier_copy(hashes, chunk.doc_ids[chunk.texts.owner(starts)])
-
-    # Settling equal passages here leaves a route at most one document of each per chunk.
-    copied = settle(starts, span_hashes(data, starts, ends))
-    hot = (kinds[firsts] == _BY_WINDOW) & ~copied
-    passage, shift = expand((ends - starts)[hot] - length + 1)
-    windows = starts[hot][passage] + shift
-    window_routes = span_hashes(data, windows, windows + length).view(np.int64)
-    window_copied = settle(windows, window_routes)
-
-    starts, ends = np.append(starts[~hot], windows), np.append(ends[~hot], windows + length)
-    routes, copied = np.append(routes[~hot], window_routes), np.append(copied[~hot], window_copied)
-    known = true_runs(covered(starts[copied], ends[copied], len(data)))
-    starts, ends = starts[~copied], ends[~copied]
-    contents = [data[start:end].tobytes() for start, end in zip(starts.tolist(), ends.tolist())]
-    return pa.concat_tables(
-        [
-            _passages(chunk, routes[~copied], starts, ends, contents),
-            _passages(chunk, np.full(len(known[0]), ~chunk.number), *known, [b""] * len(known[0])),
-        ]
-    )
+    hot = kinds[firsts] == _BY_CONTENT
+    source = _Source(texts, chunk.doc_ids, np.full(len(texts), chunk.number), texts.starts)
+    starts, ends = runs.starts[firsts], runs.ends[lasts] + length - 1
+    return source.routed(starts, ends, np.where(hot, _BY_CONTENT, routes[firsts]), hot)
 
 
 def _has_earlier_copy(hashes: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
-    """For hashes in the order of their documents, whether an earlier one has the same."""
-    _, first, copy_of = np.unique(hashes, return_index=True, return_inverse=True)
-    return doc_ids > doc_ids[first][copy_of]
-
-
-def _passages(
-    chunk: Chunk, routes: np.ndarray, starts: np.ndarray, ends: np.ndarray, contents: list[bytes]
-) -> pa.Table:
-    return pa.table(
-        {
-            "route": routes,
-            "doc_id": chunk.doc_ids[chunk.texts.owner(starts)],
-            "address": np.full(len(starts), chunk.number),
-            "start": starts,
-            "end": ends,
-            "weight": np.fromiter(map(len, contents), np.int64) + _ROW_BYTES,
-            "text": pa.array(contents, pa.binary()),
-        }
-    )
+    """Whether a document with a smaller id has the same hash."""
+    copy_of = pa.array(hashes).dictionary_encode().indices.to_numpy()
+    earliest = np.full(len(hashes), np.iinfo(np.int64).max)
+    np.minimum.at(earliest, copy_of, doc_ids)
+    return doc_ids > earliest[copy_of]
 
 
 def _match_routes(
     length: int, layout: IndexLayout, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """The repeats on some routes, and the windows of hot passages that must travel on."""
     for passages in whole_groups(batches, "route", layout.index_bytes):
         texts = Texts.of(passages["text"])
-        known = passages.select(["address", "start", "end"]).filter(texts.starts == texts.ends)
-        yield from known.to_batches()
-        routes, doc_ids, addresses, origins = (
-            passages[name].to_numpy() for name in ("route", "doc_id", "address", "start")
-        )
+        source = _Source(texts, *(passages[n].to_numpy() for n in ("doc_id", "address", "start")))
         runs = _minimizer_runs(texts, length, layout.page_bytes)
-        starts, ends = true_runs(_repeated_windows(texts, runs, routes, doc_ids, length))
-        passage = texts.owner(starts)
-        shift = (origins - texts.starts)[passage]
-        starts, ends = starts + shift, ends + shift + length - 1
-        yield pa.record_batch({"address": addresses[passage], "start": starts, "end": ends})
+        routes = passages["route"].to_numpy()
+        repeated = _repeated_windows(texts, runs, routes, source.doc_ids, length)
+        starts, ends = true_runs(repeated)
+        yield from passages.filter(texts.starts == texts.ends).to_batches()
+        yield from source.settled(covered(starts, ends + length - 1, len(repeated))).to_batches()
+
+        hot = passages["hot"].to_numpy()
+        passage, shift = expand((texts.ends - texts.starts)[hot] - length + 1)
+        windows = texts.starts[hot][passage] + shift
+        windows = windows[~repeated[windows]]
+        onward = np.full(len(windows), _BY_CONTENT), np.zeros(len(windows), bool)
+        yield from source.routed(windows, windows + length, *onward).to_batches()
 
 
 def _repeated_windows(

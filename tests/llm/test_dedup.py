@@ -3,7 +3,7 @@
 import pytest
 from pyspark import TaskContext
 
-from barloom.llm import parcels
+from barloom.llm import parcels, suffix_dedup
 from barloom.llm.substring_dedup import remove_repeated_passages
 from barloom.llm.suffix_dedup import IndexLayout, remove_earlier_matches
 from tests.llm.corpus import by_id, documents, keeps_extra_columns, repetitive_corpus, words_of
@@ -44,7 +44,8 @@ def test_removed_words_equal_brute_force(spark, monkeypatch, window, direct):
         (9, IndexLayout()),
     ],
 )
-def test_removed_bytes_equal_brute_force_on_every_kind_of_route(spark, length, layout):
+def test_removed_bytes_equal_brute_force_on_every_kind_of_route(spark, monkeypatch, length, layout):
+    monkeypatch.setattr(suffix_dedup, "_CHUNKS_PER_SALT", 10)
     rows = repetitive_corpus(length)
     found, seen = by_id(remove_earlier_matches(documents(spark, rows), length, layout)), set()
     assert len(found) == len(rows) and keeps_extra_columns(list(found.values()))
