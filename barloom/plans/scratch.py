@@ -45,15 +45,23 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
 
 
 def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> DataFrame:
-    """Compute a table of many steps, and keep nothing on disk but the table itself.
+    """Compute a table of many steps, and keep nothing on disk but the table itself."""
+    path = scratch_path(spark, label)
+    with lean_scope(spark):
+        return _saved(build(), path)
 
-    Each step's shuffle files go as soon as it is saved, instead of at the next garbage collection.
+
+@contextmanager
+def lean_scope(spark: SparkSession) -> Iterator[None]:
+    """A `scratch_scope` in which each step's shuffle files go as soon as that step is saved.
+
+    Spark would otherwise keep them until the next garbage collection.
     """
-    path, was_on = scratch_path(spark, label), spark.conf.get(_SHUFFLE_CLEANUP_SETTING) == "true"
+    was_on = spark.conf.get(_SHUFFLE_CLEANUP_SETTING) == "true"
     spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
         with scratch_scope(spark):
-            return _saved(build(), path)
+            yield
     finally:
         if not was_on:
             spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
