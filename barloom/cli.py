@@ -12,9 +12,11 @@ from barloom.functions.calendar import INTERVALS
 from barloom.jobs import clean, fetch, publish, refresh, runs, schedule
 from barloom.operators.cleaning import FILL_ORDERS
 from barloom.operators.requests import single_request
+from barloom.schema import BAR_KEY
 from barloom.session import build_session
 from barloom.settings import DEFAULT_FEATURES, FeatureSettings
 from barloom.sources.folders import Folder
+from barloom.sources.keyed_table import KeyedTable
 from barloom.sources.tables import FORMATS, read_bars, read_table, write_table
 from barloom.streaming.downloads import CleanBars, FileIngest
 from barloom.streaming.features import Indicators
@@ -196,6 +198,13 @@ def _run_requests(spark: SparkSession, args: Namespace) -> None:
     _require_rows(runs.run_from_requests(*inputs, args.destination, options, args.reuse_raw))
 
 
+@_command("store", "source", "history")
+def _store(spark: SparkSession, args: Namespace) -> None:
+    """Save clean bars as a new history by month, so that a refresh reads only its own months."""
+    Folder(spark, args.history).require_apart(args.source)
+    KeyedTable(spark, args.history, BAR_KEY).create(read_bars(spark, args.source))
+
+
 @_command("refresh", "history", "updates", "--features", "--reports", "--set")
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Merge new and revised bars into the history, its features and its reports."""

@@ -21,7 +21,7 @@ def rows_by_month(rows: DataFrame, time: str = "ts") -> dict[int, int]:
 
 
 def in_months(rows: DataFrame, months: Iterable[int], time: str = "ts") -> Column:
-    """Whether a row lies in one of the months, as ranges of its time, which reach the file scan."""
+    """Whether a row lies in one of the months, as ranges of its time."""
     wanted, kind = set(months), rows.schema[time].dataType.simpleString()
     starts = sorted(month for month in wanted if month - 1 not in wanted)
     ends = sorted(month + 1 for month in wanted if month + 1 not in wanted)

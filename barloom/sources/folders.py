@@ -67,6 +67,10 @@ class Folder:
         """The names directly inside that start with a prefix; none if the folder is absent."""
         return [entry.getPath().getName() for entry in self._matches(f"{prefix}*")]
 
+    def has_child(self, prefix: str) -> bool:
+        """Whether any name directly inside starts with a prefix."""
+        return len(self._matches(f"{prefix}*")) > 0
+
     def data_files(self) -> Iterator[str]:
         """The names of the files at any depth that Spark would read, listed as they are needed."""
         entries = self._file_system.listStatusIterator(self._location)

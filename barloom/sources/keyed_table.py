@@ -4,6 +4,9 @@ An upsert only adds a numbered folder under `<table>/_changes`, which counts onc
 exists, so a stopped upsert damages nothing and can be repeated. Reading lays the newest changed
 rows of each key over the others. Now and then the calendar months that changed are saved whole, as
 a snapshot that replaces them; other months are never rewritten.
+
+Spark's Parquet reader skips no data for a filter on a zoneless time, though the plan lists it as
+pushed. So months lie in folders of their own, and a read of some months opens only those.
 """
 
 from __future__ import annotations
@@ -52,32 +55,38 @@ class KeyedTable:
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> KeyedTable:
-        """A table for reading, with the keys that its first upsert recorded."""
+        """A table for reading, with the keys that were recorded with it."""
         recorded = cls(spark, path, ())._changes.children(_KEYS_PREFIX)
         return cls(spark, path, recorded[0].split("-")[1:] if recorded else ())
 
+    def create(self, rows: DataFrame) -> None:
+        """Save a new table with a folder for each month. Its path must not exist yet."""
+        if Folder(self.spark, self.path).exists():
+            raise FileExistsError(f"not creating a table at {self.path}: the path exists")
+        save_parquet(self._by_month(rows), self.path, partition_by=_MONTH)
+        if not self._saved_months([]):
+            # Without rows there is no month, so an empty file has to keep the columns.
+            save_parquet(rows.limit(0), self.path, "append")
+        self._record_keys()
+
+    def start_with(self, rows: DataFrame) -> None:
+        """Save a job's own table as a snapshot by month, unless an earlier call finished that."""
+        if not self._live_versions()[0]:
+            self._save(self._by_month(rows), self._snapshot(-1), _MONTH)
+
     def read(self, schema: StructType | str | None = None, before: int | None = None) -> DataFrame:
         """The current rows, or those as they were before a recent version.
 
         Given a schema, a table with keys that was never written reads as empty.
         """
-        if not self.keys:
-            return self._reader(schema).parquet(self.path)
-        snapshots, changes = self._live_versions(before)
-        months, parts = self._saved_months(snapshots), []
-        if self._has_original_files() or (schema is None and not (months or changes)):
-            original = self._reader(schema).parquet(self.path)
-            schema = original.schema
-            parts.append(original.where(~self._in_months(original, months)))
-        if months:
-            paths = [(folder / f"{_MONTH}={month}").path for month, folder in months.items()]
-            parts.append(self._reader(schema).parquet(*paths))
-        if changes:
-            newer = self._newest_rows(changes, schema)
-            return self._overlay(reduce(DataFrame.unionByName, parts), newer) if parts else newer
-        if not parts:
-            return self.spark.createDataFrame([], schema).limit(0)
-        return reduce(DataFrame.unionByName, parts)
+        return self._rows(schema, before) if self.keys else self._reader(schema).parquet(self.path)
+
+    def read_months(
+        self, months: Collection[int], schema: StructType | str | None = None
+    ) -> DataFrame:
+        """The current rows of some months. Files that are not laid out by month are read whole."""
+        rows = self._rows(schema, only=months)
+        return rows.where(self._in_months(rows, months))
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Replace all rows of each key that `rows` holds, and return `rows` as they were saved.
@@ -89,7 +98,7 @@ class KeyedTable:
         version = following if version is None else version
         target = self._change(version)
         if following == 0:
-            self._changes.mark(_KEYS_PREFIX + "-".join(self.keys))
+            self._record_keys()
         if version >= following:
             self._save(rows, target)
             if len(changes) + 1 >= COMPACT_AFTER:
@@ -123,9 +132,36 @@ class KeyedTable:
     def _snapshot(self, version: int) -> Folder:
         return self._changes / f"{_SNAPSHOT}={version}"
 
-    def _has_original_files(self) -> bool:
+    def _record_keys(self) -> None:
+        self._changes.mark(_KEYS_PREFIX + "-".join(self.keys))
+
+    def _rows(
+        self,
+        schema: StructType | str | None,
+        before: int | None = None,
+        only: Collection[int] | None = None,
+    ) -> DataFrame:
+        snapshots, changes = self._live_versions(before)
+        months, parts = self._saved_months(snapshots), []
+        if self._has_plain_files() or (schema is None and not (months or changes)):
+            original = self._reader(schema).parquet(self.path)
+            schema = original.schema
+            parts.append(original.where(~self._in_months(original, months)))
+        if months:
+            wanted = [month for month in months if only is None or month in only]
+            # If no saved month is wanted, any one tells the columns.
+            paths = [(months[m] / f"{_MONTH}={m}").path for m in wanted or [max(months)]]
+            parts.append(self._reader(schema).parquet(*paths).where(F.lit(bool(wanted))))
+        if changes:
+            newer = self._newest_rows(changes, schema)
+            return self._overlay(reduce(DataFrame.unionByName, parts), newer) if parts else newer
+        if not parts:
+            return self.spark.createDataFrame([], schema).limit(0)
+        return reduce(DataFrame.unionByName, parts)
+
+    def _has_plain_files(self) -> bool:
         folder = Folder(self.spark, self.path)
-        return folder.exists() and any(folder.data_files())
+        return folder.exists() and not folder.has_child(f"{_MONTH}=") and any(folder.data_files())
 
     def _live_versions(self, before: int | None = None) -> tuple[list[int], list[int]]:
         """The finished snapshots, and the finished changes after the latest, both newest first."""
@@ -142,10 +178,10 @@ class KeyedTable:
                 yield version
 
     def _saved_months(self, snapshots: list[int]) -> dict[int, Folder]:
-        """The newest of these snapshots that holds each month."""
+        """For each month with a folder: the newest of these snapshots that has it, or the table."""
         return {
             int(name.split("=")[1]): folder
-            for folder in map(self._snapshot, reversed(snapshots))
+            for folder in (Folder(self.spark, self.path), *map(self._snapshot, reversed(snapshots)))
             for name in folder.children(f"{_MONTH}=")
         }
 
@@ -183,14 +219,18 @@ class KeyedTable:
             untouched = quiet.union(base.where(is_busy).join(keys.where(is_busy), names, "anti"))
         return untouched.unionByName(newer).select(*map(column_named, base.columns))
 
+    def _by_month(self, rows: DataFrame) -> DataFrame:
+        """Rows with their month, in few files for a small month and in many for a large one."""
+        time = self._time_key(rows)
+        month = F.coalesce(month_number(time), F.lit(0)) if time else F.lit(0)
+        spread = rows.withColumn(_MONTH, month).hint("rebalance", _MONTH)
+        return spread.sortWithinPartitions(_MONTH, *self.keys)
+
     def _compact(self, changes: list[int]) -> None:
-        rows, month = self.read(), F.lit(0)
-        if time := self._time_key(rows):
-            touched = rows_by_month(self._newest_rows(changes, rows.schema), time)
-            rows, month = rows.where(in_months(rows, touched, time)), month_number(time)
-        by_month = rows.withColumn(_MONTH, month).hint("rebalance", _MONTH)
-        in_order = by_month.sortWithinPartitions(_MONTH, *self.keys)
-        self._save(in_order, self._snapshot(changes[0]), _MONTH)
+        changed = self._newest_rows(changes, None)
+        time = self._time_key(changed)
+        rows = self.read_months(rows_by_month(changed, time)) if time else self.read()
+        self._save(self._by_month(rows), self._snapshot(changes[0]), _MONTH)
         own = _own_folders.get(self.path, set())
         for path in own.intersection(self.superseded()):
             TemporaryFolder(self.spark, path).remove()

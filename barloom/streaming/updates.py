@@ -13,7 +13,7 @@ from barloom.operators.statistics import summarize
 from barloom.operators.updates import RECENCY, apply_changes, is_valid_update, normalize_updates
 from barloom.plans.concurrency import run_together
 from barloom.plans.joins import Lookup
-from barloom.plans.months import in_months, rows_by_month
+from barloom.plans.months import rows_by_month
 from barloom.plans.scratch import materialize
 from barloom.schema import BAR_KEY, BAR_VALUES, SYMBOL
 from barloom.sources.tables import write_table
@@ -22,6 +22,7 @@ from barloom.streaming.job import StreamJob, of_symbols_in
 log = logging.getLogger(__name__)
 
 _MONTH_KEY = ("symbol", "month")
+_SUMMED_PRICES = ("high", "low", "close")
 
 
 class UpsertBars(StreamJob):
@@ -60,12 +61,13 @@ class HeadlineFigures(UpsertBars):
     """Keeps each symbol's dashboard `figures` current over a stored history and its updates.
 
     A corrected bar may have held an extreme, which no running total can take back. So the figures
-    rest on summaries of `months`, and a batch recomputes just the months that it touches.
+    rest on summaries of `months`, and a batch recomputes just the months that it touches. To read
+    no others, the job first saves the `prices` of the history by month.
     """
 
     def __init__(self, spark: SparkSession, folder: str, history: DataFrame):
         super().__init__(spark, folder)
-        self.history = history
+        self.history = history.select(*BAR_KEY, *_SUMMED_PRICES)
 
     def prepare(self) -> None:
         stages = Stages.begin(self.spark, self.folder, "headline figures", resume=True)
@@ -74,16 +76,17 @@ class HeadlineFigures(UpsertBars):
             months = stages.table("months", lambda: _summarize_months(_with_month(self.history)))
             write_table(_combine_months(months), path)
 
+        self._keyed_table("prices", BAR_KEY).start_with(self.history)
         stages.run("figures", save_first_figures)
 
     def save_bars(self, bars: DataFrame, batch_no: int) -> None:
         super().save_bars(bars, batch_no)
         touched = Lookup(_with_month(bars).select(*_MONTH_KEY).distinct(), _MONTH_KEY)
-        downloads = self._keyed_table("bars", BAR_KEY).read(bars.schema)
-        in_touched_months = in_months(bars, rows_by_month(bars))
+        numbers = rows_by_month(bars)
+        stored = self._keyed_table("prices", BAR_KEY).read_months(numbers, self.history.schema)
+        downloads = self._keyed_table("bars", BAR_KEY).read_months(numbers, bars.schema)
         merged = apply_changes(
-            touched.join(_with_month(self.history.where(in_touched_months)), "semi"),
-            touched.join(_with_month(downloads.where(in_touched_months)), "semi"),
+            touched.join(_with_month(stored), "semi"), touched.join(_with_month(downloads), "semi")
         )
         months = self._keyed_table("months", _MONTH_KEY)
         renewed = months.upsert(_summarize_months(materialize(merged, "months")), batch_no)
@@ -110,7 +113,7 @@ def _summarize_months(bars: DataFrame) -> DataFrame:
         "inner_return_sum": F.coalesce(F.sum("ret"), F.lit(0.0)),
         "range_sum": F.sum("bar_range"),
     }
-    prices = bars.select(*_MONTH_KEY, "ts", "high", "low", "close")
+    prices = bars.select(*_MONTH_KEY, "ts", *_SUMMED_PRICES)
     return summarize(with_returns(prices, _MONTH_KEY), figures, _MONTH_KEY)
 
 

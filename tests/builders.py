@@ -71,6 +71,14 @@ def file_times(folder: Path, pattern: str = "*") -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in folder.rglob(pattern) if path.is_file()}
 
 
+def garble_month(folder: Path, month: int) -> None:
+    """Make the saved files of one month of 2024 unreadable, so that any read of them fails."""
+    files = list(folder.rglob(f"month_no={2024 * 12 + month - 1}/*.parquet"))
+    assert files
+    for path in files:
+        path.write_bytes(b"garbled on purpose")
+
+
 def column(frame: DataFrame, name: str, order: str | Sequence[str] = "ts") -> list:
     """One column's values in order."""
     return [row[name] for row in frame.orderBy(order).collect()]

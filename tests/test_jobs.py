@@ -128,10 +128,11 @@ def test_a_run_over_requests_can_reuse_its_raw_rows(spark, history, tmp_path, ca
     assert "rsi_5" in read_table(spark, f"{tmp_path}/features").columns
 
 
-def test_refresh_versions_and_streams_agree_on_a_corrected_bar(spark, history, tmp_path):
+@pytest.mark.parametrize("saving", ["copy", "store"])
+def test_refresh_versions_and_streams_agree_on_a_corrected_bar(spark, history, tmp_path, saving):
     updates, stored = tmp_path / "updates", tmp_path / "stored"
     write_table(table(spark, "bar_updates", [update(1, "B", 0, 9, fetched=3)]), str(updates))
-    assert run("copy", history, stored) == 0
+    assert run(saving, history, stored) == 0
     assert run("versions", stored, updates, tmp_path / "versions") == 0
     assert run("stream", "upsert", updates, tmp_path / "live") == 0
     assert run("refresh", stored, updates) == 0

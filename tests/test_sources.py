@@ -208,3 +208,17 @@ def test_snapshots_hold_only_changed_months_and_do_not_pile_up(spark, tmp_path,
     ]
     assert sorted(months) == [("1", 0), ("1", 2), ("5", 2), ("7", 2)]
     assert saved.superseded() == [f"{tmp_path}/_changes/change_no=0"]
+
+
+@pytest.mark.parametrize("closes", [{"A": [1, 2, 3], "B": [None, 4]}, {}])
+def test_a_table_saved_by_month_reads_back_whole_and_takes_a_new_month(spark, tmp_path, closes):
+    bars, later = bars_of(spark, closes, 31), bars_of(spark, {"C": [None, 5]}, step_days=400)
+    saved = KeyedTable(spark, str(tmp_path / "price_bars.parquet"), ["symbol", "ts"])
+    saved.create(bars)
+    assert_same_rows(read_table(spark, saved.path), bars)
+    assert saved.read_months([1999 * 12]).columns == bars.columns
+    saved.upsert(later)
+    assert_same_rows(saved.read_months([2025 * 12 + 1]), later)
+    assert_same_rows(load(spark, str(tmp_path), "price_bars"), bars.union(later))
+    with pytest.raises(FileExistsError):
+        saved.create(later)

@@ -4,12 +4,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from barloom.operators.features import add_features
-from barloom.sources.tables import read_table
+from barloom.sources.tables import read_table, write_table
 from barloom.streaming.downloads import CleanBars, FileIngest
 from barloom.streaming.features import Indicators
 from barloom.streaming.trades import RollingStats, TickBars, TradingSessions
 from barloom.streaming.updates import HeadlineFigures, UpsertBars
-from tests.builders import NAN, bars_of, day, random_walk, rows_of, table, update
+from tests.builders import NAN, bars_of, day, garble_month, random_walk, rows_of, table, update
 from tests.compare import assert_same_rows
 
 
@@ -150,3 +150,12 @@ def test_a_corrected_spike_leaves_no_trace_in_the_headline_figures(spark, tmp_pa
         ("A", 4, day(63), 80, 80, 10, 100, 2),
         ("quiet", 1, day(0), 3, 3, 3, None, 2),
     ]
+
+
+def test_a_batch_of_headline_figures_opens_only_the_months_that_it_touches(spark, tmp_path):
+    job = HeadlineFigures(spark, str(tmp_path), bars_of(spark, {"A": [10, 1000]}, step_days=31))
+    job.prepare()
+    garble_month(tmp_path / "prices", 1)
+    write_table(table(spark, "bar_updates", [update(1, "A", 31, 20, 70)]), f"{tmp_path}/inbox")
+    job.catch_up(f"{tmp_path}/inbox")
+    assert rows_of(job.result()) == [("A", 2, day(31), 20, 20, 10, 100, 2)]
