@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +23,14 @@ from barloom.llm.kernels.arrays import HashIndex
 from barloom.llm.kernels.hashing import mix, span_hashes
 from barloom.llm.kernels.segments import ExtremeValues, Segment, joint_surprise, maximal_segments
 from barloom.llm.kernels.texts import Texts, Words
+from barloom.plans.concurrency import run_together
 from barloom.plans.scratch import materialize, scratch_scope
 
 # A word also counts under its first few bytes, so that its unseen inflections get a score.
 _STEM_BYTES = (4, 5, 7)
 _COPY_BANDS = 4
-# One in so many training documents is kept from a trial lexicon, to calibrate on unseen text.
-_CALIBRATION_FOLDS = 4
+# To calibrate on unseen text, each fold of the examples is scanned with a lexicon of the others.
+_FOLDS = 4
 # Before any data: the intercept and slope that give 0.7 to passages with a chance of 1 in 400.
 _PRIOR_CURVE = (-5.0, 3.0)
 
@@ -126,9 +128,10 @@ def fit_toxicity(
     with scratch_scope(docs.sparkSession):
         examples = _without_copies(materialize(_labelled_sample(docs, labels, training), "sample"))
         counts = materialize(_term_counts(examples), "terms")
-        trial = _lexicon(counts.where(~F.col("unseen")), training)
-        unseen = _segment_scores(examples.where("unseen"), trial).toArrow().to_pylist()
-        lexicon = _lexicon(counts, training)
+        parts = [counts, *(counts.where(F.col("fold") != fold) for fold in range(_FOLDS))]
+        fits = (partial(_lexicon, part, training) for part in parts)
+        lexicon, *trials = run_together(docs.sparkSession, *fits)
+        unseen = _segment_scores(examples, trials).toArrow().to_pylist()
     clean = [row for row in unseen if not row["toxic"]]
     by_chance = [score for row in clean for score in row["scores"]]
     tokens = sum(row["words"] for row in clean)
@@ -160,9 +163,8 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, training: Training) ->
     known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
     chosen = known.agg((F.max(F.col("toxic").cast("int")) > 0).alias("toxic"))
     chosen = chosen.orderBy(F.xxhash64("doc_id")).limit(training.max_documents)
-    unseen = F.pmod(F.hash("doc_id"), F.lit(_CALIBRATION_FOLDS)) == 0
     sample = identified_texts(docs).join(F.broadcast(chosen), "doc_id")
-    return sample.withColumn("unseen", unseen).distinct()
+    return sample.withColumn("fold", F.pmod(F.hash("doc_id"), F.lit(_FOLDS))).distinct()
 
 
 def _without_copies(sample: DataFrame) -> DataFrame:
@@ -200,14 +202,14 @@ def _term_counts(examples: DataFrame) -> DataFrame:
             once = np.unique(words.hashes + owner.view(np.uint64), return_index=True)[1]
             stems = _stem_hashes(folded, words.starts[once], words.ends[once])
             forms = [words.hashes[once], *stems]
-            uses = batch.select(["toxic", "unseen"]).take(np.tile(owner[once], len(forms)))
+            uses = batch.select(["toxic", "fold"]).take(np.tile(owner[once], len(forms)))
             uses = pa.table(uses).append_column("term", [np.concatenate(forms).view(np.int64)])
             counted = uses.group_by(uses.column_names, use_threads=False)
             yield from counted.aggregate([([], "count_all")]).to_batches()
 
-    partial = examples.mapInArrow(count, "toxic boolean, unseen boolean, term long, count_all long")
+    counted = examples.mapInArrow(count, "toxic boolean, fold int, term long, count_all long")
     uses, is_toxic = F.col("count_all"), F.col("toxic").cast("int")
-    return partial.groupBy("term", "unseen").agg(
+    return counted.groupBy("term", "fold").agg(
         F.sum(uses * is_toxic).alias("toxic"), F.sum(uses * (1 - is_toxic)).alias("clean")
     )
 
@@ -235,15 +237,20 @@ def _lexicon(counts: DataFrame, training: Training) -> Lexicon:
     return Lexicon(HashIndex(hashes), best["log_odds"].to_numpy(), training.neutral_score)
 
 
-def _segment_scores(examples: DataFrame, lexicon: Lexicon) -> DataFrame:
+def _segment_scores(examples: DataFrame, by_fold: list[Lexicon]) -> DataFrame:
+    """Each example's label, its number of `words` and the `scores` of its maximal segments."""
+
+    def scan_fold(rows: pa.RecordBatch, lexicon: Lexicon) -> pa.RecordBatch:
+        words, segments = lexicon.segments(Texts.of(rows["text"]))
+        lists = [[one.score for one in segments.get(at, ())] for at in range(len(rows))]
+        scores = pa.array(lists, pa.list_(pa.float64()))
+        return pa.record_batch({"toxic": rows["toxic"], "words": words.counts, "scores": scores})
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            words, segments = lexicon.segments(Texts.of(batch["text"]))
-            lists = [[one.score for one in segments.get(at, ())] for at in range(len(batch))]
-            scores = pa.array(lists, pa.list_(pa.float64()))
-            yield pa.record_batch(
-                {"toxic": batch["toxic"], "words": words.counts, "scores": scores}
-            )
+            folds = batch["fold"].to_numpy()
+            for fold in np.unique(folds):
+                yield scan_fold(batch.filter(folds == fold), by_fold[fold])
 
     return examples.mapInArrow(scan, "toxic boolean, words long, scores array<double>")
 
