@@ -118,14 +118,37 @@ def similar_documents(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
     def links() -> DataFrame:
         join = _Join.prepare(docs, similarity)
-        within = join.within_tiles(_link_rows, _LINKS)
-        across = join.across_tiles(join.members, _link_rows, _LINKS)
-        equal = join.copies.select("original", "doc_id", F.lit(1.0))
-        return within.union(across).union(equal).where("doc_id < other_id").distinct()
+        equal = join.copies.where("original < doc_id").select("original", "doc_id", F.lit(1.0))
+        return join.links().union(equal).distinct()
 
     return materialize_alone(docs.sparkSession, links, "links")
 
 
+def count_links(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """Each `doc_id` with `n_links`, the number of other documents that are similar to it.
+
+    Documents with equal sets are counted, never paired; every link between different sets is
+    found. A text without words has no links. Rows without an id are left out, repeated rows count
+    once, and an id with several different sets gets a row for each.
+    """
+
+    def counts() -> DataFrame:
+        join = _Join.prepare(docs, similarity)
+        links = materialize(join.links().select("doc_id", "other_id").distinct(), "links")
+        both_ways = links.union(links.select("other_id", "doc_id")).toDF("original", "doc_id")
+        members = join.copies.select("original", "doc_id").distinct()
+        classes = members.groupBy("original").count().toDF("doc_id", "documents")
+        # Each member counts once for its own class, and each class in full for those it links to.
+        own = members.selectExpr("*", "1L as documents", "true as is_member")
+        linked = both_ways.join(classes, "doc_id").withColumn("is_member", F.lit(False))
+        reached = with_group_values(
+            own.unionByName(linked), "original", "doc_id", total=(F.sum, "documents")
+        )
+        return reached.where("is_member").selectExpr("doc_id", "total - 1 as n_links")
+
+    return materialize_alone(docs.sparkSession, counts, "counts")
+
+
 _TreeJoin = Callable[[Fraction, pa.Table], pa.Table]
 
 
@@ -162,6 +185,12 @@ class _Join:
         members = materialize(_tiles(cells, similarity.tile_shingles), "tiles")
         return _Join(similarity, sets.select("doc_id", "size", "shingles"), copies, members)
 
+    def links(self) -> DataFrame:
+        """The links between originals, once for each tile in which they are found."""
+        within = self.within_tiles(_link_rows, _LINKS)
+        across = self.across_tiles(self.members, _link_rows, _LINKS)
+        return within.union(across).where("doc_id < other_id")
+
     def within_tiles(self, function: _TreeJoin, schema: str) -> DataFrame:
         """Join each tile with itself. Small tiles share a tree."""
         threshold, weight = self.similarity.fraction, self.similarity.tile_shingles // 4

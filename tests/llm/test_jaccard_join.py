@@ -1,11 +1,17 @@
 """Links and groups of near duplicates against a comparison of all pairs."""
 
 import re
-from itertools import combinations
+from collections import Counter
+from itertools import chain, combinations
 
 import pytest
 
-from barloom.llm.jaccard_join import Similarity, near_duplicate_groups, similar_documents
+from barloom.llm.jaccard_join import (
+    Similarity,
+    count_links,
+    near_duplicate_groups,
+    similar_documents,
+)
 from tests.llm.corpus import Rows, by_id, documents, repetitive_corpus, words_of
 
 SMALL_TILES = Similarity(tile_shingles=4000)
@@ -56,6 +62,15 @@ def test_no_link_between_different_sets_is_lost(spark):
     assert sorted(map(tuple, found)) == sorted(expected)
 
 
+def test_link_counts_equal_brute_force_and_repeated_rows_count_once(spark):
+    rows = repetitive_corpus(3)
+    sets = shingle_sets(rows, 5)
+    ends = Counter(chain.from_iterable(all_links(sets, SMALL_TILES)))
+    docs = documents(spark, [*rows, *rows[::7], (None, rows[0][1])])
+    found = count_links(docs, SMALL_TILES).collect()
+    assert sorted(map(tuple, found)) == [(doc_id, ends[doc_id]) for doc_id in sets]
+
+
 def test_a_pair_on_the_threshold_links_and_odd_rows_have_their_results(spark):
     eight, nine, ten = (" ".join("abcdefghij"[:count]) for count in (8, 9, 10))
     rows = [(5, eight), (7, nine), (7, nine), (None, nine), (9, ten[::-1]), (3, ten[:3:-1])]
@@ -63,5 +78,6 @@ def test_a_pair_on_the_threshold_links_and_odd_rows_have_their_results(spark):
     assert found == [(3, 4, 3), (5, 4, 5), (7, 5, 5), (7, 5, 5), (9, 6, 9)]
 
 
-def test_an_empty_table_has_no_groups(spark):
-    assert near_duplicate_groups(documents(spark, [])).collect() == []
+@pytest.mark.parametrize("operator", [near_duplicate_groups, count_links])
+def test_an_empty_table_gives_no_rows(spark, operator):
+    assert operator(documents(spark, [])).collect() == []
