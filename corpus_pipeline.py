@@ -3,14 +3,19 @@
 Every stage takes the session, the documents that the stage before it kept, and the data folder,
 which also holds `labels` and `benchmark`. Rows without an id go no further than the second stage,
 and rows that share an id leave it as one. A null or empty text passes every stage.
+
+As a script, it takes the data folder and a destination in which to keep the stages.
 """
 
+import uuid
+from argparse import ArgumentParser
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barloom.functions.text import column_named
+from barloom.jobs.stages import Stages
 from barloom.llm.decontamination import decontaminate
 from barloom.llm.jaccard_join import near_duplicate_groups
 from barloom.llm.packing import pack_documents
@@ -18,7 +23,14 @@ from barloom.llm.queries import TOXIC_FROM, toxicity_model
 from barloom.llm.substring_dedup import remove_repeated_passages
 from barloom.llm.tables import load, standard_vocabulary
 from barloom.llm.toxicity import score_toxicity
-from barloom.plans.scratch import materialize_alone
+from barloom.plans.scratch import lean_scope, materialize_alone
+from barloom.session import build_session
+from barloom.sources.folders import Folder
+from barloom.sources.parquet import save_parquet
+from barloom.sources.tables import table_path
+
+# Followed by the name of the folder that holds a stage's complete result.
+_FINISHED = "_FINISHED-"
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,3 +88,41 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize_alone(spark, partial(stage, spark, docs, sf_dir), name)
     return docs
+
+
+def save(spark: SparkSession, sf_dir: str, destination: str) -> dict[str, str]:
+    """Like `run`, but keep every stage under `destination`, and return the path of each.
+
+    Called again after a stop, it goes on with the first unfinished stage; it refuses to if an input
+    has changed. Each attempt at a stage gets a new folder, so nothing is ever overwritten.
+    """
+    inputs = [table_path(sf_dir, name) for name in ("documents", "labels", "benchmark")]
+    Folder(spark, destination).require_apart(*inputs)
+    identity = [Folder(spark, path).fingerprint() for path in inputs]
+    stages = Stages.begin(spark, destination, identity, resume=True)
+    docs, paths = load(spark, sf_dir, "documents"), {}
+    for name, stage in STAGES:
+        folder = Folder(spark, stages.path(name))
+        if not folder.has_child(_FINISHED):
+            attempt = uuid.uuid4().hex[:12]
+            with lean_scope(spark):
+                save_parquet(stage(spark, docs, sf_dir), (folder / attempt).path)
+            folder.mark(_FINISHED + attempt)
+        paths[name] = (folder / folder.children(_FINISHED)[0].removeprefix(_FINISHED)).path
+        docs = spark.read.parquet(paths[name])
+    return paths
+
+
+def main() -> None:
+    """Run or resume the pipeline, and print each stage's row count and path."""
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data", help="folder with the documents, labels and benchmark tables")
+    parser.add_argument("destination", help="folder in which every stage is kept")
+    args = parser.parse_args()
+    spark = build_session("corpus pipeline")
+    for name, path in save(spark, args.data, args.destination).items():
+        print(name, spark.read.parquet(path).count(), path, sep="\t")
+
+
+if __name__ == "__main__":
+    main()
