@@ -1,6 +1,9 @@
 """The corpus pipeline, stage by stage on made-up documents, and whole on the given ones."""
 
 import random
+from unittest.mock import Mock
+
+import pytest
 
 import corpus_pipeline
 from barloom.plans.scratch import materialize
@@ -48,3 +51,23 @@ def test_an_empty_table_passes_every_stage(spark, small_data):
 def test_a_whole_run_packs_most_of_the_given_documents(spark, small_data):
     given = spark.read.parquet(table_path(small_data, "documents")).count()
     assert 0.6 * given < corpus_pipeline.run(spark, small_data).where("start = 0").count() < given
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(
+    spark, small_data, medium_data, tmp_path, monkeypatch
+):
+    def stop_while_writing(spark, docs, sf_dir):
+        return docs.where("assert_true(doc_id < 50, 'stopped on purpose') is null")
+
+    first = Mock(wraps=corpus_pipeline.drop_contaminated)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("last", stop_while_writing)])
+    with pytest.raises(Exception, match="stopped on purpose"):
+        corpus_pipeline.save(spark, small_data, str(tmp_path))
+    corpus_pipeline.STAGES[1] = "last", corpus_pipeline.pack
+    paths = corpus_pipeline.save(spark, small_data, str(tmp_path))
+    assert corpus_pipeline.save(spark, small_data, str(tmp_path)) == paths
+    assert first.call_count == 1
+    unbroken = corpus_pipeline.run(spark, small_data)
+    assert sorted(spark.read.parquet(paths["last"]).collect()) == sorted(unbroken.collect())
+    with pytest.raises(ValueError, match="cannot resume"):
+        corpus_pipeline.save(spark, medium_data, str(tmp_path))
