@@ -22,6 +22,8 @@ _SEQUENCES = (
     "cu_seqlens array<int>, doc_ids array<long>, doc_starts array<long>"
 )
 _TOKENS_PER_BATCH = 1 << 20
+# A writer holds a whole row group, and so does a trainer that reads it.
+_ROW_GROUP_BYTES = 16 << 20
 
 
 def write_token_matrices(
@@ -51,7 +53,7 @@ def write_token_matrices(
     pack = partial(_pack_stream, _MatrixFormat(width, pad_id, dtype), pool_tokens)
     sequences = map_token_streams(docs, vocabulary, pack, _SEQUENCES)
     plain = {f"parquet.enable.dictionary#{name}": False for name in MATRICES}
-    sequences.write.options(**plain).parquet(path)
+    sequences.write.options(**plain).option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
     return docs.sparkSession.read.schema(_SEQUENCES).parquet(path)
 
 
