@@ -18,13 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.llm.frames import identified_texts, small_batches, text_bytes
-from barloom.llm.kernels.alignment import MATCH, Ranges, best_alignments
-from barloom.llm.kernels.arrays import HashIndex, changes, expand, offsets
+from barloom.llm.kernels.alignment import MATCH, Ranges, best_alignments, good_alignments
+from barloom.llm.kernels.arrays import HashIndex, changes, equal_runs, expand, offsets, stable_order
 from barloom.llm.kernels.hashing import window_hashes
 from barloom.llm.kernels.texts import Texts, Words
 from barloom.plans.scratch import materialize
 
 _MATCHES = "doc_id long, item_id long, start long, end long, score long, similarity double"
+# About so many pairs of a hit and an item, or words of candidates, are in memory at once.
+_STEP = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -39,7 +41,6 @@ class Matching:
         seed_words: The length of a seed. Items with fewer words are never found.
         rare_share: A seed is rare if at most this share of all documents hold it...
         rare_documents: ...or at most so many.
-        template_items: A seed in more items than this is used only by items that have no better.
         band_words: How far insertions and deletions may shift a copy between two of its seeds.
         block_bytes: The most benchmark text that is broadcast at once.
     """
@@ -50,7 +51,6 @@ class Matching:
     seed_words: int = 3
     rare_share: float = 0.001
     rare_documents: int = 100
-    template_items: int = 32
     band_words: int = 12
     block_bytes: int = 8 << 20
 
@@ -103,13 +103,9 @@ class SeedIndex:
         distinct, seed = np.unique(hashes, return_inverse=True)
         item = words.owner(places)
         once = np.unique(seed * len(items) + item, return_index=True)[1]
-        sharing = np.bincount(seed[once])[seed[once]]
-        least = np.full(len(items), len(items))
-        np.minimum.at(least, item[once], sharing)
-        used = once[sharing <= np.maximum(least[item[once]], matching.template_items)]
         self.seed_count, self._seeds = len(distinct), HashIndex(distinct)
-        self._postings = offsets(np.bincount(seed[used], minlength=len(distinct)))
-        self._items, self._places = item[used], (places - words.bounds[item])[used]
+        self._postings = offsets(np.bincount(seed[once], minlength=len(distinct)))
+        self._items, self._places = item[once], (places - words.bounds[item])[once]
 
     def seeds_by_document(self, texts: Texts) -> np.ndarray:
         """Each seed once for every text that holds it."""
@@ -121,11 +117,8 @@ class SeedIndex:
         """The `_MATCHES` rows of a batch of documents."""
         texts = Texts.of(batch["text"])
         words = texts.folded().words()
-        item, passages = self._candidates(words, is_rare)
-        patterns = Ranges(self._tokens, self._bounds[item], self._bounds[item + 1])
-        alignments = best_alignments(patterns, passages)
-        is_copy = alignments[0] >= MATCH * self._matching.quote_words(self._lengths[item])
-        item, (scores, firsts, ends) = item[is_copy], alignments[:, is_copy]
+        found = [self._aligned(*some) for some in self._candidates(words, is_rare)]
+        item, scores, firsts, ends = np.hstack([np.empty((4, 0), np.int64), *found])
         starts, ends = texts.characters_before(
             np.stack([words.starts[firsts], words.ends[ends - 1]])
         )
@@ -149,29 +142,71 @@ class SeedIndex:
         found, seed = self._seeds.find(hashes)
         return places[found], seed
 
-    def _candidates(self, words: Words, is_rare: np.ndarray) -> tuple[np.ndarray, Ranges]:
+    def _pairs(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Every hit's place and seed with every posting of that seed, a few items at a time."""
+        places, seed = self._hits(words)
+        order = stable_order(seed)
+        places, seed = places[order], seed[order]
+        firsts, hits = equal_runs(seed)
+        starts = self._postings[seed[firsts]]
+        run, number = expand(self._postings[seed[firsts] + 1] - starts)
+        order = stable_order(self._items[starts[run] + number])
+        run, posting = run[order], (starts[run] + number)[order]
+        bounds = np.append(equal_runs(self._items[posting])[0], len(posting))
+        for items in _steps(np.diff(offsets(hits[run])[bounds])):
+            some = slice(bounds[items.start], bounds[items.stop])
+            which, number = expand(hits[run[some]])
+            hit = firsts[run[some]][which] + number
+            yield places[hit], seed[hit], posting[some][which]
+
+    def _candidates(
+        self, words: Words, is_rare: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, Ranges, np.ndarray]]:
         """The items worth aligning, each with the passage where its seeds agree that it would lie.
 
         Two seeds are enough if one is rare. Many common ones do as well, because the seeds of an
-        item that has leaked into many documents are no longer rare.
+        item that has leaked into many documents are no longer rare. The third array tells whether
+        one of the seeds is both rare and in no other item.
         """
         matching, band = self._matching, self._matching.band_words
-        places, seed = self._hits(words)
-        hit, number = expand(self._postings[seed + 1] - self._postings[seed])
-        posting = self._postings[seed][hit] + number
-        document, item = words.owner(places)[hit], self._items[posting]
-        origin, rare = places[hit] - self._places[posting], is_rare[seed][hit]
-        order = np.lexsort((origin, item, document))
-        document, item, origin, rare = (values[order] for values in (document, item, origin, rare))
-        firsts = np.flatnonzero(changes(document, item) | (np.diff(origin, prepend=0) > band))
-        hits = np.diff(firsts, append=len(order))
-        quoted = matching.quote_words(self._lengths[item[firsts]]) - matching.seed_words + 1
-        worth = (np.logical_or.reduceat(rare, firsts) & (hits > 1)) | (3 * hits >= quoted)
-        firsts, lasts = firsts[worth], (firsts + hits - 1)[worth]
-        document, item = document[firsts], item[firsts]
-        starts = np.maximum(origin[firsts] - band, words.bounds[document])
-        ends = np.minimum(origin[lasts] + self._lengths[item] + band, words.bounds[document + 1])
-        return item, Ranges(words.hashes, starts, ends)
+        for places, seed, posting in self._pairs(words):
+            document, item = words.owner(places), self._items[posting]
+            origin = places - self._places[posting]
+            order = np.lexsort((origin, item, document))
+            document, item, origin, seed = (each[order] for each in (document, item, origin, seed))
+            firsts = np.flatnonzero(changes(document, item) | (np.diff(origin, prepend=0) > band))
+            is_own = self._postings[seed + 1] - self._postings[seed] == 1
+            telling = np.logical_or.reduceat(is_rare[seed] & is_own, firsts)
+            hits = np.diff(firsts, append=len(order))
+            quoted = matching.quote_words(self._lengths[item[firsts]]) - matching.seed_words + 1
+            rare = np.logical_or.reduceat(is_rare[seed], firsts)
+            worth = (rare & (hits > 1)) | (3 * hits >= quoted)
+            firsts, lasts, telling = firsts[worth], (firsts + hits - 1)[worth], telling[worth]
+            document, item = document[firsts], item[firsts]
+            starts = np.maximum(origin[firsts] - band, words.bounds[document])
+            ends = origin[lasts] + self._lengths[item] + band
+            passages = Ranges(words.hashes, starts, np.minimum(ends, words.bounds[document + 1]))
+            for some in _steps(passages.ends - starts + self._lengths[item]):
+                yield item[some], passages.take(some), telling[some]
+
+    def _aligned(self, item: np.ndarray, passages: Ranges, telling: np.ndarray) -> np.ndarray:
+        """Four rows for the candidates that are copies: item, score, first word and end.
+
+        Those with a telling seed are few and are aligned at once. The others are mostly chance
+        hits, or one stretch that many items share, so narrowing them first saves work.
+        """
+        patterns = Ranges(self._tokens, self._bounds[item], self._bounds[item + 1])
+        needed, rest = MATCH * self._matching.quote_words(self._lengths[item]), ~telling
+        found = np.empty((3, len(item)), np.int64)
+        found[:, telling] = best_alignments(patterns.take(telling), passages.take(telling))
+        found[:, rest] = good_alignments(patterns.take(rest), passages.take(rest), needed[rest])
+        return np.vstack([item, found])[:, found[0] >= needed]
+
+
+def _steps(sizes: np.ndarray) -> list[slice]:
+    """All rows, as consecutive slices whose sizes add up to about `_STEP`."""
+    starts, counts = equal_runs(offsets(sizes)[:-1] // _STEP)
+    return [slice(start, start + count) for start, count in zip(starts.tolist(), counts.tolist())]
 
 
 def _search(texts: DataFrame, seeds: SeedIndex, rare_limit: float) -> DataFrame:

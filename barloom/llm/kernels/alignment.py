@@ -4,7 +4,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-from barloom.llm.kernels.arrays import equal_runs, stable_order
+from barloom.llm.kernels.arrays import HashIndex, equal_runs, expand, offsets, stable_order
+from barloom.llm.kernels.hashing import mix
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 
@@ -20,6 +21,21 @@ class Ranges(NamedTuple):
     starts: np.ndarray
     ends: np.ndarray
 
+    def take(self, chosen: np.ndarray) -> "Ranges":
+        """Some of the sequences."""
+        return Ranges(self.tokens, self.starts[chosen], self.ends[chosen])
+
+    def tagged(self) -> np.ndarray:
+        """For every token of every sequence, a hash of it and of the number of its sequence."""
+        owner, at = expand(self.ends - self.starts)
+        return self.tokens[self.starts[owner] + at] + mix(owner.view(np.uint64))
+
+    def hashes(self) -> np.ndarray:
+        """A hash of each sequence, none of them empty."""
+        owner, at = expand(self.ends - self.starts)
+        placed = mix(self.tokens[self.starts[owner] + at] + mix(at.view(np.uint64) + 1))
+        return np.add.reduceat(placed, np.flatnonzero(at == 0))
+
     def padded(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Some of the sequences as the rows of a matrix, and which of its cells they fill."""
         starts, ends = self.starts[chosen, None], self.ends[chosen, None]
@@ -44,6 +60,47 @@ def best_alignments(patterns: Ranges, texts: Ranges) -> np.ndarray:
     return found
 
 
+def good_alignments(patterns: Ranges, texts: Ranges, needed: np.ndarray) -> np.ndarray:
+    """`best_alignments` for the pairs that reach their `needed` score. The others score less.
+
+    Both sides are first narrowed to the stretch in which so good an alignment can lie. Pairs with
+    no such stretch need no aligning, and those left with the same stretches are aligned only once.
+    """
+    found = np.zeros((3, len(needed)), np.int64)
+    pairs, texts = _narrowed(texts, patterns, needed)
+    left, patterns = _narrowed(patterns.take(pairs), texts, needed[pairs])
+    pairs, texts = pairs[left], texts.take(left)
+    stretches = np.stack([texts.starts, texts.ends, patterns.hashes().view(np.int64)], axis=1)
+    _, once, same = np.unique(stretches, axis=0, return_index=True, return_inverse=True)
+    found[:, pairs] = best_alignments(patterns.take(once), texts.take(once))[:, same.ravel()]
+    return found
+
+
+def _narrowed(side: Ranges, other: Ranges, needed: np.ndarray) -> tuple[np.ndarray, Ranges]:
+    """The pairs that may reach their score, and the part of `side` that holds their best alignment.
+
+    A token gains at most a match, and it surely loses if the other side does not hold it at all.
+    """
+    lengths = side.ends - side.starts
+    gains = np.full(lengths.sum(), max(MISMATCH, GAP))
+    gains[HashIndex(other.tagged()).find(side.tagged())[0]] = MATCH
+    starts = side.starts + _useless_lead(gains, lengths, needed)
+    ends = side.ends - _useless_lead(gains[::-1], lengths[::-1], needed[::-1])[::-1]
+    pairs = np.flatnonzero(starts < ends)
+    return pairs, Ranges(side.tokens, starts, ends).take(pairs)
+
+
+def _useless_lead(gains: np.ndarray, lengths: np.ndarray, needed: np.ndarray) -> np.ndarray:
+    """Per sequence, how many gains precede the first run that sums to `needed` and never to < 0."""
+    owner, at = expand(lengths)
+    # Each sequence starts below all earlier sums, which restarts the running minimum.
+    sums = np.cumsum(gains) - owner * (MATCH * lengths.max(initial=0) + 1)
+    lowest = np.minimum.accumulate(sums - gains)
+    firsts, counts = equal_runs(lowest)
+    leads = np.where(sums - lowest >= needed[owner], np.repeat(at[firsts], counts), lengths[owner])
+    return np.minimum.reduceat(leads, offsets(lengths)[:-1])
+
+
 def _align(
     patterns: np.ndarray, in_pattern: np.ndarray, texts: np.ndarray, in_text: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -2,9 +2,13 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from barloom.llm.decontamination import Matching, decontaminate, find_contamination
+from barloom.llm import decontamination
+from barloom.llm.decontamination import Matching, SeedIndex, decontaminate, find_contamination
+from barloom.llm.kernels.alignment import best_alignments
 from tests.llm.corpus import documents, edited, keeps_extra_columns, odd_texts, prose
 
 ITEMS = [prose(random.Random(number), 20 + 5 * number) for number in range(12)]
@@ -53,3 +57,50 @@ def test_only_contaminated_documents_are_dropped(spark, benchmark):
     assert sorted(row["doc_id"] for row in kept) == [2, 3] and keeps_extra_columns(kept)
     assert decontaminate(docs, benchmark_of(spark, [])).count() == 3
     assert find_contamination(documents(spark, []), benchmark).collect() == []
+
+
+def test_a_passage_that_many_items_share_is_a_copy_of_each(spark):
+    rng = random.Random(102)
+    passage = prose(rng, 60)
+    items = [" ".join([*passage, *(f"q{n}w{at}" for at in range(8))]) for n in range(40)]
+    quotes = [" ".join(passage), " ".join(passage[20:33])]
+    texts = [*(around(rng, [quote]) for quote in quotes), " ".join(passage[20:32])]
+    docs = documents(spark, list(enumerate(texts)))
+    benchmark = benchmark_of(spark, list(enumerate(items)))
+    found = sorted(find_contamination(docs, benchmark).collect())
+    assert [(*row[:2], texts[row.doc_id][row.start : row.end], row.score) for row in found] == [
+        (doc, n, quotes[doc], score) for doc, score in enumerate([120, 26]) for n in range(40)
+    ]
+    assert [row.doc_id for row in decontaminate(docs, benchmark).collect()] == [2]
+
+
+def test_items_that_differ_in_their_last_word_are_all_found(spark):
+    rng = random.Random(103)
+    stem = prose(rng, 29)
+    items = [(n, " ".join([*stem, f"end{n}"])) for n in range(40)]
+    docs = documents(spark, [(1, around(rng, [items[7][1]]))])
+    found = sorted(find_contamination(docs, benchmark_of(spark, items)).collect())
+    assert [(row.item_id, row.similarity) for row in found] == [
+        (n, 1 if n == 7 else 29 / 30) for n in range(40)
+    ]
+
+
+@pytest.mark.parametrize("vocabulary", [4, 30, 1000])
+def test_narrowing_and_small_steps_change_no_result(monkeypatch, vocabulary):
+    rng = random.Random(104)
+    stem = [f"w{rng.randrange(vocabulary)}" for _ in range(50)]
+    items = [" ".join(edited(rng, stem[rng.randrange(30) :], rng.randrange(4))) for _ in range(40)]
+    texts = [around(rng, edited(rng, stem, rng.randrange(40))) for _ in range(30)]
+    seeds = SeedIndex(pa.table({"item_id": range(40), "text": items}), Matching())
+    batch = pa.record_batch({"doc_id": range(30), "text": texts})
+
+    def copies():
+        rows = seeds.copies(batch, np.zeros(seeds.seed_count, bool)).to_pylist()
+        return sorted(tuple(row.values()) for row in rows)
+
+    with monkeypatch.context() as plain:
+        plain.setattr(decontamination, "good_alignments", lambda *pair: best_alignments(*pair[:2]))
+        expected = copies()
+    assert expected and copies() == expected
+    monkeypatch.setattr(decontamination, "_STEP", 1000)
+    assert copies() == expected
