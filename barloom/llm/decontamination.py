@@ -1,8 +1,9 @@
 """Finding copies of benchmark items in training text, even where words were changed.
 
 Short n-grams of the items are the seeds. One pass over the corpus counts how many documents hold
-each. A second joins passages to items through the rare ones, and scores each such pair by
-Smith-Waterman alignment of its words. Neither pass shuffles any text.
+each. A second joins passages to items through them, and scores each such pair by Smith-Waterman
+alignment of its words. A pair with only common or shared seeds must first pass an upper bound on
+its score, which loses no copy. Neither pass shuffles any text.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ class Matching:
     least `min_words` (or the whole item) and at most `enough_words` long.
 
     Attributes:
-        seed_words: The length of a seed. Items with fewer words are never found.
+        seed_words: The length of a seed. A copy must keep so many words in a row to be found.
         rare_share: A seed is rare if at most this share of all documents hold it...
         rare_documents: ...or at most so many.
         band_words: How far insertions and deletions may shift a copy between two of its seeds.
@@ -103,9 +104,11 @@ class SeedIndex:
         distinct, seed = np.unique(hashes, return_inverse=True)
         item = words.owner(places)
         once = np.unique(seed * len(items) + item, return_index=True)[1]
+        last = len(seed) - 1 - np.unique((seed * len(items) + item)[::-1], return_index=True)[1]
         self.seed_count, self._seeds = len(distinct), HashIndex(distinct)
         self._postings = offsets(np.bincount(seed[once], minlength=len(distinct)))
         self._items, self._places = item[once], (places - words.bounds[item])[once]
+        self._spreads = places[last] - places[once]
 
     def seeds_by_document(self, texts: Texts) -> np.ndarray:
         """Each seed once for every text that holds it."""
@@ -118,7 +121,7 @@ class SeedIndex:
         texts = Texts.of(batch["text"])
         words = texts.folded().words()
         found = [self._aligned(*some) for some in self._candidates(words, is_rare)]
-        item, scores, firsts, ends = np.hstack([np.empty((4, 0), np.int64), *found])
+        item, scores, firsts, ends = _outermost(np.hstack([np.empty((4, 0), np.int64), *found]))
         starts, ends = texts.characters_before(
             np.stack([words.starts[firsts], words.ends[ends - 1]])
         )
@@ -162,13 +165,11 @@ class SeedIndex:
     def _candidates(
         self, words: Words, is_rare: np.ndarray
     ) -> Iterator[tuple[np.ndarray, Ranges, np.ndarray]]:
-        """The items worth aligning, each with the passage where its seeds agree that it would lie.
+        """The items with a seed in the texts, each with the passage where it would lie.
 
-        Two seeds are enough if one is rare. Many common ones do as well, because the seeds of an
-        item that has leaked into many documents are no longer rare. The third array tells whether
-        one of the seeds is both rare and in no other item.
+        The third array tells whether one of the passage's seeds is both rare and in no other item.
         """
-        matching, band = self._matching, self._matching.band_words
+        band = self._matching.band_words
         for places, seed, posting in self._pairs(words):
             document, item = words.owner(places), self._items[posting]
             origin = places - self._places[posting]
@@ -177,13 +178,11 @@ class SeedIndex:
             firsts = np.flatnonzero(changes(document, item) | (np.diff(origin, prepend=0) > band))
             is_own = self._postings[seed + 1] - self._postings[seed] == 1
             telling = np.logical_or.reduceat(is_rare[seed] & is_own, firsts)
-            hits = np.diff(firsts, append=len(order))
-            quoted = matching.quote_words(self._lengths[item[firsts]]) - matching.seed_words + 1
-            rare = np.logical_or.reduceat(is_rare[seed], firsts)
-            worth = (rare & (hits > 1)) | (3 * hits >= quoted)
-            firsts, lasts, telling = firsts[worth], (firsts + hits - 1)[worth], telling[worth]
+            lasts = np.append(firsts[1:], len(order)) - 1
+            # If the item repeats all of these seeds, they may stand for their last places in it.
+            spread = np.minimum.reduceat(self._spreads[posting[order]], firsts)
             document, item = document[firsts], item[firsts]
-            starts = np.maximum(origin[firsts] - band, words.bounds[document])
+            starts = np.maximum(origin[firsts] - spread - band, words.bounds[document])
             ends = origin[lasts] + self._lengths[item] + band
             passages = Ranges(words.hashes, starts, np.minimum(ends, words.bounds[document + 1]))
             for some in _steps(passages.ends - starts + self._lengths[item]):
@@ -203,6 +202,14 @@ class SeedIndex:
         return np.vstack([item, found])[:, found[0] >= needed]
 
 
+def _outermost(copies: np.ndarray) -> np.ndarray:
+    """Leave out what lies within another copy of the same item, as a stray seed nearby finds it."""
+    item, _, firsts, ends = copies
+    order = np.lexsort((-ends, firsts, item))
+    reach = np.maximum.accumulate((item * (ends.max(initial=0) + 1) + ends)[order])
+    return copies[:, order[changes(reach)]]
+
+
 def _steps(sizes: np.ndarray) -> list[slice]:
     """All rows, as consecutive slices whose sizes add up to about `_STEP`."""
     starts, counts = equal_runs(offsets(sizes)[:-1] // _STEP)

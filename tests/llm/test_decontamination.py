@@ -104,3 +104,34 @@ def test_narrowing_and_small_steps_change_no_result(monkeypatch, vocabulary):
     assert expected and copies() == expected
     monkeypatch.setattr(decontamination, "_STEP", 1000)
     assert copies() == expected
+
+
+@pytest.mark.parametrize("exact_copies", [0, 101])
+def test_one_intact_seed_is_enough_however_widely_the_item_leaked(spark, exact_copies):
+    item = [f"word{at}" for at in range(24)]
+    # Made up for the test: seven words are corrupted, leaving two runs of three words, or one.
+    changed = [{3, 7, 10, 13, 16, 19, 22}, {3, 6, 9, 12, 15, 18, 21}, *[set()] * exact_copies]
+    texts = [" ".join("x" if at in some else item[at] for at in range(24)) for some in changed]
+    docs = documents(spark, list(enumerate(texts)))
+    found = sorted(find_contamination(docs, benchmark_of(spark, [(0, " ".join(item))])).collect())
+    scores = [27, 27, *[48] * exact_copies]
+    assert [(row.doc_id, row.score) for row in found] == list(enumerate(scores))
+
+
+def passages_in(text: str, item: list[str]) -> list[str]:
+    seeds = SeedIndex(pa.table({"item_id": [0], "text": [" ".join(item)]}), Matching())
+    batch = pa.record_batch({"doc_id": [0], "text": [text]})
+    rows = seeds.copies(batch, np.ones(seeds.seed_count, bool)).to_pylist()
+    return [text[row["start"] : row["end"]] for row in rows]
+
+
+def test_a_stray_seed_does_not_report_part_of_a_copy_again():
+    item = [f"word{at}" for at in range(40)]
+    assert passages_in(" ".join([*item, "x", *item[10:13]]), item) == [" ".join(item)]
+
+
+def test_the_only_intact_seed_may_also_occur_earlier_in_the_item():
+    item = [f"word{at}" for at in [*range(57), 0, 1, 2]]
+    # Made up for the test: every third word is corrupted, but for the last three words.
+    text = " ".join("x" if at % 3 == 2 and at < 57 else word for at, word in enumerate(item))
+    assert passages_in(text, item) == [text]
