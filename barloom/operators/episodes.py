@@ -20,8 +20,8 @@ _MIN_DEVIATION = 1e-9
 def stale_price_runs(bars: DataFrame, min_bars: int = 5, keys: Keys = SYMBOL) -> DataFrame:
     """Runs of bars with the same close, as halts and filled gaps leave them."""
     idle = {"zero_volume_bars": measures.count(F.col("volume") == 0)}
-    runs = label_runs(Series.of(bars, keys), "close", _extent() | idle)
-    return runs.where(F.col("bars") >= min_bars).select(*keys, *_extent(), "close", *idle)
+    runs = label_runs(Series.of(bars, keys), "close", _extent() | idle, min_bars)
+    return runs.select(*keys, *_extent(), "close", *idle)
 
 
 def supertrend_spells(

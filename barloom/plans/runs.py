@@ -3,31 +3,43 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from barloom.plans.measures import count
 from barloom.plans.series import Measures, Series
 from barloom.plans.slicing import SLICE
 
 
-def label_runs(series: Series, label: str, measures: Measures) -> DataFrame:
+def label_runs(series: Series, label: str, measures: Measures, min_rows: int = 1) -> DataFrame:
     """One row per run: the keys, the label (null is one too), the measures and `is_current`.
 
     Runs are found inside each slice. Only the first and last run of a slice can continue in
-    another, so just those two meet the rest of their series.
+    another, so just those two meet the rest of their series. Runs of fewer than `min_rows` rows are
+    left out, most of them before they take any room in the aggregation.
     """
     window = series.window
     changed = ~F.col(label).eqNullSafe(F.lag(label).over(window))
     opens_slice = F.row_number().over(window) == 1
     order = F.col(series.order)
-    pieces = (
-        _number_runs(series.rows, opens_slice | changed, window)
-        .groupBy(*series.parts, "_run", label)
-        .agg(
-            *(measure.over_group(measure.value, order).alias(n) for n, measure in measures.items()),
-            F.min(order).alias("_start"),
-            F.bool_or("_is_last").alias("is_current"),
-        )
+    rows = _number_runs(series.rows, opens_slice | changed, window)
+    if min_rows > 1:
+        rows = _without_short_runs(rows, min_rows, window)
+    taken = {**measures, "_rows": count()}
+    pieces = rows.groupBy(*series.parts, "_run", label).agg(
+        *(measure.over_group(measure.value, order).alias(n) for n, measure in taken.items()),
+        F.min(order).alias("_start"),
+        F.bool_or("_is_last").alias("is_current"),
     )
-    runs = _join_pieces(pieces, series.keys, label, measures) if series.cuts else pieces
-    return runs.select(*series.keys, label, *measures, "is_current")
+    runs = _join_pieces(pieces, series.keys, label, taken) if series.cuts else pieces
+    long_enough = runs.where(F.col("_rows") >= min_rows)
+    return long_enough.select(*series.keys, label, *measures, "is_current")
+
+
+def _without_short_runs(rows: DataFrame, min_rows: int, window: WindowSpec) -> DataFrame:
+    """Short runs at either end of a slice stay, since they may go on in another."""
+    run = F.col("_run")
+    lasts = F.coalesce(F.lead(run, min_rows - 1).over(window), run) == run
+    marked = rows.withColumn("_kept", F.when(F.col("_starts_run") & (lasts | (run == 1)), run))
+    latest = F.max("_kept").over(window.rowsBetween(Window.unboundedPreceding, 0))
+    return marked.withColumn("_kept", latest).where(F.col("_kept") == run)
 
 
 def _join_pieces(pieces: DataFrame, keys: list[str], label: str, measures: Measures) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from barloom.jobs import publish, refresh
 from barloom.operators import charts
+from barloom.operators.episodes import stale_price_runs
 from barloom.operators.features import add_features
 from barloom.operators.returns import with_returns
 from barloom.sources import keyed_table
 from barloom.sources.tables import read_bars, write_table
-from tests.builders import bars_of, random_walk, shuffled_rows, table, update
+from tests.builders import bars_of, day, random_walk, rows_of, shuffled_rows, table, update
 from tests.compare import assert_same_rows
 
 
@@ -29,3 +30,13 @@ def test_given_returns_are_binned_without_shuffling_them(spark, tmp_path):
     returns = write_table(with_returns(bars), str(tmp_path))
     assert shuffled_rows(spark, lambda: charts.return_histogram(returns, 5).collect()) < 50
     assert_same_rows(charts.return_histogram(returns, 5), charts.return_histogram(bars, 5))
+
+
+def test_moving_prices_are_dropped_before_stale_runs_are_put_together(spark, sliced):
+    closes = random_walk(2000, seed=1)
+    halts = [(0, 5), (100, 4), (300, 130), *((at, 5) for at in range(500, 800, 7)), (1995, 5)]
+    for start, length in halts:
+        closes[start : start + length] = [7.0] * length
+    runs = stale_price_runs(bars_of(spark, {"A": closes}))
+    assert shuffled_rows(spark, runs.collect) < 1.5 * len(closes)
+    assert rows_of(runs, "start_ts", "bars") == [(day(at), n) for at, n in halts if n >= 5]
