@@ -15,7 +15,8 @@ def fetch(requests: DataFrame, history: DataFrame, destination: str) -> DataFram
     """Save every request's bars as CSV under `bars/`, and those without data under `failed/`."""
 
     def save_bars() -> DataFrame:
-        bars = serve_requests(requests, history).sortWithinPartitions("request_id", "ts")
+        served = serve_requests(requests, history).repartition("request_id")
+        bars = served.sortWithinPartitions("request_id", "ts")
         return write_table(bars, f"{destination}/bars", "csv")
 
     def save_failures() -> None:

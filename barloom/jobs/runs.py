@@ -121,13 +121,17 @@ def run_from_requests(
     hashes = asked.union(input_files(history).select(F.hash("path"))).toDF("hash")
     stages = _begin(spark, destination, options, (hashes.agg(F.sum("hash")).first()[0], reuse_raw))
 
+    def fetch_rows() -> DataFrame:
+        served = serve_requests(requests, history)
+        return as_raw_rows(served.sortWithinPartitions("symbol", "request_id", "ts"))
+
     if reuse_raw:
         raw = stages.saved_table("raw")
     else:
         with scratch_scope(spark):
             raw, _ = run_together(
                 spark,
-                lambda: stages.table("raw", lambda: as_raw_rows(serve_requests(requests, history))),
+                lambda: stages.table("raw", fetch_rows),
                 lambda: stages.run("failed", partial(save_failed_requests, requests, history)),
             )
     return _process(stages, raw, REQUEST_KEY, options)
@@ -189,10 +193,11 @@ def _process(stages: Stages, raw: DataFrame, keys: Keys, options: RunOptions) ->
     clean = save_table("clean", lambda: clean_bars(dated, layout, options.fill_order))
     features = save_table("features", build_features)
     features = features.select(*keys, "ts", *PRICES, *feature_set(settings=settings).columns)
+    is_grouped = options.extend_features is None
     writers = {
         "reports": save_reports,
         "analysis": lambda path: write_table(full_analysis(features, layout), path),
-        "dashboard": lambda path: save_dashboard(features, path, settings, layout),
+        "dashboard": lambda path: save_dashboard(features, path, settings, layout, is_grouped),
     }
     wanted = ("reports", *options.outputs)
     with scratch_scope(stages.spark):

@@ -5,7 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barloom.functions.calendar import INTERVALS, date_of, period_start, wall_clock
+from barloom.functions.calendar import INTERVALS, date_of, period_start, wall_clock, week_of
 from barloom.operators.bars import merged_bar
 from barloom.plans.joins import Lookup
 from barloom.settings import DEFAULT_INTERVAL, DEFAULT_LOOKBACK_DAYS
@@ -51,7 +51,8 @@ def serve_requests(requests: DataFrame, bars: DataFrame) -> DataFrame:
     """Each request's bars with `start_date <= ts < end_date`, merged to its interval.
 
     Ranges are whole days, so the history is first merged to hours or days, once per symbol
-    however often it is asked for. A request then meets only the years that it covers.
+    however often it is asked for. A request then meets only the years that it covers. A week
+    belongs to the year of its Monday, so its days are merged where they meet the request.
     """
     interval, merge = F.col("bar_interval"), merged_bar(adjusted="adj_close" in bars.columns)
     wanted = (
@@ -74,21 +75,23 @@ def serve_requests(requests: DataFrame, bars: DataFrame) -> DataFrame:
         .groupBy("symbol", "hourly", "lanes", grain.alias("period"))
         .agg(*merge)
         .withColumnRenamed("period", "ts")
-        .withColumns({"year": F.year("ts"), "lane": F.explode(F.sequence(F.lit(1), "lanes"))})
+        .withColumn("year", F.year(week_of("ts")))
+        .withColumn("lane", F.explode(F.sequence(F.lit(1), "lanes")))
     )
     asked = demand.join(wanted, order="request_id").withColumns(
         {
-            "year": F.explode(F.sequence(F.year("start_date"), F.year("end_date"))),
+            "year": F.explode(F.sequence(F.year(week_of("start_date")), F.year("end_date"))),
             "lane": F.pmod(F.xxhash64("request_id"), "lanes") + 1,
         }
     )
     period = F.when(interval == "1wk", period_start("ts", "1wk")).otherwise(F.col("ts"))
+    meeting = ("hourly", "year", "lane")
     return (
-        supply.join(asked, ["symbol", "hourly", "year", "lane"])
+        supply.join(asked, ["symbol", *meeting])
         .where(_between_dates("start_date", "end_date"))
-        .repartition("request_id")
-        .groupBy("request_id", "symbol", period.alias("period"))
+        .groupBy("request_id", "symbol", *meeting, period.alias("period"))
         .agg(*merge)
+        .drop(*meeting)
         .withColumnRenamed("period", "ts")
     )
 

@@ -4,6 +4,7 @@ from barloom.jobs import publish, refresh
 from barloom.operators import charts
 from barloom.operators.episodes import stale_price_runs
 from barloom.operators.features import add_features
+from barloom.operators.requests import serve_requests, single_request
 from barloom.operators.returns import with_returns
 from barloom.sources import keyed_table
 from barloom.sources.tables import read_bars, write_table
@@ -40,3 +41,17 @@ def test_moving_prices_are_dropped_before_stale_runs_are_put_together(spark, sli
     runs = stale_price_runs(bars_of(spark, {"A": closes}))
     assert shuffled_rows(spark, runs.collect) < 1.5 * len(closes)
     assert rows_of(runs, "start_ts", "bars") == [(day(at), n) for at, n in halts if n >= 5]
+
+
+def test_requests_are_merged_where_they_meet_their_bars_even_across_new_year(spark):
+    bars = bars_of(spark, {"A": random_walk(700, seed=1)})
+    daily = single_request(spark, "A", day(0).date(), day(700).date(), "1d")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert shuffled_rows(spark, serve_requests(daily, bars).collect) < 2.5 * 700
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    for start, volume in ((364, 700), (367, 400)):
+        weekly = single_request(spark, "A", day(start).date(), day(373).date(), "1wk")
+        found = rows_of(serve_requests(weekly, bars), "ts", "volume")
+        assert found == [(day(364), volume), (day(371), 200)]
