@@ -134,11 +134,10 @@ def save_dashboard(
 
     def save_series() -> DataFrame:
         charted, features = charts.charted_features(settings), table
-        if is_computed := not set(charted) & set(table.columns):
-            prices = table.select(*keys, "ts", *PRICES)
-            features = add_indicators(prices, feature_set(charted, settings), keys=layout)
-        # Computing short series leaves each of them in one piece and in order.
-        if layout.slice_rows if is_computed else not is_grouped:
+        if not set(charted) & set(table.columns):
+            prices, wanted = table.select(*keys, "ts", *PRICES), feature_set(charted, settings)
+            features = add_indicators(prices, wanted, keys=layout, in_time_order=True)
+        elif not is_grouped:
             features = layout.in_time_order(features)
         return write_table(charts.chart_series(features, settings, keys), f"{folder}/series")
 

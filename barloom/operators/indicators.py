@@ -65,9 +65,23 @@ def combined(indicators: Iterable[Indicator]) -> Indicator:
     return Indicator(columns, windows, lookback, list(steps.values()))
 
 
-def add_indicators(bars: DataFrame, *indicators: Indicator, keys: Keys = SYMBOL) -> DataFrame:
-    """Add the indicators' columns to clean bars, which have one row per key and `ts`."""
-    return compute(Series.of(bars, keys), *indicators).frame()
+def add_indicators(
+    bars: DataFrame, *indicators: Indicator, keys: Keys = SYMBOL, in_time_order: bool = False
+) -> DataFrame:
+    """Add the indicators' columns to clean bars, which have one row per key and `ts`.
+
+    With `in_time_order`, the written files, read by name, list each series in time order.
+    """
+    series = compute(Series.of(bars, keys), *indicators)
+    if not in_time_order:
+        return series.frame()
+    if not any(indicator.steps for indicator in indicators):
+        return series.layout.in_time_order(series.frame())
+    # Recurrences leave each short series in one piece and in order.
+    if not series.cuts:
+        return series.frame()
+    short, long = series.split()
+    return short.frame().unionByName(series.layout.in_time_order(long.frame()))
 
 
 def compute(series: Series, *indicators: Indicator) -> Series:

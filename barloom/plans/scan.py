@@ -22,7 +22,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from barloom.plans.scratch import materialize
 from barloom.plans.series import Series
-from barloom.plans.slicing import SLICE
+from barloom.plans.slicing import LONG, SLICE
 
 STATES = "_states"
 # The most summaries that one task chains or joins.
@@ -144,7 +144,11 @@ def map_slices(
         summaries = _summarize_slices(long, steps, depths, depth, of_long)
         of_long = _chain_summaries(long, steps, summaries)
     whole = _with_states(short, steps, of_short, function, schema)
-    return whole.unionByName(_with_states(long, steps, of_long, function, schema))
+    sliced = _with_states(long, steps, of_long, function, schema)
+    if LONG in whole.columns:
+        # As a constant again, it lets a filter remove the other side from the plan.
+        whole, sliced = whole.withColumn(LONG, F.lit(False)), sliced.withColumn(LONG, F.lit(True))
+    return whole.unionByName(sliced)
 
 
 def _depths(steps: Sequence[Step]) -> list[int]:

@@ -3,7 +3,8 @@
 from barloom.jobs import publish, refresh
 from barloom.operators import charts
 from barloom.operators.episodes import stale_price_runs
-from barloom.operators.features import add_features
+from barloom.operators.features import add_features, feature_set
+from barloom.operators.indicators import add_indicators
 from barloom.operators.requests import serve_requests, single_request
 from barloom.operators.returns import with_returns
 from barloom.sources import keyed_table
@@ -55,3 +56,13 @@ def test_requests_are_merged_where_they_meet_their_bars_even_across_new_year(spa
         weekly = single_request(spark, "A", day(start).date(), day(373).date(), "1wk")
         found = rows_of(serve_requests(weekly, bars), "ts", "volume")
         assert found == [(day(364), volume), (day(371), 200)]
+
+
+def test_only_long_series_are_shuffled_again_to_list_indicators_in_time_order(spark, sliced):
+    short = {f"s{number}": random_walk(30, seed=number) for number in range(30)}
+    bars, average = bars_of(spark, {"long": random_walk(200, 1), **short}), feature_set(["ema_20"])
+    plain, listed = (add_indicators(bars, average, in_time_order=on) for on in (False, True))
+    assert shuffled_rows(spark, listed.collect) - shuffled_rows(spark, plain.collect) < 300
+    times = listed.toPandas().groupby("symbol")["ts"]
+    assert times.is_monotonic_increasing.all()
+    assert_same_rows(listed, plain)
