@@ -25,7 +25,7 @@ from barloom.plans.joins import Lookup
 from barloom.plans.months import in_months, month_number, rows_by_month
 from barloom.schema import Keys
 from barloom.sources.folders import Folder, TemporaryFolder
-from barloom.sources.parquet import save_parquet
+from barloom.sources.parquet import TABLE_COMPRESSION, save_parquet
 
 # After this many changes the months that they touch are saved as a snapshot.
 COMPACT_AFTER = 32
@@ -65,7 +65,7 @@ class KeyedTable:
         """Save a new table with a folder for each month. Its path must not exist yet."""
         if Folder(self.spark, self.path).exists():
             raise FileExistsError(f"not creating a table at {self.path}: the path exists")
-        save_parquet(self._by_month(rows), self.path, partition_by=_MONTH)
+        save_parquet(self._by_month(rows), self.path, "error", _MONTH, TABLE_COMPRESSION)
         if not self._saved_months([]):
             # Without rows there is no month, so an empty file has to keep the columns.
             save_parquet(rows.limit(0), self.path, "append")
@@ -269,5 +269,5 @@ class KeyedTable:
     def _save(self, rows: DataFrame, folder: Folder, partition_by: str | None = None) -> None:
         if not folder.exists():
             _own_folders.setdefault(self.path, set()).add(folder.path)
-        save_parquet(rows, folder.path, "overwrite", partition_by)
+        save_parquet(rows, folder.path, "overwrite", partition_by, TABLE_COMPRESSION)
         folder.mark(_FINISHED)

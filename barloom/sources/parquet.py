@@ -2,11 +2,19 @@
 
 from pyspark.sql import DataFrame
 
+# Snappy only finds repeats, of which prices and their features have few.
+TABLE_COMPRESSION = "zstd"
+
 
 def save_parquet(
-    frame: DataFrame, path: str, mode: str = "error", partition_by: str | None = None
+    frame: DataFrame,
+    path: str,
+    mode: str = "error",
+    partition_by: str | None = None,
+    compression: str | None = None,
 ) -> None:
     """Write without dictionaries for doubles, which rarely repeat and then only cost time."""
     doubles = (name for name, kind in frame.dtypes if kind == "double")
     options = {f"parquet.enable.dictionary#{name}": False for name in doubles}
-    frame.write.options(**options).parquet(path, mode=mode, partitionBy=partition_by)
+    writer = frame.write.options(**options)
+    writer.parquet(path, mode=mode, partitionBy=partition_by, compression=compression)

@@ -9,7 +9,7 @@ from barloom.schema import DOWNLOAD_COLUMNS, RESUME_POINT, TABLE_SCHEMAS
 from barloom.sources.csv_files import CSV_ENDING, read_csv, write_csv
 from barloom.sources.folders import Folder
 from barloom.sources.keyed_table import KeyedTable
-from barloom.sources.parquet import save_parquet
+from barloom.sources.parquet import TABLE_COMPRESSION, save_parquet
 
 FORMATS = ("parquet", "csv")
 
@@ -71,5 +71,5 @@ def write_table(frame: DataFrame, path: str, file_format: str = "parquet") -> Da
         destination.require_unread(frame)
     if file_format == "csv":
         return write_csv(frame, path)
-    save_parquet(frame, path, "overwrite")
+    save_parquet(frame, path, "overwrite", compression=TABLE_COMPRESSION)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

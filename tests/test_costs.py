@@ -8,6 +8,7 @@ from barloom.operators.indicators import add_indicators
 from barloom.operators.requests import serve_requests, single_request
 from barloom.operators.returns import with_returns
 from barloom.sources import keyed_table
+from barloom.sources.parquet import save_parquet
 from barloom.sources.tables import read_bars, write_table
 from tests.builders import bars_of, day, random_walk, rows_of, shuffled_rows, table, update
 from tests.compare import assert_same_rows
@@ -66,3 +67,15 @@ def test_only_long_series_are_shuffled_again_to_list_indicators_in_time_order(sp
     times = listed.toPandas().groupby("symbol")["ts"]
     assert times.is_monotonic_increasing.all()
     assert_same_rows(listed, plain)
+
+
+def test_a_saved_feature_table_is_smaller_than_with_snappy_and_loses_nothing(spark, tmp_path):
+    closes = [round(close, 2) for close in random_walk(5000, seed=1)]
+    features = add_features(bars_of(spark, {"A": closes}))
+    save_parquet(features, str(tmp_path / "snappy"))
+    assert_same_rows(write_table(features, str(tmp_path / "saved")), features, tolerance=0)
+    saved, snappy = (
+        sum(path.stat().st_size for path in (tmp_path / name).glob("*.parquet"))
+        for name in ("saved", "snappy")
+    )
+    assert saved < 0.95 * snappy
