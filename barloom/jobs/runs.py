@@ -13,13 +13,14 @@ from barloom.jobs.fetch import save_failed_requests
 from barloom.jobs.publish import save_dashboard
 from barloom.jobs.stages import Stages
 from barloom.operators.analysis import full_analysis
+from barloom.operators.charts import charted_features
 from barloom.operators.cleaning import ADDED_COLUMNS, as_raw_rows, clean_bars
 from barloom.operators.dates import with_date_formats
 from barloom.operators.features import add_features, feature_set
 from barloom.operators.reports import market_report
 from barloom.operators.requests import serve_requests
 from barloom.plans.concurrency import run_together
-from barloom.plans.scratch import scratch_scope
+from barloom.plans.scratch import materialize, scratch_scope
 from barloom.plans.slicing import Layout
 from barloom.schema import PRICES, REQUEST_KEY, SYMBOL, Keys, series_keys
 from barloom.settings import DEFAULT_FEATURES, FeatureSettings
@@ -171,15 +172,23 @@ def _begin(spark: SparkSession, destination: str, options: RunOptions, source: t
 def _process(stages: Stages, raw: DataFrame, keys: Keys, options: RunOptions) -> DataFrame:
     # No later table has more rows per series than the raw one, so one measurement serves them all.
     settings, layout = options.settings, Layout.measure(raw, keys)
+    is_csv = options.file_format == "csv"
 
     def save_table(name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        arrange = layout.in_time_order if options.file_format == "csv" else lambda rows: rows
         with scratch_scope(stages.spark):
-            return stages.table(name, lambda: arrange(build()), options.file_format)
+            return stages.table(name, build, options.file_format)
+
+    def arranged(rows: DataFrame) -> DataFrame:
+        if not is_csv:
+            return rows
+        # Sorting long series samples the rows first, which would compute them twice.
+        return layout.in_time_order(materialize(rows, "unsorted") if layout.slice_rows else rows)
 
     def build_features() -> DataFrame:
-        table = add_features(clean.drop("bar_no"), settings, layout)
-        return options.extend_features(table) if options.extend_features else table
+        bars = clean.drop("bar_no")
+        if options.extend_features:
+            return arranged(options.extend_features(add_features(bars, settings, layout)))
+        return add_features(bars, settings, layout, in_time_order=is_csv)
 
     def save_reports(path: str) -> None:
         latest = {name: F.max_by(name, "ts") for name in options.latest_features}
@@ -190,9 +199,10 @@ def _process(stages: Stages, raw: DataFrame, keys: Keys, options: RunOptions) ->
         write_reports(reports, path, key=keys[0])
 
     dated = with_date_formats(raw, options.date_formats)
-    clean = save_table("clean", lambda: clean_bars(dated, layout, options.fill_order))
+    clean = save_table("clean", lambda: arranged(clean_bars(dated, layout, options.fill_order)))
     features = save_table("features", build_features)
-    features = features.select(*keys, "ts", *PRICES, *feature_set(settings=settings).columns)
+    used = ("ret", "bar_range", *charted_features(settings), *options.latest_features)
+    features = features.select(*keys, "ts", *PRICES, *dict.fromkeys(used))
     is_grouped = options.extend_features is None
     writers = {
         "reports": save_reports,
@@ -201,6 +211,9 @@ def _process(stages: Stages, raw: DataFrame, keys: Keys, options: RunOptions) ->
     }
     wanted = ("reports", *options.outputs)
     with scratch_scope(stages.spark):
+        if is_csv:
+            # Each of the many passes below would parse every line again.
+            features = materialize(features, "features")
         run_together(stages.spark, *(partial(stages.run, name, writers[name]) for name in wanted))
     figures = read_report_figures(stages.spark, stages.path("reports"))
     return figures.select(*keys, *_HEADLINES, *options.latest_features, "report")

@@ -71,11 +71,15 @@ def feature_set(
 
 
 def add_features(
-    bars: DataFrame, settings: FeatureSettings = DEFAULT_FEATURES, keys: Keys = SYMBOL
+    bars: DataFrame,
+    settings: FeatureSettings = DEFAULT_FEATURES,
+    keys: Keys = SYMBOL,
+    in_time_order: bool = False,
 ) -> DataFrame:
     """Add every feature to clean bars: 24 by default. Undefined and warming-up values are null."""
     require_columns(bars, (*keys, "ts", *PRICES))
-    return ta.add_indicators(bars, feature_set(settings=settings), keys=keys)
+    features = feature_set(settings=settings)
+    return ta.add_indicators(bars, features, keys=keys, in_time_order=in_time_order)
 
 
 def add_rolling_features(

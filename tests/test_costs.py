@@ -1,7 +1,8 @@
 """How often the jobs shuffle, compute and read their rows, and how much they write."""
 
-from barloom.jobs import publish, refresh
+from barloom.jobs import publish, refresh, runs
 from barloom.operators import charts
+from barloom.operators.cleaning import as_raw_rows
 from barloom.operators.episodes import stale_price_runs
 from barloom.operators.features import add_features, feature_set
 from barloom.operators.indicators import add_indicators
@@ -10,7 +11,16 @@ from barloom.operators.returns import with_returns
 from barloom.sources import keyed_table
 from barloom.sources.parquet import save_parquet
 from barloom.sources.tables import read_bars, write_table
-from tests.builders import bars_of, day, random_walk, rows_of, shuffled_rows, table, update
+from tests.builders import (
+    bars_of,
+    day,
+    random_walk,
+    rows_of,
+    shuffled_rows,
+    stages_of,
+    table,
+    update,
+)
 from tests.compare import assert_same_rows
 
 
@@ -79,3 +89,13 @@ def test_a_saved_feature_table_is_smaller_than_with_snappy_and_loses_nothing(spa
         for name in ("saved", "snappy")
     )
     assert saved < 0.95 * snappy
+
+
+def test_a_run_parses_its_feature_csv_once(spark, tmp_path):
+    raw = as_raw_rows(bars_of(spark, {"A": random_walk(2000, 1)}).selectExpr("*", "1L request_id"))
+    source, destination = str(tmp_path / "raw"), tmp_path / "run"
+    write_table(raw.drop("request_id"), source)
+    options = runs.RunOptions(file_format="csv")
+    stages = stages_of(spark, lambda: runs.run_from_raw(spark, source, str(destination), options))
+    size = sum(path.stat().st_size for path in (destination / "features").glob("*.csv"))
+    assert sum(stage.inputBytes() >= size for stage in stages) == 1
