@@ -5,6 +5,7 @@ from barloom.operators import charts
 from barloom.operators.cleaning import as_raw_rows
 from barloom.operators.episodes import stale_price_runs
 from barloom.operators.features import add_features, feature_set
+from barloom.operators.incremental import renewed_features
 from barloom.operators.indicators import add_indicators
 from barloom.operators.requests import serve_requests, single_request
 from barloom.operators.returns import with_returns
@@ -99,3 +100,14 @@ def test_a_run_parses_its_feature_csv_once(spark, tmp_path):
     stages = stages_of(spark, lambda: runs.run_from_raw(spark, source, str(destination), options))
     size = sum(path.stat().st_size for path in (destination / "features").glob("*.csv"))
     assert sum(stage.inputBytes() >= size for stage in stages) == 1
+
+
+def test_an_old_correction_does_not_shuffle_the_history_of_other_symbols(spark, tmp_path):
+    bars = bars_of(spark, {"A": [1, 2, 3], "other": random_walk(1000, seed=1)})
+    saved, change = write_table(add_features(bars), str(tmp_path)), bars_of(spark, {"A": [9]})
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        moved = shuffled_rows(spark, lambda: renewed_features(saved, change, feature_set()).count())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert moved < 100
