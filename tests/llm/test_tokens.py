@@ -3,8 +3,11 @@
 import os
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
+from string import ascii_lowercase
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -14,7 +17,7 @@ from tokenizers import Tokenizer
 from barloom.llm.packing import LevelArray, pack_documents, sum_of_squares
 from barloom.llm.tables import standard_vocabulary
 from barloom.llm.token_output import best_fit_decreasing, to_matrices, write_token_matrices
-from barloom.llm.tokens import ID_TYPE, Piece, Vocabulary
+from barloom.llm.tokens import ID_TYPE, Piece, Vocabulary, _Encoder
 from tests.llm.corpus import Rows, documents, odd_texts, prose
 
 CAPACITY = 12
@@ -133,3 +136,15 @@ def test_an_empty_table_has_no_sequences(spark, tmp_path):
     docs, vocabulary = documents(spark, []), standard_vocabulary()
     assert pack_documents(docs, vocabulary).collect() == []
     assert write_token_matrices(docs, str(tmp_path / "tokens"), vocabulary).collect() == []
+
+
+def test_a_worker_does_not_grow_with_the_number_of_tasks_that_it_tokenizes():
+    rng, definition = random.Random(0), standard_vocabulary().definition
+    # Made-up words, long enough to take many tokens each.
+    words = ("".join(rng.choices(ascii_lowercase, k=24)) for _ in range(10_000))
+    texts, resident = pa.array([" ".join(words)]), []
+    for _ in range(10):
+        list(_Encoder(definition)(texts))
+        pages = int(Path("/proc/self/statm").read_text().split()[1])
+        resident.append(pages * os.sysconf("SC_PAGE_SIZE"))
+    assert np.median(np.diff(resident)) < 2 << 20
